@@ -23,6 +23,12 @@ def body_fields(body: Column | str) -> Column:
     return F.transform(F.array(parsed), lambda values: F.when(F.get(values, 1)["seal"] == seal, F.get(values, 0)))[0]
 
 
+def is_absent(field: str, fields: Column, body: Column | str) -> Column:
+    """Whether a valid body lacks a field. A variant is also null for an object with repeated keys, which is present."""
+    nested = F.rlike(body, F.lit(r":\s*[{\[]")) & F.array_contains(F.json_object_keys(body), field)
+    return fields[field].isNull() & ~nested
+
+
 def as_string(value: Column) -> Column:
     """A JSON string; null for any other value, numbers included."""
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))

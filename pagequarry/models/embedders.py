@@ -3,9 +3,10 @@
 import hashlib
 from collections.abc import Callable
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 from pagequarry.models.loading import PerWorker
 from pagequarry.schemas import DIMENSION
@@ -24,13 +25,19 @@ def _word_hash(word: str) -> int:
 
 def hashing_embedder(texts: list[str], dimension: int = DIMENSION) -> np.ndarray:
     """The stand-in: signed feature hashing of the distinct words (Weinberger et al., 2009), at unit length."""
-    vocabularies = [set(text.split()) for text in texts]
-    hashes = np.fromiter(map(_word_hash, chain.from_iterable(vocabularies)), np.int64)
-    rows = np.repeat(np.arange(len(texts)), [len(words) for words in vocabularies])
-    signs = np.where(hashes >= 2**31, -1.0, 1.0)
-    sums = np.bincount(rows * dimension + hashes % dimension, signs, len(texts) * dimension).reshape(-1, dimension)
+    # Arrow splits at the same characters as functions.text, but leaves an empty piece at a blank start or end.
+    pieces = pc.utf8_split_whitespace(pa.array(texts, pa.large_string()))
+    words = pieces.flatten().dictionary_encode()
+    vocabulary = words.dictionary.to_numpy(zero_copy_only=False)
+    pairs = np.sort(pieces.value_parent_indices().to_numpy() << 32 | words.indices.to_numpy())
+    pairs = pairs[(np.diff(pairs, prepend=-1) > 0) & (vocabulary != "")[pairs & 0xFFFFFFFF]]
+    rows, hashes = pairs >> 32, np.fromiter(map(_word_hash, vocabulary), np.int64)[pairs & 0xFFFFFFFF]
+
+    sums = np.zeros((len(texts), dimension))
+    np.add.at(sums.ravel(), rows * dimension + hashes % dimension, np.where(hashes >= 2**31, -1.0, 1.0))
     # The sums are whole numbers, so a length below 1 is the zero vector, which stays as it is.
-    return (sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1)).astype(np.float32)
+    sums /= np.maximum(np.sqrt(np.vecdot(sums, sums)), 1)[:, None]
+    return sums.astype(np.float32)
 
 
 def sentence_embedder(model: str = SENTENCE_MODEL, device: str = "cpu") -> Embedder:

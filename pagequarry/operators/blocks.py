@@ -40,15 +40,14 @@ _MOST_CELLS_IN_FILTER = 4096
 
 @dataclass(frozen=True)
 class Scan:
-    """What the kernels emitted, the greatest ``top_k``, and the most kernel calls that any one query took part in."""
+    """What the kernels emitted, and how many shortlisted rows any one query can have in it."""
 
     rows: DataFrame
-    deepest: int
-    fan_in: int
+    longest: int
 
     def best(self, labels: list[str], rows: DataFrame | None = None) -> DataFrame:
         """Merge shortlists: add ``rank`` by score, then labels, and keep each query's first ``top_k`` rows."""
-        return top_k(rank_hits(self.rows if rows is None else rows, labels, self.deepest * self.fan_in))
+        return top_k(rank_hits(self.rows if rows is None else rows, labels, self.longest))
 
 
 def shortlist_schema(queries: DataFrame, corpus: DataFrame, labels: list[str]) -> T.StructType:
@@ -69,10 +68,11 @@ def scan_blocks(
     depth = F.max("top_k") if "top_k" in queries.columns else F.lit(1)
     size, deepest = queries.agg(F.sum(_row_bytes(queries.schema)), depth).collect()[0]
     if size is None:
-        return Scan(queries.sparkSession.createDataFrame([], schema), 0, 0)
+        return Scan(queries.sparkSession.createDataFrame([], schema), 0)
     plan = _broadcast_scan if size <= limits.BROADCAST_BYTES.of(queries) else _tiled_scan
-    rows, fan_in = plan(queries, corpus, kernel, schema, together)
-    return Scan(rows, deepest, fan_in)
+    rows, calls_per_query = plan(queries, corpus, kernel, schema, together)
+    # However deep a list, it is no longer than the corpus, whose rows take a byte at least.
+    return Scan(rows, min(deepest * calls_per_query, estimated_bytes(corpus)))
 
 
 def _broadcast_scan(

@@ -19,7 +19,7 @@ from pagequarry.operators.joins import lookup
 from pagequarry.operators.knn import NearestKernel, nearest
 from pagequarry.operators.means import vector_means
 from pagequarry.operators.shortlist import MOST_ROWS
-from pagequarry.runtime import materialize, ship_package
+from pagequarry.runtime import materialize, materialize_table, ship_package
 from pagequarry.schemas import DIMENSION
 
 # Training ends once another pass would lower the total distance by less than this share.
@@ -41,7 +41,7 @@ class Cells:
             self.frame = spark.createDataFrame(table, frame.schema)
             self._shared = spark.sparkContext.broadcast(table.rename_columns({"mean": "embedding"}))
         else:
-            self.frame = materialize(frame)
+            self.frame = materialize_table(frame)
 
     def with_nearest(self, points: DataFrame, key: str, depth: Column) -> DataFrame:
         """Add ``near``: each point's ``depth`` nearest cells as (cell, size, score), ties to the smaller cell."""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pagequarry import limits
 from pagequarry.operators.arrays import in_blocks
 from pagequarry.operators.joins import lookup
-from pagequarry.runtime import materialize, ship_package
+from pagequarry.runtime import materialize_table, ship_package
 
 LINK_SCHEMA = "node bigint, other bigint"
 
@@ -59,13 +59,13 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     before = None
     while True:
-        links = materialize(_downward(links))
+        links = materialize_table(_downward(links))
         state = links.agg(F.count("*"), F.bit_xor(F.xxhash64("node", "other"))).collect()[0]
         if state == before:
             return links.toDF("node", "root")
         if state[0] <= local:
             return links.coalesce(1).mapInArrow(flatten, LINK_SCHEMA).toDF("node", "root")
-        before, links = state, _small_star(materialize(_downward(_large_star(links))))
+        before, links = state, _small_star(materialize_table(_downward(_large_star(links))))
 
 
 def _downward(links: DataFrame) -> DataFrame:

@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +14,8 @@ from pagequarry.operators.arrays import to_matrix, value_codes
 from pagequarry.runtime import ship_package
 
 _STRIP_PAIRS = 1 << 21
-_EXACT_PAIRS = 256
+_EXACT_PAIRS = 64
+_FEW_COPIES = 64
 
 
 def row_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -50,12 +51,39 @@ class Points:
     def take(self, rows: np.ndarray | slice) -> Points:
         return Points(self.values[rows], self.norms[rows])
 
-    @cached_property
-    def first_copy(self) -> np.ndarray:
-        """For each row, the first row that holds the same vector."""
-        raw = [None, pa.py_buffer(np.ascontiguousarray(self.values))]
-        codes = value_codes(pa.Array.from_buffers(pa.binary(self.values[0].nbytes), len(self.values), raw))
-        return np.unique(codes, return_index=True)[1][codes]
+
+class Copies:
+    """The rows of a block that hold the same vector, in the order that settles their ties.
+
+    They are all equally far from a query, so only the first few can enter its list, however many there are.
+    """
+
+    def __init__(self, order: np.ndarray, vectors: np.ndarray):
+        self._order, self._vectors = order, vectors
+
+    @classmethod
+    def among(cls, points: Points, labels: pa.Table, one_per: str | None = None) -> Copies | None:
+        """None if no vector comes often enough to matter."""
+        if np.unique(points.norms, return_counts=True)[1].max() <= _FEW_COPIES:
+            return None
+        raw = [None, pa.py_buffer(np.ascontiguousarray(points.values))]
+        vectors = value_codes(pa.Array.from_buffers(pa.binary(points.values[0].nbytes), labels.num_rows, raw))
+        if np.bincount(vectors).max() <= _FEW_COPIES:
+            return None
+        order = pc.sort_indices(labels, [(name, "ascending") for name in labels.column_names]).to_numpy()
+        order = order[np.argsort(vectors[order], kind="stable")].astype(np.int64)
+        if one_per:
+            alike = vectors * labels.num_rows + value_codes(labels[one_per])
+            order = order[np.sort(np.unique(alike[order], return_index=True)[1])]
+        return cls(order, vectors[order])
+
+    def first(self, pairs: np.ndarray, depths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs marked in a boolean matrix, but no more than a row's ``depth`` for any one vector."""
+        rows, places = _marked(pairs.take(self._order, axis=1))
+        runs = rows * pairs.shape[1] + self._vectors[places]
+        ahead = np.arange(len(runs)) - depths[rows]
+        keep = (ahead < 0) | (runs[np.maximum(ahead, 0)] != runs)
+        return rows[keep], self._order[places[keep]]
 
 
 class Distances:
@@ -82,7 +110,12 @@ class Distances:
         np.putmask(self._lower, pairs, np.inf)
 
     def contenders(
-        self, depths: np.ndarray, cutoffs: np.ndarray, tolerance: float = 0.0, groups: np.ndarray | None = None
+        self,
+        depths: np.ndarray,
+        cutoffs: np.ndarray,
+        copies: Copies | None,
+        tolerance: float = 0.0,
+        groups: np.ndarray | None = None,
     ) -> tuple[np.ndarray, np.ndarray]:
         """The pairs that may be within a row's cutoff and among its ``depth`` nearest, give or take ``tolerance``.
 
@@ -100,7 +133,7 @@ class Distances:
             if depth <= upper.shape[1]:
                 upper.partition(depth - 1, axis=1)
                 possible[rows] &= lower <= upper[:, depth - 1, None]
-        return _marked(possible)
+        return copies.first(possible, depths) if copies else _marked(possible)
 
     def within(self, radius: float) -> tuple[np.ndarray, np.ndarray]:
         """Exactly the pairs whose distance is at most ``radius``."""
@@ -111,16 +144,12 @@ class Distances:
         return rows[close], columns[close]
 
     def exact(self, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
-        """The distances of the given pairs, summed in double. Many copies of one vector are measured once."""
-        width, back = len(self._right.values), slice(None)
-        if len(rows) > width:
-            pairs, back = np.unique(rows * width + self._right.first_copy[columns], return_inverse=True)
-            rows, columns = np.divmod(pairs, width)
+        """The distances of the given pairs, summed in double."""
         scores = np.empty(len(rows))
         for start in range(0, len(rows), _EXACT_PAIRS):
             part = slice(start, start + _EXACT_PAIRS)
             scores[part] = row_distances(self._left.values[rows[part]], self._right.values[columns[part]])
-        return scores[back]
+        return scores
 
     def _upper(self, rows: np.ndarray, tolerance: float) -> np.ndarray:
         upper = self._lower[rows]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from pagequarry.operators.arrays import ArrowColumn, run_starts, to_matrix, value_codes
 from pagequarry.operators.blocks import Visits, scan_blocks, shortlist_schema
-from pagequarry.operators.distances import Distances, Points, strips
+from pagequarry.operators.distances import Copies, Distances, Points, strips
 from pagequarry.operators.shortlist import Shortlist, rounded
 
 Decoder = Callable[[ArrowColumn], np.ndarray]
@@ -36,11 +36,14 @@ class NearestKernel:
                 block = block.sort_by(self.one_per)
                 groups = run_starts(value_codes(block[self.one_per]))
             stored, labels = Points(self.decode(block["embedding"])), block.select(self.labels)
+            # Under a filter, which of a group's copies stands for it differs from query to query.
+            copies = None if self.one_per and self.eligible else Copies.among(stored, labels, self.one_per)
             for strip in strips(slots, block.num_rows):
                 distances = Distances(asked.take(strip), stored)
                 if self.eligible:
                     distances.exclude(~self.eligible(queries.drop_columns("embedding").take(strip), labels))
-                rows, columns = distances.contenders(shortlist.depths[strip], shortlist.cutoffs[strip], tolerance, groups)
+                depths, cutoffs = shortlist.depths[strip], shortlist.cutoffs[strip]
+                rows, columns = distances.contenders(depths, cutoffs, copies, tolerance, groups)
                 shortlist.offer(strip[rows], rounded(distances.exact(rows, columns), self.decimals), labels, columns)
                 yield from shortlist.overflow()
         yield from shortlist.drain()

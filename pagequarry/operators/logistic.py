@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 INTERCEPT = "intercept"
 _MOST_STEPS = 100
 # Steps shrink quadratically, so what remains after one of this size is far smaller still.
-_LAST_STEP = 1e-5
+_LAST_STEP = 1e-7
 # Beyond this margin the probability would be 0 or 1 in double precision.
 _WIDEST_MARGIN = 35.0
 

@@ -12,7 +12,7 @@ from pagequarry import limits
 from pagequarry.functions.lists import list_in_order
 from pagequarry.operators.arrays import to_matrix, value_codes
 from pagequarry.operators.blocks import Visits, scan_blocks
-from pagequarry.operators.distances import Distances, Points, strips
+from pagequarry.operators.distances import Copies, Distances, Points, strips
 from pagequarry.operators.joins import lookup
 from pagequarry.operators.requests import as_queries
 from pagequarry.operators.results import with_list
@@ -62,11 +62,12 @@ def _count_close(radius: float, queries: pa.Table, visits: Visits) -> Iterator[p
         first_of_source = np.unique(sources, return_index=True)[1][sources]
         # The pieces at either end may go on in the next block.
         elsewhere = block["split"].to_numpy() | (pieces == pieces[0]) | (pieces == pieces[-1])
+        copies = Copies.among(stored, ids)
         for strip in strips(slots, block.num_rows):
             distances = Distances(asked.take(strip), stored)
             rows, columns = distances.within(radius)
             yield _tally(queries["query_id"].take(strip), rows, first_of_source[columns], block["source"], elsewhere)
-            rows, columns = distances.contenders(shortlist.depths[strip], shortlist.cutoffs[strip])
+            rows, columns = distances.contenders(shortlist.depths[strip], shortlist.cutoffs[strip], copies)
             shortlist.offer(strip[rows], distances.exact(rows, columns), ids, columns)
             yield from map(_padded, shortlist.overflow())
     yield from map(_padded, shortlist.drain())

@@ -18,7 +18,7 @@ def decode_requests(requests: DataFrame) -> DataFrame:
     endpoint, fields = F.col("endpoint"), F.col("fields")
     searches, takes_query = endpoint.isin(SEARCH, ANSWER), endpoint.isin(SEARCH, GENERATE, ANSWER)
     default_top_k = F.when(endpoint == SEARCH, SEARCH_TOP_K).otherwise(ANSWER_TOP_K)
-    top_k = F.when(fields["top_k"].isNull(), default_top_k).otherwise(as_positive_int(fields["top_k"]))
+    top_k = F.when(is_absent("top_k", fields, "body"), default_top_k).otherwise(as_positive_int(fields["top_k"]))
     texts = F.when(endpoint == EMBED, fields["texts"]).when(endpoint == GENERATE, fields["retrieved_contexts"])
     values = {
         "query": F.when(takes_query, as_string(fields["query"])),

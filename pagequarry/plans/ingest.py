@@ -11,7 +11,7 @@ from pagequarry.operators.indexing import find_donors
 from pagequarry.operators.ingestion import Ingestion, Revision, revise
 from pagequarry.operators.store import as_stored, documents_of
 from pagequarry.runtime import materialize
-from pagequarry.schemas import DOC_PAGES, EMBEDDED_CHUNKS, INDEX_METADATA, STORED_FILES, UPLOADS
+from pagequarry.schemas import DOC_PAGES, EMBEDDED_CHUNKS, INDEX_METADATA, STORE, STORED_FILES, UPLOADS
 from pagequarry.sources.folders import scan_documents
 from pagequarry.sources.index import open_index
 from pagequarry.sources.publishing import Append, Published, Replace
@@ -39,13 +39,16 @@ def ingest_documents(
 ) -> Published:
     """Parse, cut and embed every document of the store, or of a folder of raw files, into ``embedded_chunks``.
 
-    Files that cannot be read to their end are listed in ``damaged_files``.
+    Files that cannot be read to their end are listed in ``damaged_files``. If the store takes uploads, ``editions``
+    records which ones were read, so that ``ingest_uploads`` can go on from there.
     """
-    chunks, damaged = ingestion.parse(_files(spark, store, raw_folder))
+    files = _files(spark, store, raw_folder)
+    chunks, damaged = ingestion.parse(files)
     embedded, notes = _embed_and_count(chunks, ingestion)
-    return Published.open(spark, output).cleared().publish(
-        notes | {"run_id": run_id}, embedded_chunks=Replace(embedded), damaged_files=Replace(damaged)
-    )
+    tables = {"embedded_chunks": Replace(embedded), "damaged_files": Replace(damaged)}
+    if "upload_seq" in files.columns:
+        tables["editions"] = Replace(files.select("path", "upload_seq").dropna())
+    return Published.open(spark, output).cleared().publish(notes | {"run_id": run_id}, **tables)
 
 
 def ingest_pages(spark: SparkSession, pages: Input, output: str, *, ingestion: Ingestion = Ingestion()) -> Published:
@@ -105,7 +108,10 @@ def reuse_embeddings(spark: SparkSession, chunks: Input, index: str, output: str
 
 
 def _files(spark: SparkSession, store: Input, raw_folder: bool) -> DataFrame:
-    return as_stored(scan_documents(spark, store)) if raw_folder else load(spark, store, STORED_FILES)
+    if raw_folder:
+        return as_stored(scan_documents(spark, store)).drop("upload_seq")
+    is_published = isinstance(store, str) and Published.open(spark, store).version
+    return load(spark, store, STORE if is_published else STORED_FILES)
 
 
 def _embed_and_count(chunks: DataFrame, ingestion: Ingestion) -> tuple[DataFrame, dict]:

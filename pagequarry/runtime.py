@@ -6,8 +6,9 @@ import threading
 import uuid
 import weakref
 import zipfile
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 from typing import Any
 
@@ -18,7 +19,8 @@ from pagequarry.sources.filesystem import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_SMALLEST_TASK_BYTES = 256 << 10
+_TABLE_FOLDER = "pagequarry.tableFolder"
+_SMALLEST_TASK_BYTES = 128 << 10
 _FULL_TASK_BYTES = 128 << 20
 
 _setup = threading.RLock()
@@ -57,6 +59,23 @@ def scratch_location(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def passing_tables(spark: SparkSession) -> Iterator[None]:
+    """Within this block ``materialize_table`` writes into a new folder, which is removed at its end.
+
+    Streams wrap each batch in it, so that they can run for months without filling the shared folder.
+    """
+    context, own_folder = spark.sparkContext, scratch_location(spark, "batch")
+    outer = context.getLocalProperty(_TABLE_FOLDER)
+    context.setLocalProperty(_TABLE_FOLDER, own_folder)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_TABLE_FOLDER, outer)
+        path = spark._jvm.org.apache.hadoop.fs.Path(own_folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into the shared folder, where it outlives any executor."""
     shared_folder(frame.sparkSession)
@@ -64,10 +83,14 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 
 def materialize_table(frame: DataFrame) -> DataFrame:
-    """Like ``materialize``, but as Parquet, so that later joins are planned from its true size."""
-    location = scratch_location(frame.sparkSession, "table")
+    """Like ``materialize``, but as Parquet, so that later joins are planned from its true size.
+
+    Loops need this one: a checkpoint keeps the size estimate of its plan, which joins multiply on every pass.
+    """
+    spark = frame.sparkSession
+    location = f"{spark.sparkContext.getLocalProperty(_TABLE_FOLDER) or shared_folder(spark)}/table-{uuid.uuid4().hex}"
     frame.write.parquet(location)
-    return frame.sparkSession.read.schema(frame.schema).parquet(location)
+    return spark.read.schema(frame.schema).parquet(location)
 
 
 def estimated_bytes(frame: DataFrame) -> int:

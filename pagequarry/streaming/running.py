@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from pagequarry.runtime import materialize, ship_package
+from pagequarry.runtime import materialize, passing_tables, ship_package
 from pagequarry.schemas import Table
 from pagequarry.sources.publishing import Append, Published
 from pagequarry.sources.tables import Input, load_stream
@@ -30,9 +30,14 @@ class Pace:
     ) -> StreamingQuery:
         """Progress is kept beside the ``output`` under the job's ``name``, so the same call resumes a stopped stream."""
         ship_package(rows.sparkSession)
+
+        def run_batch(batch: DataFrame, _: int) -> None:
+            with passing_tables(batch.sparkSession):
+                handle(batch)
+
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = rows.writeStream.outputMode(mode).option("checkpointLocation", f"{output}/_streams/{name}")
-        return writer.trigger(**trigger).foreachBatch(lambda batch, _: handle(batch)).start()
+        return writer.trigger(**trigger).foreachBatch(run_batch).start()
 
 
 def once_per_key(

@@ -34,7 +34,8 @@ LARGE_PLANS = {
 
 def local_session() -> SparkSession:
     settings = {
-        "spark.master": "local[*]",
+        # A task gets a second attempt, as it would on a cluster.
+        "spark.master": "local[*,2]",
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.enabled": "false",

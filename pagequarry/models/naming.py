@@ -27,7 +27,6 @@ _KINDS: dict[str, dict[str, Callable[..., Callable]]] = {
     "generator": {STAND_IN: lambda: generators.first_context_generator, "transformers": generators.language_model},
     "tokenizer": {STAND_IN: lambda: tokenizers.four_letter_pieces, "file": tokenizers.model_tokenizer},
 }
-ROLES = tuple(_KINDS)
 
 
 def named_model(role: str, name: str) -> Callable:

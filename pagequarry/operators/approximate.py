@@ -49,7 +49,8 @@ class CellIndex:
         by_level = self._yield_by_place(queries).withColumn("n_probes", F.explode(F.lit(levels))).groupBy("n_probes")
 
         def share(name: str) -> Column:
-            return F.round(F.sum(F.when(F.col("place") < F.col("n_probes"), F.col(name)).otherwise(0)) / F.sum(name), 12)
+            visited = F.when(F.col("place") < F.col("n_probes"), F.col(name)).otherwise(0)
+            return F.round(F.sum(visited) / F.sum(name), 12)
 
         return by_level.agg(share("found").alias("recall"), share("size").alias("scanned"))
 
@@ -73,4 +74,5 @@ def _cells_to_hold(sizes: Column, rows: Column) -> Column:
         cells = tally["cells"] + (tally["rows"] < rows).cast("int")
         return F.struct((tally["rows"] + size).alias("rows"), cells.alias("cells"))
 
-    return F.aggregate(sizes, F.struct(F.lit(0).cast("bigint").alias("rows"), F.lit(0).alias("cells")), add_cell)["cells"]
+    none_yet = F.struct(F.lit(0).cast("bigint").alias("rows"), F.lit(0).alias("cells"))
+    return F.aggregate(sizes, none_yet, add_cell)["cells"]

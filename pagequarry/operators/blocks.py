@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from pagequarry import limits
 from pagequarry.operators.arrays import in_blocks, run_starts
-from pagequarry.operators.joins import lookup
+from pagequarry.operators.joins import lookup, stack
 from pagequarry.operators.ranking import rank_hits, top_k
 from pagequarry.runtime import estimated_bytes, materialize, materialize_table, ship_package
 
@@ -107,7 +107,9 @@ def _tiled_scan(
     # Row numbers spread even exact copies evenly. Materializing pins them, so that a retried task sees the same ones.
     place = F.col(together) if together else F.monotonically_increasing_id()
     cell = F.col("cell") if routed else F.lit(0)
-    stored = materialize(corpus.select(cell.alias("cell"), F.xxhash64(place).alias("_hash"), F.struct("*").alias("row")))
+    stored = materialize(
+        corpus.select(cell.alias("cell"), F.xxhash64(place).alias("_hash"), F.struct("*").alias("row"))
+    )
 
     def bands(side: DataFrame, limit: limits.Limit, name: str) -> DataFrame:
         return side.groupBy("cell").agg(F.ceil(F.count("*") / limit.of(side)).alias(name))
@@ -127,7 +129,7 @@ def _tiled_scan(
         rows = rows.sort_by(together) if together else rows
         return _run(kernel, tile_queries.combine_chunks(), iter(rows.to_batches()))
 
-    both = in_tiles(asked, "_down", "_across").unionByName(in_tiles(stored, "_across", "_down"), True)
+    both = stack(in_tiles(asked, "_down", "_across"), in_tiles(stored, "_across", "_down"))
     # With more partitions than tiles, few tasks draw two.
     tile, tasks = ["cell", "_down", "_across"], min(_MOST_TILE_TASKS, 2 * (tiles or 1))
     return both.repartition(tasks, *tile).groupBy(*tile).applyInArrow(scan_tile, schema), fan_in or 0

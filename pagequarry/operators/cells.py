@@ -76,8 +76,8 @@ def _nearest_cells(cells: pa.Table, vectors: pa.Array, depths: np.ndarray) -> pa
 def train_cells(vectors: DataFrame, n_cells: int | None = None, dimension: int = DIMENSION) -> tuple[DataFrame, Cells]:
     """Divide distinct (chunk_int_id, embedding) into non-empty cells, by default the square root of their number.
 
-    Returns the vectors with their ``cell`` and their ``distance`` to its mean, and the cells. Every pass reads all
-    vectors. Training starts from the first distinct vectors in id order, so the same input gives the same cells.
+    Returns the vectors with their ``cell``, ``distance`` to its mean and ``cell_size``, and the cells. Every pass reads
+    all vectors. Training starts from the first distinct vectors in id order, so the same input gives the same cells.
     """
     points = materialize(vectors.select("chunk_int_id", "embedding"))
     wanted = n_cells or math.ceil(math.sqrt(points.count()))
@@ -98,8 +98,8 @@ def train_cells(vectors: DataFrame, n_cells: int | None = None, dimension: int =
             refilled = centres.frame.drop("distance").unionByName(_seeds(assigned, -F.col("distance"), empty)[0])
             centres, settled = Cells(refilled, count, dimension), None
     _, assigned, cells = settled
-    measured = with_distance(lookup(assigned, cells.frame.select("cell", "mean"), "cell"), "embedding", "mean", "distance")
-    return measured.select(*assigned.columns), cells
+    beside_mean = lookup(assigned, cells.frame.selectExpr("cell", "size as cell_size", "mean"), "cell")
+    return with_distance(beside_mean, "embedding", "mean", "distance").select(*assigned.columns, "cell_size"), cells
 
 
 def _seeds(points: DataFrame, priority: Column, cells: Iterable[int]) -> tuple[DataFrame, int]:

@@ -76,7 +76,8 @@ def cut_pages(pages: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
 
 def with_chunk_ids(chunks: DataFrame) -> DataFrame:
     """Set both ids from each chunk's place and text."""
-    return chunks.withColumn("chunk_id", chunk_id(*PLACE, "content")).withColumn("chunk_int_id", id_to_int64("chunk_id"))
+    named = chunks.withColumn("chunk_id", chunk_id(*PLACE, "content"))
+    return named.withColumn("chunk_int_id", id_to_int64("chunk_id"))
 
 
 def chunk_pages(pages: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
@@ -107,9 +108,9 @@ def one_per_place(chunks: DataFrame) -> DataFrame:
 
 def rebuild_pages(chunks: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
     """Each page's words, recovered from its chunks; null if a chunk is missing or two do not overlap as they should."""
-    stride, n_chunks, words = chunking.stride, F.col("n_chunks"), F.col("words")
-    pages = one_per_place(chunks).groupBy(*PAGE)
-    pages = pages.agg(
+    stride, words = chunking.stride, F.col("words")
+    taken = one_per_place(chunks)
+    pages = taken.groupBy(*PAGE).agg(
         F.count("*").cast("int").alias("n_chunks"),
         ((F.min("chunk_index") == 0) & (F.max("chunk_index") == F.count("*") - 1)).alias("gapless"),
         F.transform(list_in_order("content", "chunk_index"), split_words).alias("words"),
@@ -120,7 +121,7 @@ def rebuild_pages(chunks: DataFrame, chunking: Chunking = Chunking()) -> DataFra
     )
     checked = pages.withColumn("complete", F.col("gapless") & F.array_min(seams))
     text = F.array_join(F.flatten(F.transform(words, lambda own: F.slice(own, 1, stride))), " ")
-    return checked.select(*PAGE, n_chunks, "complete", F.when(F.col("complete"), text).alias("text"))
+    return checked.select(*PAGE, "n_chunks", "complete", F.when(F.col("complete"), text).alias("text"))
 
 
 def widen_chunks(chunks: DataFrame, corpus: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:

@@ -1,28 +1,18 @@
-"""What a change would do to search results, found out before it is made: another model, batch or chunk size."""
+"""What another model or a new batch would do to search results, found out before the change is made."""
 
-from collections.abc import Iterator
-from functools import reduce
-
-import ahocorasick
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagequarry.functions.text import has_words, single_spaced, split_words, word_window
-from pagequarry.operators.blocks import Visits, scan_blocks
-from pagequarry.operators.chunking import PAGE, PLACE, Chunking, with_chunk_ids
-from pagequarry.operators.embedding import Embedding, embed_corpus, with_embedding
+from pagequarry.operators.embedding import Embedding, embed_corpus
 from pagequarry.operators.indexing import live_ids, vectors_of
-from pagequarry.operators.joins import lookup, missing_from
+from pagequarry.operators.joins import missing_from, stack
 from pagequarry.operators.knn import nearest
 from pagequarry.operators.ranking import greatest_depth, rank_hits
 from pagequarry.operators.requests import as_queries
-from pagequarry.operators.search import TEXT_SCORE_DECIMALS, embed_questions, nearest_to_texts
-from pagequarry.runtime import materialize, side_by_side, spread
+from pagequarry.operators.search import nearest_to_texts
+from pagequarry.runtime import side_by_side
 from pagequarry.sources.index import SearchIndex
 
-SWEEP = (Chunking(100, 0), Chunking(100, 25), Chunking(200, 0), Chunking(200, 50), Chunking(400, 100))
-
 
 def compare_embedders(questions: DataFrame, index: SearchIndex, embedding: Embedding = Embedding()) -> DataFrame:
     """Per question, how far the hits of a new embedder agree with those of the stored vectors."""
@@ -32,7 +22,7 @@ def compare_embedders(questions: DataFrame, index: SearchIndex, embedding: Embed
         lambda: nearest(as_queries(questions), index.live_chunks()),
         lambda: nearest_to_texts(questions, embed_corpus(texts, embedding.strict()), embedding),
     )
-    both = old.withColumnRenamed("rank", "old").unionByName(new.withColumnRenamed("rank", "new"), True)
+    both = stack(old.withColumnRenamed("rank", "old"), new.withColumnRenamed("rank", "new"))
     places = both.groupBy("query_id", "chunk_int_id").agg(F.min("old").alias("old"), F.min("new").alias("new"))
     return questions.select("query_id").join(places, "query_id", "left").groupBy("query_id").agg(
         F.count("old").cast("int").alias("n_hits"),
@@ -52,7 +42,7 @@ def refresh_impact(questions: DataFrame, index: SearchIndex, batch: DataFrame) -
         lambda: greatest_depth(queries),
     )
     both = old.withColumn("old", F.lit(True)).unionByName(fresh.withColumn("old", F.lit(False)))
-    ranked = questions.select("query_id", "top_k").join(rank_hits(both, ["chunk_int_id"], 2 * depth), "query_id", "left")
+    ranked = queries.drop("embedding").join(rank_hits(both, ["chunk_int_id"], 2 * depth), "query_id", "left")
     was_listed, is_listed = F.col("old"), F.col("rank") <= F.col("top_k")
     return ranked.groupBy("query_id").agg(
         F.count_if(~was_listed & is_listed).cast("int").alias("n_entered"),
@@ -60,75 +50,3 @@ def refresh_impact(questions: DataFrame, index: SearchIndex, batch: DataFrame) -
         F.min(F.when(was_listed, F.col("score"))).alias("old_best"),
         F.min("score").alias("new_best"),
     )
-
-
-def chunking_sweep(
-    pages: DataFrame,
-    items: DataFrame,
-    settings: tuple[Chunking, ...] = SWEEP,
-    embedding: Embedding = Embedding(),
-    depth: int = 3,
-) -> DataFrame:
-    """Per setting, the cost of embedding the corpus and how many known quotations a search then finds.
-
-    ``items`` are (query_id, query). One is answerable if a page contains its words in a row, found if one of its hits
-    is from such a page, and whole if a hit contains it. All settings share one search, routed by setting.
-    """
-    words = F.col("words")
-    pages = materialize(spread(pages).select(*PAGE, single_spaced("text").alias("text")).dropna())
-    items = materialize(embed_questions(items.where(has_words("query")), embedding).withColumn("phrase", _phrase("query")))
-    split = pages.select(*PAGE, split_words("text").alias("words"))
-
-    def per_setting(values) -> Column:
-        return F.array(*(values(setting) for setting in settings))
-
-    cut = split.select(*PAGE, F.posexplode(per_setting(lambda setting: setting.windows(words))).alias("cell", "chunks"))
-    chunks = with_chunk_ids(cut.select(*PAGE, "cell", F.inline("chunks")))
-    corpus = with_embedding(chunks, "content", embedding.strict()).select("chunk_int_id", *PLACE, "cell", "embedding")
-    trials = items.withColumn("setting", F.explode(F.sequence(F.lit(0), F.lit(len(settings) - 1))))
-    trials = trials.withColumn("query_id", F.concat_ws(":", "setting", "query_id"))
-    queries = trials.select("query_id", F.lit(depth).alias("top_k"), "embedding", F.array("setting").alias("cells"))
-    hits = nearest(queries, corpus, decimals=TEXT_SCORE_DECIMALS)
-
-    size = per_setting(lambda setting: F.lit(setting.size))[F.col("setting")]
-    overlap = per_setting(lambda setting: F.lit(setting.overlap))[F.col("setting")]
-    content = word_window(split_words("text"), F.col("chunk_index") * (size - overlap), size)
-    checked = lookup(hits, pages, PAGE).join(trials.select("query_id", "setting", "phrase"), "query_id")
-    outcomes = checked.groupBy("setting", "query_id").agg(
-        F.max(_padded("text").contains(F.col("phrase")).cast("int")).alias("n_found"),
-        F.max(_padded(content).contains(F.col("phrase")).cast("int")).alias("n_whole"),
-    )
-
-    n_words = F.col("n_words")
-    cost = per_setting(lambda setting: F.array(F.array_size(setting.starts(n_words)), setting.embedded_words(n_words)))
-    costs = split.select(F.array_size(words).alias("n_words")).select(F.posexplode(cost).alias("setting", "cost"))
-    costs = costs.selectExpr("setting", "cost[0] as n_chunks", "cost[1] as embedded_words")
-    quoted = scan_blocks(items.select("query_id", "phrase"), pages.select(_padded("text")), _find_quoted, "query_id long")
-    every_setting = pages.sparkSession.range(len(settings)).select(F.col("id").cast("int").alias("setting"))
-    answerable = every_setting.withColumn("n_answerable", F.lit(quoted.rows.distinct().count()))
-
-    measures = ["n_chunks", "embedded_words", "n_answerable", "n_found", "n_whole"]
-    parts = reduce(lambda rows, more: rows.unionByName(more, True), [answerable, costs, outcomes])
-    summed = parts.groupBy("setting").agg(*(F.sum(name).alias(name) for name in measures)).fillna(0)
-    return summed.select(size.alias("chunk_size"), overlap.alias("overlap"), *measures)
-
-
-def _padded(text: Column | str) -> Column:
-    """With a space at either end, a single-spaced text contains another only as whole words."""
-    return F.concat(F.lit(" "), text, F.lit(" "))
-
-
-def _phrase(text: Column | str) -> Column:
-    return _padded(single_spaced(text))
-
-
-def _find_quoted(queries: pa.Table, visits: Visits) -> Iterator[pa.Table]:
-    """The queries whose phrase occurs in some text. Each text is read once for all of them (Aho and Corasick, 1975)."""
-    phrases, automaton, found = queries["phrase"].to_pylist(), ahocorasick.Automaton(), set()
-    for phrase in phrases:
-        automaton.add_word(phrase, phrase)
-    automaton.make_automaton()
-    for _, block in visits:
-        for text in block.column(0):
-            found.update(phrase for _, phrase in automaton.iter(text.as_py()))
-    yield queries.select(["query_id"]).filter([phrase in found for phrase in phrases])

@@ -77,12 +77,14 @@ class Copies:
             order = order[np.sort(np.unique(alike[order], return_index=True)[1])]
         return cls(order, vectors[order])
 
+    def leading(self, depth: int) -> np.ndarray:
+        """The rows that are among the first ``depth`` of their vector, in the order of the block."""
+        return np.sort(self._order[_starts_of_runs(self._vectors, depth)])
+
     def first(self, pairs: np.ndarray, depths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The pairs marked in a boolean matrix, but no more than a row's ``depth`` for any one vector."""
         rows, places = _marked(pairs.take(self._order, axis=1))
-        runs = rows * pairs.shape[1] + self._vectors[places]
-        ahead = np.arange(len(runs)) - depths[rows]
-        keep = (ahead < 0) | (runs[np.maximum(ahead, 0)] != runs)
+        keep = _starts_of_runs(rows * pairs.shape[1] + self._vectors[places], depths[rows])
         return rows[keep], self._order[places[keep]]
 
 
@@ -158,5 +160,11 @@ class Distances:
         return upper
 
 
+def _starts_of_runs(runs: np.ndarray, length: np.ndarray | int) -> np.ndarray:
+    """Which of the sorted values are among the first ``length`` of their kind."""
+    ahead = np.arange(len(runs)) - length
+    return (ahead < 0) | (runs[np.maximum(ahead, 0)] != runs)
+
+
 def _marked(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.divmod(np.flatnonzero(pairs), pairs.shape[1])

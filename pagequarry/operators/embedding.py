@@ -1,6 +1,5 @@
 """Batch inference of text embeddings on the workers."""
 
-from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -87,18 +86,21 @@ def truncation_report(
     """Per document, the chunks that are longer than a model reads, and the tokens and characters it never sees."""
     ship_package(chunks.sparkSession)
 
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, _TOKENIZER_BATCH):
-                part = batch.slice(at, _TOKENIZER_BATCH)
-                texts = part["content"].to_pylist()
-                tokens = tokenizer(texts)
-                lost = [len(text) - at[max_tokens] if len(at) > max_tokens else 0 for text, at in zip(texts, tokens)]
-                counts = {"tokens": map(len, tokens), "chars": map(len, texts), "lost_chars": lost}
-                yield pa.record_batch({"source": part["source"]} | {name: list(n) for name, n in counts.items()})
-
-    schema = "source string, tokens bigint, chars bigint, lost_chars bigint"
-    measured = spread(chunks.select("source", "content")).mapInArrow(measure, schema)
+    @F.arrow_udf("struct<tokens: bigint, lost_chars: bigint>")
+    def measure(contents: pa.Array) -> pa.Array:
+        measures = []
+        for at in range(0, len(contents), _TOKENIZER_BATCH):
+            texts = contents.slice(at, _TOKENIZER_BATCH).to_pylist()
+            for text, starts in zip(texts, tokenizer(texts), strict=True):
+                lost = len(text) - starts[max_tokens] if len(starts) > max_tokens else 0
+                measures.append({"tokens": len(starts), "lost_chars": lost})
+        return pa.array(measures, pa.struct({"tokens": pa.int64(), "lost_chars": pa.int64()}))
+
+    measured = (
+        spread(chunks.select("source", "content"))
+        .select("source", F.length("content").alias("chars"), measure("content").alias("measure"))
+        .select("source", "chars", "measure.*")
+    )
     return measured.groupBy("source").agg(
         F.count("*").alias("n_chunks"),
         F.count_if(F.col("tokens") > max_tokens).alias("n_truncated"),

@@ -3,12 +3,13 @@
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagequarry.functions.prompts import INSTRUCTION, build_prompt
 from pagequarry.functions.text import strip_space, word_count
 from pagequarry.models.generators import MAX_NEW_TOKENS, Generator, first_context_generator
+from pagequarry.operators.results import with_contexts
 from pagequarry.runtime import ship_package
 
 PROMPT_BUDGET_WORDS = 400
@@ -50,11 +51,22 @@ def with_answer(prompts: DataFrame, generation: Generation = Generation()) -> Da
     return prompts.withColumn("answer", strip_space(generate.asNondeterministic()("prompt")))
 
 
-def fit_budget(questions: DataFrame, budget: int = PROMPT_BUDGET_WORDS, instruction: str = INSTRUCTION) -> DataFrame:
-    """Lay out each prompt with as many of its best ``contexts`` as fit in ``budget`` words.
+def fit_budget(
+    questions: DataFrame,
+    results: DataFrame,
+    key: str = "query_id",
+    budget: int = PROMPT_BUDGET_WORDS,
+    instruction: str = INSTRUCTION,
+) -> DataFrame:
+    """Lay out each question's prompt with as many of its best results as fit in ``budget`` words.
 
     Adds ``n_contexts``, ``n_kept``, ``prompt`` and ``prompt_words``. No text is cut, so a long question can overrun.
     """
+    # Every context costs at least its bullet, so however long a list, no more than ``budget`` need to be gathered.
+    place = F.row_number().over(Window.partitionBy(key).orderBy("rank"))
+    leading = results.withColumn("place", place).where(F.col("place") <= budget)
+    totals = results.groupBy(key).agg(F.count("*").cast("int").alias("n_contexts"))
+    gathered = with_contexts(questions, leading, key).join(totals, key, "left").fillna({"n_contexts": 0})
 
     def add_context(tally: Column, context: Column) -> Column:
         words = tally["words"] + word_count(context) + 1
@@ -62,6 +74,6 @@ def fit_budget(questions: DataFrame, budget: int = PROMPT_BUDGET_WORDS, instruct
 
     bare = word_count(build_prompt("query", F.array().cast("array<string>"), instruction))
     n_kept = F.aggregate("contexts", F.struct(bare.alias("words"), F.lit(0).alias("kept")), add_context)["kept"]
-    counted = questions.withColumns({"n_contexts": F.array_size("contexts"), "n_kept": n_kept})
+    counted = gathered.withColumn("n_kept", n_kept)
     laid_out = counted.withColumn("prompt", build_prompt("query", F.slice("contexts", 1, F.col("n_kept")), instruction))
-    return laid_out.withColumn("prompt_words", word_count("prompt"))
+    return laid_out.withColumn("prompt_words", word_count("prompt")).drop("contexts")

@@ -18,9 +18,8 @@ REPLY_DEADLINE = timedelta(seconds=60)
 
 def logged_hits(log: DataFrame) -> DataFrame:
     """(request_id, rank, chunk_int_id, score) for each logged slot that is not padding."""
-    return valid_hits(log).select("request_id", F.col("slot").alias("rank"), "chunk_int_id", "score").dropDuplicates(
-        ["request_id", "rank"]
-    )
+    hits = valid_hits(log).select("request_id", F.col("slot").alias("rank"), "chunk_int_id", "score")
+    return hits.dropDuplicates(["request_id", "rank"])
 
 
 def logged_results(log: DataFrame, metadata: DataFrame) -> DataFrame:
@@ -49,8 +48,9 @@ def orphan_hits(log: DataFrame, metadata: DataFrame) -> DataFrame:
 
 def lost_hits(log: DataFrame, metadata: DataFrame) -> DataFrame:
     """Per UTC day of a request's first log line, the slots that went to padding, orphans, repeats and useful hits."""
-    per_id = log.groupBy("request_id", "chunk_int_id")
-    per_id = per_id.agg(F.count_distinct("slot").alias("slots"), F.min("logged_at").alias("logged_at"))
+    per_id = log.groupBy("request_id", "chunk_int_id").agg(
+        F.count_distinct("slot").alias("slots"), F.min("logged_at").alias("logged_at")
+    )
     slots, known, padding = F.col("slots"), F.col("known"), F.col("chunk_int_id").isNull()
     # Of the slots that a known id fills in one reply, the first is useful and the others are repeats.
     classes = {
@@ -60,7 +60,8 @@ def lost_hits(log: DataFrame, metadata: DataFrame) -> DataFrame:
         "n_useful": F.when(known, 1),
     }
     counts = [F.sum(count.otherwise(0)).alias(name) for name, count in classes.items()]
-    requests = _with_known(per_id, metadata).groupBy("request_id").agg(utc_day(F.min("logged_at")).alias("day"), *counts)
+    day = utc_day(F.min("logged_at")).alias("day")
+    requests = _with_known(per_id, metadata).groupBy("request_id").agg(day, *counts)
     return requests.groupBy("day").agg(
         F.count("*").alias("n_requests"),
         F.count_if(F.col("n_useful") == 0).alias("n_empty"),
@@ -83,7 +84,9 @@ def source_usage(log: DataFrame, metadata: DataFrame) -> DataFrame:
     return sizes.join(usage, "source", "left").fillna(0, list(counts))
 
 
-def coverage_gaps(requests: DataFrame, log: DataFrame, metadata: DataFrame, weak_score: float = WEAK_SCORE) -> DataFrame:
+def coverage_gaps(
+    requests: DataFrame, log: DataFrame, metadata: DataFrame, weak_score: float = WEAK_SCORE
+) -> DataFrame:
     """The questions among accepted ``requests`` for which a logged search found no indexed chunk that is close."""
     replies = _with_known(log.select("request_id", "chunk_int_id", "score"), metadata).groupBy("request_id")
     verdicts = replies.agg((F.count_if(F.col("known") & (F.col("score") <= weak_score)) == 0).alias("weak"))

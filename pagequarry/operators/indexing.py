@@ -1,15 +1,13 @@
 """Deciding what goes into an index, and checking what is in one."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagequarry.functions.vectors import all_finite, is_usable, squared_norm, vector_fault
 from pagequarry.operators.chunking import with_chunk_ids
-from pagequarry.operators.joins import lookup, matching
+from pagequarry.operators.joins import lookup, matching, stack, without
 from pagequarry.operators.store import documents_of
-from pagequarry.runtime import materialize, materialize_table
+from pagequarry.runtime import fits_broadcast, materialize, materialize_table
 from pagequarry.schemas import DIMENSION, EMBEDDED_CHUNKS, INDEX_METADATA
 from pagequarry.sources.index import SearchIndex, distinct_vectors
 
@@ -33,7 +31,19 @@ def triage(batch: DataFrame, dimension: int = DIMENSION) -> tuple[DataFrame, Dat
     """Split embedded chunks into those to index and those to set aside with a ``reason``; repeated rows count once.
 
     A chunk needs a usable vector. Of several such chunks under one 64-bit id, the smallest ``chunk_id`` is kept.
+    In a large batch with few ids that repeat or lack a vector, only their rows are shuffled; the rest pass through.
     """
+    if not fits_broadcast(batch):
+        in_order = (F.count("*") == 1) & F.bool_and(is_usable("embedding", dimension))
+        verdicts = batch.groupBy("chunk_int_id").agg(in_order.alias("in_order"))
+        doubtful = materialize_table(verdicts.where("not in_order").select("chunk_int_id"))
+        if fits_broadcast(doubtful):
+            kept, set_aside = _triage_by_id(materialize_table(matching(batch, doubtful)), dimension)
+            return without(batch, doubtful).unionByName(kept), set_aside
+    return _triage_by_id(batch, dimension)
+
+
+def _triage_by_id(batch: DataFrame, dimension: int) -> tuple[DataFrame, DataFrame]:
     checked = batch.withColumn("reason", vector_fault("embedding", dimension))
     by_id = batch.where(is_usable("embedding", dimension)).groupBy("chunk_int_id")
     winner = F.min_by(F.struct(*batch.columns), "chunk_id").alias("chunk")
@@ -63,7 +73,8 @@ def vector_profile(tables: dict[str, DataFrame]) -> DataFrame:
     dim = F.coalesce(F.array_size("embedding"), F.lit(-1)).alias("dim")
     norm = F.when(all_finite("embedding"), F.sqrt(squared_norm("embedding"))).alias("norm")
     measured = [rows.select(F.lit(name).alias("table_name"), dim, norm) for name, rows in tables.items()]
-    return reduce(DataFrame.unionByName, measured).groupBy("table_name", "dim").agg(
+    by_length = stack(*measured).groupBy("table_name", "dim")
+    return by_length.agg(
         F.count("*").alias("n_rows"),
         F.count_if((F.col("dim") > 0) & F.col("norm").isNull()).alias("n_bad"),
         F.min("norm").alias("min_norm"),
@@ -93,9 +104,13 @@ def index_growth(before: SearchIndex, after: SearchIndex) -> DataFrame:
     def counted(rows: DataFrame, name: str, *columns: str) -> DataFrame:
         return rows.select("chunk_int_id", *columns, F.lit(1).alias(name))
 
-    parts = [counted(after.metadata, "described", "chunk_id", "source"), counted(before.metadata, "was_described")]
-    parts += [counted(after.vectors, "embedded"), counted(before.vectors, "was_embedded")]
-    return reduce(lambda rows, more: rows.unionByName(more, True), parts).groupBy("chunk_int_id").agg(
+    rows = stack(
+        counted(after.metadata, "described", "chunk_id", "source"),
+        counted(before.metadata, "was_described"),
+        counted(after.vectors, "embedded"),
+        counted(before.vectors, "was_embedded"),
+    )
+    return rows.groupBy("chunk_int_id").agg(
         F.max("chunk_id").alias("chunk_id"),
         F.max("source").alias("source"),
         F.count("embedded").alias("n_vectors"),
@@ -117,8 +132,8 @@ def index_faults(index: SearchIndex) -> DataFrame:
 
 def store_coverage(files: DataFrame, index: SearchIndex) -> DataFrame:
     """For each document in the store or the index, how much of it a search can find."""
-    indexed = inventory(index).where(F.col("source").isNotNull()).groupBy("source")
-    indexed = indexed.agg(F.count("*").alias("n_chunks"), F.count_if("usable").alias("n_searchable"))
+    chunks = inventory(index).where(F.col("source").isNotNull())
+    indexed = chunks.groupBy("source").agg(F.count("*").alias("n_chunks"), F.count_if("usable").alias("n_searchable"))
     stored = documents_of(files).select("source", F.lit(True).alias("stored"))
     status = (
         F.when(F.col("stored").isNull(), "not_stored")
@@ -132,7 +147,8 @@ def store_coverage(files: DataFrame, index: SearchIndex) -> DataFrame:
 def derived_ids(index: SearchIndex) -> DataFrame:
     """Map each chunk's ``old_int_id`` to the ids that follow from its place and text.
 
-    Chunks that were indexed twice get the same new ids. One of them is ``kept``: the smallest that has a vector, if any.
+    Chunks that were indexed twice get the same new ids. One of them is ``kept``: the smallest that has a vector, or
+    the smallest of all if none has.
     """
     renamed = with_chunk_ids(index.metadata.withColumnRenamed("chunk_int_id", "old_int_id"))
     embedded = index.vectors.select(F.col("chunk_int_id").alias("old_int_id"), F.lit(True).alias("embedded")).distinct()
@@ -152,6 +168,9 @@ def find_donors(chunks: DataFrame, index: SearchIndex) -> DataFrame:
     needy = chunks.drop("embedding").withColumn("text", text)
     alike = materialize_table(matching(index.metadata.select("chunk_int_id", text), needy.select("text")))
     offers = distinct_vectors(matching(index.vectors, alike.select("chunk_int_id")), index.dimension)
-    donors = offers.join(alike, "chunk_int_id").groupBy("text")
-    donors = donors.agg(F.min("chunk_int_id").alias("donor_id"), F.min_by("embedding", "chunk_int_id").alias("embedding"))
+    donors = (
+        offers.join(alike, "chunk_int_id")
+        .groupBy("text")
+        .agg(F.min("chunk_int_id").alias("donor_id"), F.min_by("embedding", "chunk_int_id").alias("embedding"))
+    )
     return lookup(needy, materialize_table(donors), "text", "left").drop("text")

@@ -10,7 +10,7 @@ from pagequarry.models.extractors import Extractor, form_feed_pages
 from pagequarry.operators.chunking import PAGE, PLACE, Chunking, chunk_pages
 from pagequarry.operators.embedding import Embedding, with_embedding
 from pagequarry.operators.extraction import damage_of, extract, pages_of
-from pagequarry.operators.joins import matching
+from pagequarry.operators.joins import matching, stack
 from pagequarry.operators.store import documents_of, latest_uploads, newer_than
 from pagequarry.runtime import materialize, side_by_side, spread
 
@@ -48,7 +48,7 @@ class Revision:
     def changes(self) -> DataFrame:
         """One row per added or removed chunk; only added ones have an embedding."""
         added = self.added.select("chunk_id", F.lit("added").alias("change"), *PLACE, "embedding")
-        return added.unionByName(self.removed.select("chunk_id", F.lit("removed").alias("change"), *PLACE), True)
+        return stack(added, self.removed.select("chunk_id", F.lit("removed").alias("change"), *PLACE))
 
 
 def revise(

@@ -4,6 +4,8 @@ Each is a plain join while Spark can broadcast the other side. Beyond that, the
 of them is broadcast to thin out the other side before it is shuffled, and the frequent ones are salted.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
@@ -37,6 +39,11 @@ def missing_from(rows: DataFrame, table: DataFrame, *key: str) -> DataFrame:
     return without(rows, known if fits_broadcast(known) else matching(known, rows.select(*key)))
 
 
+def stack(*parts: DataFrame) -> DataFrame:
+    """All rows of all parts, with nulls in the columns that a part lacks. Grouping these replaces an outer join."""
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
+
+
 def _filter(table: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     if not fits_broadcast(keys):
         keys = keys.distinct()
@@ -60,7 +67,7 @@ def _join_large(rows: DataFrame, table: DataFrame, on: list[str], how: str) -> D
         return rows.join(table, on, how)
 
     # No more than _MOST_HOT_KEYS keys can each exceed that share of the rows, which bounds the broadcast.
-    hot = F.broadcast(counts.where(F.col("_rows") > share).select("_key", F.ceil(F.col("_rows") / share).alias("_ways")))
+    hot = F.broadcast(counts.select("_key", F.ceil(F.col("_rows") / share).alias("_ways")).where("_ways > 1"))
     ways = F.coalesce("_ways", F.lit(1))
     # Nothing random goes into the salt, so a retried task sends each row where the lost attempt did.
     numbers = [column.name for column in rows.schema if isinstance(column.dataType, NumericType)]

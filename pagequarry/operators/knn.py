@@ -31,13 +31,8 @@ class NearestKernel:
         asked, shortlist = Points(to_matrix(queries["embedding"])), Shortlist(queries, one_per=self.one_per)
         tolerance = 0.0 if self.decimals is None else 10.0**-self.decimals
         for slots, block in visits:
-            groups = None
-            if self.one_per:
-                block = block.sort_by(self.one_per)
-                groups = run_starts(value_codes(block[self.one_per]))
-            stored, labels = Points(self.decode(block["embedding"])), block.select(self.labels)
-            # Under a filter, which of a group's copies stands for it differs from query to query.
-            copies = None if self.one_per and self.eligible else Copies.among(stored, labels, self.one_per)
+            stored, labels, copies = self._prepare(block, shortlist.depths[slots].max())
+            groups = run_starts(value_codes(labels[self.one_per])) if self.one_per else None
             for strip in strips(slots, block.num_rows):
                 distances = Distances(asked.take(strip), stored)
                 if self.eligible:
@@ -48,6 +43,19 @@ class NearestKernel:
                 yield from shortlist.overflow()
         yield from shortlist.drain()
 
+    def _prepare(self, block: pa.Table, depth: int) -> tuple[Points, pa.Table, Copies | None]:
+        """A block's vectors and labels, without those copies of a vector that no list is deep enough to reach."""
+        block = block.sort_by(self.one_per) if self.one_per else block
+        stored, labels = Points(self.decode(block["embedding"])), block.select(self.labels)
+        if self.eligible:
+            # Under a filter, the copies that count differ from query to query, so none can be dropped beforehand.
+            return stored, labels, None if self.one_per else Copies.among(stored, labels)
+        if copies := Copies.among(stored, labels, self.one_per):
+            rows = copies.leading(depth)
+            stored, labels = stored.take(rows), labels.take(rows)
+            copies = Copies.among(stored, labels, self.one_per)
+        return stored, labels, copies
+
 
 def nearest(
     queries: DataFrame,

@@ -45,10 +45,8 @@ def radius_search(questions: DataFrame, index: SearchIndex, radius: float = RADI
     scan = scan_blocks(as_queries(questions), corpus, partial(_count_close, radius), _SCHEMA, together="piece")
 
     rows, is_hit = materialize(scan.rows), F.col("chunk_int_id").isNotNull()
-    tallies = rows.where(~is_hit).groupBy("query_id")
-    tallies = tallies.agg(
-        F.sum("n_chunks").alias("n_chunks"), (F.sum("n_sources") + F.count_distinct("source")).alias("n_sources")
-    )
+    n_sources = (F.sum("n_sources") + F.count_distinct("source")).alias("n_sources")
+    tallies = rows.where(~is_hit).groupBy("query_id").agg(F.sum("n_chunks").alias("n_chunks"), n_sources)
     counted = questions.select("query_id").join(tallies, "query_id", "left").fillna(0)
     hits = scan.best(["chunk_int_id"], rows.where(is_hit))
     return with_list(counted, hits, "query_id", "chunk_int_ids", list_in_order("chunk_int_id", "rank"))
@@ -81,7 +79,8 @@ def _tally(
     rows, sources = np.divmod(pairs, len(names))
     whole = ~elsewhere[sources]
     named = names.take(pa.array(sources, mask=whole))
-    close = pa.table({"query_id": query_ids.take(rows), "source": named, "n": n_chunks, "whole": whole.astype(np.int64)})
+    counts = {"n": n_chunks, "whole": whole.astype(np.int64)}
+    close = pa.table({"query_id": query_ids.take(rows), "source": named, **counts})
     summed = close.group_by(["query_id", "source"], use_threads=False).aggregate([("n", "sum"), ("whole", "sum")])
     return _padded(summed.rename_columns({"n_sum": "n_chunks", "whole_sum": "n_sources"}))
 

@@ -12,12 +12,12 @@ def greatest_depth(queries: DataFrame) -> int:
     return queries.agg(F.max("top_k")).collect()[0][0] or 0
 
 
-def rank_hits(candidates: DataFrame, labels: list[str], longest: int) -> DataFrame:
-    """Add ``rank`` from 1 per ``query_id``, by ``score`` and then by the label columns.
+def rank_hits(candidates: DataFrame, labels: list[str], longest: int, score: str = "score") -> DataFrame:
+    """Add ``rank`` from 1 per ``query_id``, by rising ``score`` and then by the label columns.
 
     ``longest`` bounds the candidates of any one query. If that is too many for a task, the lists are ranked in slices.
     """
-    order = ["score", *labels]
+    order = [score, *labels]
     if longest <= limits.WINDOW_ROWS.of(candidates):
         return candidates.withColumn("rank", F.row_number().over(Window.partitionBy("query_id").orderBy(*order)))
     return with_row_number(materialize(candidates.drop("rank")), "query_id", order, "rank")

@@ -39,11 +39,13 @@ def retrieval_quality(questions: DataFrame, labels: DataFrame, index: SearchInde
     relevant = materialize(lookup(graded_pairs(labels).where("relevant"), live_ids(index), "chunk_int_id"))
     gain = F.sum(F.col("grade") / F.log2(F.col("rank") + 1))
     best_first = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("grade")))
-    ideal = relevant.withColumn("rank", best_first).where(F.col("rank") <= depth).groupBy("query_id").agg(gain.alias("ideal"))
+    best_possible = relevant.withColumn("rank", best_first).where(F.col("rank") <= depth)
+    ideal = best_possible.groupBy("query_id").agg(gain.alias("ideal"))
     totals = relevant.groupBy("query_id").agg(F.count("*").alias("n_relevant")).join(ideal, "query_id")
-    hits = nearest(as_queries(questions.join(relevant.select("query_id").distinct(), "query_id"), depth), index.live_chunks())
-    found = hits.join(relevant, PAIR, "left").groupBy("query_id")
-    found = found.agg(
+
+    judged = questions.join(relevant.select("query_id").distinct(), "query_id")
+    graded = nearest(materialize(as_queries(judged, depth)), index.live_chunks()).join(relevant, PAIR, "left")
+    found = graded.groupBy("query_id").agg(
         F.count("grade").alias("found"),
         (1 / F.min(F.when(F.col("relevant"), F.col("rank")))).alias("reciprocal_rank"),
         gain.alias("gain"),
@@ -68,7 +70,8 @@ def with_reranker_features(pairs: DataFrame, questions: DataFrame, metadata: Dat
 
     def share_in(held: str) -> Column:
         found = F.zip_with("terms", "weights", lambda term, weight: weight * F.array_contains(held, term).cast("int"))
-        return F.when(F.array_size(held) * F.array_size("terms") > 0, total(found) / total(F.col("weights"))).otherwise(0.0)
+        comparable = (F.array_size(held) > 0) & (F.array_size("terms") > 0)
+        return F.when(comparable, total(found) / total(F.col("weights"))).otherwise(0.0)
 
     return both.select(
         *pairs.columns,
@@ -80,10 +83,10 @@ def with_reranker_features(pairs: DataFrame, questions: DataFrame, metadata: Dat
 
 
 def rerank(pairs: DataFrame, weights: dict[str, float], longest: int) -> DataFrame:
-    """Add the model's ``probability`` to pairs with features, and ``rank`` each question's, up to ``longest``, by it."""
-    scored = pairs.withColumn("probability", probability(weights)).withColumnRenamed("score", "distance")
-    ranked = rank_hits(scored.withColumn("score", -F.col("probability")), ["chunk_int_id"], longest)
-    return ranked.withColumns({"score": F.col("distance"), "rank": F.col("rank").cast("int")}).drop("distance")
+    """Add the model's ``probability`` and the ``rank`` by it. No question has more than ``longest`` pairs."""
+    scored = pairs.withColumn("probability", probability(weights)).withColumn("doubt", -F.col("probability"))
+    ranked = rank_hits(scored, ["chunk_int_id"], longest, score="doubt")
+    return ranked.withColumn("rank", F.col("rank").cast("int")).drop("doubt")
 
 
 def roc_auc(pairs: DataFrame, confidence: Column) -> float:

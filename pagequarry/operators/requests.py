@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagequarry.functions.messages import as_positive_int, as_string, as_string_list, body_fields
+from pagequarry.functions.messages import as_positive_int, as_string, as_string_list, body_fields, is_absent
 from pagequarry.functions.vectors import vector_fault
 from pagequarry.schemas import DIMENSION
 

@@ -32,7 +32,9 @@ def related_sources(index: SearchIndex, count: int = 5) -> DataFrame:
     return nearest(queries, documents, decimals=6, skip_self=True).toDF("source", "rank", "related_source", "score")
 
 
-def question_groups(questions: DataFrame, distance: float = REWORDING_DISTANCE, dimension: int = DIMENSION) -> DataFrame:
+def question_groups(
+    questions: DataFrame, distance: float = REWORDING_DISTANCE, dimension: int = DIMENSION
+) -> DataFrame:
     """(query_id, group_id, group_size), where a group is all the questions joined by chains of close pairs.
 
     Equal vectors are compared once, and each task reports a spanning forest in place of its close pairs, so a question

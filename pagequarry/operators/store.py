@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagequarry.functions.paths import file_status, is_directly_in, source_name, store_path
-from pagequarry.operators.joins import lookup, matching
+from pagequarry.operators.joins import lookup, matching, stack
 from pagequarry.operators.slices import with_previous
 
 
@@ -80,7 +80,7 @@ def upload_history(uploads: DataFrame, stored: DataFrame) -> DataFrame:
     edition = F.sha2("content", 256).alias("edition")
     # A stored file joins its path's history without a number, which sorts it before every upload.
     originals = matching(stored, writes.select("path")).select("path", edition)
-    editions = writes.select("path", "upload_seq", edition).unionByName(originals, True).distinct()
+    editions = stack(writes.select("path", "upload_seq", edition), originals).distinct()
     outcome = (
         F.when(F.col("previous").isNull(), "created")
         .when(F.col("previous") == F.col("edition"), "unchanged")
@@ -89,4 +89,4 @@ def upload_history(uploads: DataFrame, stored: DataFrame) -> DataFrame:
     history = with_previous(editions, "path", "upload_seq", "edition").where(F.col("upload_seq").isNotNull())
     accepted = history.select("upload_seq", "path", outcome.alias("outcome"), F.col("is_last").alias("is_current"))
     refusal = [F.lit("rejected").alias("outcome"), F.lit(False).alias("is_current")]
-    return accepted.unionByName(rejected_uploads(uploads).select("upload_seq", *refusal), True)
+    return stack(accepted, rejected_uploads(uploads).select("upload_seq", *refusal))

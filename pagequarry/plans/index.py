@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from pagequarry.functions.paths import store_path
 from pagequarry.functions.vectors import is_usable
+from pagequarry.operators.chunking import PAGE
 from pagequarry.operators.indexing import count_by_reason, derived_ids, index_faults, metadata_of, triage, vectors_of
 from pagequarry.operators.ingestion import Ingestion
 from pagequarry.operators.joins import matching, without
@@ -91,8 +92,8 @@ def prune_index(spark: SparkSession, store: Input, index: str) -> Published:
 def compact_index(spark: SparkSession, index: str) -> Published:
     """Rewrite a worn index without repeated, stale and unusable vectors, and without metadata that has no vector.
 
-    Only the faulty ids are joined against, so the rows that are in order are copied without a shuffle. ``repaired_faults``
-    lists those ids, and the note ``dropped`` counts the rows that went, by table and reason.
+    Only the faulty ids are joined against, so while they are few, the other rows are copied without a shuffle.
+    ``repaired_faults`` lists those ids, and the note ``dropped`` counts the rows that went, by table and reason.
     """
     target = Published.open(spark, index)
     current = published_index(target)
@@ -138,7 +139,7 @@ def index_documents(spark: SparkSession, files: Input, index: str, *, ingestion:
     """Ingest new files straight into the index. Chunks that it already holds are not embedded again."""
     target = Published.open(spark, index)
     chunks, damaged = ingestion.parse(load(spark, files, STORED_FILES))
-    chunks = chunks.dropDuplicates(["chunk_int_id"])
+    chunks = chunks.dropDuplicates([*PAGE, "chunk_int_id"])
     if target.version:
         chunks = target.unknown(INDEX_METADATA.name, materialize(chunks), "chunk_int_id")
     return target.publish(

@@ -58,7 +58,9 @@ def ingest_pages(spark: SparkSession, pages: Input, output: str, *, ingestion: I
     return Published.open(spark, output).publish(notes, embedded_chunks=Replace(embedded))
 
 
-def ingest_uploads(spark: SparkSession, uploads: Input, output: str, *, ingestion: Ingestion = Ingestion()) -> Published:
+def ingest_uploads(
+    spark: SparkSession, uploads: Input, output: str, *, ingestion: Ingestion = Ingestion()
+) -> Published:
     """Bring ``embedded_chunks`` up to date with an upload log, embedding only what changed.
 
     ``chunk_changes`` lists the chunks that this run added and removed.

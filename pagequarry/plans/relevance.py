@@ -4,7 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagequarry.operators.logistic import fit_logistic, probability
-from pagequarry.operators.relevance import PAIR, RERANKER_FEATURES, judged_pairs, rerank, roc_auc, with_reranker_features
+from pagequarry.operators.relevance import (
+    PAIR,
+    RERANKER_FEATURES,
+    judged_pairs,
+    rerank,
+    roc_auc,
+    with_reranker_features,
+)
 from pagequarry.operators.requests import valid_questions
 from pagequarry.runtime import materialize, side_by_side
 from pagequarry.schemas import QUESTIONS, RELEVANCE_LABELS

@@ -28,13 +28,15 @@ _MOST_SAVES = 100
 def parse_requests(spark: SparkSession, requests: Input, output: str) -> Published:
     """Decode a raw request log into ``parsed_requests``, with defaults filled in and the rejects marked."""
     parsed = _parsed(spark, requests)
-    verdicts = parsed.select("request_id", "endpoint", F.col("reason").isNull().alias("accepted"), "query", "top_k", "texts")
+    verdicts = parsed.selectExpr("request_id", "endpoint", "reason is null as accepted", "query", "top_k", "texts")
     return Published.open(spark, output).publish(
         parsed_requests=Replace(verdicts), rejected_requests=Replace(asked.rejected_requests(parsed))
     )
 
 
-def embed_requests(spark: SparkSession, requests: Input, output: str, *, embedding: Embedding = Embedding()) -> Published:
+def embed_requests(
+    spark: SparkSession, requests: Input, output: str, *, embedding: Embedding = Embedding()
+) -> Published:
     """Serve the requests to /embed: ``embeddings`` has one vector for each text, by its place in the request."""
     parsed = _parsed(spark, requests, asked.EMBED)
     vectors = materialize(serving.embed_each(asked.accepted(parsed), embedding))
@@ -166,7 +168,8 @@ def text_index(spark: SparkSession, index: str, reembed: bool, embedding: Embedd
 
 
 def _parsed(spark: SparkSession, requests: Input, *endpoints: str) -> DataFrame:
-    return materialize(asked.parse_requests(load(spark, requests, API_REQUESTS), *endpoints))
+    parsed = asked.parse_requests(load(spark, requests, API_REQUESTS), *endpoints)
+    return materialize(parsed.withColumn("body", F.when(F.col("reason").isNotNull(), F.col("body"))))
 
 
 def _reply(output: str, parsed: DataFrame, responses: DataFrame, **tables: Replace) -> Published:

@@ -3,5 +3,5 @@
 ``folder`` holds the input tables as ``<name>.parquet`` and is only read. A job that writes does so at a new location in
 the session's shared folder, and the result is read back from there.
 
-Beside each module, ``<module>_sql`` states the same results as brute-force SQL for DuckDB, which the tests compare with.
+Beside each module, ``<module>_sql`` states the same results as brute-force SQL for DuckDB, for the tests.
 """

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pagequarry.operators import comparisons, relevance
+from pagequarry.operators import comparisons, relevance, sweep
 from pagequarry.operators.chunking import texts_as_pages
 from pagequarry.operators.indexing import triage
 from pagequarry.plans import relevance as jobs
@@ -47,4 +47,4 @@ def chunking_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """For five chunk sizes and overlaps, the cost of embedding the documents and the benchmark items then found."""
     data = Folder(spark, folder)
     items = data.read(BENCHMARK).toDF("query_id", "query")
-    return comparisons.chunking_sweep(texts_as_pages(data.read(DOCUMENTS)), items)
+    return sweep.chunking_sweep(texts_as_pages(data.read(DOCUMENTS)), items)

@@ -25,7 +25,8 @@ with good as (
     select query_id, chunk_int_id, grade, row_number() over (partition by query_id order by grade desc) as ideal_rank
     from ({JUDGED_PAIRS}) where relevant
 )
-select query_id, count(*) as n_relevant, count(rank) / count(*) as recall, coalesce(1 / min(rank), 0) as reciprocal_rank,
+select query_id, count(*) as n_relevant, count(rank) / count(*) as recall,
+       coalesce(1 / min(rank), 0) as reciprocal_rank,
        coalesce(sum(grade / log2(rank + 1)), 0) / sum(grade / log2(ideal_rank + 1)) filter (ideal_rank <= 5) as ndcg
 from good left join ({nearest(VALID_QUESTIONS, LIVE_VECTORS, "5")}) using (query_id, chunk_int_id) group by query_id"""
 
@@ -42,14 +43,17 @@ from wanted left join lists using (query_id) group by query_id"""
 
 REFRESH_IMPACT = f"""
 with live as {LIVE_VECTORS},
-refreshed as (from live union all select chunk_int_id, embedding from ({KEPT_BATCH}) anti join live using (chunk_int_id)),
+refreshed as (
+    from live union all select chunk_int_id, embedding from ({KEPT_BATCH}) anti join live using (chunk_int_id)
+),
 lists as (
     select query_id, old.score as old_score, new.score as new_score
     from ({nearest(VALID_QUESTIONS, "live")}) old
     full join ({nearest(VALID_QUESTIONS, "refreshed")}) new using (query_id, chunk_int_id)
 )
 select query_id, count(new_score) filter (old_score is null)::int as n_entered,
-       count(old_score) filter (new_score is null)::int as n_left, min(old_score) as old_best, min(new_score) as new_best
+       count(old_score) filter (new_score is null)::int as n_left,
+       min(old_score) as old_best, min(new_score) as new_best
 from {VALID_QUESTIONS} left join lists using (query_id) group by query_id"""
 
 
@@ -69,7 +73,9 @@ def _trial(size: int, overlap: int) -> str:
 
 
 CHUNKING_TRIALS = f"""
-with items as materialized (select item_id as query_id, text as query, 3 as top_k, {_phrase("text")} as phrase from benchmark),
+with items as materialized (
+    select item_id as query_id, text as query, 3 as top_k, {_phrase("text")} as phrase from benchmark
+),
 texts as materialized (select source, {_phrase("text")} as text from {DOCUMENT_PAGES}),
 quoted as materialized (select query_id, source from items, texts where contains(text, phrase))
 {" union all ".join(_trial(*setting) for setting in ((100, 0), (100, 25), (200, 0), (200, 50), (400, 100)))}"""

@@ -75,8 +75,8 @@ def index_faults(spark: SparkSession, folder: str) -> DataFrame:
 
 def vector_dimensions(spark: SparkSession, folder: str) -> DataFrame:
     """Lengths, bad values and norms of the vectors in the batch, the index and the questions."""
-    data = Folder(spark, folder)
-    return indexing.vector_profile({table.name: data.read(table) for table in (EMBEDDED_CHUNKS, INDEX_VECTORS, QUESTIONS)})
+    data, tables = Folder(spark, folder), (EMBEDDED_CHUNKS, INDEX_VECTORS, QUESTIONS)
+    return indexing.vector_profile({table.name: data.read(table) for table in tables})
 
 
 def store_index_coverage(spark: SparkSession, folder: str) -> DataFrame:

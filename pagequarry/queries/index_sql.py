@@ -36,7 +36,8 @@ from index_metadata left join {_COPIES} using (chunk_int_id)
 where '/data/' || source not in (select path from stored_files)"""
 
 COMPACTED_INDEX = f"""
-select chunk_int_id, source, embedding, copies - 1 as copies_dropped from {LIVE_CHUNKS} join {_COPIES} using (chunk_int_id)"""
+select chunk_int_id, source, embedding, copies - 1 as copies_dropped
+from {LIVE_CHUNKS} join {_COPIES} using (chunk_int_id)"""
 
 ID_MAP = f"""
 select old_int_id, new_id as chunk_id, {int_id("new_id")} as chunk_int_id,

@@ -16,7 +16,8 @@ from pagequarry.queries.shared_sql import (
 STORED_PAGES = pages("stored_files")
 
 # Without the message, whose wording is the parser's own.
-DAMAGED_FILES = f"select source, good::int as pages_read from ({split_documents('stored_files')}) where good < len(pages)"
+DAMAGED_FILES = f"""
+select source, good::int as pages_read from ({split_documents("stored_files")}) where good < len(pages)"""
 
 PAGE_CHUNKS = chunks(DISTINCT_PAGES)
 

@@ -33,7 +33,7 @@ def build_prompts(spark: SparkSession, folder: str) -> DataFrame:
 
 def fit_prompt_budget(spark: SparkSession, folder: str) -> DataFrame:
     """The prompt of each request to /answer with as many of its passages as fit the generator's input."""
-    fitted = fit_budget(_with_logged_contexts(spark, folder))
+    fitted = fit_budget(Folder(spark, folder).requests(ANSWER), attach_metadata(spark, folder), "request_id")
     return fitted.select("request_id", "n_contexts", "n_kept", "prompt_words", "prompt")
 
 

@@ -50,7 +50,8 @@ def _means(table: str, key: str) -> str:
 def _moved(queries: str) -> str:
     hits = f"({nearest(queries, 'live', '4')}) join live using (chunk_int_id)"
     return f"""
-    select query_id, top_k, list_transform(list_zip(embedding, mean), lambda z: z[1]::double / 2 + z[2] / 2) as embedding
+    select query_id, top_k,
+           list_transform(list_zip(embedding, mean), lambda z: z[1]::double / 2 + z[2] / 2) as embedding
     from original join ({_means(hits, "query_id")}) using (query_id)"""
 
 
@@ -61,11 +62,13 @@ BENCHMARK_PASSAGES = text_results(
 NEAREST_VECTORS = nearest(VALID_QUESTIONS, STORED_VECTORS)
 
 NEAREST_SOURCES = best(f"""
-select * from ({_LIVE_PAIRS}) qualify row_number() over (partition by query_id, source order by score, chunk_int_id) = 1""")
+select * from ({_LIVE_PAIRS})
+qualify row_number() over (partition by query_id, source order by score, chunk_int_id) = 1""")
 
 NEAREST_RECENT_CHUNKS = f"""
 with dated as (
-    select chunk_int_id, source, modified_at, embedding from {LIVE_CHUNKS} join stored_files on path = '/data/' || source
+    select chunk_int_id, source, modified_at, embedding
+    from {LIVE_CHUNKS} join stored_files on path = '/data/' || source
 ), recent as (
     {scored(VALID_QUESTIONS, "dated", where="epoch_us(asked_at) - epoch_us(modified_at) between 0 and 48 * 3600e6")}
 )
@@ -92,7 +95,8 @@ from fusion join {VALID_QUESTIONS} using (query_id) qualify rank <= top_k"""
 
 DIVERSE_PICKS = f"""
 with recursive pool as materialized (
-    select hits.*, embedding from ({nearest(VALID_QUESTIONS, LIVE_VECTORS, "20")}) hits join {LIVE_VECTORS} using (chunk_int_id)
+    select hits.*, embedding
+    from ({nearest(VALID_QUESTIONS, LIVE_VECTORS, "20")}) hits join {LIVE_VECTORS} using (chunk_int_id)
 ), gaps as materialized (
     select query_id, a.chunk_int_id, a.score, b.chunk_int_id as other, {distance("a.embedding", "b.embedding")} as gap
     from pool a join pool b using (query_id)

@@ -18,7 +18,8 @@ from pagequarry.queries.shared_sql import (
 )
 
 _STORED_RESULTS = f"""
-select hits.*, content, source from ({nearest("wanted", STORED_VECTORS)}) hits join index_metadata using (chunk_int_id)"""
+select hits.*, content, source
+from ({nearest("wanted", STORED_VECTORS)}) hits join index_metadata using (chunk_int_id)"""
 _TEXT_RESULTS = text_results("wanted", "index_metadata")
 
 REQUEST_VERDICTS = f"select request_id, endpoint, accepted, query, top_k, texts from ({PARSED_REQUESTS})"

@@ -23,7 +23,8 @@ def distance(left: str, right: str) -> str:
 
 
 def int_id(text: str) -> str:
-    return f"((('0x' || sha256({text})[:16])::ubigint::hugeint + (1::hugeint << 63)) % (1::hugeint << 64) - (1::hugeint << 63))::bigint"
+    unsigned, half = f"('0x' || sha256({text})[:16])::ubigint::hugeint", "(1::hugeint << 63)"
+    return f"(({unsigned} + {half}) % (2 * {half}) - {half})::bigint"
 
 
 CHUNK_ID = "sha256(concat_ws(':', sha256(source), page_num, chunk_index, sha256(content)))"
@@ -43,7 +44,8 @@ def documents(files: str) -> str:
 def split_documents(files: str) -> str:
     """Each document's pages, null where one is not UTF-8. A blob cast to text spells a form feed as an escape."""
     return rf"""
-    select source, pages, coalesce(list_position(list_transform(pages, lambda p: p is null), true) - 1, len(pages)) as good
+    select source, pages,
+           coalesce(list_position(list_transform(pages, lambda p: p is null), true) - 1, len(pages)) as good
     from (select source, list_transform(string_split(content::varchar, '\x0C'), lambda p: try(decode(p::blob))) as pages
           from ({documents(files)}))"""
 
@@ -55,11 +57,12 @@ def pages(files: str) -> str:
 
 
 def chunks(page_table: str, size: int = 200, overlap: int = 50) -> str:
+    window = spaced(f"w[i + 1:i + {size}]")
     return f"""
     select {CHUNK_ID} as chunk_id, {int_id("chunk_id")} as chunk_int_id, source, page_num, chunk_index, content
     from (select source, page_num, unnest(range(len(windows)))::int as chunk_index, unnest(windows) as content
           from (select source, page_num,
-                       list_transform(range(0, len(w), {size - overlap}), lambda i: {spaced(f"w[i + 1:i + {size}]")}) as windows
+                       list_transform(range(0, len(w), {size - overlap}), lambda i: {window}) as windows
                 from (select source, page_num, {words("text")} as w from {page_table})))"""
 
 
@@ -117,7 +120,8 @@ def text_results(queries: str, chunk_table: str) -> str:
     with passages as materialized (select chunk_int_id, content, source from {chunk_table}),
     asked as materialized ({embedded(queries, "query")}),
     vectors as materialized (select chunk_int_id, embedding from ({embedded("passages", "content")}))
-    select hits.*, content, source from ({nearest("asked", "vectors", decimals=6)}) hits join passages using (chunk_int_id)"""
+    select hits.*, content, source
+    from ({nearest("asked", "vectors", decimals=6)}) hits join passages using (chunk_int_id)"""
 
 
 def context_block(contexts: str) -> str:
@@ -137,7 +141,8 @@ def answer(contexts: str) -> str:
 def answers(queries: str, results: str) -> str:
     """(query_id, n_contexts, sources, prompt, answer) for each query, from its ranked results."""
     return f"""
-    select query_id, len(contexts)::int as n_contexts, sources, {prompt("contexts")} as prompt, {answer("contexts")} as answer
+    select query_id, len(contexts)::int as n_contexts, sources,
+           {prompt("contexts")} as prompt, {answer("contexts")} as answer
     from (select query_id, query, coalesce(contexts, []) as contexts, coalesce(sources, []) as sources
           from {queries} left join (
               select query_id, list(content order by rank) as contexts, list(source order by rank) as sources

@@ -76,7 +76,8 @@ def derived_chunk_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 def index_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The 64-bit key that each stored chunk id hashes to."""
-    return Folder(spark, folder).read(INDEX_METADATA).select("chunk_id", ids.id_to_int64("chunk_id").alias("chunk_int_id"))
+    metadata = Folder(spark, folder).read(INDEX_METADATA)
+    return metadata.select("chunk_id", ids.id_to_int64("chunk_id").alias("chunk_int_id"))
 
 
 def embed_chunks(spark: SparkSession, folder: str) -> DataFrame:
@@ -160,7 +161,7 @@ def supplied_prompts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def responses_json(spark: SparkSession, folder: str) -> DataFrame:
-    """All three kinds of response as JSON text: vectors for /embed, an answer for /generate, logged hits for /search."""
+    """Each kind of response as JSON text: vectors for /embed, an answer for /generate, logged hits for /search."""
     data = Folder(spark, folder)
     to_embed, found = data.requests(EMBED), logged_results(data.read(HIT_LOG), data.read(INDEX_METADATA))
     embedded, generated, searched = (

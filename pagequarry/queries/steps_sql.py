@@ -54,7 +54,8 @@ WAITING_BATCH = "select chunk_id, chunk_int_id, source, page_num, chunk_index, c
 BATCH_VECTORS = "select chunk_int_id, embedding from embedded_chunks"
 
 DIMENSION_RANGE = """
-select count(*) as n_rows, min(len(embedding))::int as min_dim, max(len(embedding))::int as max_dim from embedded_chunks"""
+select count(*) as n_rows, min(len(embedding))::int as min_dim, max(len(embedding))::int as max_dim
+from embedded_chunks"""
 
 LABELLED_DISTANCES = f"""
 select distinct query_id, chunk_int_id, {distance("q.embedding", "c.embedding")} as score

@@ -38,7 +38,7 @@ def list_store(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upload_history(spark: SparkSession, folder: str) -> DataFrame:
-    """For each upload, whether it was rejected, or created, replaced or repeated a file, and whether it still stands."""
+    """Whether each upload was rejected, or created, replaced or repeated a file, and whether it still stands."""
     data = Folder(spark, folder)
     return store.upload_history(data.read(UPLOADS), data.read(STORED_FILES))
 

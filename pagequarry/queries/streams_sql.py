@@ -22,7 +22,9 @@ select * from ({embedded("latest_chunks", "content")})"""
 INDEX_GROWTH = f"select * exclude (chunk_id, source) from ({EXTENDED_INDEX})"
 
 BEST_NEW_PASSAGES = f"""
-with arrived as (select distinct chunk_int_id, chunk_id, source, embedding from embedded_chunks where {usable("embedding")})
+with arrived as (
+    select distinct chunk_int_id, chunk_id, source, embedding from embedded_chunks where {usable("embedding")}
+)
 select * exclude (chunk_int_id) from ({best(scored(VALID_QUESTIONS, "arrived"), ties="chunk_int_id, chunk_id")})"""
 
 HOURLY_LOAD = f"""

@@ -44,6 +44,7 @@ class Replace:
     rows: DataFrame
     format: str = "parquet"
     partition_by: str | None = None
+    rows_per_file: int | None = None
 
 
 @dataclass(frozen=True)
@@ -143,6 +144,8 @@ class Published:
         writer = rows.write.format(change.format).option("ignoreNullFields", False)
         if isinstance(change, Replace) and change.partition_by:
             writer = writer.partitionBy(change.partition_by)
+        if isinstance(change, Replace) and change.rows_per_file:
+            writer = writer.option("maxRecordsPerFile", change.rows_per_file)
         writer.save(self._resolve(folder))
         size = Location(self.spark, self._resolve(folder)).size()
         return _Files(rows.schema.toNullable().jsonValue(), change.format, folders | {folder: size}, retired)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pagequarry.operators.hit_log import request_outcomes
-from pagequarry.operators.joins import matching
+from pagequarry.operators.joins import matching, stack
 from pagequarry.operators.requests import ANSWER, SEARCH, accepted, decode_requests
 from pagequarry.operators.traffic import hourly_load
 from pagequarry.runtime import materialize
@@ -38,7 +38,8 @@ def stream_request_outcomes(
     """Match searches with the index's replies, and keep each one's row in ``outcomes`` current.
 
     A watermarked join would drop late rows and hold back the newest requests. So both streams feed one narrow table of
-    ``events``, and each batch decides anew the requests that it touches: a timeout stands until a timely reply turns up.
+    ``events``, and each batch decides anew the requests that it touches. A timeout thus stands only until a timely
+    reply turns up.
     """
 
     def update(batch: DataFrame) -> None:
@@ -54,7 +55,8 @@ def stream_request_outcomes(
 
     asked = pace.read(spark, requests, API_REQUESTS).where(F.col("endpoint").isin(SEARCH, ANSWER))
     asked = accepted(decode_requests(asked)).select("request_id", "received_at")
-    return pace.start(asked.unionByName(pace.read(spark, hit_log, HIT_LOG).drop("score"), True), output, "outcomes", update)
+    replied = pace.read(spark, hit_log, HIT_LOG).drop("score")
+    return pace.start(stack(asked, replied), output, "outcomes", update)
 
 
 def _in_id_range(history: DataFrame, batch: DataFrame) -> DataFrame:

@@ -28,7 +28,7 @@ class Pace:
     def start(
         self, rows: DataFrame, output: str, name: str, handle: Callable[[DataFrame], object], mode: str = "append"
     ) -> StreamingQuery:
-        """Progress is kept beside the ``output`` under the job's ``name``, so the same call resumes a stopped stream."""
+        """Progress is kept beside the ``output`` under the job's ``name``, so the same call resumes the stream."""
         ship_package(rows.sparkSession)
 
         def run_batch(batch: DataFrame, _: int) -> None:

@@ -11,7 +11,14 @@ from pagequarry.operators.embedding import Embedding
 from pagequarry.operators.generation import Generation
 from pagequarry.operators.knn import nearest
 from pagequarry.operators.ranking import greatest_depth, rank_hits, top_k
-from pagequarry.operators.requests import ANSWER, accepted, as_queries, decode_requests, rejected_requests, valid_questions
+from pagequarry.operators.requests import (
+    ANSWER,
+    accepted,
+    as_queries,
+    decode_requests,
+    rejected_requests,
+    valid_questions,
+)
 from pagequarry.operators.serving import answer_each
 from pagequarry.plans.serving import search_tables, text_index
 from pagequarry.runtime import materialize
@@ -66,7 +73,13 @@ def stream_answers(
 
 
 def stream_standing_questions(
-    spark: SparkSession, chunks: Input, questions: Input, output: str, *, dimension: int = DIMENSION, pace: Pace = Pace()
+    spark: SparkSession,
+    chunks: Input,
+    questions: Input,
+    output: str,
+    *,
+    dimension: int = DIMENSION,
+    pace: Pace = Pace(),
 ) -> StreamingQuery:
     """Keep the ``best_passages`` for a table of saved questions up to date as chunks arrive.
 

@@ -1,4 +1,4 @@
-"""A few rows of every table that sit on the edges of the rules. All of it, damage included, is made up for the tests."""
+"""A few rows of every table on the edges of the rules. All of it, damage included, is made up for the tests."""
 
 import json
 from math import inf, nan
@@ -12,7 +12,7 @@ LEAST_ID, GREATEST_ID = -(2**63), 2**63 - 1
 
 STORED_FILES = [
     ("/data/a.pdf", at(hours=0), f"{numbered_words(350)}\f \n\fthird page".encode()),
-    ("/data/b c%20+é.pdf", at(hours=24), "wide　gap\x1funit​joined � 😀\f".encode()),
+    ("/data/b c%20+é.pdf", at(hours=24), "wide\u3000gap\x1funit\u200bjoined \ufffd 😀\f".encode()),
     ("/data/twin.pdf", at(hours=48), b"same bytes"),
     ("/data/Twin.pdf", at(hours=48, microseconds=1), b"same bytes"),
     ("/data/half.pdf", at(), b"kept page\f\fbad \xff\flost page"),
@@ -53,10 +53,10 @@ DOC_PAGES = [
     ("sizes.pdf", 1, numbered_words(1)),
     ("nothing.pdf", 2, None),
     ("nothing.pdf", 3, ""),
-    ("nothing.pdf", 4, "\x1c\x85\xa0 "),
+    ("nothing.pdf", 4, "\x1c\x85\xa0\u2028"),
     ("long.pdf", 0, "😀" * 4000),
     ("long.pdf", -1, "x" * 4001),
-    ("Long.pdf", LARGEST_INT, "\n padded​ \r\n"),
+    ("Long.pdf", LARGEST_INT, "\n padded\u200b \r\n"),
 ]
 INDEX_METADATA = [
     ("m01", 10, "a.pdf", 1, 0, numbered_words(200)),
@@ -67,10 +67,10 @@ INDEX_METADATA = [
     ("m06", 39, "twin.pdf", 1, 0, "Rare ZEBRA-42, rare\nsecond line"),
     ("m07", 41, "Twin.pdf", 1, 0, "shared text"),
     ("m08", LEAST_ID, "gone.pdf", 1, 1, "shared text"),
-    ("m09", GREATEST_ID, "b c%20+é.pdf", 1, 0, 'café "quoted" back\\slash   \x00 😀'),
+    ("m09", GREATEST_ID, "b c%20+é.pdf", 1, 0, 'cafe\u0301 "quoted" back\\slash \u2028 \x00 😀'),
     ("m10", 60, "empty.pdf", 1, LARGEST_INT, ""),
     ("m11", 61, "half.pdf", 1, 0, numbered_words(151, stem="v")),
-    ("m12", 62, "￿.pdf", 1, 0, "the okapi"),
+    ("m12", 62, "\uffff.pdf", 1, 0, "the okapi"),
     ("m13", 63, "😀.pdf", 1, 0, "the okapi okapi"),
     *((f"n{n}", 100 + n, "long.pdf", 2, n, f"the filler{n}") for n in range(12)),
 ]
@@ -94,7 +94,7 @@ INDEX_VECTORS = [
 ]
 EMBEDDED_CHUNKS = [
     *[("e1", -100, "new.pdf", 1, 0, "delivered twice", vector(0.25))] * 2,
-    ("￿", 5, "new.pdf", 2, 0, "wins by code point", vector(0.25)),
+    ("\uffff", 5, "new.pdf", 2, 0, "wins by code point", vector(0.25)),
     ("😀", 5, "loser.pdf", 2, 1, "loses by code point", vector(0.25)),
     ("a0", 5, "new.pdf", 2, 2, "the smallest id, but no vector", []),
     ("e2", 10, "moved.pdf", 1, 0, "id known to both tables", vector(9)),
@@ -108,7 +108,7 @@ EMBEDDED_CHUNKS = [
 QUESTIONS = [
     (1, at(hours=48), "rare zebra?", None, vector()),
     (2, at(hours=48, microseconds=1), "", LARGEST_INT, vector(-0.0)),
-    (-3, at(days=-400), "The OKAPI café", 1, vector(50)),
+    (-3, at(days=-400), "The OKAPI cafe\u0301", 1, vector(50)),
     (5, at(hours=30), "- w1\n\nContext:\n- w2", 2, vector(0.5)),
     (6, at(hours=30), " \t", 30, vector(1)),
     (7, at(), "no depth", 0, vector(1.5)),
@@ -164,7 +164,7 @@ HIT_LOG = [
     (500, 2, 100, -inf, at()),
 ]
 DOCUMENTS = [(1, numbered_words(420)), (2, None), (3, " "), (4, "the quick\nbrown fox"), (-5, "the quick brown fox")]
-BENCHMARK = [(1, "quick  brown"), (2, numbered_words(30, 90)), (3, "uick brown"), (4, "Quick brown"), (5, "quick brown")]
+BENCHMARK = list(enumerate(["quick  brown", numbered_words(30, 90), "uick brown", "Quick brown", "quick brown"], 1))
 
 TABLES = {
     schemas.STORED_FILES.name: (schemas.STORED_FILES, STORED_FILES),

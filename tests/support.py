@@ -93,7 +93,8 @@ def physical_plan(frame: DataFrame) -> str:
 
 
 def as_arrow(table: Table, rows: list[tuple]) -> pa.Table:
-    return pa.Table.from_pylist([dict(zip(table.columns, row, strict=True)) for row in rows], to_arrow_schema(table.schema))
+    named = [dict(zip(table.columns, row, strict=True)) for row in rows]
+    return pa.Table.from_pylist(named, to_arrow_schema(table.schema))
 
 
 def frame(spark: SparkSession, table: Table, rows: list[tuple]) -> DataFrame:

@@ -37,7 +37,8 @@ def truth(request, awkward) -> Truth:
     corpus = run_sql(folder, f"select distinct * from {STORED_VECTORS} order by chunk_int_id")
     asked = run_sql(folder, f"select query_id, top_k, embedding from {VALID_QUESTIONS} order by query_id")
     numbers = [asked[name].to_numpy() for name in ("query_id", "top_k")]
-    return Truth(folder, corpus["chunk_int_id"].to_numpy(), to_matrix(corpus["embedding"]), *numbers, to_matrix(asked["embedding"]))
+    ids, vectors = corpus["chunk_int_id"].to_numpy(), to_matrix(corpus["embedding"])
+    return Truth(folder, ids, vectors, *numbers, to_matrix(asked["embedding"]))
 
 
 @pytest.fixture(scope="module")

@@ -13,8 +13,8 @@ def pages_of_lengths(spark, lengths):
 
 def test_window_lengths(spark):
     expected = {1: [1], 150: [150], 151: [151, 1], 200: [200, 50], 201: [200, 51], 301: [200, 151, 1]}
-    found = {}
-    for page, index, content in rows_of(chunk_pages(pages_of_lengths(spark, [0, *expected])), "page_num", "chunk_index", "content"):
+    chunks, found = chunk_pages(pages_of_lengths(spark, [0, *expected])), {}
+    for page, index, content in rows_of(chunks, "page_num", "chunk_index", "content"):
         assert index == len(found.setdefault(page, []))
         found[page].append(len(content.split()))
     assert found == expected

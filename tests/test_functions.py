@@ -25,13 +25,13 @@ def test_words_split_where_python_splits_them(spark):
 
 
 def test_blank_texts_have_no_words(spark):
-    texts = [None, "", " \x1f　", "​", " a "]
+    texts = [None, "", " \x1f\u3000", "\u200b", " a "]
     assert evaluate(spark, text.has_words, "string", texts) == [False, False, False, True, True]
     assert evaluate(spark, text.word_count, "string", texts) == [0, 0, 0, 1, 1]
 
 
 def test_strip_space_removes_every_kind_but_only_at_the_ends(spark):
-    texts = ["", " \n", "\xa0a \n b\x1c\n", "a" + " " * 200_000 + "b", "​a"]
+    texts = ["", " \n", "\xa0a \n b\x1c\n", "a" + " " * 200_000 + "b", "\u200ba"]
     assert evaluate(spark, text.strip_space, "string", texts) == [each.strip() for each in texts]
 
 
@@ -58,13 +58,15 @@ def test_vector_faults(spark):
 def test_squared_l2_is_summed_in_double_and_null_for_ragged_vectors(spark):
     origin = F.array(F.lit(0.0), F.lit(0.0)).cast("array<float>")
     given = [[3.0, 4.0], [2.0**100, 0.0], [4096.0, 0.5], [1.0]]
-    assert evaluate(spark, lambda v: vectors.squared_l2(v, origin), "array<float>", given) == [25, 2.0**200, 2**24 + 0.25, None]
+    distances = evaluate(spark, lambda v: vectors.squared_l2(v, origin), "array<float>", given)
+    assert distances == [25, 2.0**200, 2**24 + 0.25, None]
 
 
 def test_periods_are_utc_also_before_1970(spark):
     instants = [datetime(1969, 12, 31, 23, 59, 59, 999999, UTC), datetime(2025, 3, 3, 23, 0, tzinfo=UTC)]
     assert evaluate(spark, times.utc_day, "timestamp", instants) == [date(1969, 12, 31), date(2025, 3, 3)]
-    assert evaluate(spark, times.utc_hour, "timestamp", instants) == [datetime(1969, 12, 31, 23, tzinfo=UTC), instants[1]]
+    hours = evaluate(spark, times.utc_hour, "timestamp", instants)
+    assert hours == [datetime(1969, 12, 31, 23, tzinfo=UTC), instants[1]]
 
 
 def test_prompt_layout(spark):
@@ -113,7 +115,8 @@ def test_search_bodies_are_read_strictly(search_requests):
 
 
 def test_text_lists_must_hold_only_strings(spark):
-    lists = {"[]": [], '["", "\\u00e9\\n"]': ["", "é\n"]} | dict.fromkeys(["[1]", '["a", 1]', "[null]", '[["a"]]', '"a"'])
+    lists = {"[]": [], '["", "\\u00e9\\n"]': ["", "é\n"]}
+    lists |= dict.fromkeys(["[1]", '["a", 1]', "[null]", '[["a"]]', '"a"'])
     requests = frame(spark, API_REQUESTS, [(n, at(), 1, "/embed", f'{{"texts": {x}}}') for n, x in enumerate(lists)])
     assert [texts for _, texts in rows_of(parse_requests(requests), "request_id", "texts")] == list(lists.values())
 

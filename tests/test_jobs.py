@@ -11,16 +11,17 @@ from pagequarry.models.embedders import hashing_embedder
 from pagequarry.operators import chunking
 from pagequarry.operators.embedding import Embedding
 from pagequarry.operators.generation import Generation
-from pagequarry.operators.indexing import index_faults, indexed_chunks
+from pagequarry.operators.indexing import index_faults, indexed_chunks, metadata_of, triage
 from pagequarry.operators.ingestion import Ingestion
 from pagequarry.plans import index as maintain
 from pagequarry.plans import ingest, serving, store
 from pagequarry.plans.quickstart import files_to_answers
 from pagequarry.queries.folder import Folder
+from pagequarry.runtime import estimated_bytes
 from pagequarry.schemas import API_REQUESTS, DOC_PAGES, DROP_FILES, EMBEDDED_CHUNKS, QUESTIONS, STORED_FILES, UPLOADS
 from pagequarry.sources.index import published_index
 from pagequarry.sources.publishing import Published
-from tests.support import assert_same_table, physical_plan, rows_of
+from tests.support import assert_same_table, data_folder, physical_plan, rows_of, settings
 
 
 @pytest.fixture
@@ -53,9 +54,22 @@ def test_a_build_accounts_for_every_chunk_and_replaces_what_was_there(spark, dat
     assert index.sound and "Exchange" not in physical_plan(index.live_chunks())
 
 
+def test_a_large_batch_with_few_doubtful_ids_is_checked_without_shuffling_it(spark):
+    batch = Folder(spark, data_folder("sf0.01")).read(EMBEDDED_CHUNKS)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": estimated_bytes(batch) // 2}):
+        kept, set_aside = triage(batch)
+        assert "Exchange hashpartitioning" not in physical_plan(kept)
+    for found, expected in zip((kept, set_aside), triage(batch)):
+        assert_same_table(found, expected)
+
+
 @pytest.mark.parametrize(
     "job, table",
-    [(maintain.append_index, EMBEDDED_CHUNKS), (maintain.replace_documents, EMBEDDED_CHUNKS), (maintain.prune_index, STORED_FILES)],
+    [
+        (maintain.append_index, EMBEDDED_CHUNKS),
+        (maintain.replace_documents, EMBEDDED_CHUNKS),
+        (maintain.prune_index, STORED_FILES),
+    ],
     ids=["append", "replace", "prune"],
 )
 def test_a_second_run_changes_nothing(spark, data, job, table):
@@ -70,7 +84,7 @@ def test_pruning_removes_from_both_tables_exactly_what_it_reports(spark, data):
     pruned = maintain.prune_index(spark, data.path(STORED_FILES), data.writable_index())
     before, after, gone = data.index(), published_index(pruned), pruned.read("pruned_chunks")
     assert_same_table(after.vectors, before.vectors.join(gone, "chunk_int_id", "left_anti"))
-    assert_same_table(after.metadata, before.metadata.join(gone, "chunk_int_id", "left_anti").select(*after.metadata.columns))
+    assert_same_table(after.metadata, metadata_of(before.metadata.join(gone, "chunk_int_id", "left_anti")))
 
 
 def test_an_index_keeps_its_dimension(spark, data):
@@ -118,8 +132,9 @@ def test_incremental_ingest_equals_a_full_one_and_embeds_only_what_is_new(spark,
 
     uploaded = store.apply_uploads(spark, data.path(UPLOADS), data.writable_store())
     full = ingest.ingest_documents(spark, uploaded.location, data.output())
+    thrifty = Ingestion(embedding=Embedding(only_new))
     for _ in range(2):
-        after = ingest.ingest_uploads(spark, data.path(UPLOADS), before.location, ingestion=Ingestion(embedding=Embedding(only_new)))
+        after = ingest.ingest_uploads(spark, data.path(UPLOADS), before.location, ingestion=thrifty)
         for name in ("embedded_chunks", "damaged_files"):
             assert_same_table(after.read(name), full.read(name))
     assert after.read("chunk_changes").isEmpty()
@@ -191,22 +206,27 @@ def test_saved_answers_are_not_generated_again(spark, data, awkward, tmp_path):
         return ["before"] * len(prompts)
 
     def run(model):
-        return serving.answer_questions(spark, data.path(QUESTIONS), awkward, str(tmp_path), save_every=3, generation=Generation(model))
+        return serving.answer_questions(
+            spark, data.path(QUESTIONS), awkward, str(tmp_path), save_every=3, generation=Generation(model)
+        )
 
     with pytest.raises(Exception, match="stopped"):
         run(until_first_save)
     saved = dict(rows_of(Published.open(spark, str(tmp_path)).read("answers"), "query_id", "answer"))
     finished = run(lambda prompts, limit: ["after"] * len(prompts))
     assert 0 < len(saved) < 6
-    assert rows_of(finished.read("answers"), "query_id", "answer") == [(n, saved.get(n, "after")) for n in (-3, 1, 2, 5, 6, 8)]
+    expected = [(query, saved.get(query, "after")) for query in (-3, 1, 2, 5, 6, 8)]
+    assert rows_of(finished.read("answers"), "query_id", "answer") == expected
 
 
 def test_a_restart_repeats_no_finished_stage(spark, data, tmp_path):
     def run(run_id, **options):
-        files_to_answers(spark, "/drop", data.path(QUESTIONS), str(tmp_path), run_id, files=data.path(DROP_FILES), **options)
+        questions, files = data.path(QUESTIONS), data.path(DROP_FILES)
+        files_to_answers(spark, "/drop", questions, str(tmp_path), run_id, files=files, **options)
 
     def versions():
-        return [Published.open(spark, f"{tmp_path}/{stage}").version for stage in ("store", "chunks", "index", "answers")]
+        stages = ("store", "chunks", "index", "answers")
+        return [Published.open(spark, f"{tmp_path}/{stage}").version for stage in stages]
 
     with pytest.raises(Exception, match="expected an answer"):
         run("monday", generation=Generation(lambda prompts, limit: []))
@@ -231,7 +251,7 @@ def test_retried_tasks_lose_and_double_nothing(spark, data):
 
 def test_the_command_line_runs_jobs_with_their_options(spark, data, awkward, tmp_path, capsys, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda name: spark)
-    cli.main(["ingest-documents", data.path(STORED_FILES), f"{tmp_path}/chunks", "--chunk-size", "100", "--overlap", "0"])
+    cli.main(["ingest-documents", data.path(STORED_FILES), f"{tmp_path}/chunks", "--chunk-size=100", "--overlap=0"])
     cli.main(["build-index", f"{tmp_path}/chunks", f"{tmp_path}/index"])
     cli.main(["run-query", "index.index_faults", awkward, f"{tmp_path}/faults"])
     _, index, faults = (json.loads(line) for line in capsys.readouterr().out.splitlines())

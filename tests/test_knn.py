@@ -64,8 +64,8 @@ def test_the_kernel_is_exact_despite_ties_copies_and_extreme_values(
     points = random.integers(-1, 2, (306, dimension)) + noise * random.normal(size=(306, dimension))
     points[random.random(306) < 0.34] = points[0]
     points = ((points + offset) * scale).astype(np.float32)
-    sources = random.zipf(1.3, 300).astype(str)
-    queries, corpus = tables(points[:6], [1, 2, 3, 5, 70, 2**31], points[6:], random.permutation(300) - 150, source=sources)
+    ids, sources = random.permutation(300) - 150, random.zipf(1.3, 300).astype(str)
+    queries, corpus = tables(points[:6], [1, 2, 3, 5, 70, 2**31], points[6:], ids, source=sources)
     kernel = NearestKernel(["chunk_int_id", "source"], decimals, one_per, eligible=same_parity if filtered else None)
     expected = brute_force(queries, corpus, decimals, one_per, same_parity(queries, corpus) if filtered else None)
     assert run_kernel(kernel, queries, corpus, block_rows) == sorted((query, *hit) for query, _, *hit in expected)
@@ -94,7 +94,8 @@ def skewed() -> tuple[pa.Table, pa.Table]:
     points = random.integers(-2, 3, (700, 5)).astype(np.float32)
     points[::3] = points[0]
     ids = np.where(np.arange(100, 700) % 3 == 0, -1, random.permutation(600) * 2 - 600)
-    return tables(points[:100], random.choice([1, 5, 250, 2**31 - 1], 100), points[100:], ids, source=(ids % 17).astype(str))
+    depths = random.choice([1, 5, 250, 2**31 - 1], 100)
+    return tables(points[:100], depths, points[100:], ids, source=(ids % 17).astype(str))
 
 
 @pytest.mark.parametrize("one_per", [None, "source"])

@@ -29,7 +29,8 @@ def logged_responses(folder: str) -> dict[int, dict]:
 
 
 def test_rendered_responses_parse_back_to_the_logged_results(spark, folder):
-    rendered = [(request, n, strict_json(text)) for request, n, text in rows_of(logs.render_search_responses(spark, folder))]
+    rows = rows_of(logs.render_search_responses(spark, folder))
+    rendered = [(request, n, strict_json(text)) for request, n, text in rows]
     assert rendered == [(request, len(body["results"]), body) for request, body in logged_responses(folder).items()]
 
 
@@ -38,7 +39,8 @@ def test_all_three_kinds_of_response(spark, awkward):
     vectors = [pytest.approx(vector) for *_, vector in rows_of(run_sql(awkward, serving_sql.REQUESTED_VECTORS))]
     expected = {7: {"embeddings": vectors}, 8: {"embeddings": []}, 5: {"results": []}}
     expected |= {request: logged_responses(awkward)[request] for request in (0, 3)}
-    expected |= {request: {"answer": text} for request, _, text in rows_of(run_sql(awkward, serving_sql.GENERATED_ANSWERS))}
+    answers = rows_of(run_sql(awkward, serving_sql.GENERATED_ANSWERS))
+    expected |= {request: {"answer": text} for request, _, text in answers}
     assert found == expected
 
 

@@ -33,7 +33,7 @@ def tiny_model(tmp_path_factory) -> tuple[Path, dict[str, np.ndarray]]:
 
 def test_the_stand_in_embedder_sees_a_set_of_words():
     spaces = [chr(point) for point in range(0x3001) if chr(point).isspace()]
-    vectors = hashing_embedder(["a b", *(f"{space}b{space}a a" for space in spaces), "A b", "a​b", "", " "])
+    vectors = hashing_embedder(["a b", *(f"{space}b{space}a a" for space in spaces), "A b", "a\u200bb", "", " "])
     assert (vectors[:30] == vectors[0]).all() and np.linalg.norm(vectors[0]) == pytest.approx(1)
     assert (vectors[30] != vectors[0]).any() and np.count_nonzero(vectors[31]) == 1
     assert not vectors[32:].any()
@@ -180,7 +180,7 @@ def test_truncation_is_estimated_without_a_tokenizer(spark, awkward):
 
 
 def test_answers_are_stripped_and_generated_once(spark):
-    generation = Generation(lambda prompts, limit: [f"\n{prompt} {limit}　" for prompt in prompts], max_new_tokens=9)
+    generation = Generation(lambda prompts, limit: [f"\n{text} {limit}\u3000" for text in prompts], max_new_tokens=9)
     answers = with_answer(spark.range(40).selectExpr("string(id) as prompt"), generation).where("answer <> ''")
     assert physical_plan(answers).count("ArrowEvalPython") == 1
     assert rows_of(answers) == sorted((str(number), f"{number} 9") for number in range(40))

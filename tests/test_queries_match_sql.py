@@ -5,7 +5,6 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from pagequarry.queries import (
-    approximate,
     evaluation,
     evaluation_sql,
     index,

@@ -7,6 +7,7 @@ from pagequarry.plans import relevance as jobs
 from pagequarry.queries import evaluation
 from pagequarry.queries.evaluation_sql import JUDGED_PAIRS
 from pagequarry.queries.folder import Folder
+from pagequarry.runtime import materialize
 from pagequarry.schemas import QUESTIONS, RELEVANCE_LABELS
 from tests.support import assert_same_table, data_folder, rows_of, run_sql
 
@@ -32,7 +33,8 @@ def auc(confidence: np.ndarray, relevant: np.ndarray) -> float:
     ids=["no rows", "one class", "separable"],
 )
 def test_the_fit_finds_the_minimum(spark, rows):
-    weights = fit_logistic(spark.createDataFrame(rows, "score double, relevant boolean").coalesce(1), ["score"], "relevant")
+    examples = spark.createDataFrame(rows, "score double, relevant boolean").coalesce(1)
+    weights = fit_logistic(materialize(examples), ["score"], "relevant")
     scores, labels = np.array(rows).reshape(-1, 2).T
     assert gradient(np.array(list(weights.values())), scores, labels) == pytest.approx(0, abs=1e-6)
 

@@ -85,6 +85,7 @@ def test_sources_that_span_blocks_and_tasks_are_counted_once(spark):
         "id as chunk_int_id", "if(id % 3 = 0, 'hot', string(id div 90)) as source", "array(float(id % 2)) as embedding"
     )
     index = SearchIndex(chunks.drop("source"), chunks.drop("embedding"), dimension=1)
-    questions = spark.createDataFrame([(1, 2, [0.0]), (2, 2, [9.0])], "query_id long, top_k int, embedding array<float>")
+    rows = [(1, 2, [0.0]), (2, 2, [9.0])]
+    questions = spark.createDataFrame(rows, "query_id long, top_k int, embedding array<float>")
     with settings(spark, UNMERGED | {"spark.sql.shuffle.partitions": 2}):
         assert rows_of(radius_search(questions, index)) == [(1, 15_000, 335, [0, 2]), (2, 0, 0, [])]

@@ -114,7 +114,8 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     folder = shared_folder(spark)
     assert spark.conf.get("spark.checkpoint.dir", "") in folder
     assert scratch_location(spark, "test").startswith(folder)
-    assert materialize(spark.range(1))._jdf.queryExecution().logical().rdd().getCheckpointFile().get().startswith(folder)
+    saved = materialize(spark.range(1))._jdf.queryExecution().logical().rdd()
+    assert saved.getCheckpointFile().get().startswith(folder)
 
 
 def test_only_the_tables_of_a_passing_block_are_removed(spark):

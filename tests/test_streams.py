@@ -115,7 +115,17 @@ def request_outcomes(delivery: Delivery):
     delivery.check(done.read("outcomes"), streams_sql.REQUEST_OUTCOMES)
 
 
-STREAMS = [answers, reindex, index_append, uploads, ingest, search, standing_questions, request_counts, request_outcomes]
+STREAMS = [
+    answers,
+    reindex,
+    index_append,
+    uploads,
+    ingest,
+    search,
+    standing_questions,
+    request_counts,
+    request_outcomes,
+]
 
 
 @pytest.fixture(scope="module")
@@ -133,7 +143,8 @@ def test_order_repeats_and_a_crash_change_nothing(running, stream):
 
 
 def test_a_newer_edition_removes_the_old_chunks_and_a_late_one_brings_none_back(spark, tmp_path):
-    for part, (number, content, expected) in enumerate([(2, b"a\fb", ["a", "b"]), (4, b"a", ["a"]), (9, b"", []), (5, b"c", [])]):
+    editions = [(2, b"a\fb", ["a", "b"]), (4, b"a", ["a"]), (9, b"", []), (5, b"c", [])]
+    for part, (number, content, expected) in enumerate(editions):
         write_rows(tmp_path / "in" / f"{part}.parquet", UPLOADS, [(number, at(), "f.pdf", content)])
         indexing.stream_reindex_uploads(spark, f"{tmp_path}/in", f"{tmp_path}/index").awaitTermination()
         index = published_index(Published.open(spark, f"{tmp_path}/index"))
@@ -160,7 +171,8 @@ def test_a_running_search_follows_new_index_versions(spark, awkward, tmp_path):
         draft.rename(draft.with_name(f"{number}.parquet"))
 
     ask(1)
-    stream = serving.stream_search(spark, f"{tmp_path}/in", index, f"{tmp_path}/out", follow=True, pace=Pace("50 milliseconds"))
+    pace = Pace("50 milliseconds")
+    stream = serving.stream_search(spark, f"{tmp_path}/in", index, f"{tmp_path}/out", follow=True, pace=pace)
     try:
         stream.processAllAvailable()
         append_index(spark, data.path(EMBEDDED_CHUNKS), index)

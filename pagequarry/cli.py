@@ -6,6 +6,7 @@ Every batch and streaming job is a command. Its arguments and its help are taken
 import argparse
 import inspect
 import json
+import logging
 import pkgutil
 import typing
 from collections.abc import Callable, Sequence
@@ -69,8 +70,10 @@ JOBS = (
     approximate.compress_index,
     approximate.compressed_search,
     approximate.reduce_dimensions,
+    approximate.reduced_search,
     relevance.calibrate_scores,
     relevance.train_reranker,
+    relevance.reranked_search,
     indexing.stream_uploads,
     indexing.stream_ingest,
     indexing.stream_reindex_uploads,
@@ -155,10 +158,12 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job. A batch job prints what it published as a line of JSON."""
     given = build_parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("pagequarry").setLevel(logging.INFO)
     values = {name: build(given) for name, build in given.builders.items()}
     done = given.job(build_session(f"pagequarry {given.job.__name__}"), **values)
     if isinstance(done, StreamingQuery):
         done.awaitTermination()
     else:
-        tables = {name: done.folders(name) for name in done.tables}
+        tables = {name: {"folders": done.folders(name), "without": done.tables[name].retired} for name in done.tables}
         print(json.dumps({"location": done.location, "version": done.version, "notes": done.notes, "tables": tables}))

@@ -28,7 +28,7 @@ BROADCAST_BYTES = Limit("broadcastBytes", 64 << 20)
 BROADCAST_KEYS = Limit("broadcastKeys", 4_000_000)
 # A join key is salted only if it has more rows than this.
 HOT_KEY_ROWS = Limit("hotKeyRows", 20_000)
-# The questions and the corpus rows that make up one tile.
+# The most questions and corpus rows that make up one tile.
 TILE_QUERIES = Limit("tileQueries", 16_384)
 TILE_ROWS = Limit("tileRows", 32_768)
 # Lists that may be longer than this are ranked in slices, not by one task each.

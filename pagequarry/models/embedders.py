@@ -2,7 +2,6 @@
 
 import hashlib
 from collections.abc import Callable
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -16,11 +15,7 @@ Embedder = Callable[[list[str]], np.ndarray]
 # The pretrained model that the jobs are sized for, and the number of tokens it reads.
 SENTENCE_MODEL = "all-MiniLM-L6-v2"
 SENTENCE_MODEL_TOKENS = 256
-
-
-@lru_cache(maxsize=1 << 18)
-def _word_hash(word: str) -> int:
-    return int.from_bytes(hashlib.md5(word.encode(), usedforsecurity=False).digest()[:4], "big")
+_TEXTS_PER_RUN = 32
 
 
 def hashing_embedder(texts: list[str], dimension: int = DIMENSION) -> np.ndarray:
@@ -28,10 +23,14 @@ def hashing_embedder(texts: list[str], dimension: int = DIMENSION) -> np.ndarray
     # Arrow splits at the same characters as functions.text, but leaves an empty piece at a blank start or end.
     pieces = pc.utf8_split_whitespace(pa.array(texts, pa.large_string()))
     words = pieces.flatten().dictionary_encode()
-    vocabulary = words.dictionary.to_numpy(zero_copy_only=False)
-    pairs = np.sort(pieces.value_parent_indices().to_numpy() << 32 | words.indices.to_numpy())
-    pairs = pairs[(np.diff(pairs, prepend=-1) > 0) & (vocabulary != "")[pairs & 0xFFFFFFFF]]
-    rows, hashes = pairs >> 32, np.fromiter(map(_word_hash, vocabulary), np.int64)[pairs & 0xFFFFFFFF]
+    vocabulary = words.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    digests = b"".join([hashlib.md5(word, usedforsecurity=False).digest() for word in vocabulary])
+    word_hashes = np.frombuffer(digests, ">u4")[::4].astype(np.int64)
+
+    pairs = np.sort(pieces.value_parent_indices().to_numpy() * len(vocabulary) + words.indices.to_numpy())
+    rows, places = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], len(vocabulary))
+    is_word = (vocabulary != b"")[places]
+    rows, hashes = rows[is_word], word_hashes[places[is_word]]
 
     sums = np.zeros((len(texts), dimension))
     np.add.at(sums.ravel(), rows * dimension + hashes % dimension, np.where(hashes >= 2**31, -1.0, 1.0))
@@ -69,11 +68,17 @@ def _load_onnx_model(folder: str, max_tokens: int) -> Embedder:
     session = onnxruntime.InferenceSession(f"{folder}/model.onnx", options, providers=["CPUExecutionProvider"])
     fields = {"input_ids": "ids", "attention_mask": "attention_mask", "token_type_ids": "type_ids"}
 
-    def embed(texts: list[str]) -> np.ndarray:
+    def run(texts: list[str]) -> np.ndarray:
         encoded = tokenizer.encode_batch(texts)
         arrays = {name: np.array([getattr(text, part) for text in encoded], np.int64) for name, part in fields.items()}
         states = session.run(None, {wanted.name: arrays[wanted.name] for wanted in session.get_inputs()})[0]
         pooled = np.einsum("btd,bt->bd", states, arrays["attention_mask"].astype(states.dtype))
         return pooled / np.maximum(np.linalg.norm(pooled, axis=1, keepdims=True), 1e-12)
 
+    def embed(texts: list[str]) -> np.ndarray:
+        # Texts of similar length run together, so that little is spent on padding.
+        order = np.argsort([len(text) for text in texts])
+        groups = np.split(order, range(_TEXTS_PER_RUN, len(texts), _TEXTS_PER_RUN))
+        return np.concatenate([run([texts[place] for place in group]) for group in groups])[np.argsort(order)]
+
     return embed

@@ -11,6 +11,7 @@ A search can be routed: if the queries have a list column ``cells`` and the corp
 the rows in its cells. Each cell then gets a grid of its own, so a large or popular cell is spread over many tasks.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -35,6 +36,8 @@ BLOCK_ROWS = 8192
 # Each task reports its own best rows for every query, so their number is kept from growing with the corpus.
 _MOST_SCAN_TASKS = 32_768
 _MOST_TILE_TASKS = 200_000
+_TILES_PER_CORE = 2
+_SMALLEST_TILE_SCALE = 1 / 8
 _MOST_CELLS_IN_FILTER = 4096
 
 
@@ -111,17 +114,18 @@ def _tiled_scan(
         corpus.select(cell.alias("cell"), F.xxhash64(place).alias("_hash"), F.struct("*").alias("row"))
     )
 
-    def bands(side: DataFrame, limit: limits.Limit, name: str) -> DataFrame:
-        return side.groupBy("cell").agg(F.ceil(F.count("*") / limit.of(side)).alias(name))
+    grid = _grid(asked, stored)
+    tiles, most_across = grid.agg(F.sum(F.col("_n_down") * F.col("_n_across")), F.max("_n_across")).collect()[0]
+    tasks = min(_MOST_TILE_TASKS, tiles or 1)
 
-    down, across = bands(asked, limits.TILE_QUERIES, "_down"), bands(stored, limits.TILE_ROWS, "_across")
-    grid = materialize_table(down.join(across, "cell"))
-    tiles, fan_in = grid.agg(F.sum(F.col("_down") * F.col("_across")), F.max("_across")).collect()[0]
-
-    def in_tiles(side: DataFrame, own: str, other: str) -> DataFrame:
+    def in_tiles(side: DataFrame, payload: str, own: str, other: str) -> DataFrame:
         """A row lies in one band of its own side, and is copied to every band of the other."""
-        banded = lookup(side, grid, "cell").withColumn(own, F.pmod("_hash", own))
-        return banded.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1))).drop("_hash")
+        banded = lookup(side, grid, "cell").withColumn(own, F.pmod("_hash", f"_n{own}"))
+        copied = banded.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"_n{other}") - 1)))
+        tile = F.col("_down") * F.col("_n_across") + F.col("_across")
+        # The tiles of a cell go to consecutive tasks. Hashing them would leave some tasks with several.
+        task = F.pmod(F.hash("cell") + tile, F.lit(tasks)).cast("int")
+        return copied.select(task.alias("_task"), "cell", tile.alias("_tile"), payload)
 
     def scan_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tile = pa.Table.from_batches(batches)
@@ -129,10 +133,25 @@ def _tiled_scan(
         rows = rows.sort_by(together) if together else rows
         return _run(kernel, tile_queries.combine_chunks(), iter(rows.to_batches()))
 
-    both = stack(in_tiles(asked, "_down", "_across"), in_tiles(stored, "_across", "_down"))
-    # With more partitions than tiles, few tasks draw two.
-    tile, tasks = ["cell", "_down", "_across"], min(_MOST_TILE_TASKS, 2 * (tiles or 1))
-    return both.repartition(tasks, *tile).groupBy(*tile).applyInArrow(scan_tile, schema), fan_in or 0
+    both = stack(in_tiles(asked, "query", "_down", "_across"), in_tiles(stored, "row", "_across", "_down"))
+    by_tile = both.repartitionById(tasks, "_task").groupBy("_task", "cell", "_tile")
+    return by_tile.applyInArrow(scan_tile, schema), most_across or 0
+
+
+def _grid(asked: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per cell, the number of bands of queries and of corpus rows. Tiles shrink if cores would otherwise stand idle."""
+    n_queries, n_rows = F.col("_queries"), F.col("_rows")
+    sizes = materialize_table(
+        asked.groupBy("cell")
+        .agg(F.count("*").alias("_queries"))
+        .join(stored.groupBy("cell").agg(F.count("*").alias("_rows")), "cell")
+    )
+    pairs = sizes.agg(F.sum(n_queries.cast("double") * n_rows)).collect()[0][0] or 0
+    height, width = limits.TILE_QUERIES.of(asked), limits.TILE_ROWS.of(asked)
+    enough = _TILES_PER_CORE * asked.sparkSession.sparkContext.defaultParallelism
+    scale = min(1, max(_SMALLEST_TILE_SCALE, math.sqrt(pairs / (enough * height * width))))
+    down, across = F.ceil(n_queries / (height * scale)), F.ceil(n_rows / (width * scale))
+    return sizes.select("cell", down.alias("_n_down"), across.alias("_n_across"))
 
 
 def _run(kernel: Kernel, queries: pa.Table, corpus: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

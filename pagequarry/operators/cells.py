@@ -1,9 +1,7 @@
 """K-means cells over an index (Lloyd, 1982), by which approximate search narrows its scan."""
 
-from __future__ import annotations
-
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -56,21 +54,22 @@ class Cells:
         shared = self._shared
 
         @F.arrow_udf("array<struct<cell: int, size: bigint, score: double>>")
-        def nearest_cells(vectors: pa.Array, depths: pa.Array) -> pa.Array:
-            return _nearest_cells(shared.value, vectors, depths.to_numpy())
+        def nearest_cells(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+            for vectors, depths in batches:
+                yield from _nearest_cells(shared.value, vectors, depths.to_numpy())
 
         return points.withColumn("near", nearest_cells("embedding", depth))
 
 
-def _nearest_cells(cells: pa.Table, vectors: pa.Array, depths: np.ndarray) -> pa.Array:
+def _nearest_cells(cells: pa.Table, vectors: pa.Array, depths: np.ndarray) -> Iterator[pa.Array]:
+    """The points are taken in parts that fit one shortlist, whose lists then come back whole and in order."""
     points = pa.table({"query_id": np.arange(len(depths)), "top_k": depths, "embedding": vectors})
-    # Lists that stay within one shortlist come back whole and in the order of the points.
-    step, found = max(1, MOST_ROWS // int(depths.max())), []
+    step = max(1, MOST_ROWS // int(depths.max()))
     for start in range(0, points.num_rows, step):
         part = points.slice(start, step)
-        found.extend(NearestKernel(["cell", "size"])(part, iter([(np.arange(part.num_rows), cells)])))
-    entries = pa.concat_tables(found).select(["cell", "size", "score"])
-    return to_lists(entries.to_struct_array().combine_chunks(), depths)
+        [lists] = NearestKernel(["cell", "size"])(part, iter([(np.arange(part.num_rows), cells)]))
+        entries = lists.select(["cell", "size", "score"]).to_struct_array().combine_chunks()
+        yield to_lists(entries, depths[start : start + step])
 
 
 def train_cells(vectors: DataFrame, n_cells: int | None = None, dimension: int = DIMENSION) -> tuple[DataFrame, Cells]:

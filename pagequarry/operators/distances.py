@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -51,6 +52,10 @@ class Points:
     def take(self, rows: np.ndarray | slice) -> Points:
         return Points(self.values[rows], self.norms[rows])
 
+    @cached_property
+    def single(self) -> np.ndarray:
+        return self.values.astype(np.float32, copy=False)
+
 
 class Copies:
     """The rows of a block that hold the same vector, in the order that settles their ties.
@@ -103,7 +108,7 @@ class Distances:
         self._kind = kind = np.float32 if max(left.norms.max(), right.norms.max()) < 1e30 else np.float64
         error = (dimension + 8) * float(np.finfo(kind).eps)
         self._row_slack, self._column_slack = error * left.norms + 1e-30, error * right.norms
-        self._lower = (left.values.astype(kind) * -2) @ right.values.astype(kind, copy=False).T
+        self._lower = (left.values.astype(kind) * -2) @ (right.single if kind is np.float32 else right.values).T
         self._lower += (right.norms - self._column_slack).astype(kind)
         self._lower += (left.norms - self._row_slack).astype(kind)[:, None]
 

@@ -33,7 +33,7 @@ class Embedding:
 
     model: Embedder = hashing_embedder
     dimension: int = DIMENSION
-    batch_size: int = 256
+    batch_size: int = 2048
     on_error: str = "fail"
 
     def __post_init__(self):

@@ -33,10 +33,20 @@ def without(table: DataFrame, keys: DataFrame) -> DataFrame:
     return _filter(table, keys, "left_anti")
 
 
-def missing_from(rows: DataFrame, table: DataFrame, *key: str) -> DataFrame:
+def missing_from(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     """The ``rows`` whose key is not in ``table``. For a small batch, a large table is scanned but not shuffled."""
-    known = table.select(*key)
-    return without(rows, known if fits_broadcast(known) else matching(known, rows.select(*key)))
+    known, keys = table.select(key), rows.select(key)
+    return without(rows, known if fits_broadcast(known) else matching(in_range_of(known, keys), keys))
+
+
+def in_range_of(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows between the least and the greatest of one column of ``keys``.
+
+    Where ids rise with time, Parquet statistics then let a batch skip all but the recent files of a long history.
+    """
+    [key] = keys.columns
+    least, greatest = keys.agg(F.min(key), F.max(key)).collect()[0]
+    return table.where(F.col(key).between(F.lit(least), F.lit(greatest)))
 
 
 def stack(*parts: DataFrame) -> DataFrame:

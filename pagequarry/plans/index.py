@@ -11,19 +11,20 @@ from pagequarry.operators.ingestion import Ingestion
 from pagequarry.operators.joins import matching, without
 from pagequarry.plans.ingest import plan_revision
 from pagequarry.runtime import materialize, materialize_table
-from pagequarry.schemas import DIMENSION, EMBEDDED_CHUNKS, INDEX_METADATA, INDEX_VECTORS, STORED_FILES, UPLOADS
+from pagequarry.schemas import EMBEDDED_CHUNKS, INDEX_METADATA, INDEX_VECTORS, STORED_FILES, UPLOADS
 from pagequarry.sources.index import published_index
 from pagequarry.sources.publishing import Append, Published, Remove, Replace
-from pagequarry.sources.tables import Input, load
+from pagequarry.sources.tables import Input, dimension_of, load
 
 
 def build_index(
-    spark: SparkSession, chunks: Input, index: str, *, dimension: int = DIMENSION, run_id: str | None = None
+    spark: SparkSession, chunks: Input, index: str, *, dimension: int | None = None, run_id: str | None = None
 ) -> Published:
     """Check a batch of embedded chunks and publish it as a fresh index, in the place of any earlier one.
 
     Chunks that cannot be indexed go to ``quarantine`` with a reason, and are counted in the note ``set_aside``.
     """
+    dimension = dimension or dimension_of(spark, chunks)
     kept, set_aside, notes = _checked(spark, chunks, dimension)
     return Published.open(spark, index).cleared().publish(
         notes | {"dimension": dimension, "sound": True, "run_id": run_id},
@@ -33,9 +34,9 @@ def build_index(
     )
 
 
-def append_index(spark: SparkSession, chunks: Input, index: str, *, dimension: int = DIMENSION) -> Published:
+def append_index(spark: SparkSession, chunks: Input, index: str, *, dimension: int | None = None) -> Published:
     """Add a batch to the index, or start one. Each table gets only the ids it lacks, and no old file is rewritten."""
-    target = Published.open(spark, index)
+    target, dimension = Published.open(spark, index), dimension or dimension_of(spark, chunks)
     kept, set_aside, notes = _checked(spark, chunks, dimension)
     return target.publish(
         notes | _continued(target, dimension),
@@ -44,12 +45,18 @@ def append_index(spark: SparkSession, chunks: Input, index: str, *, dimension: i
     )
 
 
-def append_vectors(spark: SparkSession, chunks: Input, index: str, *, dimension: int = DIMENSION) -> Published:
-    """Add every usable vector of a batch to the vector table, known or not. The note ``left_out`` counts the rest."""
-    target, batch = Published.open(spark, index), vectors_of(load(spark, chunks, EMBEDDED_CHUNKS))
-    usable = is_usable("embedding", dimension)
+def append_vectors(
+    spark: SparkSession, chunks: Input, index: str, *, skip_known: bool = False, dimension: int | None = None
+) -> Published:
+    """Add every usable vector of a batch to the vector table alone. The note ``left_out`` counts the unusable ones.
+
+    An id that the table already has is added again, unless ``skip_known`` is set.
+    """
+    target, dimension = Published.open(spark, index), dimension or dimension_of(spark, chunks)
+    batch, usable = vectors_of(load(spark, chunks, EMBEDDED_CHUNKS)), is_usable("embedding", dimension)
     notes = _continued(target, dimension) | {"sound": False, "left_out": batch.where(~usable).count()}
-    return target.publish(notes, index_vectors=Append(batch.where(usable)))
+    wanted = target.unknown(INDEX_VECTORS.name, batch, "chunk_int_id") if skip_known else batch
+    return target.publish(notes, index_vectors=Append(wanted.where(usable)))
 
 
 def replace_documents(spark: SparkSession, chunks: Input, index: str) -> Published:

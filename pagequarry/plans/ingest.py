@@ -68,6 +68,7 @@ def ingest_uploads(
     target = Published.open(spark, output)
     revision, records = plan_revision(target, load(spark, uploads, UPLOADS), EMBEDDED_CHUNKS.name, ingestion)
     return target.publish(
+        {"dimension": ingestion.embedding.dimension},
         embedded_chunks=Append(revision.added, removing=revision.removed.select("chunk_id")),
         chunk_changes=Replace(revision.changes()),
         **records,
@@ -103,6 +104,7 @@ def reuse_embeddings(spark: SparkSession, chunks: Input, index: str, output: str
     usable, found = is_usable("embedding", donors.dimension), F.col("donor_id").isNotNull()
     repairs = materialize(find_donors(materialize(batch.where(~usable).dropDuplicates(["chunk_id"])), donors))
     return Published.open(spark, output).publish(
+        {"dimension": donors.dimension},
         embedded_chunks=Replace(batch.where(usable).unionByName(repairs.drop("donor_id"))),
         repairs=Replace(repairs.select("chunk_id", "source", "donor_id", "embedding")),
         texts_to_embed=Replace(repairs.where(~found).select("content").distinct()),
@@ -117,9 +119,9 @@ def _files(spark: SparkSession, store: Input, raw_folder: bool) -> DataFrame:
 
 
 def _embed_and_count(chunks: DataFrame, ingestion: Ingestion) -> tuple[DataFrame, dict]:
-    """The embedded chunks, and a note of how many of them the embedder failed on."""
+    """The embedded chunks, and notes of their vectors' length and of how many the embedder failed on."""
     embedded, failed = ingestion.embed(chunks), 0
     if ingestion.embedding.on_error != "fail":
         embedded = materialize(embedded)
         failed = embedded.where(F.array_size("embedding") == 0).count()
-    return embedded, {"failed_chunks": failed}
+    return embedded, {"dimension": ingestion.embedding.dimension, "failed_chunks": failed}

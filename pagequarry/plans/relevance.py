@@ -1,9 +1,11 @@
-"""Jobs that learn from human judgements. Each saves its model as ``weights``, one row with a column per feature."""
+"""Jobs that learn from human judgements. A model is saved as ``weights``, one row with a column per feature."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagequarry.operators.logistic import fit_logistic, probability
+from pagequarry.operators.knn import nearest
+from pagequarry.operators.logistic import INTERCEPT, fit_logistic, probability
+from pagequarry.operators.ranking import greatest_depth, top_k
 from pagequarry.operators.relevance import (
     PAIR,
     RERANKER_FEATURES,
@@ -12,7 +14,7 @@ from pagequarry.operators.relevance import (
     roc_auc,
     with_reranker_features,
 )
-from pagequarry.operators.requests import valid_questions
+from pagequarry.operators.requests import as_queries, valid_questions
 from pagequarry.runtime import materialize, side_by_side
 from pagequarry.schemas import QUESTIONS, RELEVANCE_LABELS
 from pagequarry.sources.index import open_index
@@ -60,8 +62,35 @@ def train_reranker(spark: SparkSession, questions: Input, labels: Input, index:
     )
 
 
+def reranked_search(
+    spark: SparkSession,
+    questions: Input,
+    index: str,
+    model: str,
+    output: str,
+    *,
+    pool: int = 20,
+    least_probability: float = 0.0,
+) -> Published:
+    """Order each question's ``pool`` nearest chunks by a saved model, and keep its ``top_k`` of them as ``hits``.
+
+    Hits below ``least_probability`` are withheld. The model is the reranker, or the calibration, which keeps the order.
+    """
+    corpus, weights = open_index(spark, index), saved_weights(spark, model)
+    valid = valid_questions(load(spark, questions, QUESTIONS), corpus.dimension)
+    queries = as_queries(valid, F.greatest("top_k", F.lit(pool)))
+    pairs = nearest(queries, corpus.live_chunks()).drop("rank")
+    if weights.keys() - {INTERCEPT, *pairs.columns}:
+        pairs = with_reranker_features(pairs, valid, corpus.metadata)
+    ranked = rerank(pairs, weights, greatest_depth(queries)).join(valid.select("query_id", "top_k"), "query_id")
+    hits = top_k(ranked).where(F.col("probability") >= least_probability)
+    return Published.open(spark, output).publish(
+        hits=Replace(hits.select("query_id", "rank", "chunk_int_id", "score", "probability"))
+    )
+
+
 def saved_weights(spark: SparkSession, model: str) -> dict[str, float]:
-    """The model that either job published at a location."""
+    """The model that was published at a location."""
     return Published.open(spark, model).read("weights").collect()[0].asDict()
 
 

@@ -30,6 +30,14 @@ def train_reranker(spark: SparkSession, folder: str) -> DataFrame:
     return done.read("held_out_pairs")
 
 
+def reranked_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The best hits for every question, judged or not, once a trained reranker has ordered its 20 nearest chunks."""
+    data = Folder(spark, folder)
+    questions = data.read(QUESTIONS)
+    model = jobs.train_reranker(spark, questions, data.path(RELEVANCE_LABELS), folder, data.output())
+    return jobs.reranked_search(spark, questions, folder, model.location, data.output()).read("hits")
+
+
 def compare_embedders(spark: SparkSession, folder: str) -> DataFrame:
     """Per question, how far a new embedder's hits differ from those of the stored vectors."""
     data = Folder(spark, folder)

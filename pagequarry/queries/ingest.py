@@ -96,7 +96,7 @@ def embed_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 def embed_despite_failures(spark: SparkSession, folder: str) -> DataFrame:
     """Every chunk of the extracted pages, embedded through a service that fails whole calls, or marked as failed."""
-    data, tolerant = Folder(spark, folder), Embedding(length_limited_service, on_error="isolate")
+    data, tolerant = Folder(spark, folder), Embedding(length_limited_service, batch_size=256, on_error="isolate")
     done = jobs.ingest_pages(spark, data.path(DOC_PAGES), data.output(), ingestion=Ingestion(embedding=tolerant))
     failed = (F.array_size("embedding") == 0).alias("failed")
     return done.read(EMBEDDED_CHUNKS.name).select("chunk_id", "source", failed, "embedding")
@@ -110,7 +110,7 @@ def embed_with_sentence_model(spark: SparkSession, folder: str) -> DataFrame:
     data, (name, model) = Folder(spark, folder), session_model(spark, "embedder")
     chunks = data.read(INDEX_METADATA).selectExpr("'chunk' as kind", "chunk_int_id as id", "content as text")
     questions = data.read(QUESTION_TEXTS).dropna(subset="query").selectExpr("'question'", "query_id", "query")
-    embedded = with_embedding(spread(chunks.union(questions)), "text", Embedding(model, batch_size=64))
+    embedded = with_embedding(spread(chunks.union(questions)), "text", Embedding(model))
     return embedded.select("kind", "id", F.lit(name).alias("model"), "embedding")
 
 

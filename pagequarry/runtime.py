@@ -34,6 +34,8 @@ def build_session(app_name: str = "pagequarry", settings: dict[str, str] | None
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": str(_SMALLEST_TASK_BYTES),
         # A vector is one row of hundreds of values, and a stored file can be megabytes.
         "spark.sql.parquet.columnarReaderBatchSize": "512",
+        # One batch of a stream generates more classes than the default 100, which would be compiled anew each time.
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }

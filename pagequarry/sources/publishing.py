@@ -14,6 +14,7 @@ when it finds its version number taken.
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from dataclasses import asdict, dataclass, field
 from functools import partial
@@ -32,6 +33,8 @@ REWRITE_BYTES = 32 << 20
 # Beyond this many folders, the smaller half is rewritten with the next change, so streams leave no trail of tiny files.
 MOST_FOLDERS = 32
 
+_log = logging.getLogger(__name__)
+
 
 class TableError(ValueError):
     """A table is missing, unreadable or has another schema."""
@@ -114,9 +117,9 @@ class Published:
         """Where the table's files lie."""
         return [self._resolve(folder) for folder in self.tables[name].folders]
 
-    def unknown(self, name: str, rows: DataFrame, *key: str) -> DataFrame:
+    def unknown(self, name: str, rows: DataFrame, key: str) -> DataFrame:
         """The ``rows`` whose key the table lacks. Appending only these makes a job safe to repeat."""
-        return missing_from(rows, self.read(name), *key) if name in self.tables else rows
+        return missing_from(rows, self.read(name), key) if name in self.tables else rows
 
     def adopt(self, paths: dict[Table, str]) -> Published:
         """Publish existing Parquet tables where they lie. They are not copied, and later changes leave them alone."""
@@ -178,4 +181,5 @@ class Published:
         version, tables = self.version + 1, self.tables | changed
         saved = {"version": version, "notes": notes, "tables": {name: asdict(files) for name, files in tables.items()}}
         Location(self.spark, f"{self.location}/_versions/{version:010d}.json").create(json.dumps(saved).encode())
+        _log.info("published version %d at %s: %s %s", version, self.location, ", ".join(changed), notes)
         return Published(self.spark, self.location, version, tables, notes)

@@ -4,7 +4,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
-from pagequarry.schemas import Table
+from pagequarry.schemas import DIMENSION, Table
 from pagequarry.sources.filesystem import Location
 from pagequarry.sources.publishing import Published, TableError
 
@@ -54,6 +54,11 @@ def load(spark: SparkSession, source: Input, table: Table) -> DataFrame:
     return conform(published.read(table.name), table) if published.version else read_parquet(spark, source, table)
 
 
+def dimension_of(spark: SparkSession, source: Input) -> int:
+    """The length of an input's vectors: the one that its publishing job noted, or else the usual one."""
+    return Published.open(spark, source).notes.get("dimension", DIMENSION) if isinstance(source, str) else DIMENSION
+
+
 def load_stream(spark: SparkSession, source: Input, table: Table, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that arrive in a folder, or a single file, as a stream with the table's declared schema."""
     if isinstance(source, DataFrame):

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pagequarry.operators.hit_log import request_outcomes
-from pagequarry.operators.joins import matching, stack
+from pagequarry.operators.joins import in_range_of, matching, stack
 from pagequarry.operators.requests import ANSWER, SEARCH, accepted, decode_requests
 from pagequarry.operators.traffic import hourly_load
 from pagequarry.runtime import materialize
@@ -46,7 +46,7 @@ def stream_request_outcomes(
         target, events = Published.open(batch.sparkSession, output), materialize(batch.distinct())
         touched, fresh = events.select("request_id"), events
         if target.version:
-            earlier = materialize(matching(_in_id_range(target.read("events"), events), touched))
+            earlier = materialize(matching(in_range_of(target.read("events"), touched), touched))
             fresh = events.subtract(earlier)
             events = earlier.unionByName(fresh)
         searches = events.dropna(subset="received_at").select("request_id", "received_at")
@@ -57,9 +57,3 @@ def stream_request_outcomes(
     asked = accepted(decode_requests(asked)).select("request_id", "received_at")
     replied = pace.read(spark, hit_log, HIT_LOG).drop("score")
     return pace.start(stack(asked, replied), output, "outcomes", update)
-
-
-def _in_id_range(history: DataFrame, batch: DataFrame) -> DataFrame:
-    """Ids mostly rise with time, so this filter lets Parquet statistics skip all but the recent history."""
-    least, greatest = batch.agg(F.min("request_id"), F.max("request_id")).collect()[0]
-    return history.where(F.col("request_id").between(F.lit(least), F.lit(greatest)))

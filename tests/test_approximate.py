@@ -1,6 +1,7 @@
 """Jobs whose output is not fixed exactly, held to their guarantees by brute force in NumPy."""
 
 import math
+from concurrent.futures import ThreadPoolExecutor, wait
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,6 +21,16 @@ from pagequarry.queries.shared_sql import STORED_VECTORS, VALID_QUESTIONS
 from pagequarry.schemas import INDEX_VECTORS
 from tests.support import all_distances, assert_same_table, data_folder, physical_plan, rows_of, run_sql, settings
 
+QUERIES = [
+    approximate.approximate_search,
+    approximate.neighbour_graph,
+    approximate.probe_recall_curve,
+    approximate.train_index_cells,
+    approximate.compressed_search,
+    approximate.reduced_search,
+    approximate.reduce_dimensions,
+]
+
 
 @dataclass
 class Truth:
@@ -42,9 +53,21 @@ def truth(request, awkward) -> Truth:
 
 
 @pytest.fixture(scope="module")
-def trained(spark, truth):
-    data = Folder(spark, truth.folder)
-    return jobs.train_index_cells(spark, data.path(INDEX_VECTORS), data.output())
+def running(spark, truth):
+    """All the queries, started side by side. On small tables each leaves most cores idle."""
+
+    def train(spark, folder):
+        data = Folder(spark, folder)
+        return jobs.train_index_cells(spark, data.path(INDEX_VECTORS), data.output())
+
+    with ThreadPoolExecutor(5) as pool:
+        yield {query.__name__: pool.submit(query, spark, truth.folder) for query in (train, *QUERIES)}
+
+
+@pytest.fixture
+def trained(running):
+    wait(running.values())
+    return running["train"].result()
 
 
 def cell_means(vectors: np.ndarray, cells: np.ndarray) -> np.ndarray:
@@ -85,8 +108,8 @@ def search_recall(hits, truth: Truth) -> float:
     return recall_of(hits, truth.query_ids, truth.depths, all_distances(truth.queries, truth.vectors), truth.ids)
 
 
-def test_cells_are_settled_and_the_same_in_every_run(spark, truth, trained):
-    found = approximate.train_index_cells(spark, truth.folder).toArrow()
+def test_cells_are_settled_and_the_same_in_every_run(truth, trained, running):
+    found = running["train_index_cells"].result().toArrow()
     check_cells(truth.vectors, found, math.ceil(math.sqrt(len(truth.ids))))
     assert_same_table(found, trained.read("cell_vectors").select(*found.column_names))
     means = to_matrix(trained.read("cell_means").toArrow().sort_by("cell")["mean"])
@@ -115,8 +138,8 @@ def test_cells_too_many_to_broadcast_are_searched_alike(spark, truth, trained):
     assert shuffled == rows_of(nearest_cells())
 
 
-def test_approximate_search_reaches_its_recall(spark, truth):
-    assert search_recall(approximate.approximate_search(spark, truth.folder), truth) >= 0.9
+def test_approximate_search_reaches_its_recall(truth, running):
+    assert search_recall(running["approximate_search"].result(), truth) >= 0.9
 
 
 def test_probes_trade_recall_for_work_and_lists_stay_full(spark, truth, trained):
@@ -126,7 +149,7 @@ def test_probes_trade_recall_for_work_and_lists_stay_full(spark, truth, trained)
     assert "PartitionFilters: [isnotnull(cell" in scan
 
 
-def test_the_recall_curve_follows_from_the_cells(spark, truth, trained):
+def test_the_recall_curve_follows_from_the_cells(truth, trained, running):
     cells = trained.read("cell_vectors").toArrow().sort_by("chunk_int_id")["cell"].to_numpy()
     order = all_distances(truth.queries, cell_means(truth.vectors, cells)).argsort(axis=1, kind="stable")
     places = order.argsort(axis=1)[:, cells]
@@ -134,27 +157,27 @@ def test_the_recall_curve_follows_from_the_cells(spark, truth, trained):
     count = cells.max() + 1
     levels = [probes for probes in (1, 2, 4, 8, 16, 32) if probes < count] + [count]
     expected = [(n, (np.take_along_axis(places, exact, 1) < n).mean(), (places < n).mean()) for n in levels]
-    curve = rows_of(approximate.probe_recall_curve(spark, truth.folder))
+    curve = rows_of(running["probe_recall_curve"].result())
     assert np.array(curve) == pytest.approx(np.array(expected), abs=1e-9)
     assert curve[-1] == (count, 1, 1)
 
 
-def test_the_neighbour_graph_reaches_its_recall(spark, truth):
+def test_the_neighbour_graph_reaches_its_recall(truth, running):
     distances = all_distances(truth.vectors, truth.vectors)
     np.fill_diagonal(distances, np.inf)
-    graph = approximate.neighbour_graph(spark, truth.folder)
+    graph = running["neighbour_graph"].result()
     assert recall_of(graph, truth.ids, np.full(len(truth.ids), 5), distances, truth.ids) >= 0.9
 
 
-def test_compressed_search_reaches_its_recall_with_short_codes(spark, truth):
-    assert search_recall(approximate.compressed_search(spark, truth.folder), truth) >= 0.9
+def test_compressed_search_reaches_its_recall_with_short_codes(spark, truth, running):
+    assert search_recall(running["compressed_search"].result(), truth) >= 0.9
     data = Folder(spark, truth.folder)
     codes = jobs.compress_index(spark, data.path(INDEX_VECTORS), data.output()).read("codes")
     assert [(chunk, len(code)) for chunk, code in rows_of(codes)] == [(chunk, 96) for chunk in truth.ids]
 
 
-def test_the_projection_keeps_the_most_variance(spark, truth):
-    found = approximate.reduce_dimensions(spark, truth.folder).toArrow().sort_by("chunk_int_id")
+def test_the_projection_keeps_the_most_variance(truth, running):
+    found = running["reduce_dimensions"].result().toArrow().sort_by("chunk_int_id")
     reduced = to_matrix(found["reduced"]).astype(np.float64)
     centred = truth.vectors - truth.vectors.mean(axis=0, dtype=np.float64)
     assert reduced.shape == (len(truth.ids), 64)
@@ -163,6 +186,10 @@ def test_the_projection_keeps_the_most_variance(spark, truth):
     assert lengths.sum() == pytest.approx((np.linalg.svd(centred, compute_uv=False)[:64] ** 2).sum(), rel=1e-6)
 
 
+def test_search_in_fewer_dimensions_finds_most_neighbours(truth, running):
+    assert search_recall(running["reduced_search"].result(), truth) >= 0.9
+
+
 def test_saved_axes_project_alike(spark, awkward):
     data = Folder(spark, awkward)
     done = jobs.reduce_dimensions(spark, data.path(INDEX_VECTORS), data.output(), keep=2)

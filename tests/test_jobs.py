@@ -1,6 +1,7 @@
 """What the batch jobs write besides their main result, and how they behave when they are stopped or run again."""
 
 import json
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -90,10 +91,21 @@ def test_pruning_removes_from_both_tables_exactly_what_it_reports(spark, data):
 def test_an_index_keeps_its_dimension(spark, data):
     started = maintain.append_vectors(spark, data.path(EMBEDDED_CHUNKS), data.output())
     assert (started.read("index_vectors").count(), started.notes["left_out"]) == (7, 6)
+    again = maintain.append_vectors(spark, data.path(EMBEDDED_CHUNKS), started.location, skip_known=True)
+    assert again.read("index_vectors").count() == 7
     with pytest.raises(ValueError, match="dimension 384, not 256"):
         maintain.append_vectors(spark, data.path(EMBEDDED_CHUNKS), started.location, dimension=256)
 
 
+def test_the_dimension_of_another_model_follows_its_chunks_into_the_index(spark, data):
+    narrow = Embedding(partial(hashing_embedder, dimension=16), dimension=16)
+    chunks = ingest.ingest_pages(spark, data.path(DOC_PAGES), data.output(), ingestion=Ingestion(embedding=narrow))
+    built = maintain.build_index(spark, chunks.location, data.output())
+    assert (published_index(built).dimension, built.notes["set_aside"]) == (16, {})
+    with pytest.raises(ValueError, match="embedder has dimension 384, but the index has 16"):
+        serving.answer_texts(spark, data.path(QUESTIONS), built.location, data.output())
+
+
 def test_compaction_leaves_no_fault_and_counts_what_it_drops(spark, data):
     compacted = maintain.compact_index(spark, data.writable_index())
     assert index_faults(published_index(compacted)).isEmpty()
@@ -255,8 +267,8 @@ def test_the_command_line_runs_jobs_with_their_options(spark, data, awkward, tmp
     cli.main(["build-index", f"{tmp_path}/chunks", f"{tmp_path}/index"])
     cli.main(["run-query", "index.index_faults", awkward, f"{tmp_path}/faults"])
     _, index, faults = (json.loads(line) for line in capsys.readouterr().out.splitlines())
-    assert spark.read.parquet(*index["tables"]["index_metadata"]).where("source = 'a.pdf'").count() == 5
-    assert spark.read.parquet(*faults["tables"]["result"]).count() == 8
+    assert spark.read.parquet(*index["tables"]["index_metadata"]["folders"]).where("source = 'a.pdf'").count() == 5
+    assert spark.read.parquet(*faults["tables"]["result"]["folders"]).count() == 8
 
 
 @pytest.mark.parametrize("job", cli.JOBS, ids=lambda job: job.__name__)

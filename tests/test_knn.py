@@ -5,6 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PythonException
 
+from pagequarry import limits
 from pagequarry.operators import shortlist
 from pagequarry.operators.arrays import from_matrix, in_blocks
 from pagequarry.operators.distances import Distances
@@ -12,6 +13,7 @@ from pagequarry.operators.knn import NearestKernel, nearest
 from pagequarry.operators.results import attach_metadata
 from pagequarry.operators.shortlist import rounded
 from tests.support import all_distances, physical_plan, rows_of
+from tests.support import settings as session_settings
 
 
 def tables(queries: np.ndarray, depths, corpus: np.ndarray, ids=None, **labels) -> tuple[pa.Table, pa.Table]:
@@ -121,6 +123,13 @@ def test_few_queries_leave_the_corpus_unshuffled(spark, skewed):
     assert "Join" not in plan and "Cartesian" not in plan
 
 
+def test_many_queries_cost_one_shuffle_into_tiles_and_one_of_their_shortlists(spark, skewed):
+    with session_settings(spark, {limits.BROADCAST_BYTES.key: 0, limits.TILE_ROWS.key: 1000}):
+        plan = physical_plan(nearest(*map(spark.createDataFrame, skewed)))
+    assert [part.count(" Exchange ") for part in plan.split("FlatMapGroupsInArrow")] == [1, 1]
+    assert "NestedLoop" not in plan and "Cartesian" not in plan
+
+
 def test_a_hit_without_metadata_leaves_a_gap(spark):
     points = np.array([[0, 0], [1, 0], [1, 1], [2, 0], [0, 2], [3, 4]], np.float32)
     queries, corpus = map(spark.createDataFrame, tables(points[:1], [4], points, [10, -7, 20, 30, 40, 50]))

@@ -3,10 +3,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from pagequarry.operators.logistic import fit_logistic
+from pagequarry.operators.relevance import PAIR
 from pagequarry.plans import relevance as jobs
 from pagequarry.queries import evaluation
 from pagequarry.queries.evaluation_sql import JUDGED_PAIRS
 from pagequarry.queries.folder import Folder
+from pagequarry.queries.shared_sql import LIVE_VECTORS, VALID_QUESTIONS, nearest
 from pagequarry.runtime import materialize
 from pagequarry.schemas import QUESTIONS, RELEVANCE_LABELS
 from tests.support import assert_same_table, data_folder, rows_of, run_sql
@@ -72,3 +74,35 @@ def test_the_reranker_beats_distance_without_seeing_held_out_grades(spark):
     inverted = labels.withColumn("grade", F.expr("if(query_id % 5 = 0, 2 - grade, grade)"))
     other = jobs.train_reranker(spark, data.path(QUESTIONS), inverted, data.location, data.output())
     assert jobs.saved_weights(spark, other.location) == pytest.approx(jobs.saved_weights(spark, done.location))
+
+
+def test_a_saved_reranker_scores_later_hits_as_it_scored_the_held_out_ones(spark, awkward):
+    data = Folder(spark, awkward)
+    model = jobs.train_reranker(spark, data.path(QUESTIONS), data.path(RELEVANCE_LABELS), awkward, data.output())
+    to_any_depth = data.read(QUESTIONS).withColumn("top_k", F.lit(1000))
+    hits = jobs.reranked_search(spark, to_any_depth, awkward, model.location, data.output()).read("hits")
+    held_out = model.read("held_out_pairs").select(*PAIR, "probability")
+    assert held_out.count() == 3
+    assert_same_table(hits.join(held_out, PAIR, "left_semi").select(*held_out.columns), held_out)
+
+
+def test_reranked_lists_are_full_and_ordered_by_probability(spark, awkward):
+    hits = evaluation.reranked_search(spark, awkward)
+    lists = {}
+    for query, rank, chunk, _, chance in rows_of(hits):
+        lists.setdefault(query, []).append((-chance, chunk))
+        assert rank == len(lists[query])
+    assert {query: len(found) for query, found in lists.items()} == {-3: 1, 1: 5, 2: 21, 5: 2, 6: 21, 8: 4}
+    assert all(found == sorted(found) for found in lists.values())
+
+
+def test_a_saved_calibration_withholds_exactly_the_distant_hits(spark):
+    data = Folder(spark, data_folder("sf0.01"))
+    questions, labels = data.read(QUESTIONS), data.read(RELEVANCE_LABELS)
+    model = jobs.calibrate_scores(spark, questions, labels, data.location, data.output()).location
+    hits = jobs.reranked_search(spark, questions, data.location, model, data.output(), least_probability=0.5)
+    weights = jobs.saved_weights(spark, model)
+    even_odds = -weights["intercept"] / weights["score"]
+    expected = run_sql(data.location, f"from ({nearest(VALID_QUESTIONS, LIVE_VECTORS)}) where score <= {even_odds}")
+    assert expected.num_rows
+    assert_same_table(hits.read("hits").drop("probability"), expected)

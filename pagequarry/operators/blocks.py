@@ -125,12 +125,12 @@ def _tiled_scan(
         tile = F.col("_down") * F.col("_n_across") + F.col("_across")
         # The tiles of a cell go to consecutive tasks. Hashing them would leave some tasks with several.
         task = F.pmod(F.hash("cell") + tile, F.lit(tasks)).cast("int")
-        return copied.select(task.alias("_task"), "cell", tile.alias("_tile"), payload)
+        return copied.select(task.alias("_task"), "cell", tile.alias("_tile"), "_hash", payload)
 
     def scan_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tile = pa.Table.from_batches(batches)
+        # Rows arrive in any order. Sorted, they give the same blocks, and so the same output, in a retried task.
+        tile = pa.Table.from_batches(batches).sort_by("_hash")
         tile_queries, rows = (pa.Table.from_struct_array(tile[side].drop_null()) for side in ("query", "row"))
-        rows = rows.sort_by(together) if together else rows
         return _run(kernel, tile_queries.combine_chunks(), iter(rows.to_batches()))
 
     both = stack(in_tiles(asked, "query", "_down", "_across"), in_tiles(stored, "row", "_across", "_down"))

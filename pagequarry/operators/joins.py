@@ -19,7 +19,7 @@ _MOST_HOT_KEYS = 10_000
 def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
     """Inner or left join of ``rows``, whose keys may be skewed, with a ``table`` that has few rows per key."""
     if fits_broadcast(table):
-        return rows.join(table, on, how)
+        return rows.join(F.broadcast(table), on, how)
     return _join_large(materialize(rows), table, [on] if isinstance(on, str) else on, how)
 
 

@@ -17,7 +17,10 @@ _LISTING = pa.schema([("name", pa.string()), ("length", pa.int64()), ("modified_
 
 
 def scan_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The documents directly in a folder. Spark's file source leaves out empty and hidden files by itself."""
+    """The documents directly in a folder. Spark's file source leaves out empty and hidden files by itself.
+
+    Hadoop cannot open a name with a colon in it, and fails the scan. Such files can go through a bulk load.
+    """
     return _documents(spark.read, folder)
 
 

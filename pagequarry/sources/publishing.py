@@ -16,7 +16,7 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,7 +42,7 @@ class TableError(ValueError):
 
 @dataclass(frozen=True)
 class Replace:
-    """The table becomes ``rows``."""
+    """The table becomes ``rows``. The other fields lay out its files; only plain Parquet can be appended to later."""
 
     rows: DataFrame
     format: str = "parquet"
@@ -56,7 +56,6 @@ class Append:
 
     rows: DataFrame
     removing: DataFrame | None = None
-    format: str = "parquet"
 
 
 @dataclass(frozen=True)
@@ -123,6 +122,8 @@ class Published:
 
     def adopt(self, paths: dict[Table, str]) -> Published:
         """Publish existing Parquet tables where they lie. They are not copied, and later changes leave them alone."""
+        if self.version:
+            raise FileExistsError(f"tables are already published at {self.location}")
         tables = {}
         for table, path in paths.items():
             found = Location(self.spark, path)
@@ -135,23 +136,27 @@ class Published:
         return self._commit(dict(zip(changes, side_by_side(self.spark, *writes))), notes or {})
 
     def _apply(self, name: str, change: Replace | Append | Remove) -> _Files:
+        if isinstance(change, Replace):
+            return self._write(name, change)
         if isinstance(change, Remove):
             change = Append(self.read(name).limit(0), removing=change.keys)
-        rows, folders, retired = change.rows, {}, []
-        if isinstance(change, Append) and name in self.tables:
-            carried, folders, retired = self._carry_over(self.tables[name], change.removing)
-            for part in carried:
-                rows = (part if change.removing is None else without(part, change.removing)).unionByName(rows)
-            rows = rows.to(StructType.fromJson(self.tables[name].schema))
+        if name not in self.tables:
+            return self._write(name, Replace(change.rows))
+        old, rows = self.tables[name], change.rows
+        carried, folders, retired = self._carry_over(old, change.removing)
+        for part in carried:
+            rows = (part if change.removing is None else without(part, change.removing)).unionByName(rows)
+        new = self._write(name, Replace(rows.to(StructType.fromJson(old.schema))))
+        return replace(new, folders=folders | new.folders, retired=retired)
+
+    def _write(self, name: str, table: Replace) -> _Files:
         folder = f"{name}/{uuid.uuid4().hex}"
-        writer = rows.write.format(change.format).option("ignoreNullFields", False)
-        if isinstance(change, Replace) and change.partition_by:
-            writer = writer.partitionBy(change.partition_by)
-        if isinstance(change, Replace) and change.rows_per_file:
-            writer = writer.option("maxRecordsPerFile", change.rows_per_file)
-        writer.save(self._resolve(folder))
+        writer = table.rows.write.format(table.format).option("ignoreNullFields", False)
+        if table.rows_per_file:
+            writer = writer.option("maxRecordsPerFile", table.rows_per_file)
+        writer.save(self._resolve(folder), partitionBy=table.partition_by)
         size = Location(self.spark, self._resolve(folder)).size()
-        return _Files(rows.schema.toNullable().jsonValue(), change.format, folders | {folder: size}, retired)
+        return _Files(table.rows.schema.toNullable().jsonValue(), table.format, {folder: size})
 
     def _carry_over(self, old: _Files, removing: DataFrame | None) -> tuple[list[DataFrame], dict, list[str]]:
         """The old rows that must be written anew, then the folders and the retired files that remain listed."""

@@ -44,6 +44,15 @@ def test_an_open_version_stays_readable_and_a_second_writer_fails(spark, tmp_pat
     assert ids(Published.open(spark, str(tmp_path))) == [7]
 
 
+def test_an_adopted_table_is_left_as_it_is_and_cannot_replace_a_published_one(spark, tmp_path):
+    plain = write_rows(tmp_path / "pages.parquet", DOC_PAGES, [("a", 1, "x"), ("b", 1, "y")])
+    adopted = Published.open(spark, str(tmp_path / "own")).adopt({DOC_PAGES: plain})
+    changed = adopted.publish(doc_pages=Remove(spark.sql("select 'a' as source")))
+    assert (changed.read("doc_pages").count(), spark.read.parquet(plain).count()) == (1, 2)
+    with pytest.raises(FileExistsError):
+        changed.adopt({DOC_PAGES: plain})
+
+
 def test_a_location_can_be_copied_elsewhere(spark, tmp_path):
     Published.open(spark, str(tmp_path / "a")).publish(numbers=Replace(spark.range(2)))
     copy = Published.open(spark, str(shutil.copytree(tmp_path / "a", tmp_path / "b c%")))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pagequarry.functions.ids import chunk_id, id_to_int64
 from pagequarry.functions.lists import list_in_order, or_empty
 from pagequarry.functions.text import has_words, split_words, word_count, word_window
-from pagequarry.operators.joins import lookup, matching
+from pagequarry.operators.joins import lookup, matching, stack, without
 from pagequarry.schemas import INDEX_METADATA
 
 PAGE = ["source", "page_num"]
@@ -109,19 +109,20 @@ def one_per_place(chunks: DataFrame) -> DataFrame:
 def rebuild_pages(chunks: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
     """Each page's words, recovered from its chunks; null if a chunk is missing or two do not overlap as they should."""
     stride, words = chunking.stride, F.col("words")
-    taken = one_per_place(chunks)
-    pages = taken.groupBy(*PAGE).agg(
-        F.count("*").cast("int").alias("n_chunks"),
-        ((F.min("chunk_index") == 0) & (F.max("chunk_index") == F.count("*") - 1)).alias("gapless"),
-        F.transform(list_in_order("content", "chunk_index"), split_words).alias("words"),
-    )
+    n_chunks = F.count_distinct("chunk_index").cast("int").alias("n_chunks")
+    gapless = (F.min("chunk_index") == 0) & (F.max("chunk_index") == n_chunks - 1)
+    # Pages with gaps are told from their ordinals alone. So text is gathered only where it once was one page.
+    broken = chunks.groupBy(*PAGE).agg(n_chunks, gapless.alias("complete")).where("not complete")
+    taken = one_per_place(without(chunks, broken.select(*PAGE)))
+    pages = taken.groupBy(*PAGE).agg(F.transform(list_in_order("content", "chunk_index"), split_words).alias("words"))
     # What a chunk holds beyond the stride must open the next one. After the last chunk, that is nothing.
     seams = F.transform(
         words, lambda own, i: _after(own, stride) == F.slice(or_empty(F.get(words, i + 1)), 1, chunking.overlap)
     )
-    checked = pages.withColumn("complete", F.col("gapless") & F.array_min(seams))
+    checked = pages.withColumn("complete", F.array_min(seams))
     text = F.array_join(F.flatten(F.transform(words, lambda own: F.slice(own, 1, stride))), " ")
-    return checked.select(*PAGE, "n_chunks", "complete", F.when(F.col("complete"), text).alias("text"))
+    columns = [F.array_size(words).alias("n_chunks"), "complete", F.when(F.col("complete"), text).alias("text")]
+    return stack(checked.select(*PAGE, *columns), broken)
 
 
 def widen_chunks(chunks: DataFrame, corpus: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:

@@ -14,7 +14,7 @@ from pagequarry.operators.knn import nearest
 from pagequarry.operators.logistic import probability
 from pagequarry.operators.ranking import rank_hits
 from pagequarry.operators.requests import as_queries
-from pagequarry.runtime import materialize, materialize_table
+from pagequarry.runtime import materialize, materialize_table, spread
 from pagequarry.sources.index import SearchIndex
 
 PAIR = ["query_id", "chunk_int_id"]
@@ -29,7 +29,8 @@ def graded_pairs(labels: DataFrame) -> DataFrame:
 
 def judged_pairs(questions: DataFrame, labels: DataFrame, index: SearchIndex) -> DataFrame:
     """(query_id, chunk_int_id, relevant, score) of the judged pairs of a valid question and a live chunk."""
-    stored = lookup(graded_pairs(labels), index.live_chunks().withColumnRenamed("embedding", "stored"), "chunk_int_id")
+    graded = spread(graded_pairs(labels), *PAIR, growth=100)
+    stored = lookup(graded, index.live_chunks().withColumnRenamed("embedding", "stored"), "chunk_int_id")
     pairs = lookup(stored, questions.select("query_id", "embedding"), "query_id")
     return with_distance(pairs, "embedding", "stored").select(*PAIR, "relevant", "score")
 
@@ -60,10 +61,10 @@ def with_reranker_features(pairs: DataFrame, questions: DataFrame, metadata: Dat
 
     No feature depends on a judgement, so they can be computed for training pairs and held-out pairs together.
     """
-    weighed = materialize_table(TermCorpus.of(metadata).weigh(questions).drop("top_k"))
-    texts = lookup(pairs, metadata.select("chunk_int_id", "source", "chunk_index", "content"), "chunk_int_id")
-    both = lookup(texts, weighed, "query_id", "left")
-    both = both.withColumns({"in_chunk": search_terms("content"), "in_title": search_terms("source")})
+    corpus = TermCorpus.of(metadata, "source", "chunk_index")
+    chunks = corpus.chunks.withColumnRenamed("terms", "in_chunk").withColumn("in_title", search_terms("source"))
+    weighed = materialize_table(corpus.weigh(questions).drop("top_k"))
+    both = lookup(lookup(pairs, weighed, "query_id", "left"), chunks, "chunk_int_id")
 
     def total(weights: Column) -> Column:
         return F.aggregate(or_empty(weights), F.lit(0.0), lambda so_far, weight: so_far + weight)

@@ -106,14 +106,15 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return estimated_bytes(frame) <= threshold
 
 
-def spread(frame: DataFrame, *keys: str) -> DataFrame:
+def spread(frame: DataFrame, *keys: str, growth: int = 1) -> DataFrame:
     """Give every core a share of the rows before a costly row-by-row step.
 
     Without ``keys``, only an input of too few files or bytes to be split well is shuffled. With ``keys``, rows are
     dealt out by them at any size, which breaks up the many rows that came from one large input row.
+    ``growth`` is the factor by which the rows are about to grow, as when vectors are joined to ids.
     """
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    size = estimated_bytes(frame)
+    size = estimated_bytes(frame) * growth
     if size >= cores * _FULL_TASK_BYTES:
         return frame.repartition(*keys) if keys else frame
     tasks = min(cores, size // _SMALLEST_TASK_BYTES)

@@ -145,6 +145,7 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """One command per job, with an argument or option for each parameter after the session."""
     parser = argparse.ArgumentParser(prog="pagequarry", description="Document search and question answering on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for job in JOBS:

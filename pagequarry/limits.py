@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame
 
 @dataclass(frozen=True)
 class Limit:
+    """A threshold with its default, which a session can override."""
+
     name: str
     default: int
 

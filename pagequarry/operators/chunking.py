@@ -59,6 +59,7 @@ def distinct_pages(pages: DataFrame) -> DataFrame:
 
 
 def drop_blank_pages(pages: DataFrame) -> DataFrame:
+    """The pages with at least one word. Their numbers stay, so the gaps show."""
     return pages.where(has_words("text"))
 
 

@@ -23,6 +23,7 @@ class Forest:
         self._roots = np.arange(len(self._nodes))
 
     def places(self, ids: np.ndarray) -> np.ndarray:
+        """The positions by which ``connect`` knows these nodes."""
         return np.searchsorted(self._nodes, ids)
 
     def connect(self, left: np.ndarray, right: np.ndarray) -> None:

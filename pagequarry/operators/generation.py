@@ -25,6 +25,7 @@ class Generation:
     batch_size: int = 16
 
     def answers(self, prompts: list[str]) -> pa.Array:
+        """One call of the generator, checked to give an answer to every prompt."""
         answers = pa.array(self.model(prompts, self.max_new_tokens), pa.string())
         if len(answers) != len(prompts) or answers.null_count:
             raise ValueError(f"expected an answer to each of {len(prompts)} prompts")

@@ -4,6 +4,7 @@ MLlib's version leaves the intercept unpenalized, and so has no solution when al
 """
 
 from itertools import combinations_with_replacement
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -17,12 +18,19 @@ _LAST_STEP = 1e-7
 _WIDEST_MARGIN = 35.0
 
 
+class Fit(NamedTuple):
+    """Weights by feature name, and the penalized loss that they leave."""
+
+    weights: dict[str, float]
+    loss: float
+
+
 def probability(weights: dict[str, float]) -> Column:
     """The model's probability, strictly between 0 and 1, from the feature columns that the weights are named after."""
     return 1 / (1 + F.exp(-F.greatest(F.lit(-_WIDEST_MARGIN), F.least(_margin(weights), F.lit(_WIDEST_MARGIN)))))
 
 
-def fit_logistic(examples: DataFrame, features: list[str], label: str) -> dict[str, float]:
+def fit_logistic(examples: DataFrame, features: list[str], label: str) -> Fit:
     """The weights that minimize the summed logistic loss plus half their sum of squares, the intercept included."""
     names = [INTERCEPT, *features]
     weights, step, least = np.zeros(len(names)), np.zeros(len(names)), np.inf
@@ -36,7 +44,7 @@ def fit_logistic(examples: DataFrame, features: list[str], label: str) -> dict[s
         weights, least = trial, loss
         step = np.linalg.solve(curvature + np.eye(len(names)), gradient + weights)
         if np.abs(step).max() < _LAST_STEP:
-            return dict(zip(names, (weights - step).tolist()))
+            return Fit(dict(zip(names, (weights - step).tolist())), loss)
     raise ArithmeticError(f"logistic regression did not converge in {_MOST_STEPS} steps")
 
 

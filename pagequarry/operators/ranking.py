@@ -9,6 +9,7 @@ from pagequarry.runtime import materialize
 
 
 def greatest_depth(queries: DataFrame) -> int:
+    """The largest ``top_k``, which bounds the length of the lists to rank."""
     return queries.agg(F.max("top_k")).collect()[0][0] or 0
 
 

@@ -1,5 +1,7 @@
 """Human judgements of hits: measuring search against them, and the features to learn from them."""
 
+import math
+
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,14 +13,15 @@ from pagequarry.operators.distances import with_distance
 from pagequarry.operators.indexing import live_ids
 from pagequarry.operators.joins import lookup
 from pagequarry.operators.knn import nearest
-from pagequarry.operators.logistic import probability
+from pagequarry.operators.logistic import fit_logistic, probability
 from pagequarry.operators.ranking import rank_hits
 from pagequarry.operators.requests import as_queries
-from pagequarry.runtime import materialize, materialize_table, spread
+from pagequarry.runtime import materialize, materialize_table, side_by_side, spread
 from pagequarry.sources.index import SearchIndex
 
 PAIR = ["query_id", "chunk_int_id"]
 RERANKER_FEATURES = ["score", "rare_terms_shared", "title_terms_shared", "log_length", "log_ordinal"]
+_FLATTEST_SLOPE = -0.001
 
 
 def graded_pairs(labels: DataFrame) -> DataFrame:
@@ -83,6 +86,22 @@ def with_reranker_features(pairs: DataFrame, questions: DataFrame, metadata: Dat
     )
 
 
+def fit_reranker(examples: DataFrame) -> dict[str, float]:
+    """Weights for all features if the judgements bear them out, and otherwise ones that keep the order by distance.
+
+    The test is the Bayesian information criterion, so that few or noisy judgements cannot make search worse.
+    """
+    full, plain, count = side_by_side(
+        examples.sparkSession,
+        lambda: fit_logistic(examples, RERANKER_FEATURES, "relevant"),
+        lambda: fit_logistic(examples, ["score"], "relevant"),
+        examples.count,
+    )
+    if plain.loss - full.loss > (len(RERANKER_FEATURES) - 1) * math.log(count + 1) / 2:
+        return full.weights
+    return plain.weights | {"score": min(plain.weights["score"], _FLATTEST_SLOPE)}
+
+
 def rerank(pairs: DataFrame, weights: dict[str, float], longest: int) -> DataFrame:
     """Add the model's ``probability`` and the ``rank`` by it. No question has more than ``longest`` pairs."""
     scored = pairs.withColumn("probability", probability(weights)).withColumn("doubt", -F.col("probability"))

@@ -55,6 +55,7 @@ def check_questions(questions: DataFrame, default_top_k: int, dimension: int | N
 
 
 def accepted(checked: DataFrame) -> DataFrame:
+    """The parsed requests or checked questions against which there is no ``reason``."""
     return checked.where(F.col("reason").isNull()).drop("reason")
 
 
@@ -64,6 +65,7 @@ def rejected_requests(parsed: DataFrame) -> DataFrame:
 
 
 def invalid_questions(checked: DataFrame) -> DataFrame:
+    """The questions that cannot be searched, each with the first reason why not."""
     return checked.dropna(subset="reason").select("query_id", "query", "top_k", "reason")
 
 

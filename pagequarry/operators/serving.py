@@ -32,6 +32,7 @@ def embedding_responses(requests: DataFrame, vectors: DataFrame) -> DataFrame:
 
 
 def answer_responses(answers: DataFrame) -> DataFrame:
+    """One ``response`` per request, holding only its answer."""
     return answers.select("request_id", response("answer"))
 
 

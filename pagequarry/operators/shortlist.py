@@ -11,8 +11,8 @@ MOST_ROWS = 2_000_000
 
 
 def rounded(scores: np.ndarray, decimals: int | None) -> np.ndarray:
-    """Scores that are not negative, rounded half up."""
-    return scores if decimals is None else np.floor(scores * 10**decimals + 0.5) / 10**decimals
+    """Scores that are not negative, rounded half up, also where summing in binary left a half just short of one."""
+    return scores if decimals is None else np.floor(scores * 10**decimals + (0.5 + 1e-8)) / 10**decimals
 
 
 class Shortlist:

@@ -8,7 +8,7 @@ from pagequarry.operators.logistic import INTERCEPT, fit_logistic, probability
 from pagequarry.operators.ranking import greatest_depth, top_k
 from pagequarry.operators.relevance import (
     PAIR,
-    RERANKER_FEATURES,
+    fit_reranker,
     judged_pairs,
     rerank,
     roc_auc,
@@ -30,7 +30,7 @@ def calibrate_scores(spark: SparkSession, questions: Input, labels: Input, index
     corpus = open_index(spark, index)
     valid = valid_questions(load(spark, questions, QUESTIONS), corpus.dimension)
     pairs = materialize(judged_pairs(valid, load(spark, labels, RELEVANCE_LABELS), corpus))
-    weights = fit_logistic(pairs, ["score"], "relevant")
+    weights = fit_logistic(pairs, ["score"], "relevant").weights
     return Published.open(spark, output).publish(
         weights=Replace(_weights_table(spark, weights)),
         judged_pairs=Replace(pairs.withColumn("probability", probability(weights))),
@@ -47,7 +47,7 @@ def train_reranker(spark: SparkSession, questions: Input, labels: Input, index:
     pairs = judged_pairs(valid, load(spark, labels, RELEVANCE_LABELS), corpus)
     examples = materialize(with_reranker_features(pairs, valid, corpus.metadata))
     held_out = F.col("query_id") % HELD_OUT_EVERY == 0
-    weights = fit_logistic(examples.where(~held_out), RERANKER_FEATURES, "relevant")
+    weights = fit_reranker(examples.where(~held_out))
 
     n_pairs, n_relevant = examples.where(held_out).agg(F.count("*"), F.count_if("relevant")).collect()[0]
     ranked, notes = rerank(examples.where(held_out), weights, n_pairs), {"held_out_pairs": n_pairs}

@@ -14,6 +14,8 @@ from pagequarry.sources.tables import read_table, table_path
 
 @dataclass(frozen=True)
 class Folder:
+    """The tables that lie in one folder as ``<name>.parquet``."""
+
     spark: SparkSession
     location: str
 

@@ -98,8 +98,11 @@ def valid_texts(default_top_k: int = 5) -> str:
 def scored(queries: str, corpus: str, decimals: int | None = None, where: str = "true") -> str:
     """Every query with every corpus row."""
     score = distance("q.embedding", "c.embedding")
+    if decimals:
+        # An exact decimal half goes up, on whichever side of it the binary sum falls.
+        score = f"round({score} + 1e-14, {decimals})"
     return f"""
-    select q.query_id, q.top_k, c.* exclude (embedding), {f"round({score}, {decimals})" if decimals else score} as score
+    select q.query_id, q.top_k, c.* exclude (embedding), {score} as score
     from {queries} q, {corpus} c where {where}"""
 
 

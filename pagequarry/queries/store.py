@@ -44,4 +44,5 @@ def upload_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def store_listing(published: Published) -> DataFrame:
+    """Each file of a published store, with the upload that wrote it, its length and its hash."""
     return store.with_digest(published.read(STORE.name)).select("path", "upload_seq", "length", "sha256")

@@ -19,6 +19,7 @@ from pagequarry.sources.filesystem import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _TABLE_FOLDER = "pagequarry.tableFolder"
 _SMALLEST_TASK_BYTES = 128 << 10
 _FULL_TASK_BYTES = 128 << 20
@@ -36,6 +37,8 @@ def build_session(app_name: str = "pagequarry", settings: dict[str, str] | None
         "spark.sql.parquet.columnarReaderBatchSize": "512",
         # One batch of a stream generates more classes than the default 100, which would be compiled anew each time.
         "spark.sql.codegen.cache.maxEntries": "2000",
+        # Stream state that is never dropped for age has to be able to outgrow memory.
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB_STATE,
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }

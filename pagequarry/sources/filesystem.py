@@ -32,6 +32,10 @@ class Location:
         matches = self._fs.globStatus(self._path)
         return matches[-1].getPath().getName() if matches else None
 
+    def children(self) -> list[str]:
+        """The names in this folder, sorted."""
+        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path))
+
     def read(self) -> bytes:
         stream = self._fs.open(self._path)
         try:

@@ -15,6 +15,7 @@ _TABLES = (INDEX_VECTORS, INDEX_METADATA)
 
 
 def usable_vectors(vectors: DataFrame, dimension: int = DIMENSION) -> DataFrame:
+    """The rows whose vector has the right length and only finite values."""
     return vectors.where(is_usable("embedding", dimension))
 
 

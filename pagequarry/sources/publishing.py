@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import json
 import logging
+import re
 import uuid
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
@@ -33,6 +34,7 @@ REWRITE_BYTES = 32 << 20
 # Beyond this many folders, the smaller half is rewritten with the next change, so streams leave no trail of tiny files.
 MOST_FOLDERS = 32
 
+_OWN_FOLDER = re.compile(r"\w+/[0-9a-f]{32}")
 _log = logging.getLogger(__name__)
 
 
@@ -100,6 +102,7 @@ class Published:
         return cls(spark, location, saved["version"], tables, saved["notes"])
 
     def read(self, name: str) -> DataFrame:
+        """The table as of this version. Raises ``TableError`` if there is none of that name."""
         if name not in self.tables:
             raise TableError(f"no table {name} is published at {self.location}")
         return self._scan(self.tables[name], list(self.tables[name].folders))
@@ -116,6 +119,13 @@ class Published:
         """Where the table's files lie."""
         return [self._resolve(folder) for folder in self.tables[name].folders]
 
+    def unused_folders(self) -> list[str]:
+        """What earlier versions and stopped jobs left behind, and also whatever a running job is still writing."""
+        used = {folder for files in self.tables.values() for folder in files.folders}
+        names = [name for name in Location(self.spark, self.location).children() if not name.startswith("_")]
+        present = [f"{name}/{part}" for name in names for part in Location(self.spark, self._resolve(name)).children()]
+        return [self._resolve(folder) for folder in present if _OWN_FOLDER.fullmatch(folder) and folder not in used]
+
     def unknown(self, name: str, rows: DataFrame, key: str) -> DataFrame:
         """The ``rows`` whose key the table lacks. Appending only these makes a job safe to repeat."""
         return missing_from(rows, self.read(name), key) if name in self.tables else rows

@@ -18,8 +18,8 @@ from pagequarry.streaming.running import Pace
 def stream_request_counts(spark: SparkSession, requests: Input, output: str, *, pace: Pace = Pace()) -> StreamingQuery:
     """Keep ``hourly_load`` per endpoint current. A late request updates the hour that it belongs to.
 
-    To count a request once however late it is repeated, Spark's state store keeps every request id. For long logs,
-    choose its RocksDB provider, which keeps them on disk.
+    To count a request once however late it is repeated, Spark's state store keeps every request id. Long logs need its
+    RocksDB provider, which keeps them on disk and which ``build_session`` chooses.
     """
 
     def update(changed: DataFrame) -> None:

@@ -73,6 +73,12 @@ def test_the_kernel_is_exact_despite_ties_copies_and_extreme_values(
     assert run_kernel(kernel, queries, corpus, block_rows) == sorted((query, *hit) for query, _, *hit in expected)
 
 
+def test_a_decimal_half_rounds_up_whatever_the_order_of_summing():
+    half = 0.0890625
+    scores = np.array([np.nextafter(half, 0), half, np.nextafter(half, 1), half - 1e-12])
+    assert rounded(scores, 6).tolist() == [0.089063, 0.089063, 0.089063, 0.089062]
+
+
 def test_copies_of_one_vector_are_not_all_measured(monkeypatch):
     measured, exact = [], Distances.exact
     monkeypatch.setattr(Distances, "exact", lambda self, *pairs: measured.append(len(pairs[0])) or exact(self, *pairs))

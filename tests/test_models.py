@@ -199,4 +199,4 @@ def test_answers_say_which_model_gave_them(spark, awkward):
 def test_models_by_name():
     assert named_model("embedder", "python:pagequarry.models.embedders:hashing_embedder") is hashing_embedder
     with pytest.raises(ValueError, match="unknown generator"):
-        named_model("generator", "oracle")
+        named_model("generator", "no-such-kind")

@@ -3,7 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pagequarry.operators.logistic import fit_logistic
-from pagequarry.operators.relevance import PAIR
+from pagequarry.operators.relevance import PAIR, RERANKER_FEATURES, fit_reranker
 from pagequarry.plans import relevance as jobs
 from pagequarry.queries import evaluation
 from pagequarry.queries.evaluation_sql import JUDGED_PAIRS
@@ -36,7 +36,7 @@ def auc(confidence: np.ndarray, relevant: np.ndarray) -> float:
 )
 def test_the_fit_finds_the_minimum(spark, rows):
     examples = spark.createDataFrame(rows, "score double, relevant boolean").coalesce(1)
-    weights = fit_logistic(materialize(examples), ["score"], "relevant")
+    weights = fit_logistic(materialize(examples), ["score"], "relevant").weights
     scores, labels = np.array(rows).reshape(-1, 2).T
     assert gradient(np.array(list(weights.values())), scores, labels) == pytest.approx(0, abs=1e-6)
 
@@ -76,13 +76,19 @@ def test_the_reranker_beats_distance_without_seeing_held_out_grades(spark):
     assert jobs.saved_weights(spark, other.location) == pytest.approx(jobs.saved_weights(spark, done.location))
 
 
-def test_a_saved_reranker_scores_later_hits_as_it_scored_the_held_out_ones(spark, awkward):
-    data = Folder(spark, awkward)
-    model = jobs.train_reranker(spark, data.path(QUESTIONS), data.path(RELEVANCE_LABELS), awkward, data.output())
+def test_judgements_that_say_nothing_leave_the_order_by_distance(spark):
+    noise = [F.rand(seed).alias(name) for seed, name in enumerate(RERANKER_FEATURES)]
+    weights = fit_reranker(spark.range(0, 500, 1, 1).select(*noise, (F.rand(99) < 0.3).alias("relevant")))
+    assert list(weights) == ["intercept", "score"] and weights["score"] < 0
+
+
+def test_a_saved_reranker_scores_later_hits_as_it_scored_the_held_out_ones(spark, folder):
+    data = Folder(spark, folder)
+    model = jobs.train_reranker(spark, data.path(QUESTIONS), data.path(RELEVANCE_LABELS), folder, data.output())
     to_any_depth = data.read(QUESTIONS).withColumn("top_k", F.lit(1000))
-    hits = jobs.reranked_search(spark, to_any_depth, awkward, model.location, data.output()).read("hits")
+    hits = jobs.reranked_search(spark, to_any_depth, folder, model.location, data.output()).read("hits")
     held_out = model.read("held_out_pairs").select(*PAIR, "probability")
-    assert held_out.count() == 3
+    assert held_out.count() == run_sql(folder, f"from ({JUDGED_PAIRS}) where query_id % 5 = 0").num_rows > 0
     assert_same_table(hits.join(held_out, PAIR, "left_semi").select(*held_out.columns), held_out)
 
 

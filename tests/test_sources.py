@@ -41,7 +41,9 @@ def test_an_open_version_stays_readable_and_a_second_writer_fails(spark, tmp_pat
     with pytest.raises(FileExistsError):
         first.publish(numbers=Append(spark.range(1)))
     assert (ids(first), first.notes) == ([0, 1], {"note": 1})
-    assert ids(Published.open(spark, str(tmp_path))) == [7]
+    latest = Published.open(spark, str(tmp_path))
+    assert ids(latest) == [7]
+    assert len(latest.unused_folders()) == 2 and first.folders("numbers")[0] in latest.unused_folders()
 
 
 def test_an_adopted_table_is_left_as_it_is_and_cannot_replace_a_published_one(spark, tmp_path):

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagequarry.operators.arrays import to_matrix, value_codes
+from pagequarry.operators.shortlist import rounded
 from pagequarry.runtime import ship_package
 
 _STRIP_PAIRS = 1 << 21
@@ -75,8 +76,8 @@ class Copies:
         vectors = value_codes(pa.Array.from_buffers(pa.binary(points.values[0].nbytes), labels.num_rows, raw))
         if np.bincount(vectors).max() <= _FEW_COPIES:
             return None
-        order = pc.sort_indices(labels, [(name, "ascending") for name in labels.column_names]).to_numpy()
-        order = order[np.argsort(vectors[order], kind="stable")].astype(np.int64)
+        order = _by_label(labels)
+        order = order[np.argsort(vectors[order], kind="stable")]
         if one_per:
             alike = vectors * labels.num_rows + value_codes(labels[one_per])
             order = order[np.sort(np.unique(alike[order], return_index=True)[1])]
@@ -93,6 +94,22 @@ class Copies:
         return rows[keep], self._order[places[keep]]
 
 
+class Rounding:
+    """The order of a block's rows when scores are rounded before they are ranked: by that score, then by label."""
+
+    def __init__(self, decimals: int, labels: pa.Table):
+        self._decimals, self._labels = decimals, labels
+        self.step = 10.0**-decimals
+
+    def sort_keys(self, scores: np.ndarray) -> np.ndarray:
+        """For a matrix with one column per row of the block, numbers that rise in that order."""
+        return rounded(np.maximum(scores, 0), self._decimals) + self._nudges
+
+    @cached_property
+    def _nudges(self) -> np.ndarray:
+        return np.argsort(_by_label(self._labels)) * (self.step / 2 / self._labels.num_rows)
+
+
 class Distances:
     """The distances between a strip of queries (rows) and a block of the corpus (columns).
 
@@ -100,12 +117,12 @@ class Distances:
     known multiple of the two squared norms. So the product is used for bounds, and never for a score or a tie.
     """
 
-    def __init__(self, left: Points, right: Points):
+    def __init__(self, left: Points, right: Points, double: bool = False):
         dimension = left.values.shape[1]
         if dimension != right.values.shape[1]:
             raise ValueError(f"the queries have dimension {dimension}, but the corpus has {right.values.shape[1]}")
         self._left, self._right = left, right
-        self._kind = kind = np.float32 if max(left.norms.max(), right.norms.max()) < 1e30 else np.float64
+        self._kind = kind = np.float64 if double or max(left.norms.max(), right.norms.max()) > 1e30 else np.float32
         error = (dimension + 8) * float(np.finfo(kind).eps)
         self._row_slack, self._column_slack = error * left.norms + 1e-30, error * right.norms
         self._lower = (left.values.astype(kind) * -2) @ (right.single if kind is np.float32 else right.values).T
@@ -121,25 +138,30 @@ class Distances:
         depths: np.ndarray,
         cutoffs: np.ndarray,
         copies: Copies | None,
-        tolerance: float = 0.0,
+        rounding: Rounding | None = None,
         groups: np.ndarray | None = None,
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The pairs that may be within a row's cutoff and among its ``depth`` nearest, give or take ``tolerance``.
+        """The pairs that may be within a row's cutoff and among its ``depth`` nearest.
 
         With ``groups``, the starts of runs of columns, only the nearest column of each run counts.
         """
+        tolerance = rounding.step if rounding else 0.0
         reach = np.minimum(cutoffs + tolerance, np.finfo(self._kind).max).astype(self._kind)
         possible = self._lower <= reach[:, None]
-        crowded = np.count_nonzero(possible, axis=1) > 2 * depths
-        for depth in np.unique(depths[crowded]):
-            rows = np.flatnonzero(crowded & (depths == depth))
-            lower, upper = self._lower[rows], self._upper(rows, tolerance)
-            if groups is not None:
-                upper = np.minimum.reduceat(upper, groups, axis=1)
-                possible[rows] &= lower <= np.repeat(upper, np.diff(groups, append=lower.shape[1]), axis=1)
-            if depth <= upper.shape[1]:
-                upper.partition(depth - 1, axis=1)
-                possible[rows] &= lower <= upper[:, depth - 1, None]
+        for depth, rows in _by_depth(depths, np.count_nonzero(possible, axis=1) > 2 * depths):
+            possible[rows] &= _unbeaten(self._lower[rows], self._upper(rows, tolerance), depth, groups)
+        pairs = copies.first(possible, depths) if copies else _marked(possible)
+
+        # A model gives one text slightly different vectors, which single precision cannot tell apart. Where many such
+        # remain, a second product in double is far cheaper than measuring them all.
+        undecided = np.bincount(pairs[0], minlength=len(depths)) > 2 * depths + possible.shape[1] // 32
+        if not undecided.any():
+            return pairs
+        for depth, rows in _by_depth(depths, undecided):
+            finer = Distances(self._left.take(rows), self._right, double=True)
+            finer.exclude(~possible[rows])
+            bounds = finer._lower, finer._upper(np.arange(len(rows)), 0.0)
+            possible[rows] &= _unbeaten(*(map(rounding.sort_keys, bounds) if rounding else bounds), depth, groups)
         return copies.first(possible, depths) if copies else _marked(possible)
 
     def within(self, radius: float) -> tuple[np.ndarray, np.ndarray]:
@@ -165,6 +187,26 @@ class Distances:
         return upper
 
 
+def _by_label(labels: pa.Table) -> np.ndarray:
+    return pc.sort_indices(labels, [(name, "ascending") for name in labels.column_names]).to_numpy().astype(np.int64)
+
+
+def _by_depth(depths: np.ndarray, chosen: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    return ((depth, np.flatnonzero(chosen & (depths == depth))) for depth in np.unique(depths[chosen]))
+
+
+def _unbeaten(lower: np.ndarray, upper: np.ndarray, depth: int, groups: np.ndarray | None) -> np.ndarray | bool:
+    """The pairs that are not surely behind ``depth`` others of their row, or behind another of their group."""
+    unbeaten = True
+    if groups is not None:
+        upper = np.minimum.reduceat(upper, groups, axis=1)
+        unbeaten = lower <= np.repeat(upper, np.diff(groups, append=lower.shape[1]), axis=1)
+    if depth > upper.shape[1]:
+        return unbeaten
+    upper.partition(depth - 1, axis=1)
+    return unbeaten & (lower <= upper[:, depth - 1, None])
+
+
 def _starts_of_runs(runs: np.ndarray, length: np.ndarray | int) -> np.ndarray:
     """Which of the sorted values are among the first ``length`` of their kind."""
     ahead = np.arange(len(runs)) - length

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from pagequarry.operators.arrays import ArrowColumn, run_starts, to_matrix, value_codes
 from pagequarry.operators.blocks import Visits, scan_blocks, shortlist_schema
-from pagequarry.operators.distances import Copies, Distances, Points, strips
+from pagequarry.operators.distances import Copies, Distances, Points, Rounding, strips
 from pagequarry.operators.shortlist import Shortlist, rounded
 
 Decoder = Callable[[ArrowColumn], np.ndarray]
@@ -29,16 +29,16 @@ class NearestKernel:
 
     def __call__(self, queries: pa.Table, visits: Visits) -> Iterator[pa.Table]:
         asked, shortlist = Points(to_matrix(queries["embedding"])), Shortlist(queries, one_per=self.one_per)
-        tolerance = 0.0 if self.decimals is None else 10.0**-self.decimals
         for slots, block in visits:
             stored, labels, copies = self._prepare(block, shortlist.depths[slots].max())
             groups = run_starts(value_codes(labels[self.one_per])) if self.one_per else None
+            rounding = None if self.decimals is None else Rounding(self.decimals, labels)
             for strip in strips(slots, block.num_rows):
                 distances = Distances(asked.take(strip), stored)
                 if self.eligible:
                     distances.exclude(~self.eligible(queries.drop_columns("embedding").take(strip), labels))
                 depths, cutoffs = shortlist.depths[strip], shortlist.cutoffs[strip]
-                rows, columns = distances.contenders(depths, cutoffs, copies, tolerance, groups)
+                rows, columns = distances.contenders(depths, cutoffs, copies, rounding, groups)
                 shortlist.offer(strip[rows], rounded(distances.exact(rows, columns), self.decimals), labels, columns)
                 yield from shortlist.overflow()
         yield from shortlist.drain()

@@ -79,11 +79,16 @@ def test_a_decimal_half_rounds_up_whatever_the_order_of_summing():
     assert rounded(scores, 6).tolist() == [0.089063, 0.089063, 0.089063, 0.089062]
 
 
-def test_copies_of_one_vector_are_not_all_measured(monkeypatch):
+@pytest.mark.parametrize("noise, decimals", [(0, None), (1e-7, None), (1e-7, 6)])
+def test_copies_and_near_copies_of_one_vector_are_not_all_measured(monkeypatch, noise, decimals):
     measured, exact = [], Distances.exact
     monkeypatch.setattr(Distances, "exact", lambda self, *pairs: measured.append(len(pairs[0])) or exact(self, *pairs))
-    queries, corpus = tables(np.zeros((50, 4), np.float32), [3] * 50, np.ones((5000, 4), np.float32))
-    assert len(run_kernel(NearestKernel(["chunk_int_id"]), queries, corpus, 5000)) == sum(measured) == 150
+    random = np.random.default_rng(5)
+    asked, copies = random.normal(size=(50, 40)) / 6, 0.16 + noise * random.normal(size=(5000, 40))
+    queries, corpus = tables(asked.astype(np.float32), [3] * 50, copies.astype(np.float32))
+    hits = run_kernel(NearestKernel(["chunk_int_id"], decimals), queries, corpus, 5000)
+    assert hits == sorted((query, *hit) for query, _, *hit in brute_force(queries, corpus, decimals))
+    assert sum(measured) == 150
 
 
 def test_long_lists_leave_a_task_early_and_still_hold_the_best(monkeypatch):

@@ -9,7 +9,7 @@ from pagequarry.queries import evaluation
 from pagequarry.queries.evaluation_sql import JUDGED_PAIRS
 from pagequarry.queries.folder import Folder
 from pagequarry.queries.shared_sql import LIVE_VECTORS, VALID_QUESTIONS, nearest
-from pagequarry.runtime import materialize
+from pagequarry.runtime import materialize, side_by_side
 from pagequarry.schemas import QUESTIONS, RELEVANCE_LABELS
 from tests.support import assert_same_table, data_folder, rows_of, run_sql
 
@@ -63,16 +63,18 @@ def test_held_out_pairs_are_ranked_by_probability(spark, folder):
 def test_the_reranker_beats_distance_without_seeing_held_out_grades(spark):
     data = Folder(spark, data_folder("sf0.1"))
     labels = data.read(RELEVANCE_LABELS)
-    done = jobs.train_reranker(spark, data.path(QUESTIONS), labels, data.location, data.output())
+    inverted = labels.withColumn("grade", F.expr("if(query_id % 5 = 0, 2 - grade, grade)"))
+    done, other = side_by_side(
+        spark,
+        lambda: jobs.train_reranker(spark, data.path(QUESTIONS), labels, data.location, data.output()),
+        lambda: jobs.train_reranker(spark, data.path(QUESTIONS), inverted, data.location, data.output()),
+    )
     ranked = done.read("held_out_pairs").toArrow()
     judged = run_sql(data.location, f"select * from ({JUDGED_PAIRS}) where query_id % 5 = 0")
     by_model = auc(ranked["probability"].to_numpy(), ranked["relevant"].to_numpy())
     by_distance = auc(-judged["score"].to_numpy(), judged["relevant"].to_numpy())
     assert by_model > by_distance
     assert (done.notes["model_auc"], done.notes["distance_auc"]) == pytest.approx((by_model, by_distance))
-
-    inverted = labels.withColumn("grade", F.expr("if(query_id % 5 = 0, 2 - grade, grade)"))
-    other = jobs.train_reranker(spark, data.path(QUESTIONS), inverted, data.location, data.output())
     assert jobs.saved_weights(spark, other.location) == pytest.approx(jobs.saved_weights(spark, done.location))
 
 

@@ -131,7 +131,8 @@ STREAMS = [
 @pytest.fixture(scope="module")
 def running(request, spark, awkward, tmp_path_factory):
     """Start the selected streams side by side. On a few rows, each leaves most cores idle."""
-    selected = [item.callspec.params["stream"] for item in request.session.items if "running" in item.fixturenames]
+    own = [item for item in request.session.items if item.module is request.module]
+    selected = [item.callspec.params["stream"] for item in own if "stream" in item.fixturenames]
     with ThreadPoolExecutor(5) as pool:
         data = Folder(spark, awkward)
         yield {stream: pool.submit(stream, Delivery(data, tmp_path_factory.mktemp("inbox"))) for stream in selected}

@@ -34,7 +34,7 @@ def bulk_load_folder(
     the load added and which it replaced.
     """
     target = Published.open(spark, store)
-    found = materialize(read_folder(spark, folder)) if files is None else load(spark, files, DROP_FILES)
+    found = read_folder(spark, folder) if files is None else load(spark, files, DROP_FILES)
     loaded = as_stored(files_to_load(found, folder))
     paths = loaded.select("path")
     added = target.unknown(STORE.name, paths, "path").withColumn("action", F.lit("added"))

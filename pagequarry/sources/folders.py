@@ -42,23 +42,23 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Every file directly in a folder, which the executors must be able to reach.
 
     A bulk load must also carry empty files and names that start with an underscore, which Spark's file source hides.
-    So the names are dealt out to tasks, and each task opens its own files.
+    So the names are dealt out to tasks, and each task opens its own files, but only if their content is used.
     """
     ship_package(spark)
     filesystem, root = _open(folder)
 
-    def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row, name in enumerate(batch["name"].to_pylist()):
+    @F.arrow_udf("binary")
+    def content_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for names in batches:
+            for name in names.to_pylist():
                 with filesystem.open_input_file(f"{root}/{name}") as file:
-                    yield batch.slice(row, 1).append_column("content", pa.array([file.read()], pa.binary()))
+                    yield pa.array([file.read()], pa.binary())
 
     listing = list_folder(spark, folder)
     total = listing.agg(F.sum("length")).first()[0] or 0
     tasks = max(spark.sparkContext.defaultParallelism, total // _TASK_BYTES)
-    names = listing.select("name", "modified_at").repartition(tasks, "name")
-    files = names.mapInArrow(read_files, "name string, modified_at timestamp, content binary")
-    return files.select(F.concat(F.lit(folder.rstrip("/") + "/"), "name").alias("path"), "modified_at", "content")
+    path = F.concat(F.lit(folder.rstrip("/") + "/"), "name").alias("path")
+    return listing.repartition(tasks, "name").select(path, "modified_at", content_of("name").alias("content"))
 
 
 def _documents(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:

@@ -17,9 +17,10 @@ from pagequarry.runtime import (
 from pagequarry.schemas import DOC_PAGES, INDEX_METADATA, INDEX_VECTORS
 from pagequarry.sources import publishing
 from pagequarry.sources.filesystem import Location
+from pagequarry.sources.folders import read_folder
 from pagequarry.sources.index import open_index
 from pagequarry.sources.publishing import Append, Published, Remove, Replace, TableError
-from tests.support import rows_of, write_rows
+from tests.support import physical_plan, rows_of, write_rows
 
 
 def ids(published: Published, name: str = "numbers") -> list[int]:
@@ -121,6 +122,12 @@ def test_a_bulk_load_takes_empty_and_underscored_files_and_can_be_repeated(spark
         assert rows_of(store.read("loaded_files")) == [(f"/data/{name}", action) for name in names]
 
 
+def test_a_folder_is_read_after_its_names_are_dealt_out_and_only_for_content(spark, raw_folder):
+    files = read_folder(spark, str(raw_folder))
+    assert "Exchange" in physical_plan(files).partition("ArrowEvalPython")[2]
+    assert "ArrowEvalPython" not in physical_plan(files.select("path"))
+
+
 def test_intermediate_results_lie_in_the_shared_folder(spark):
     folder = shared_folder(spark)
     assert spark.conf.get("spark.checkpoint.dir", "") in folder

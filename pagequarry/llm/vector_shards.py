@@ -1,0 +1,100 @@
+"""What both vector searches share: usable rows, meeting queries with shards of an index, and merging their hits."""
+
+from collections.abc import Callable, Iterator
+from itertools import groupby
+from operator import itemgetter
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from pagequarry.llm.frames import deal
+from pagequarry.llm.parcels import stretches
+from pagequarry.llm.texts import ranges
+from pagequarry.operators.arrays import in_blocks
+from pagequarry.operators.joins import stack
+from pagequarry.runtime import ship_package
+
+_QUERIES_AT_ONCE = 256
+_VALUES_AT_ONCE = 1 << 21
+
+
+def usable_vectors(rows: DataFrame, id_column: str) -> DataFrame:
+    """(id, vector) of the rows with an id and an ``embedding`` of finite numbers. Of a repeated id the least stays."""
+    finite = F.forall("embedding", lambda value: F.coalesce(F.abs(value.cast("double")) < float("inf"), F.lit(False)))
+    usable = rows.select(F.col(id_column).cast("bigint").alias("id"), "embedding").where(F.col("id").isNotNull() & finite)
+    return usable.groupBy("id").agg(F.min("embedding").alias("vector"))
+
+
+def padded_matrix(vectors: pa.Array | pa.ChunkedArray, dimension: int) -> np.ndarray:
+    """One row per vector, filled up with zeros to at least ``dimension``."""
+    vectors = vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors
+    lengths, values = vectors.value_lengths().to_numpy(), vectors.flatten().to_numpy()
+    matrix = np.zeros((len(lengths), lengths.max(initial=dimension)), values.dtype)
+    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = values
+    return matrix
+
+
+def inner_products(left: np.ndarray, left_rows: np.ndarray, right: np.ndarray, right_rows: np.ndarray) -> np.ndarray:
+    """The inner products of the given pairs of rows. Equal pairs of vectors get exactly equal values."""
+    step, products = max(1, _VALUES_AT_ONCE // left.shape[1]), np.empty(len(left_rows), left.dtype)
+    for start in range(0, len(products), step):
+        part = slice(start, start + step)
+        products[part] = (left[left_rows[part]] * right[right_rows[part]]).sum(axis=1)
+    return products
+
+
+class BestHits:
+    """The k highest scores so far for each of a block of queries; of equal ones, those with the smaller ids."""
+
+    def __init__(self, query_ids: np.ndarray, k: int, dtype: np.dtype):
+        self._query_ids, self._k = query_ids, k
+        self._hits = (np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, dtype))
+        self.kth_score = np.full(len(query_ids), -np.inf)
+
+    def add(self, queries: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
+        contends = scores >= self.kth_score[queries]
+        queries, ids, scores = (np.r_[old, new[contends]] for old, new in zip(self._hits, (queries, ids, scores)))
+        order, rank = np.lexsort((ids, -scores, queries)), ranges(1, np.bincount(queries))
+        self._hits = tuple(values[order[rank <= self._k]] for values in (queries, ids, scores))
+        self.kth_score[queries[order[rank == self._k]]] = scores[order[rank == self._k]]
+
+    def to_batch(self) -> pa.RecordBatch:
+        queries, ids, scores = self._hits
+        return pa.record_batch({"query_id": self._query_ids[queries], "vec_id": ids, "score": scores})
+
+
+def search_shards(
+    index: DataFrame,
+    queries: DataFrame,
+    shards: int,
+    open_shard: Callable[[pa.Table], Callable[[pa.Table], BestHits]],
+    score_type: str,
+) -> DataFrame:
+    """(query_id, vec_id, score) of the hits in each ``shard``. A task holds one shard, and its queries stream past."""
+    ship_package(index.sparkSession)
+
+    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+        for batch in batches:
+            for key, part in stretches(2 * batch["shard"].to_numpy().astype(np.int64) + batch["asks"].to_numpy()):
+                yield key, batch[part]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        opened, search = None, None
+        for key, group in groupby(parts(batches), itemgetter(0)):
+            shard, asks = divmod(key, 2)
+            if not asks:
+                opened, search = shard, open_shard(pa.Table.from_batches(map(itemgetter(1), group)))
+            elif shard == opened:
+                yield from (search(block).to_batch() for block in in_blocks(map(itemgetter(1), group), _QUERIES_AT_ONCE))
+
+    both = stack(index.withColumn("asks", F.lit(0)), queries.withColumn("asks", F.lit(1)))
+    in_order = deal(both, "shard", shards).sortWithinPartitions("shard", "asks")
+    return in_order.mapInArrow(run, f"query_id bigint, vec_id bigint, score {score_type}")
+
+
+def top_hits(hits: DataFrame, k: int) -> DataFrame:
+    """(query_id, rank, vec_id, score) of each query's k best hits. Tasks cut their own hits before the shuffle."""
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)

@@ -137,6 +137,8 @@ def merge_runs(runs: Suffixes, bounds: np.ndarray) -> Suffixes:
         for level in range(1, leaves.bit_length()):
             nodes = roots + ((leaf + leaves) >> level)
             winners, lcps, losers[nodes], loser_lcps[nodes] = referee.play(winners, lcps, losers[nodes], loser_lcps[nodes])
+    seams = output_at[output_at > 0]
+    merged_lcps[seams] = referee.compare(order[seams - 1], order[seams], np.zeros_like(seams))[1]
     return replace(runs[order], lcp=merged_lcps)
 
 
@@ -166,11 +168,12 @@ class _Referee:
         right_wins, between = right_lcp > left_lcp, np.minimum(left_lcp, right_lcp)
         tied = ((left_lcp == right_lcp) & (between >= 0)).nonzero()[0]
         if len(tied):
-            right_wins[tied], between[tied] = self._compare(left[tied], right[tied], between[tied])
+            right_wins[tied], between[tied] = self.compare(left[tied], right[tied], between[tied])
         winners = np.where(right_wins, right, left)
         return winners, np.maximum(left_lcp, right_lcp), left + right - winners, between
 
-    def _compare(self, left: np.ndarray, right: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def compare(self, left: np.ndarray, right: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Whether each right suffix is the smaller, and the LCP of the two, reading only beyond what is ``known``."""
         left_at, right_at = left * self._width + known, right * self._width + known
         differing = self._words[left_at] ^ self._words[right_at]
         equal = (np.bitwise_count(~differing & (differing - np.uint64(1))) >> 3).astype(np.int64)

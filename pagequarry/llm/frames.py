@@ -60,14 +60,16 @@ def add_columns(
     added = StructType.fromDDL(schema)
     replaced = {name.lower() for name in added.names}
     kept = [name for name in (rows.columns if keep is None else keep) if name.lower() not in replaced]
-    fields = to_arrow_schema(added)
+    fields, names = to_arrow_schema(added), rows.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches, sized_by):
+        for block in text_blocks((batch.rename_columns(names) for batch in batches), sized_by):
             new = pa.record_batch(list(function(block)), schema=fields)
             yield pa.record_batch([*block.select(kept).columns, *new.columns], names=[*kept, *fields.names])
 
-    return rows.mapInArrow(run, StructType([*(rows.schema[name] for name in kept), *added]))
+    # mapInArrow would take a dot in a name for a field of a struct.
+    numbered = rows.toDF(*(f"c{place}" for place in range(len(names))))
+    return numbered.mapInArrow(run, StructType([*(rows.schema[name] for name in kept), *added]))
 
 
 def store(rows: DataFrame) -> DataFrame:

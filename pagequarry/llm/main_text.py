@@ -41,6 +41,7 @@ _FURNITURE_WORDS = set(
 _DESCRIBING_WORDS = {"category", "has", "no", "tag", "with"}
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _MENU_LINK_SHARE = 0.8
 
 
@@ -66,8 +67,8 @@ def extract_main_text(pages: DataFrame, keep: Sequence[str] | None = None) -> Da
 def main_text(html: str) -> str:
     """The main text of one page."""
     page = _Page()
-    # The parser refuses marked sections that it does not know, which browsers take for comments.
-    page.feed(html.removeprefix("\ufeff").replace("<![", "<!-["))
+    # The parser refuses endless character numbers, and unknown marked sections, which browsers take for comments.
+    page.feed(_LONG_REFERENCE.sub(r"&#\1", html.removeprefix("\ufeff")).replace("<![", "<!-["))
     page.close()
     _measure(page.elements)
     _select(page.elements)

@@ -6,6 +6,7 @@ import string
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -23,12 +24,14 @@ CAPACITY = 2048
 
 _SLICE_ROWS = 1_000_000
 _LEAST_SLICES = 256
-_SEGMENTS_PER_CALL = 512
+_SEGMENTS_PER_CALL = 128
 _SLOT_COLUMNS = ["length", "first_rank", "end_rank", "copies", "first_sequence", "first_offset"]
 
 
-def cut_pieces(docs: DataFrame, tokenizer_path: str | None = None, capacity: int = CAPACITY, end_id: int = 0) -> DataFrame:
-    """Tokenize each whole text, append ``end_id``, and cut what exceeds ``capacity``: (doc_id, piece, start, length, ids).
+def cut_pieces(
+    docs: DataFrame, tokenizer_path: str | None = None, capacity: int = CAPACITY, end_id: int = 0
+) -> DataFrame:
+    """(doc_id, piece, start, length, ids): each whole text's tokens and ``end_id``, cut if they exceed ``capacity``.
 
     All pieces of a document but the first are full. ``ids`` holds little-endian 32-bit integers. The tokenizer is by
     default byte_bpe_50k.json in ``$TOKENIZER_DIR``. A null or empty text gives the end id alone. Every row is cut on
@@ -116,17 +119,24 @@ def _tokenizer(definition: str) -> tuple[SegmentEncoder, np.ndarray]:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    may_cut, token_bytes = _safe_cuts(json.loads(definition)), np.zeros(max(tokenizer.get_vocab().values()) + 1, int)
+    added = tokenizer.get_added_tokens_decoder()
+    for token, number in tokenizer.get_vocab().items():
+        token_bytes[number] = len(token.encode() if number in added else token)
 
     def encode(segments: list[bytes]) -> list[bytes]:
-        encoded = []
-        for start in range(0, len(segments), _SEGMENTS_PER_CALL):
-            texts = [segment.decode(errors="replace") for segment in segments[start : start + _SEGMENTS_PER_CALL]]
-            tokens = tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
-            sizes = np.bincount(np.array(tokens.word_ids, np.int64), minlength=len(texts))
-            encoded += from_bytes(np.array(tokens.ids, "<i4"), offsets_of(sizes)).to_numpy(zero_copy_only=False).tolist()
-        return encoded
-
-    return SegmentEncoder(encode), _safe_cuts(json.loads(definition))
+        """Segments that could be cut apart are joined to save calls, and their tokens parted again by byte counts."""
+        texts = [segment.decode(errors="replace") for segment in segments]
+        data, offsets = as_bytes(pa.array(texts, pa.large_string()))
+        apart = ~may_cut[data[offsets[:-1] - 1], data[offsets[:-1]]] | (np.arange(len(texts)) % _SEGMENTS_PER_CALL == 0)
+        joined = ("".join(texts[start:end]) for start, end in pairwise([*np.flatnonzero(apart), len(texts)]))
+        parts = [tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in joined]
+        ids, bounds = np.fromiter(chain.from_iterable(parts), "<i4"), offsets_of(np.fromiter(map(len, parts), int))
+        if not apart.all():
+            bounds = np.searchsorted(offsets_of(token_bytes[ids]), offsets)
+        return from_bytes(ids, bounds).to_numpy(zero_copy_only=False).tolist()
+
+    return SegmentEncoder(encode), may_cut
 
 
 def _safe_cuts(definition: dict) -> np.ndarray:

@@ -60,7 +60,8 @@ def test_a_plan_holds_exactly_the_histogram(histogram):
 def test_the_linear_program_finds_what_plain_best_fit_misses():
     histogram = {51: 6000, 27: 6000, 26: 6000, 23: 12_000}
     assert sum(solve_configuration_lp(histogram, 100).values()) == pytest.approx(9000, rel=0.01)
-    assert sum(count for _, count in plan_packing(histogram, 100)) <= 9090 < 11_000 == best_fit({}, histogram, 100).total()
+    assert sum(count for _, count in plan_packing(histogram, 100)) <= 9090
+    assert best_fit({}, histogram, 100).total() == 11_000
 
 
 def test_the_query_keeps_every_token_and_wastes_next_to_nothing(spark, tmp_path):
@@ -81,7 +82,8 @@ def test_the_query_keeps_every_token_and_wastes_next_to_nothing(spark, tmp_path)
 
 def test_sequences_are_assembled_from_null_and_repeated_rows(spark):
     docs = spark.createDataFrame([(None, "a b"), (1, "a b"), (1, "a b"), (2, "a b")], DOCS).withColumn("ids", F.lit(1))
-    pieces = cut_pieces(docs.coalesce(1), capacity=6).withColumns({name: F.lit("x") for name in ("rank", "offset", "slice")})
+    pieces = cut_pieces(docs.coalesce(1), capacity=6)
+    pieces = pieces.withColumns({name: F.lit("x") for name in ("rank", "offset", "slice")})
     found = rows_of(assemble_sequences(pack_pieces(pieces, 6)), "n_tokens", "ids", "offsets")
     assert found == [(6, np.array([*token_ids("a b"), 0] * 2, "<u4").tobytes(), [0, 3])] * 2
 

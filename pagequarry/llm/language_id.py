@@ -15,10 +15,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pagequarry.llm.frames import add_columns
+from pagequarry.llm.frames import add_columns, store
 from pagequarry.llm.parcels import mix
 from pagequarry.llm.texts import as_bytes, changes, from_bytes, offsets_of, ranges
 from pagequarry.operators.arrays import to_lists
+from pagequarry.operators.joins import lookup
 from pagequarry.runtime import spread
 
 UNDETERMINED = "und"
@@ -44,7 +45,7 @@ class LanguageModel:
 
 
 def fit_language_model(
-    docs: DataFrame, sample_docs: int = 2000, sample_bytes: int = 500_000, steps_per_language: int = 20
+    docs: DataFrame, sample_docs: int = 1000, sample_bytes: int = 500_000, steps_per_language: int = 20
 ) -> LanguageModel:
     """Learn from ``text`` and ``lang``. Rows in which either is null, and languages without a word, are left out.
 
@@ -53,8 +54,11 @@ def fit_language_model(
     """
     labelled = docs.select("lang", "text", F.xxhash64("text").alias("draw")).dropna()
     order = Window.partitionBy("lang").orderBy("draw")
-    sized = labelled.groupBy("lang", "draw").agg(F.max(F.octet_length("text")).alias("size"))
-    drawn = sized.withColumn("place", F.row_number().over(order)).where(F.col("place") <= sample_docs)
+    sized = store(labelled.groupBy("lang", "draw").agg(F.max(F.octet_length("text")).alias("size")))
+    # Only the hashes that are low enough to stand a chance are sorted, so no language is gathered in one task.
+    expected_place = (F.col("draw") / 2.0**64 + 0.5) * F.col("count")
+    likely = lookup(sized, sized.groupBy("lang").count(), "lang").where(expected_place <= 2 * sample_docs)
+    drawn = likely.withColumn("place", F.row_number().over(order)).where(F.col("place") <= sample_docs)
     drawn = drawn.withColumn("before", F.sum("size").over(order) - F.col("size")).where(F.col("before") < sample_bytes)
     sample = labelled.join(F.broadcast(drawn), ["lang", "draw"], "left_semi").distinct().toArrow()
     return _train(sample.sort_by([("lang", "ascending"), ("draw", "ascending")]), steps_per_language)
@@ -76,8 +80,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel, keep: Sequence[str
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
     """The rows, unchanged, in whose text one language holds at least ``min_score`` of the words."""
-    labelled = identify_languages(docs.select("text", F.struct("*").alias("row")), model, keep=["row"])
-    return labelled.where((F.size("lang_spans") > 0) & (F.col("score") >= min_score)).select("row.*")
+    wrapped = docs.select("text", F.struct("*").withField("text", F.lit("")).alias("row"))
+    kept = identify_languages(wrapped, model).where((F.size("lang_spans") > 0) & (F.col("score") >= min_score))
+    return kept.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
 
 def forward_backward(emissions: np.ndarray, lengths: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -258,12 +263,10 @@ def _label(texts: pa.Array, model: LanguageModel) -> list:
     labels = posterior.argmax(axis=1)
     firsts = np.flatnonzero(changes(words.rows, labels))
     lasts = np.r_[firsts[1:], len(labels)] - 1
-    spans = pa.StructArray.from_arrays(
-        [words.starts[firsts], words.starts[lasts] + features.lengths[words.indices[lasts]], names.take(labels[firsts])],
-        ["start", "end", "lang"],
-    )
+    ends = words.starts[lasts] + features.lengths[words.indices[lasts]]
+    spans = pa.record_batch({"start": words.starts[firsts], "end": ends, "lang": names.take(labels[firsts])})
     return [
         names.take(np.where(counts > 0, shares.argmax(axis=0), len(model.languages))),
         np.minimum(shares.max(axis=0), 1.0),
-        to_lists(spans, np.bincount(words.rows[firsts], minlength=len(texts))),
+        to_lists(spans.to_struct_array(), np.bincount(words.rows[firsts], minlength=len(texts))),
     ]

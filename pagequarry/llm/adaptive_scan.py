@@ -17,7 +17,14 @@ from pyspark.sql import functions as F
 from pagequarry.llm.frames import add_columns, map_blocks, shard_count, store
 from pagequarry.llm.parcels import stretches
 from pagequarry.llm.texts import changes, offsets_of, ranges
-from pagequarry.llm.vector_shards import BestHits, inner_products, padded_matrix, search_shards, top_hits, usable_vectors
+from pagequarry.llm.vector_shards import (
+    BestHits,
+    inner_products,
+    padded_matrix,
+    search_shards,
+    top_hits,
+    usable_vectors,
+)
 from pagequarry.operators.arrays import from_matrix, to_lists
 
 _KMEANS_PASSES = 10
@@ -72,14 +79,16 @@ def build_rotated_index(
         rotated = _rotate(block["vector"], geometry.value[0])
         return [_nearest(rotated, geometry.value[1]), from_matrix(rotated)]
 
-    listed, sizes = store(add_columns(rows, assign, "list int, rotated array<float>", "vector")), np.zeros(len(centres), int)
+    listed = store(add_columns(rows, assign, "list int, rotated array<float>", "vector"))
+    sizes = np.zeros(len(centres), np.int64)
     for number, size in listed.groupBy("list").count().collect():
         sizes[number] = size
     shard_rows = count // shard_count(rows, count * dimension, shard_values) + 1
     # A list that is longer than a shard, such as one of many equal vectors, is spread over several.
     place = F.lit(offsets_of(sizes))[F.col("list")] + F.pmod(F.xxhash64("list", "id"), F.lit(sizes)[F.col("list")])
     sharded = listed.withColumn("shard", F.floor(place / shard_rows).cast("int"))
-    return RotatedIndex(sharded, rotation, centres, sizes, shard_rows, _recall(listed, sample[:n_trials], rotation, centres))
+    recall = _recall(listed, sample[:n_trials], rotation, centres)
+    return RotatedIndex(sharded, rotation, centres, sizes, shard_rows, recall)
 
 
 def nearest_neighbours(
@@ -121,9 +130,11 @@ def nearest_neighbours(
 
 
 class ListScanner:
-    """Scans one shard's lists for blocks of queries, and counts the ``pairs`` it met and the ``values_read`` of them."""
+    """Scans one shard's lists for blocks of queries, and counts the ``pairs`` met and their ``values_read``."""
 
-    def __init__(self, rows: pa.Table, rotation: np.ndarray, k: int, skip_own: bool, block_dimensions: int, epsilon: float):
+    def __init__(
+        self, rows: pa.Table, rotation: np.ndarray, k: int, skip_own: bool, block_dimensions: int, epsilon: float
+    ):
         rows, dimension = rows.sort_by([("list", "ascending"), ("id", "ascending")]), len(rotation)
         self._rotation, self._k, self._skip_own, self._ids = rotation, k, skip_own, rows["id"].to_numpy()
         self._lists = dict(stretches(rows["list"].to_numpy()))
@@ -181,7 +192,7 @@ def _with_direction(rows: DataFrame, id_column: str) -> DataFrame:
 
 
 def _with_lengths(vectors: pa.Array, dimension: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first ``dimension`` components and the whole lengths, scaled by a power of two so that no square overflows."""
+    """The first ``dimension`` components and the whole lengths, scaled by a power of two against overflow."""
     matrix = padded_matrix(vectors, dimension)
     matrix = np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
     return matrix[:, :dimension], np.sqrt((matrix * matrix).sum(axis=1))

@@ -23,7 +23,7 @@ from xxhash import xxh3_64_intdigest
 
 from pagequarry.llm.frames import deal, ids_and_texts, map_blocks, shard_count, store
 from pagequarry.llm.parcels import mix, pack, stretches, unpack, unpack_all
-from pagequarry.llm.texts import BLOCK_BYTES, as_bytes, changes, from_bytes, offsets_of, ranges
+from pagequarry.llm.texts import BLOCK_BYTES, as_bytes, from_bytes, offsets_of, ranges
 from pagequarry.operators.joins import lookup, stack
 from pagequarry.runtime import spread
 
@@ -79,7 +79,9 @@ class KatzModel:
     unigram_total: int
 
 
-def fit_katz(docs: DataFrame, order: int = 2, frequent_words: int = 1 << 19, shard_tokens: int = 1_500_000) -> KatzModel:
+def fit_katz(
+    docs: DataFrame, order: int = 2, frequent_words: int = 1 << 19, shard_tokens: int = 1_500_000
+) -> KatzModel:
     """Count all n-grams, up to ``order`` (at least 2), of every whole ``text``.
 
     Tokens are the words between ASCII white space with A-Z lower-cased, and one end; a null text is empty. Repeated
@@ -96,7 +98,8 @@ def fit_katz(docs: DataFrame, order: int = 2, frequent_words: int = 1 << 19, sha
     spectrum = sorted(map(tuple, vocabulary.groupBy("count").agg(F.count("*")).collect()), reverse=True)
     counts, n_words = np.array(spectrum, np.int64).reshape(-1, 2).T
     n_tokens, too_rare = int(counts @ n_words), int(counts[np.cumsum(n_words) > frequent_words].max(initial=0))
-    frequent = vocabulary.where(F.col("count") > too_rare).toArrow().sort_by([("count", "descending"), ("hash", "ascending")])
+    frequent = vocabulary.where(F.col("count") > too_rare).toArrow()
+    frequent = frequent.sort_by([("count", "descending"), ("hash", "ascending")])
     shards = shard_count(docs, n_tokens, shard_tokens)
     layout = context.broadcast(Layout(order, shards, frequent["hash"].to_numpy(), frequent["count"].to_numpy()))
 
@@ -192,8 +195,8 @@ def score_texts(docs: DataFrame, model: KatzModel) -> DataFrame:
     tables = stack(model.ngrams, model.histories).withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
     meeting = stack(tables, requests.withColumn("copy", F.pmod(F.hash("block"), F.lit(copies))))
     meeting = deal(meeting.withColumn("task", F.col("shard") * copies + F.col("copy")), "task", shards * copies)
-    order = layout.value.order
-    replies = meeting.groupBy("task").applyInArrow(lambda rows: _reply(rows, order), "block bigint, shard int, reply binary")
+    order, schema = layout.value.order, "block bigint, shard int, reply binary"
+    replies = meeting.groupBy("task").applyInArrow(lambda rows: _reply(rows, order), schema)
     answered = stack(blocks, replies).repartition(shard_count(docs, n_blocks, 4), "block").groupBy("block")
     return answered.applyInArrow(
         evaluate, "doc_id bigint, n_tokens bigint, n_known bigint, unigram_score double, score double"
@@ -332,21 +335,24 @@ def _backoff_weights(ngrams: DataFrame, layout: Broadcast, discounts: np.ndarray
         return rows.select("shard", "key", "rank", "total", backoff.alias("backoff"))
 
     schema = "shard int, key bigint, rank bigint, shorter_key bigint, count bigint, spare double, shorter double"
-    sums = map_blocks(ngrams.select("counts"), sum_followers, schema, "counts").groupBy("shard", "key", "rank", "shorter_key")
-    sums = sums.agg(*(F.sum(name).alias(name) for name in ("count", "spare", "shorter")))
+    sums = map_blocks(ngrams.select("counts"), sum_followers, schema, "counts")
+    by_history = sums.groupBy("shard", "key", "rank", "shorter_key")
+    sums = by_history.agg(*(F.sum(name).alias(name) for name in ("count", "spare", "shorter")))
     sums = sums.withColumn("total", F.col("count") + (F.col("spare") == 0).cast("int"))
     if order == 2:
         return weighted(sums, F.lit(unigram_total))
     sums = store(sums)
     totals = sums.selectExpr("key as shorter_key", "total as shorter_total")
     longer = lookup(sums.where("shorter_key is not null"), totals, "shorter_key")
-    return weighted(sums.where("shorter_key is null"), F.lit(unigram_total)).union(weighted(longer, F.col("shorter_total")))
+    single_words = weighted(sums.where("shorter_key is null"), F.lit(unigram_total))
+    return single_words.union(weighted(longer, F.col("shorter_total")))
 
 
 def _reply(rows: pa.Table, order: int) -> pa.Table:
     """For each n-gram asked of a shard: the counts of its suffixes, and their totals and weights as histories."""
     table = unpack_all(rows["counts"].drop_null().to_pylist(), order + 1)
-    levels = [(pd.Index(_keys(grams)), np.r_[counts, 0]) for grams, counts in (_of_order(table, n + 1) for n in range(order))]
+    by_order = (_of_order(table, n + 1) for n in range(order))
+    levels = [(pd.Index(_keys(grams)), np.r_[counts, 0]) for grams, counts in by_order]
     histories = rows.select(["key", "total", "backoff"]).drop_null()
     known = pd.Index(histories["key"].to_numpy())
     totals, backoffs = np.r_[histories["total"].to_numpy(), 0], np.r_[histories["backoff"].to_numpy(), 0].view(np.int64)

@@ -42,7 +42,7 @@ def remove_repeated_units(
 
 
 def repeated_units(docs: DataFrame, unit: str = "line", min_words: int = 5, rank: Column | None = None) -> DataFrame:
-    """(doc_id, start, end) of what ``remove_repeated_units`` removes, with the first_doc_id and first_start that stay."""
+    """(doc_id, start, end) of what ``remove_repeated_units`` removes, with first_doc_id and first_start."""
     if unit not in _UNITS:
         raise ValueError(f"unit must be one of {sorted(_UNITS)}, not {unit!r}")
     pattern = _UNITS[unit]
@@ -64,7 +64,7 @@ def repeated_units(docs: DataFrame, unit: str = "line", min_words: int = 5, rank
     units = store(map_blocks(spread(ranked), digest_units, schema))
     place = F.struct("rank", "doc_id", "start")
     firsts = units.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("copies")).where("copies > 1")
-    later = lookup(units, firsts, "digest").where((F.col("doc_id") != F.col("first.doc_id")) | F.expr("start != first.start"))
+    later = lookup(units, firsts, "digest").where("doc_id != first.doc_id or start != first.start")
     return later.selectExpr("doc_id", "start", "end", "first.doc_id as first_doc_id", "first.start as first_start")
 
 

@@ -102,7 +102,8 @@ def _round(amounts: dict[Configuration, float], share: float, histogram: dict[in
     left, plan = Counter(histogram), {}
     for configuration in sorted(amounts, key=sum, reverse=True):
         copies = Counter(configuration)
-        if count := min(round(share * amounts[configuration]), *(left[length] // each for length, each in copies.items())):
+        possible = min(left[length] // each for length, each in copies.items())
+        if count := min(round(share * amounts[configuration]), possible):
             plan[configuration] = count
             left.subtract({length: each * count for length, each in copies.items()})
     return best_fit(plan, +left, capacity)

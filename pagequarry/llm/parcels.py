@@ -12,7 +12,7 @@ _SHAPE = struct.Struct("<BI")
 
 
 def pack(columns: Sequence[np.ndarray]) -> bytes:
-    """Compress equally long columns of 64-bit integers. Bytes of equal weight go together, so small values are cheap."""
+    """Compress columns of 64-bit integers. Bytes of equal weight go together, so small values are cheap."""
     matrix = np.ascontiguousarray(columns, "<i8")
     planes = matrix.view(np.uint8).reshape(*matrix.shape, 8).transpose(0, 2, 1)
     return _SHAPE.pack(*matrix.shape) + zstandard.compress(planes.tobytes(), 1)

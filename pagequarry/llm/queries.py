@@ -26,7 +26,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_inner_products(spark: SparkSession, folder: str) -> DataFrame:
-    """For every fiftieth vector the five highest inner products with the others, in fixed point with 8 binary places."""
+    """For every fiftieth vector the five highest inner products with the others, on components in 256ths."""
 
     def fixed_point(value: Column) -> Column:
         return F.when(F.abs(value) < float("inf"), F.floor(256 * value.cast("double")))

@@ -48,7 +48,7 @@ def encode_texts(
 
 
 def decode_ids(rows: DataFrame, model_path: str | None = None, keep: Sequence[str] | None = None) -> DataFrame:
-    """Add ``decoded``, the text of each row's ``ids``. A null list is empty; a null or foreign id is the unknown one."""
+    """Add ``decoded``, the text of each row's ``ids``. A null list is empty; a null or foreign id is unknown."""
     model = _share(rows, model_path)
 
     def decode(block: pa.RecordBatch) -> list:
@@ -155,8 +155,8 @@ class PieceCodec:
         return pieces
 
     def _encode_segment(self, segment: bytes) -> bytes:
-        known, fallback = self._ids.get, self._byte_ids.get
-        return b"".join([known(piece) or b"".join(map(fallback, piece.encode())) for piece in self.split(segment.decode())])
+        known, fallback, pieces = self._ids.get, self._byte_ids.get, self.split(segment.decode())
+        return b"".join([known(piece) or b"".join(map(fallback, piece.encode())) for piece in pieces])
 
     def _merge(self, text: str) -> list[str]:
         """Plain BPE on a text of one or two pieces: the best-scored pair merges first, and of equals the leftmost."""

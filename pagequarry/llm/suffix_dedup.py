@@ -135,7 +135,8 @@ def _anchors(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarr
     firsts, anchors = np.concatenate(firsts), np.concatenate(anchors)
     firsts, anchors = firsts[changes(anchors)], anchors[changes(anchors)]
     text = np.searchsorted(offsets, anchors, "right") - 1
-    first, end = np.maximum(firsts, offsets[text]), np.minimum(np.r_[firsts[1:], n_windows], offsets[text + 1] - size + 1)
+    first = np.maximum(firsts, offsets[text])
+    end = np.minimum(np.r_[firsts[1:], n_windows], offsets[text + 1] - size + 1)
     return first[first < end], (end - first)[first < end], anchors[first < end]
 
 
@@ -160,10 +161,11 @@ class _Sorter:
         for base in range(0, len(stretches_of_windows[0]), _RUN_SUFFIXES):
             first, count, anchor = (values[base : base + _RUN_SUFFIXES] for values in stretches_of_windows)
             rows, hashes = np.searchsorted(offsets, anchor, "right") - 1, _anchor_hashes(data, anchor)
-            doc_id, length, lead = block["doc_id"].to_numpy()[rows], first + count - 1 + self.size - anchor, anchor - first
+            doc_id, place = block["doc_id"].to_numpy()[rows], anchor - offsets[rows]
+            length, lead = first + count - 1 + self.size - anchor, anchor - first
             text = forward[anchor] * first_columns(length, width).view(np.uint8)
             before = backward[len(data) - anchor] * first_columns(lead, lead_width).view(np.uint8)
-            suffixes = Suffixes(hashes % self.shards, doc_id, anchor - offsets[rows], length, lead, 0 * lead, text, before)
+            suffixes = Suffixes(hashes % self.shards, doc_id, place, length, lead, np.zeros_like(lead), text, before)
             source, in_crowd = int(mix(doc_id[:1] + base)[0]), np.isin(hashes, crowded)
             spans = []
             if in_crowd.any():
@@ -231,7 +233,8 @@ class _Sorter:
         others = others[np.bincount(anchors)[anchors] > 1]
         lowest, highest = size - near.length[others], near.lead[others]
         for shift in range(highest.max(initial=-1) + 1):
-            _, later = repeats(others[(lowest <= shift) & (shift <= highest)], near.lcp < size - shift, lead_lcp < shift)
+            members = others[(lowest <= shift) & (shift <= highest)]
+            _, later = repeats(members, near.lcp < size - shift, lead_lcp < shift)
             least[later], most[later] = np.minimum(least[later], shift), shift
         spans = np.array([near.doc_id, near.start - most, near.start - least + size])[:, most >= 0]
         return run.thinned(np.flatnonzero(alive)), spans
@@ -253,7 +256,7 @@ def _cut(block: pa.RecordBatch) -> list:
     """Join each text's sorted spans into maximal runs, and cut those out."""
     (data, offsets), spans = as_bytes(block["text"]), block["removed"].flatten()
     rows = np.repeat(np.arange(block.num_rows), block["removed"].value_lengths().to_numpy())
-    start, end = (np.minimum(offsets[rows] + spans.field(name).to_numpy(), offsets[rows + 1]) for name in ("start", "end"))
+    start, end = (np.minimum(offsets[rows] + edge.to_numpy(), offsets[rows + 1]) for edge in spans.flatten())
     rows, start, end = rows[start < end], start[start < end], np.maximum.accumulate(end[start < end])
     opens = changes(rows) | (start > np.roll(end, 1))
     rows, start, end = rows[opens], start[opens], end[np.roll(opens, -1)]

@@ -136,7 +136,8 @@ def merge_runs(runs: Suffixes, bounds: np.ndarray) -> Suffixes:
         lcps = run_lcps[winners]
         for level in range(1, leaves.bit_length()):
             nodes = roots + ((leaf + leaves) >> level)
-            winners, lcps, losers[nodes], loser_lcps[nodes] = referee.play(winners, lcps, losers[nodes], loser_lcps[nodes])
+            outcome = referee.play(winners, lcps, losers[nodes], loser_lcps[nodes])
+            winners, lcps, losers[nodes], loser_lcps[nodes] = outcome
     seams = output_at[output_at > 0]
     merged_lcps[seams] = referee.compare(order[seams - 1], order[seams], np.zeros_like(seams))[1]
     return replace(runs[order], lcp=merged_lcps)

@@ -6,6 +6,7 @@ bound lies beyond the kth result.
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,14 @@ from pyspark.sql.types import IntegralType
 
 from pagequarry.llm.frames import add_columns, shard_count, store
 from pagequarry.llm.texts import as_bytes, from_bytes, ranges
-from pagequarry.llm.vector_shards import BestHits, inner_products, padded_matrix, search_shards, top_hits, usable_vectors
+from pagequarry.llm.vector_shards import (
+    BestHits,
+    inner_products,
+    padded_matrix,
+    search_shards,
+    top_hits,
+    usable_vectors,
+)
 
 _SCAN_ROWS = 4096
 # Bounds are widened by this share of the largest possible score, which is far more than rounding can move them.
@@ -65,10 +73,10 @@ def exact_top_k(queries: DataFrame, index: VaFile, k: int, skip_own: bool = Fals
     Ties go to the smaller vec_id. With ``skip_own`` a query does not find the row of its own id. Queries are read by
     the rules of ``build_va_file``, and an empty table on either side gives no rows.
     """
-    marks, every_shard = index.marks, F.explode(F.sequence(F.lit(0), F.lit(index.shards - 1)))
+    every_shard = F.explode(F.sequence(F.lit(0), F.lit(index.shards - 1)))
     asked = _scorable(queries, "query_id", index.score_type).withColumn("shard", every_shard)
-    hits = search_shards(index.rows, asked, index.shards, lambda rows: VaShard(rows, marks, k, skip_own), index.score_type)
-    return top_hits(hits, k)
+    open_shard = partial(VaShard, marks=index.marks, k=k, skip_own=skip_own)
+    return top_hits(search_shards(index.rows, asked, index.shards, open_shard, index.score_type), k)
 
 
 class VaShard:
@@ -88,14 +96,15 @@ class VaShard:
             rank, depth = ranges(0, np.bincount(asking)), self._k
             while len(rows):
                 now = rank < depth
-                best.add(asking[now], self._ids[rows[now]], inner_products(queries, asking[now], self._vectors, rows[now]))
+                scores = inner_products(queries, asking[now], self._vectors, rows[now])
+                best.add(asking[now], self._ids[rows[now]], scores)
                 self.vectors_read += int(now.sum())
                 uncertain, depth = ~now & (highest >= best.kth_score[asking]), 2 * depth
                 asking, rows, highest, rank = (values[uncertain] for values in (asking, rows, highest, rank))
         return best
 
     def _scan(self, ids: np.ndarray, queries: np.ndarray, start: int, to_beat: np.ndarray) -> tuple:
-        """The pairs of a query and a row that the cells do not rule out, with their highest possible scores, best first."""
+        """The pairs of query and row that the cells leave open, with their highest possible scores, best first."""
         cells, dimensions = self._cells[start : start + _SCAN_ROWS], np.arange(len(self._marks))
         low, high = self._marks[:, :-1][dimensions, cells], self._marks[:, 1:][dimensions, cells]
         slack = _ROUNDING * np.abs(self._marks).max(axis=1)

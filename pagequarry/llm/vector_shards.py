@@ -23,7 +23,7 @@ _VALUES_AT_ONCE = 1 << 21
 def usable_vectors(rows: DataFrame, id_column: str) -> DataFrame:
     """(id, vector) of the rows with an id and an ``embedding`` of finite numbers. Of a repeated id the least stays."""
     finite = F.forall("embedding", lambda value: F.coalesce(F.abs(value.cast("double")) < float("inf"), F.lit(False)))
-    usable = rows.select(F.col(id_column).cast("bigint").alias("id"), "embedding").where(F.col("id").isNotNull() & finite)
+    usable = rows.select(F.col(id_column).cast("bigint").alias("id"), "embedding").dropna().where(finite)
     return usable.groupBy("id").agg(F.min("embedding").alias("vector"))
 
 
@@ -87,7 +87,8 @@ def search_shards(
             if not asks:
                 opened, search = shard, open_shard(pa.Table.from_batches(map(itemgetter(1), group)))
             elif shard == opened:
-                yield from (search(block).to_batch() for block in in_blocks(map(itemgetter(1), group), _QUERIES_AT_ONCE))
+                for block in in_blocks(map(itemgetter(1), group), _QUERIES_AT_ONCE):
+                    yield search(block).to_batch()
 
     both = stack(index.withColumn("asks", F.lit(0)), queries.withColumn("asks", F.lit(1)))
     in_order = deal(both, "shard", shards).sortWithinPartitions("shard", "asks")

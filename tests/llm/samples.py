@@ -15,7 +15,7 @@ ODD_TEXTS = [
     "one",
     "Two WORDS",
     " leading and trailing  ",
-    "ÉCOLE école no\x0bbreak\x1cx   \n\n\n y",
+    "ÉCOLE école\u00a0no\x0bbreak\x1cx \u2003 \n\n\n y",
     "日本語のテキスト、句読点。 🙂🙂 a\x00b ▁x",
     "it's 12,345.6!? 'll <|endoftext|>  <s> end.\n\n<|endoftext|>",
     "a" * 700,

@@ -82,7 +82,8 @@ def test_null_and_repeated_ids_clashing_columns_and_empty_tables(spark):
     assert [row[:3] for row in found] == [(None, 3, 3), (1, 3, 3), (1, 3, 3), (2, 1, 1)]
     assert found[0][1:] == found[1][1:] == found[2][1:]
     assert score_texts(documents(spark, []), model).count() == 0
-    assert set(rows_of(score_texts(docs, fit_katz(documents(spark, []))), "n_known", "unigram_score", "score")) == {(0, 0, 0)}
+    untrained = fit_katz(documents(spark, []))
+    assert set(rows_of(score_texts(docs, untrained), "n_known", "unigram_score", "score")) == {(0, 0, 0)}
 
 
 def test_the_query_learns_only_from_the_documents_that_are_not_held_out(spark):

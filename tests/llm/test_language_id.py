@@ -54,15 +54,18 @@ def test_code_switches_are_found_and_a_shared_word_follows_its_neighbours(spark,
 
 def test_a_long_text_is_read_to_its_end(spark, model):
     text = f"{prose(1, 20_000, SYLLABLES['aa'])} {prose(2, 30_000, SYLLABLES['cc'])}"
-    assert rows_of(identify_languages(documents(spark, [text]), model), "lang_pred", "score") == [("cc", pytest.approx(0.6, abs=0.02))]
+    found = identify_languages(documents(spark, [text]), model)
+    assert rows_of(found, "lang_pred", "score") == [("cc", pytest.approx(0.6, abs=0.02))]
 
 
 def test_exactly_the_texts_without_a_letter_are_undetermined(spark, model):
     texts = [*ODD_TEXTS, "12 + 3 = 15 🙂", "ß"]
     docs = documents(spark, texts).withColumns({"score": F.lit("x"), "LANG_PRED": F.lit(1)})
     for doc_id, row in by_id(identify_languages(docs, model)).items():
-        has_letter = any(map(str.isalpha, texts[doc_id] or ""))
-        assert (row["lang_pred"] in SYLLABLES and 0 < row["score"] <= 1) if has_letter else (row["lang_pred"], row["score"]) == ("und", 0)
+        if any(map(str.isalpha, texts[doc_id] or "")):
+            assert row["lang_pred"] in SYLLABLES and 0 < row["score"] <= 1
+        else:
+            assert (row["lang_pred"], row["score"], row["lang_spans"]) == ("und", 0, [])
 
 
 def test_the_filter_drops_letterless_and_evenly_mixed_texts(spark, model):

@@ -44,6 +44,7 @@ def test_paragraphs_match_across_different_line_breaks(spark):
 
 def test_null_and_repeated_ids_clashing_columns_and_an_empty_table(spark):
     docs = spark.createDataFrame([(None, LINE), (1, LINE), (1, LINE), (2, LINE), (2, LINE)], DOCS)
-    found = remove_repeated_units(docs.withColumns({name: F.lit(name) for name in ("removed", "digest", "rank", "docs")}))
-    assert rows_of(found, "doc_id", "text", "rank") == [(None, LINE, "rank"), *[(1, LINE, "rank")] * 2, *[(2, "", "rank")] * 2]
+    docs = docs.withColumns({name: F.lit("x") for name in ("removed", "digest", "rank", "docs")})
+    expected = [(None, LINE, "x"), (1, LINE, "x"), (1, LINE, "x"), (2, "", "x"), (2, "", "x")]
+    assert rows_of(remove_repeated_units(docs), "doc_id", "text", "rank") == expected
     assert remove_repeated_units(documents(spark, [])).count() == 0

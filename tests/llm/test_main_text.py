@@ -13,6 +13,7 @@ from tests.support import data_folder, rows_of
 
 ONE, TWO, NOISE = prose(1, 80), prose(2, 60), prose(3, 200)
 LINKS = "".join(f'<li><a href="/{number}">section {number}</a>' for number in range(8))
+SCRAPS = "<p> </p> <a> </a> <li> <td> </div> <div> <nav> <b> </b> <br/> <![ <!-- < & &#x x".split()
 STORY = f"<h1>Title</h1><p>{ONE}</p><p>{TWO}</p>"
 
 # Made-up pages that all hold the same story.
@@ -44,7 +45,7 @@ def test_references_are_decoded_and_only_blocks_part_words():
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from("<p> </p> <a> </a> <li> <td> </div> <div> <nav> <b> </b> <br/> <![ <!-- < & &#x x".split())))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_any_soup_of_tags_gives_a_trimmed_text(parts):
     text = main_text("".join(parts))
     assert text == " ".join(text.split())
@@ -52,8 +53,9 @@ def test_any_soup_of_tags_gives_a_trimmed_text(parts):
 
 def test_odd_rows_clashing_columns_and_an_empty_table(spark):
     rows = [(None, None, "x"), (1, "", "x"), (1, "", "x"), (2, "<nav>menu</nav>", "x"), (3, "<p>word " * 50_000, "x")]
-    pages = spark.createDataFrame([*rows, (4, f"<p>a &#{'9' * 5000};", "x")], "page_id bigint, html string, text string")
-    expected = [(None, ""), (1, ""), (1, ""), (2, ""), (3, " ".join(["word"] * 50_000)), (4, "a �")]
+    rows.append((4, f"<p>a &#{'9' * 5000};", "x"))
+    pages = spark.createDataFrame(rows, "page_id bigint, html string, text string")
+    expected = [(None, ""), (1, ""), (1, ""), (2, ""), (3, " ".join(["word"] * 50_000)), (4, "a \ufffd")]
     assert rows_of(extract_main_text(pages), "page_id", "text") == expected
     assert extract_main_text(pages.limit(0)).count() == 0
 

@@ -12,7 +12,8 @@ COLUMNS = "doc_id bigint, text string, lang string, source string, n_chars bigin
 
 def test_every_stage_takes_effect_on_what_the_one_before_kept(spark):
     first, second, passage, other = prose(1, 300), prose(2, 300), prose(3, 60), prose(4, 200, "sch ein ver ung tz")
-    texts = [f"{first}\n{passage}", f"{first}\n{passage}".upper(), f"{passage}\n{second}", passage, "1234 !!", None, other]
+    original = f"{first}\n{passage}"
+    texts = [original, original.upper(), f"{passage}\n{second}", passage, "1234 !!", None, other]
     rows = [(doc_id, text, "bb" if text == other else "aa", None, 0) for doc_id, text in enumerate(texts)]
     docs = spark.createDataFrame([*rows, rows[0]], COLUMNS)
     docs = docs.withColumns({name: F.lit(name) for name in ("row", "removed", "score", "fingerprint")})

@@ -38,7 +38,7 @@ def test_texts_glued_from_the_whole_vocabulary():
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.integers(0, 300) | st.integers(0, 3) | st.sampled_from([28705, 229, 153, 132]) | st.integers(0, 31999)))
+@given(st.lists(st.integers(0, 300) | st.sampled_from([0, 1, 2, 28705, 229, 153, 132]) | st.integers(0, 31999)))
 def test_any_ids_decode_as_in_the_library(ids):
     codec, library = both()
     assert codec.decode(np.array(ids, np.int32), np.array([0, len(ids)])) == [library.decode(ids)]

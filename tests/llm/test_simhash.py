@@ -41,7 +41,9 @@ def test_the_query_equals_brute_force(spark, tmp_path, either_plan):
     assert rows_of(queries.simhash_classes(spark, str(tmp_path))) == expected
 
 
-@pytest.mark.parametrize("distance, cell_variants", [(3, 4_000_000), (3, 30_000), (3, 1500), (4, 4_000_000), (1, 1000), (0, 10)])
+@pytest.mark.parametrize(
+    "distance, cell_variants", [(3, 4_000_000), (3, 30_000), (3, 1500), (4, 4_000_000), (1, 1000), (0, 10)]
+)
 def test_links_connect_exactly_what_is_within_the_distance(spark, distance, cell_variants):
     draw, prints = random.Random(distance), set()
     for _ in range(12):

@@ -50,10 +50,11 @@ def as_run(strings: list[bytes]) -> Suffixes:
 def test_merging_front_coded_runs_sorts_them_and_gives_their_common_prefixes(seed, n_runs):
     draw = random.Random(seed)
     stems = [bytes(draw.choices(b"\0ab", k=23)) for _ in range(6)]
-    runs = [
-        [draw.choice(stems)[: draw.randint(0, 20)] + bytes(draw.choices(b"\0ab", k=draw.randint(0, 3))) for _ in range(size)]
-        for size in draw.choices(range(1, 60), k=n_runs)
-    ]
+
+    def suffix() -> bytes:
+        return draw.choice(stems)[: draw.randint(0, 20)] + bytes(draw.choices(b"\0ab", k=draw.randint(0, 3)))
+
+    runs = [[suffix() for _ in range(size)] for size in draw.choices(range(1, 60), k=n_runs)]
     merged = merge_runs(*decode_runs([front_code(as_run(run)) for run in runs], 24, 8))
     expected = sorted(string for run in runs for string in run)
     assert [row[:length].tobytes() for row, length in zip(merged.text, merged.length)] == expected
@@ -79,7 +80,7 @@ def test_the_sort_finds_exactly_the_repeated_windows(seed, size, with_crowds):
     assert list(map(runs_of, found)) == list(map(runs_of, repeated_offsets(texts, size)))
 
 
-@pytest.mark.parametrize("sizes", [{}, {"shard_bytes": 9000, "fan_in": 3, "crowd": 0}], ids=["one level", "three levels"])
+@pytest.mark.parametrize("sizes", [{}, {"shard_bytes": 9000, "fan_in": 3, "crowd": 0}], ids=["one level", "several"])
 def test_documents_lose_what_brute_force_removes(spark, sizes):
     passage, body = prose(0, 40), prose(1, 200)
     texts = [*ODD_TEXTS, body, body, body[:99], body[5:105], "é" * 50 + "a", "é" * 50 + "è", body[300:] + body[:300]]

@@ -48,7 +48,8 @@ def assert_good_neighbours(found: list[tuple], vectors: np.ndarray) -> None:
     exact = brute_force(points)
     assert [row[:2] for row in found] == [row[:2] for row in exact]
     assert found == sorted(found, key=lambda row: (row[0], -row[3], row[2]))
-    assert [row[3] for row in found] == pytest.approx([points[query] @ points[row] for query, _, row, _ in found], abs=1e-12)
+    cosines = [points[query] @ points[row] for query, _, row, _ in found]
+    assert [row[3] for row in found] == pytest.approx(cosines, abs=1e-12)
     assert len({row[::2] for row in found} & {row[::2] for row in exact}) >= 0.9 * len(exact)
 
 
@@ -56,7 +57,8 @@ def assert_good_neighbours(found: list[tuple], vectors: np.ndarray) -> None:
 def odd_folder(spark, tmp_path_factory) -> str:
     folder, vectors = tmp_path_factory.mktemp("vectors"), random_vectors(1500)
     rows = frame(spark, vectors, *UNUSABLE, (50, vectors[50].tolist()), (7, vectors[7].tolist()))
-    rows.withColumns({name: F.lit("x") for name in ("id", "vector", "score", "query_id")}).write.parquet(f"{folder}/embeddings.parquet")
+    rows = rows.withColumns({name: F.lit("x") for name in ("id", "vector", "score", "query_id")})
+    rows.write.parquet(f"{folder}/embeddings.parquet")
     return str(folder)
 
 
@@ -88,13 +90,16 @@ def test_approximate_search_with_ties_and_odd_rows(spark, odd_folder):
 
 def test_approximate_search_reaches_its_recall_on_the_sample_vectors(spark):
     vectors = pq.read_table(f"{data_folder('sf0.1')}/embeddings.parquet").sort_by("vec_id")["embedding"].to_pylist()
-    assert_good_neighbours(rows_of(queries.approximate_cosine_neighbours(spark, data_folder("sf0.1"))), np.array(vectors))
+    found = queries.approximate_cosine_neighbours(spark, data_folder("sf0.1"))
+    assert_good_neighbours(rows_of(found), np.array(vectors))
 
 
 def test_clustered_vectors_need_few_lists_and_few_dimensions(spark):
     random = np.random.default_rng(2)
-    vectors = (random.standard_normal((30, 96))[np.arange(1800) % 30] + 0.4 * random.standard_normal((1800, 96))).astype(np.float32)
-    index, every_fiftieth = build_rotated_index(frame(spark, vectors)), asked(frame(spark, vectors)).where("query_id % 50 = 0")
+    centres = random.standard_normal((30, 96))[np.arange(1800) % 30]
+    vectors = (centres + 0.4 * random.standard_normal((1800, 96))).astype(np.float32)
+    index = build_rotated_index(frame(spark, vectors))
+    every_fiftieth = asked(frame(spark, vectors)).where("query_id % 50 = 0")
     found = rows_of(nearest_neighbours(every_fiftieth, index, 5, skip_own=True))
     assert_good_neighbours(found, vectors)
     assert rows_of(nearest_neighbours(every_fiftieth.where("query_id = 0"), index, 5, skip_own=True)) == found[:5]
@@ -111,10 +116,11 @@ def test_few_ragged_zero_and_huge_vectors(spark):
     first = asked(rows.where("vec_id = 0"))
     exact = [(0, 1, 4, 2.0**122), (0, 2, 1, 6.0), (0, 3, 2, 0.0), (0, 4, 3, 0.0)]
     assert rows_of(exact_top_k(first, build_va_file(rows), 9, skip_own=True)) == exact
-    assert rows_of(nearest_neighbours(first, build_rotated_index(rows), 9, skip_own=True)) == [(0, 1, 4, 0.8), (0, 2, 1, 0.6)]
+    by_cosine = nearest_neighbours(first, build_rotated_index(rows), 9, skip_own=True)
+    assert rows_of(by_cosine) == [(0, 1, 4, 0.8), (0, 2, 1, 0.6)]
 
 
-@pytest.mark.parametrize("rows", [[], [(0, [1.0])], [(0, [1e30]), (50, [math.nan])]], ids=["empty", "alone", "unusable"])
+@pytest.mark.parametrize("rows", [[], [(0, [1.0])], [(0, [1e30]), (50, [math.nan])]])
 def test_tables_without_a_pair_give_no_rows(spark, tmp_path, rows):
     spark.createDataFrame(rows, VECTORS).write.parquet(f"{tmp_path}/embeddings.parquet")
     assert queries.top_inner_products(spark, str(tmp_path)).count() == 0

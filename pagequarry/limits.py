@@ -1,4 +1,4 @@
-"""The sizes at which an operator changes its plan. None of them changes a result.
+"""The sizes at which an operator changes its plan, none of which changes a result, and the size of the largest reply.
 
 Each can be set per session as ``spark.pagequarry.<name>``.
 """
@@ -24,7 +24,7 @@ class Limit:
         return int(frame.sparkSession.conf.get(self.key, str(self.default)))
 
 
-# Questions or cell centres up to this size are broadcast; larger sets are shuffled into tiles.
+# Questions, cell centres and joined tables are broadcast up to this decoded size.
 BROADCAST_BYTES = Limit("broadcastBytes", 64 << 20)
 # Up to this many 8-byte key hashes are broadcast to thin out a large table before it is joined.
 BROADCAST_KEYS = Limit("broadcastKeys", 4_000_000)
@@ -34,6 +34,8 @@ HOT_KEY_ROWS = Limit("hotKeyRows", 20_000)
 TILE_QUERIES = Limit("tileQueries", 16_384)
 TILE_ROWS = Limit("tileRows", 32_768)
 # Lists that may be longer than this are ranked in slices, not by one task each.
-WINDOW_ROWS = Limit("windowRows", 50_000_000)
+WINDOW_ROWS = Limit("windowRows", 5_000_000)
 # Links up to this number, at 16 bytes each, are merged into groups by a single task.
 LOCAL_LINKS = Limit("localLinks", 2_000_000)
+# A response or a prompt is one value. A request whose passages exceed this fails alone, and is recorded.
+REPLY_BYTES = Limit("replyBytes", 256 << 20)

@@ -5,10 +5,11 @@ brings a bounded set of queries together with bounded blocks of the corpus, and
 rows. There are two plans, chosen by measuring the queries:
 
 * If they fit ``limits.BROADCAST_BYTES``, they are broadcast and the corpus is scanned where it lies, without a shuffle.
-* Otherwise both sides are hashed into a grid of tiles of bounded size, and shuffled by tile.
+* Otherwise each side is written once to the shared folder, as files of bounded size: its bands. A tile is a band of
+  each side, and the task that gets a tile reads the two itself. Only file names and shortlists are shuffled for it.
 
 A search can be routed: if the queries have a list column ``cells`` and the corpus a column ``cell``, a query meets only
-the rows in its cells. Each cell then gets a grid of its own, so a large or popular cell is spread over many tasks.
+the rows in its cells. Bands are then sorted by cell, and two that share no cell make no tile.
 """
 
 import math
@@ -18,15 +19,18 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pagequarry import limits
+from pagequarry.functions.sizes import row_bytes
 from pagequarry.operators.arrays import in_blocks, run_starts
-from pagequarry.operators.joins import lookup, stack
+from pagequarry.operators.joins import lookup
 from pagequarry.operators.ranking import rank_hits, top_k
-from pagequarry.runtime import estimated_bytes, materialize, materialize_table, ship_package
+from pagequarry.runtime import estimated_bytes, materialize, materialize_table, rereadable, ship_package, table_location
+from pagequarry.sources.filesystem import open_in_task
 
 # A kernel gets the queries, then blocks of the corpus, each with the row numbers of the queries that are to meet it.
 Visits = Iterator[tuple[np.ndarray, pa.Table]]
@@ -37,7 +41,7 @@ BLOCK_ROWS = 8192
 _MOST_SCAN_TASKS = 32_768
 _MOST_TILE_TASKS = 200_000
 _TILES_PER_CORE = 2
-_SMALLEST_TILE_SCALE = 1 / 8
+_SMALLEST_BAND_SHARE = 1 / 8
 _MOST_CELLS_IN_FILTER = 4096
 
 
@@ -65,11 +69,11 @@ def scan_blocks(
     """Have ``kernel`` see every pair of a query and a corpus row exactly once.
 
     ``queries`` has a unique ``query_id`` and is read more than once, so materialize it if it is costly. Corpus rows
-    that are equal in the column ``together`` reach a query in a single kernel call, next to each other.
+    that are equal in the column ``together`` lie next to each other, so only a block's first and last go on elsewhere.
     """
     ship_package(queries.sparkSession)
     depth = F.max("top_k") if "top_k" in queries.columns else F.lit(1)
-    size, deepest = queries.agg(F.sum(_row_bytes(queries.schema)), depth).collect()[0]
+    size, deepest = queries.agg(F.sum(row_bytes(queries.schema)), depth).collect()[0]
     if size is None:
         return Scan(queries.sparkSession.createDataFrame([], schema), 0)
     plan = _broadcast_scan if size <= limits.BROADCAST_BYTES.of(queries) else _tiled_scan
@@ -101,57 +105,44 @@ def _broadcast_scan(
 def _tiled_scan(
     queries: DataFrame, corpus: DataFrame, kernel: Kernel, schema: T.StructType | str, together: str | None
 ) -> tuple[DataFrame, int]:
-    routed = "cells" in queries.columns
-    asked = queries.select(
-        (F.explode("cells") if routed else F.lit(0)).alias("cell"),
-        F.xxhash64("query_id").alias("_hash"),
-        F.struct(*queries.drop("cells").columns).alias("query"),
-    )
-    # Row numbers spread even exact copies evenly. Materializing pins them, so that a retried task sees the same ones.
-    place = F.col(together) if together else F.monotonically_increasing_id()
-    cell = F.col("cell") if routed else F.lit(0)
-    stored = materialize(
-        corpus.select(cell.alias("cell"), F.xxhash64(place).alias("_hash"), F.struct("*").alias("row"))
-    )
-
-    grid = _grid(asked, stored)
-    tiles, most_across = grid.agg(F.sum(F.col("_n_down") * F.col("_n_across")), F.max("_n_across")).collect()[0]
-    tasks = min(_MOST_TILE_TASKS, tiles or 1)
-
-    def in_tiles(side: DataFrame, payload: str, own: str, other: str) -> DataFrame:
-        """A row lies in one band of its own side, and is copied to every band of the other."""
-        banded = lookup(side, grid, "cell").withColumn(own, F.pmod("_hash", f"_n{own}"))
-        copied = banded.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"_n{other}") - 1)))
-        tile = F.col("_down") * F.col("_n_across") + F.col("_across")
-        # The tiles of a cell go to consecutive tasks. Hashing them would leave some tasks with several.
-        task = F.pmod(F.hash("cell") + tile, F.lit(tasks)).cast("int")
-        return copied.select(task.alias("_task"), "cell", tile.alias("_tile"), "_hash", payload)
-
-    def scan_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Rows arrive in any order. Sorted, they give the same blocks, and so the same output, in a retried task.
-        tile = pa.Table.from_batches(batches).sort_by("_hash")
-        tile_queries, rows = (pa.Table.from_struct_array(tile[side].drop_null()) for side in ("query", "row"))
-        return _run(kernel, tile_queries.combine_chunks(), iter(rows.to_batches()))
-
-    both = stack(in_tiles(asked, "query", "_down", "_across"), in_tiles(stored, "row", "_across", "_down"))
-    by_tile = both.repartitionById(tasks, "_task").groupBy("_task", "cell", "_tile")
-    return by_tile.applyInArrow(scan_tile, schema), most_across or 0
-
-
-def _grid(asked: DataFrame, stored: DataFrame) -> DataFrame:
-    """Per cell, the number of bands of queries and of corpus rows. Tiles shrink if cores would otherwise stand idle."""
-    n_queries, n_rows = F.col("_queries"), F.col("_rows")
-    sizes = materialize_table(
-        asked.groupBy("cell")
-        .agg(F.count("*").alias("_queries"))
-        .join(stored.groupBy("cell").agg(F.count("*").alias("_rows")), "cell")
-    )
-    pairs = sizes.agg(F.sum(n_queries.cast("double") * n_rows)).collect()[0][0] or 0
-    height, width = limits.TILE_QUERIES.of(asked), limits.TILE_ROWS.of(asked)
-    enough = _TILES_PER_CORE * asked.sparkSession.sparkContext.defaultParallelism
-    scale = min(1, max(_SMALLEST_TILE_SCALE, math.sqrt(pairs / (enough * height * width))))
-    down, across = F.ceil(n_queries / (height * scale)), F.ceil(n_rows / (width * scale))
-    return sizes.select("cell", down.alias("_n_down"), across.alias("_n_across"))
+    routed, height, width = "cells" in queries.columns, limits.TILE_QUERIES.of(queries), limits.TILE_ROWS.of(queries)
+    if routed:
+        # The hash spreads a large cell over many tasks.
+        within_cell = F.xxhash64(*corpus.drop("embedding").columns)
+        corpus = rereadable(corpus).repartitionByRange("cell", within_cell).sortWithinPartitions("cell")
+    elif together:
+        corpus = corpus.repartition(together).sortWithinPartitions(together)
+    corpus_folder, corpus_bands = _write_bands(corpus, width, F.col("cell") if routed else F.lit(0))
+    across = corpus_bands.select("band").distinct().count()
+
+    # Bands of queries shrink if cores would otherwise stand idle.
+    full_bands, cores = queries.count() / height, queries.sparkSession.sparkContext.defaultParallelism
+    down = math.ceil(max(full_bands, min(_TILES_PER_CORE * cores / max(across, 1), full_bands / _SMALLEST_BAND_SHARE)))
+    queries = queries.repartitionByRange(down, F.get("cells", 0), "query_id") if routed else queries.repartition(down)
+    query_folder, query_bands = _write_bands(queries, 2 * height, F.explode("cells") if routed else F.lit(0))
+    tiles = materialize(lookup(corpus_bands, query_bands.toDF("asking", "cell"), "cell").drop("cell").distinct())
+
+    def scan_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tile in (tile for batch in batches for tile in batch.to_pylist()):
+            asking, rows = _read_band(query_folder, tile["asking"]), _read_band(corpus_folder, tile["band"])
+            yield from _run(kernel, asking.combine_chunks(), iter(rows.to_batches()))
+
+    return tiles.repartition(min(_MOST_TILE_TASKS, tiles.count() or 1)).mapInArrow(scan_tiles, schema), across
+
+
+def _write_bands(rows: DataFrame, most_rows: int, cell: Column) -> tuple[str, DataFrame]:
+    """Write one side. Returns its folder, and (band, cell) for each file and each cell that the file's rows name."""
+    folder = table_location(rows.sparkSession)
+    rows.write.option("maxRecordsPerFile", most_rows).parquet(folder)
+    written = rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    named = written.withColumn("band", F.col("_metadata.file_name"))
+    return folder, materialize_table(named.select("band", cell.alias("cell")).distinct())
+
+
+def _read_band(folder: str, name: str) -> pa.Table:
+    filesystem, root = open_in_task(folder)
+    with filesystem.open_input_file(f"{root}/{name}") as file:
+        return pq.ParquetFile(file).read(use_threads=False)
 
 
 def _run(kernel: Kernel, queries: pa.Table, corpus: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -174,17 +165,3 @@ def _by_cell(queries: pa.Table, blocks: Iterator[pa.Table]) -> Visits:
             slots = visitors[np.searchsorted(wanted, cells[start]) : np.searchsorted(wanted, cells[start], "right")]
             if len(slots):
                 yield slots, block.slice(start, end - start)
-
-
-def _row_bytes(schema: T.StructType) -> Column:
-    """An upper bound on a row's size in Arrow."""
-    total = F.lit(8 * len(schema)).cast("bigint")
-    for column in schema:
-        element = getattr(column.dataType, "elementType", None)
-        if element is not None:
-            total += F.array_size(column.name) * (8 if element in (T.DoubleType(), T.LongType()) else 4)
-        if element == T.StringType():
-            total += F.octet_length(F.array_join(column.name, ""))
-        if column.dataType in (T.StringType(), T.BinaryType()):
-            total += F.octet_length(column.name)
-    return total

@@ -7,7 +7,7 @@ from pagequarry.functions.vectors import all_finite, is_usable, squared_norm, ve
 from pagequarry.operators.chunking import with_chunk_ids
 from pagequarry.operators.joins import lookup, matching, stack, without
 from pagequarry.operators.store import documents_of
-from pagequarry.runtime import fits_broadcast, materialize, materialize_table
+from pagequarry.runtime import looks_small, materialize, materialize_table
 from pagequarry.schemas import DIMENSION, EMBEDDED_CHUNKS, INDEX_METADATA
 from pagequarry.sources.index import SearchIndex, distinct_vectors
 
@@ -22,6 +22,12 @@ def metadata_of(chunks: DataFrame) -> DataFrame:
     return chunks.select(*INDEX_METADATA.columns)
 
 
+def one_per_id(metadata: DataFrame) -> DataFrame:
+    """Of the chunks that share a 64-bit id, the one with the smallest ``chunk_id``."""
+    winner = F.min_by(F.struct(*metadata.columns), "chunk_id").alias("chunk")
+    return metadata.groupBy("chunk_int_id").agg(winner).select("chunk.*")
+
+
 def indexed_chunks(index: SearchIndex) -> DataFrame:
     """Both tables put together again. Nothing is cleaned on the way, so any fault of the index shows."""
     return index.metadata.join(index.vectors, "chunk_int_id", "full").select(*EMBEDDED_CHUNKS.columns)
@@ -33,11 +39,11 @@ def triage(batch: DataFrame, dimension: int = DIMENSION) -> tuple[DataFrame, Dat
     A chunk needs a usable vector. Of several such chunks under one 64-bit id, the smallest ``chunk_id`` is kept.
     In a large batch with few ids that repeat or lack a vector, only their rows are shuffled; the rest pass through.
     """
-    if not fits_broadcast(batch):
+    if not looks_small(batch):
         in_order = (F.count("*") == 1) & F.bool_and(is_usable("embedding", dimension))
         verdicts = batch.groupBy("chunk_int_id").agg(in_order.alias("in_order"))
         doubtful = materialize_table(verdicts.where("not in_order").select("chunk_int_id"))
-        if fits_broadcast(doubtful):
+        if looks_small(doubtful):
             kept, set_aside = _triage_by_id(materialize_table(matching(batch, doubtful)), dimension)
             return without(batch, doubtful).unionByName(kept), set_aside
     return _triage_by_id(batch, dimension)

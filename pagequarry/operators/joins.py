@@ -1,7 +1,7 @@
 """Key joins for inputs in which one key may hold a large share of the rows.
 
-Each is a plain join while Spark can broadcast the other side. Beyond that, the keys are counted first: a bounded number
-of them is broadcast to thin out the other side before it is shuffled, and the frequent ones are salted.
+Each is a broadcast join if the other side is measured to be small. Beyond that, the keys are counted first: a bounded
+number of them is broadcast to thin out the other side before it is shuffled, and the frequent ones are salted.
 """
 
 from functools import reduce
@@ -11,16 +11,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from pagequarry import limits
-from pagequarry.runtime import fits_broadcast, materialize, materialize_table
+from pagequarry.runtime import fits_broadcast, looks_small, materialize, materialize_table, rereadable
 
 _MOST_HOT_KEYS = 10_000
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
     """Inner or left join of ``rows``, whose keys may be skewed, with a ``table`` that has few rows per key."""
-    if fits_broadcast(table):
-        return rows.join(F.broadcast(table), on, how)
-    return _join_large(materialize(rows), table, [on] if isinstance(on, str) else on, how)
+    return lookup_each(rows, (table, on, how))
+
+
+def lookup_each(rows: DataFrame, *joins: tuple[DataFrame, str | list[str], str]) -> DataFrame:
+    """One ``lookup`` of ``rows`` for each (table, on, how). Keys are counted before any join has widened the rows."""
+    small = [fits_broadcast(table) for table, _, _ in joins]
+    joined = narrow = rows if all(small) else rereadable(rows)
+    for (table, on, how), fits in zip(joins, small):
+        keys = [on] if isinstance(on, str) else on
+        joined = joined.join(F.broadcast(table), on, how) if fits else _join_large(joined, table, narrow[keys], how)
+    return joined
 
 
 def matching(table: DataFrame, keys: DataFrame) -> DataFrame:
@@ -36,7 +44,7 @@ def without(table: DataFrame, keys: DataFrame) -> DataFrame:
 def missing_from(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     """The ``rows`` whose key is not in ``table``. For a small batch, a large table is scanned but not shuffled."""
     known, keys = table.select(key), rows.select(key)
-    return without(rows, known if fits_broadcast(known) else matching(in_range_of(known, keys), keys))
+    return without(rows, known if looks_small(known) else matching(in_range_of(known, keys), keys))
 
 
 def in_range_of(table: DataFrame, keys: DataFrame) -> DataFrame:
@@ -56,17 +64,17 @@ def stack(*parts: DataFrame) -> DataFrame:
 
 def _filter(table: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     if not fits_broadcast(keys):
-        keys = keys.distinct()
-        if not fits_broadcast(table):
-            keys = materialize_table(keys)
-            if not fits_broadcast(keys):
-                return _join_large(table, keys, keys.columns, how).select(*table.columns)
-    return table.join(keys, keys.columns, how).select(*table.columns)
+        keys = materialize_table(keys.distinct())
+        if not fits_broadcast(keys):
+            return _join_large(table, keys, table[keys.columns], how).select(*table.columns)
+    return table.join(F.broadcast(keys), keys.columns, how).select(*table.columns)
 
 
-def _join_large(rows: DataFrame, table: DataFrame, on: list[str], how: str) -> DataFrame:
-    key = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in on))
-    counts = materialize(rows.groupBy(key.alias("_key")).agg(F.count("*").alias("_rows")))
+def _join_large(rows: DataFrame, table: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """``keys`` has the join columns of at least the ``rows``."""
+    on = keys.columns
+    key = F.xxhash64(*(F.col(name).cast(keys.schema[name].dataType) for name in on))
+    counts = materialize(keys.groupBy(key.alias("_key")).agg(F.count("*").alias("_rows")))
     n_keys, n_rows, largest = counts.agg(F.count("*"), F.sum("_rows"), F.max("_rows")).collect()[0]
     same_key = key == F.col("_key")
     if n_keys <= limits.BROADCAST_KEYS.of(rows):
@@ -74,7 +82,7 @@ def _join_large(rows: DataFrame, table: DataFrame, on: list[str], how: str) -> D
 
     share = max(limits.HOT_KEY_ROWS.of(rows), (n_rows or 0) // _MOST_HOT_KEYS)
     if (largest or 0) <= share:
-        return rows.join(table, on, how)
+        return rows.join(_shuffled(table), on, how)
 
     # No more than _MOST_HOT_KEYS keys can each exceed that share of the rows, which bounds the broadcast.
     hot = F.broadcast(counts.select("_key", F.ceil(F.col("_rows") / share).alias("_ways")).where("_ways > 1"))
@@ -85,4 +93,9 @@ def _join_large(rows: DataFrame, table: DataFrame, on: list[str], how: str) -> D
     salted = rows.join(hot, same_key, "left").select(*rows.columns, salt.alias("_salt"))
     every_salt = F.explode(F.sequence(F.lit(0), ways - 1))
     copied = table.join(hot, same_key, "left").select(*table.columns, every_salt.alias("_salt"))
-    return salted.join(copied, [*on, "_salt"], how).drop("_salt")
+    return salted.join(_shuffled(copied), [*on, "_salt"], how).drop("_salt")
+
+
+def _shuffled(table: DataFrame) -> DataFrame:
+    """Keep Spark from broadcasting, on its own estimate, a table that was measured to be large."""
+    return table.hint("merge") if looks_small(table) else table

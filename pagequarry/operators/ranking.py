@@ -13,6 +13,11 @@ def greatest_depth(queries: DataFrame) -> int:
     return queries.agg(F.max("top_k")).collect()[0][0] or 0
 
 
+def longest_list(rows: DataFrame, key: str = "query_id") -> int:
+    """The most rows that any one key has."""
+    return rows.groupBy(key).count().agg(F.max("count")).collect()[0][0] or 0
+
+
 def rank_hits(candidates: DataFrame, labels: list[str], longest: int, score: str = "score") -> DataFrame:
     """Add ``rank`` from 1 per ``query_id``, by rising ``score`` and then by the label columns.
 

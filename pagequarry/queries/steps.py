@@ -10,7 +10,7 @@ from pagequarry.operators import chunking, indexing, ranking, results, serving
 from pagequarry.operators.chunking import PAGE, PLACE, Chunking
 from pagequarry.operators.embedding import with_embedding
 from pagequarry.operators.hit_log import logged_hits, logged_results
-from pagequarry.operators.joins import lookup
+from pagequarry.operators.joins import lookup, lookup_each
 from pagequarry.operators.requests import ANSWER, EMBED, GENERATE, SEARCH
 from pagequarry.operators.search import embed_questions
 from pagequarry.queries.folder import Folder
@@ -118,7 +118,8 @@ def labelled_distances(spark: SparkSession, folder: str) -> DataFrame:
     data = Folder(spark, folder)
     stored = distinct_vectors(data.read(INDEX_VECTORS)).withColumnRenamed("embedding", "stored")
     pairs = data.read(RELEVANCE_LABELS).select("query_id", "chunk_int_id").distinct()
-    both = lookup(lookup(pairs, stored, "chunk_int_id"), data.questions().select("query_id", "embedding"), "query_id")
+    asked = data.questions().select("query_id", "embedding")
+    both = lookup_each(pairs, (stored, "chunk_int_id", "inner"), (asked, "query_id", "inner"))
     return both.select(*pairs.columns, squared_l2("embedding", "stored").alias("score"))
 
 
@@ -131,7 +132,7 @@ def rank_hits(spark: SparkSession, folder: str) -> DataFrame:
     """Each logged reply ranked anew by score, with ties to the smaller id, beside the slots that it came in."""
     log = Folder(spark, folder).read(HIT_LOG)
     scored = logged_hits(log).where(is_finite("score")).withColumnsRenamed({"request_id": "query_id", "rank": "slot"})
-    ranked = ranking.rank_hits(scored, ["chunk_int_id", "slot"], log.count())
+    ranked = ranking.rank_hits(scored, ["chunk_int_id", "slot"], ranking.longest_list(log, "request_id"))
     return ranked.selectExpr("query_id as request_id", "int(rank) as rank", "slot", "chunk_int_id", "score")
 
 

@@ -1,6 +1,8 @@
 """What the jobs need from a Spark session: a shared folder, enough tasks, and this package on the workers."""
 
+import atexit
 import io
+import math
 import tempfile
 import threading
 import uuid
@@ -9,12 +11,16 @@ import zipfile
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import wraps
 from pathlib import Path
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from pagequarry import limits
+from pagequarry.functions.sizes import row_bytes
 from pagequarry.sources.filesystem import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -23,9 +29,12 @@ _ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateSto
 _TABLE_FOLDER = "pagequarry.tableFolder"
 _SMALLEST_TASK_BYTES = 128 << 10
 _FULL_TASK_BYTES = 128 << 20
+_STORED_NODES = {"LogicalRelation", "LogicalRDD", "LocalRelation"}
 
 _setup = threading.RLock()
 _shipped = weakref.WeakSet()
+# For each open ``passing_tables`` block, by its folder, what it has written.
+_written: dict[str, list[str]] = {}
 
 
 def build_session(app_name: str = "pagequarry", settings: dict[str, str] | None = None) -> SparkSession:
@@ -46,7 +55,10 @@ def build_session(app_name: str = "pagequarry", settings: dict[str, str] | None
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """This application's folder under ``spark.checkpoint.dir``. Only a local session may leave that unset."""
+    """This application's folder under ``spark.checkpoint.dir``.
+
+    Only a local session may leave that unset. It gets a temporary folder, which is removed when Python ends.
+    """
     context = spark.sparkContext
     with _setup:
         if context.getCheckpointDir() is None:
@@ -54,7 +66,9 @@ def shared_folder(spark: SparkSession) -> str:
             if not folder:
                 if context.master.partition("[")[0] != "local":
                     raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-                folder = tempfile.mkdtemp(prefix="pagequarry-")
+                temporary = tempfile.TemporaryDirectory(prefix="pagequarry-", ignore_cleanup_errors=True)
+                atexit.register(temporary.cleanup)
+                folder = temporary.name
             context.setCheckpointDir(folder)
         return context.getCheckpointDir()
 
@@ -66,25 +80,52 @@ def scratch_location(spark: SparkSession, purpose: str) -> str:
 
 @contextmanager
 def passing_tables(spark: SparkSession) -> Iterator[None]:
-    """Within this block ``materialize_table`` writes into a new folder, which is removed at its end.
+    """Whatever this block writes through ``materialize`` and ``materialize_table`` is removed at its end.
 
     Streams wrap each batch in it, so that they can run for months without filling the shared folder.
     """
     context, own_folder = spark.sparkContext, scratch_location(spark, "batch")
-    outer = context.getLocalProperty(_TABLE_FOLDER)
+    outer, _written[own_folder] = context.getLocalProperty(_TABLE_FOLDER), [own_folder]
     context.setLocalProperty(_TABLE_FOLDER, own_folder)
     try:
         yield
     finally:
         context.setLocalProperty(_TABLE_FOLDER, outer)
-        path = spark._jvm.org.apache.hadoop.fs.Path(own_folder)
-        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+        for path in map(spark._jvm.org.apache.hadoop.fs.Path, _written.pop(own_folder)):
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def job(function: Callable) -> Callable:
+    """Marks a batch job, which publishes all that it returns, so that its intermediate results go when it ends."""
+
+    @wraps(function)
+    def run(spark: SparkSession, *arguments, **options):
+        with passing_tables(spark):
+            return function(spark, *arguments, **options)
+
+    return run
 
 
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into the shared folder, where it outlives any executor."""
     shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    saved = frame.checkpoint()
+    if written := _written.get(frame.sparkSession.sparkContext.getLocalProperty(_TABLE_FOLDER)):
+        written.append(saved._jdf.queryExecution().logical().rdd().getCheckpointFile().get())
+    return saved
+
+
+def rereadable(frame: DataFrame) -> DataFrame:
+    """``frame`` as it is if it only filters and projects stored rows, and otherwise materialized."""
+    node = frame._jdf.queryExecution().optimizedPlan()
+    while node.nodeName() in ("Project", "Filter"):
+        node = node.child()
+    return frame if node.nodeName() in _STORED_NODES else materialize(frame)
+
+
+def table_location(spark: SparkSession) -> str:
+    """A new location for an intermediate table."""
+    return f"{spark.sparkContext.getLocalProperty(_TABLE_FOLDER) or shared_folder(spark)}/table-{uuid.uuid4().hex}"
 
 
 def materialize_table(frame: DataFrame) -> DataFrame:
@@ -92,10 +133,9 @@ def materialize_table(frame: DataFrame) -> DataFrame:
 
     Loops need this one: a checkpoint keeps the size estimate of its plan, which joins multiply on every pass.
     """
-    spark = frame.sparkSession
-    location = f"{spark.sparkContext.getLocalProperty(_TABLE_FOLDER) or shared_folder(spark)}/table-{uuid.uuid4().hex}"
+    location = table_location(frame.sparkSession)
     frame.write.parquet(location)
-    return spark.read.schema(frame.schema).parquet(location)
+    return frame.sparkSession.read.schema(frame.schema).parquet(location)
 
 
 def estimated_bytes(frame: DataFrame) -> int:
@@ -103,12 +143,27 @@ def estimated_bytes(frame: DataFrame) -> int:
     return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether Spark will broadcast ``frame`` in a join, by ``spark.sql.autoBroadcastJoinThreshold``."""
+def looks_small(frame: DataFrame) -> bool:
+    """Whether Spark would broadcast ``frame`` in a join, going by its estimate. Compression can hide any size."""
     threshold = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return estimated_bytes(frame) <= threshold
 
 
+def fits_broadcast(frame: DataFrame) -> bool:
+    """Whether ``frame`` looks small, and its decoded rows are then measured to fit ``limits.BROADCAST_BYTES``."""
+    if not looks_small(frame):
+        return False
+    [[size]] = frame.select(row_bytes(frame.schema).alias("size")).coalesce(1).agg(F.sum("size")).collect()
+    return (size or 0) <= limits.BROADCAST_BYTES.of(frame)
+
+
+def deal_rows(frame: DataFrame, least_per_task: int, most_per_task: int) -> DataFrame:
+    """Count the rows and deal them out evenly before a model is called on each, whatever their bytes."""
+    frame, cores = rereadable(frame), frame.sparkSession.sparkContext.defaultParallelism
+    rows = frame.count()
+    return frame.repartition(max(math.ceil(rows / most_per_task), min(cores, rows // least_per_task), 1))
+
+
 def spread(frame: DataFrame, *keys: str, growth: int = 1) -> DataFrame:
     """Give every core a share of the rows before a costly row-by-row step.
 

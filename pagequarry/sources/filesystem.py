@@ -1,10 +1,21 @@
-"""Small files and listings, through the Hadoop file system that Spark itself uses for a path."""
+"""Small files and listings, through the Hadoop file system that Spark itself uses for a path, or through Arrow's."""
 
+import os
+import re
 import uuid
+from urllib.parse import quote
 
+from pyarrow import fs as arrow_fs
 from pyspark.sql import SparkSession
 
 
+def open_in_task(location: str) -> tuple[arrow_fs.FileSystem, str]:
+    """Arrow's file system for a location, and the path on it. Python tasks have no access to Hadoop's."""
+    if ":/" not in location:
+        return arrow_fs.LocalFileSystem(), os.path.abspath(location)
+    return arrow_fs.FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", location.rstrip("/")), safe=":/@"))
+
+
 class Location:
     """A path on any file system that the session can reach."""
 

@@ -134,11 +134,11 @@ def test_few_queries_leave_the_corpus_unshuffled(spark, skewed):
     assert "Join" not in plan and "Cartesian" not in plan
 
 
-def test_many_queries_cost_one_shuffle_into_tiles_and_one_of_their_shortlists(spark, skewed):
+def test_many_queries_shuffle_only_the_names_of_tiles_and_their_shortlists(spark, skewed):
     with session_settings(spark, {limits.BROADCAST_BYTES.key: 0, limits.TILE_ROWS.key: 1000}):
         plan = physical_plan(nearest(*map(spark.createDataFrame, skewed)))
-    assert [part.count(" Exchange ") for part in plan.split("FlatMapGroupsInArrow")] == [1, 1]
-    assert "NestedLoop" not in plan and "Cartesian" not in plan
+    assert [part.count(" Exchange ") for part in plan.split("MapInArrow")] == [1, 1]
+    assert "embedding" not in plan and "NestedLoop" not in plan and "Cartesian" not in plan
 
 
 def test_a_hit_without_metadata_leaves_a_gap(spark):

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from pagequarry import limits
 from pagequarry.operators.arrays import from_matrix
 from pagequarry.operators.components import connected_components
-from pagequarry.operators.joins import lookup, matching, missing_from, without
+from pagequarry.operators.joins import lookup, lookup_each, matching, missing_from, without
 from pagequarry.operators.means import vector_means
 from pagequarry.operators.radius import radius_search
 from pagequarry.operators.slices import with_previous, with_row_number
+from pagequarry.runtime import looks_small
 from pagequarry.sources.index import SearchIndex
-from tests.support import LARGE_PLANS, assert_same_table, rows_of, settings
+from tests.support import LARGE_PLANS, assert_same_table, physical_plan, rows_of, settings
 
 UNMERGED = {"spark.sql.adaptive.coalescePartitions.enabled": False}
 
@@ -38,6 +39,22 @@ def test_a_hot_key_is_joined_whole_and_by_many_tasks(spark, facts, table, how, b
     assert np.bincount(tasks).max() < len(tasks) / 4
 
 
+def test_a_table_that_only_looks_small_is_not_broadcast(spark, tmp_path):
+    spark.range(0, 4000, 1, 1).selectExpr("id as key", "repeat('word ', 20000) as text").write.parquet(f"{tmp_path}/t")
+    texts = spark.read.parquet(f"{tmp_path}/t")
+    plan = physical_plan(lookup(spark.range(9).toDF("key"), texts, "key", "left"))
+    assert looks_small(texts) and "SortMergeJoin" in plan and "LeftOuter, BuildRight" not in plan
+
+
+def test_chained_lookups_save_only_the_narrow_rows(facts, table, large_plans, monkeypatch):
+    saved, checkpoint = [], type(facts).checkpoint
+    monkeypatch.setattr(type(facts), "checkpoint", lambda rows: saved.extend(rows.columns) or checkpoint(rows))
+    others = table.toDF("id", "other")
+    joined = lookup_each(facts, (table, "key", "inner"), (others, "id", "left"))
+    assert_same_table(joined, facts.join(table, "key").join(others, "id", "left"))
+    assert "key" in saved and "value" not in saved
+
+
 def test_filters_by_key(facts, table, large_plans):
     keys = table.select("key")
     absent = facts.join(keys, "key", "left_anti").select("id", "key").toArrow()

@@ -1,72 +1,103 @@
-"""Folders of raw files, read as (path, modified_at, content)."""
+"""Folders of raw files, read as (path, modified_at, content). The executors must be able to reach them."""
 
 import os
+import re
+import zlib
 from collections.abc import Iterator
+from itertools import batched
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from pagequarry.functions.paths import DOCUMENT_SUFFIX
-from pagequarry.runtime import ship_package
+from pagequarry.functions.paths import DOCUMENT_SUFFIX, source_name
+from pagequarry.runtime import materialize_table, ship_package
+from pagequarry.sources.filesystem import Location, open_in_task
 
 _TASK_BYTES = 128 << 20
+_MOST_LISTING_TASKS = 32
+_LISTING_BATCH = 4096
 _LISTING = pa.schema([("name", pa.string()), ("length", pa.int64()), ("modified_at", pa.timestamp("us", "UTC"))])
 
 
 def scan_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The documents directly in a folder. Spark's file source leaves out empty and hidden files by itself.
-
-    Hadoop cannot open a name with a colon in it, and fails the scan. Such files can go through a bulk load.
-    """
-    return _documents(spark.read, folder)
+    """The documents directly in a folder. Spark's file source leaves out empty and hidden files by itself."""
+    return _documents(spark, spark.read, folder)
 
 
 def stream_documents(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The documents that land in a folder. A new name is noticed, but a file that is overwritten is not."""
+    """The documents that land directly in a folder. A new name is noticed, but a file that is overwritten is not."""
     reader = spark.readStream.schema("path string, modificationTime timestamp, length bigint, content binary")
-    return _documents(reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader, folder)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return _documents(spark, reader, folder)
 
 
 def list_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """(name, length, modified_at) of every file directly in a folder, without opening any."""
-    filesystem, root = _open(folder)
-    entries = [entry for entry in filesystem.get_file_info(arrow_fs.FileSelector(root)) if entry.is_file]
-    rows = [{"name": entry.base_name, "length": entry.size, "modified_at": entry.mtime} for entry in entries]
-    return spark.createDataFrame(pa.Table.from_pylist(rows, _LISTING))
+    """(name, length, modified_at) of every file directly in a folder, without opening any.
+
+    Tasks list it in batches. A mounted folder costs a call per file, so its names are shared out among several tasks.
+    """
+    ship_package(spark)
+    location = Location(spark, folder).qualified()
+    tasks = min(spark.sparkContext.defaultParallelism, _MOST_LISTING_TASKS) if location.startswith("file:") else 1
+
+    def list_shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for share in (share for batch in batches for share in batch["id"].to_pylist()):
+            files = (entry for entry in _entries(location, share, tasks) if entry.is_file)
+            for rows in batched(((file.base_name, file.size, file.mtime) for file in files), _LISTING_BATCH):
+                yield pa.record_batch(list(zip(*rows)), _LISTING)
+
+    return spark.range(0, tasks, 1, tasks).mapInArrow(list_shares, "name string, length bigint, modified_at timestamp")
 
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file directly in a folder, which the executors must be able to reach.
+    """Every file directly in a folder.
 
     A bulk load must also carry empty files and names that start with an underscore, which Spark's file source hides.
     So the names are dealt out to tasks, and each task opens its own files, but only if their content is used.
     """
-    ship_package(spark)
-    filesystem, root = _open(folder)
+    listing = materialize_table(list_folder(spark, folder))
+    total = listing.agg(F.sum("length")).first()[0] or 0
+    tasks = max(spark.sparkContext.defaultParallelism, total // _TASK_BYTES)
+    path = F.concat(F.lit(folder.rstrip("/") + "/"), "name").alias("path")
+    content = _content(Location(spark, folder).qualified(), F.col("name"))
+    return listing.repartition(tasks, "name").select(path, "modified_at", content)
+
+
+def _entries(location: str, share: int, shares: int) -> Iterator[arrow_fs.FileInfo]:
+    filesystem, root = open_in_task(location)
+    if not isinstance(filesystem, arrow_fs.LocalFileSystem):
+        yield from filesystem.get_file_info(arrow_fs.FileSelector(root))
+        return
+    with os.scandir(root) as names:
+        own = (entry.path for entry in names if zlib.crc32(os.fsencode(entry.name)) % shares == share)
+        yield from map(filesystem.get_file_info, own)
 
+
+def _content(location: str, name: Column) -> Column:
     @F.arrow_udf("binary")
     def content_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for names in batches:
-            for name in names.to_pylist():
-                with filesystem.open_input_file(f"{root}/{name}") as file:
+            filesystem, root = open_in_task(location)
+            for each in names.to_pylist():
+                with filesystem.open_input_file(f"{root}/{each}") as file:
                     yield pa.array([file.read()], pa.binary())
 
-    listing = list_folder(spark, folder)
-    total = listing.agg(F.sum("length")).first()[0] or 0
-    tasks = max(spark.sparkContext.defaultParallelism, total // _TASK_BYTES)
-    path = F.concat(F.lit(folder.rstrip("/") + "/"), "name").alias("path")
-    return listing.repartition(tasks, "name").select(path, "modified_at", content_of("name").alias("content"))
-
+    return content_of(name).alias("content")
 
-def _documents(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    files = reader.format("binaryFile").option("pathGlobFilter", f"*{DOCUMENT_SUFFIX}").load(folder)
-    return files.select("path", F.col("modificationTime").alias("modified_at"), "content")
 
-
-def _open(folder: str) -> tuple[arrow_fs.FileSystem, str]:
-    if ":/" in folder:
-        return arrow_fs.FileSystem.from_uri(folder.rstrip("/"))
-    return arrow_fs.LocalFileSystem(), os.path.abspath(folder)
+def _documents(spark: SparkSession, reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    ship_package(spark)
+    location = Location(spark, folder).qualified()
+    # Without a recursive lookup, Spark takes a subfolder such as year=2024 for a partition, and reads only that.
+    files = reader.load(folder, "binaryFile", pathGlobFilter=f"*{DOCUMENT_SUFFIX}", recursiveFileLookup=True)
+    depth = F.array_size(F.split("_metadata.file_path", "/+"))
+    on_top = files.where(depth == len(re.split("/+", location.rstrip("/"))) + 1)
+    # Hadoop can list a name with a colon in it, but not open it.
+    has_colon = F.col("_metadata.file_name").contains(":")
+    known = ["path", F.col("modificationTime").alias("modified_at")]
+    by_arrow = on_top.where(has_colon).select(*known, _content(location, source_name("path")))
+    return on_top.where(~has_colon).select(*known, "content").union(by_arrow)

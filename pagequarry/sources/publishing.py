@@ -33,6 +33,8 @@ from pagequarry.sources.filesystem import Location
 REWRITE_BYTES = 32 << 20
 # Beyond this many folders, the smaller half is rewritten with the next change, so streams leave no trail of tiny files.
 MOST_FOLDERS = 32
+# A removal that would leave more rewritten files than this to be skipped by every scan rewrites the whole table.
+MOST_RETIRED = 4096
 
 _OWN_FOLDER = re.compile(r"\w+/[0-9a-f]{32}")
 _log = logging.getLogger(__name__)
@@ -130,7 +132,7 @@ class Published:
         """The ``rows`` whose key the table lacks. Appending only these makes a job safe to repeat."""
         return missing_from(rows, self.read(name), key) if name in self.tables else rows
 
-    def adopt(self, paths: dict[Table, str]) -> Published:
+    def adopt(self, paths: dict[Table, str], notes: dict | None = None) -> Published:
         """Publish existing Parquet tables where they lie. They are not copied, and later changes leave them alone."""
         if self.version:
             raise FileExistsError(f"tables are already published at {self.location}")
@@ -138,7 +140,7 @@ class Published:
         for table, path in paths.items():
             found = Location(self.spark, path)
             tables[table.name] = _Files(table.schema.jsonValue(), folders={found.qualified(): found.size()})
-        return self._commit(tables, {})
+        return self._commit(tables, notes or {})
 
     def publish(self, notes: dict | None = None, **changes: Replace | Append | Remove) -> Published:
         """Write the changes, given by table name, and make them visible together. Other tables stay as they are."""
@@ -179,7 +181,9 @@ class Published:
         if removing is not None:
             rows, file_name = self._scan(old, staying), F.col("_metadata.file_name")
             hit = matching(rows.select(*removing.columns, file_name), removing)
-            touched = [row.file_name for row in hit.select("file_name").distinct().collect()]
+            touched = [row.file_name for row in hit.select("file_name").distinct().limit(MOST_RETIRED + 1).collect()]
+            if len(old.retired) + len(touched) > MOST_RETIRED:
+                return [self._scan(old, by_size)], {}, []
             carried.append(rows.where(file_name.isin(touched)))
         return carried, {folder: old.folders[folder] for folder in staying}, old.retired + touched
 

@@ -1,7 +1,9 @@
+from pathlib import Path
+
 import pytest
 
 from tests.awkward_tables import write_awkward_tables
-from tests.support import LARGE_PLANS, local_session, settings
+from tests.support import LARGE_PLANS, RAW_DOCUMENTS, local_session, settings
 
 
 @pytest.fixture(scope="session")
@@ -28,3 +30,15 @@ def large_plans(spark):
 def awkward(tmp_path_factory) -> str:
     """A folder with a few hand-made rows of every table, chosen to sit on the edges of the rules."""
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture
+def raw_folder(tmp_path) -> Path:
+    """A folder with the ``RAW_DOCUMENTS`` among files that are none. Each holds its own name, or nothing."""
+    folder = tmp_path / "drop box"
+    others = ["B.PDF", "_e.pdf", ".f.pdf", "n.gz", "sub.pdf/g.pdf", "year=2024/h.pdf", "year=2024/i:j.pdf"]
+    for name in RAW_DOCUMENTS + others:
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_text(name)
+    (folder / "z.pdf").touch()
+    return folder

@@ -18,6 +18,7 @@ from pagequarry.runtime import build_session
 from pagequarry.schemas import DIMENSION, Table
 
 MONDAY = datetime(2025, 3, 3, tzinfo=UTC)
+RAW_DOCUMENTS = ["a.pdf", "c d%20+é.pdf", "notes 10:30.pdf"]
 
 # Limits so low that small inputs take the plans meant for inputs too large to broadcast.
 LARGE_PLANS = {

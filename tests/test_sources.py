@@ -1,5 +1,4 @@
 import shutil
-from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -17,10 +16,10 @@ from pagequarry.runtime import (
 from pagequarry.schemas import DOC_PAGES, INDEX_METADATA, INDEX_VECTORS
 from pagequarry.sources import publishing
 from pagequarry.sources.filesystem import Location
-from pagequarry.sources.folders import read_folder
+from pagequarry.sources.folders import list_folder, read_folder
 from pagequarry.sources.index import open_index
 from pagequarry.sources.publishing import Append, Published, Remove, Replace, TableError
-from tests.support import physical_plan, rows_of, write_rows
+from tests.support import RAW_DOCUMENTS, physical_plan, rows_of, write_rows
 
 
 def ids(published: Published, name: str = "numbers") -> list[int]:
@@ -72,6 +71,15 @@ def test_a_removal_from_a_large_table_rewrites_only_the_files_it_touches(spark,
     assert ids(Published.open(spark, str(tmp_path))) == [0, 1, 2, 3, 8, 9, 10, 11, 20]
 
 
+def test_the_list_of_rewritten_files_stays_bounded(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(publishing, "REWRITE_BYTES", 0)
+    monkeypatch.setattr(publishing, "MOST_RETIRED", 1)
+    table = Published.open(spark, str(tmp_path)).publish(numbers=Replace(spark.range(0, 4, 1, 4)))
+    for number, retired in ((0, 1), (1, 0)):
+        table = table.publish(numbers=Remove(spark.range(number, number + 1)))
+        assert (len(table.tables["numbers"].retired), ids(table)) == (retired, list(range(number + 1, 4)))
+
+
 def test_many_small_appends_are_folded_together(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(publishing, "MOST_FOLDERS", 4)
     monkeypatch.setattr(publishing, "REWRITE_BYTES", 0)
@@ -98,23 +106,20 @@ def test_an_index_with_a_missing_broken_or_foreign_table_does_not_open(spark, tm
     assert open_index(spark, str(tmp_path)).metadata.count() == 0
 
 
-@pytest.fixture
-def raw_folder(tmp_path) -> Path:
-    folder = tmp_path / "drop"
-    (folder / "sub.pdf").mkdir(parents=True)
-    for name in ("a.pdf", "c d%20+é.pdf", "B.PDF", "_e.pdf", ".f.pdf", "n.gz", "sub.pdf/g.pdf"):
-        (folder / name).write_text(name)
-    (folder / "z.pdf").touch()
-    return folder
-
-
 def test_ingest_reads_only_the_documents_of_a_raw_folder(spark, raw_folder, tmp_path):
     done = ingest_documents(spark, str(raw_folder), str(tmp_path / "out"), raw_folder=True)
-    assert rows_of(done.read("embedded_chunks"), "source", "content") == [("a.pdf",) * 2, ("c d%20+é.pdf",) * 2]
+    assert rows_of(done.read("embedded_chunks"), "source", "content") == [(name, name) for name in RAW_DOCUMENTS]
+
+
+def test_a_folder_is_listed_by_tasks(spark, raw_folder):
+    listing = list_folder(spark, str(raw_folder))
+    assert "MapInArrow" in physical_plan(listing) and "LocalTableScan" not in physical_plan(listing)
+    expected = sorted((file.name, file.stat().st_size) for file in raw_folder.iterdir() if file.is_file())
+    assert rows_of(listing, "name", "length") == expected
 
 
 def test_a_bulk_load_takes_empty_and_underscored_files_and_can_be_repeated(spark, raw_folder, tmp_path):
-    names = ["B.PDF", "_e.pdf", "a.pdf", "c d%20+é.pdf", "n.gz", "z.pdf"]
+    names = ["B.PDF", "_e.pdf", "a.pdf", "c d%20+é.pdf", "n.gz", "notes 10:30.pdf", "z.pdf"]
     for action in ("added", "replaced"):
         store = bulk_load_folder(spark, str(raw_folder), str(tmp_path / "store"))
         contents = [(f"/data/{name}", (raw_folder / name).read_bytes()) for name in names]
@@ -141,6 +146,8 @@ def test_only_the_tables_of_a_passing_block_are_removed(spark):
     with passing_tables(spark):
         passing = side_by_side(spark, lambda: materialize_table(spark.range(1)), lambda: materialize_table(lasting))
         files = [Location(spark, file) for table in passing for file in table.inputFiles()]
+        checkpoint = materialize(spark.range(1))._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
+        files.append(Location(spark, checkpoint))
         assert all(file.exists() for file in files)
     assert not any(file.exists() for file in files)
     assert lasting.count() == 2

@@ -30,19 +30,25 @@ def probability(weights: dict[str, float]) -> Column:
     return 1 / (1 + F.exp(-F.greatest(F.lit(-_WIDEST_MARGIN), F.least(_margin(weights), F.lit(_WIDEST_MARGIN)))))
 
 
-def fit_logistic(examples: DataFrame, features: list[str], label: str) -> Fit:
-    """The weights that minimize the summed logistic loss plus half their sum of squares, the intercept included."""
+def fit_logistic(
+    examples: DataFrame, features: list[str], label: str, penalty: float = 1.0, prior: dict[str, float] | None = None
+) -> Fit:
+    """The weights that minimize the summed loss plus half ``penalty`` times their squared distance to ``prior``.
+
+    The prior is zero for every weight that it does not name, the intercept included.
+    """
     names = [INTERCEPT, *features]
-    weights, step, least = np.zeros(len(names)), np.zeros(len(names)), np.inf
+    centre = np.array([(prior or {}).get(name, 0.0) for name in names])
+    weights, step, least = centre, np.zeros(len(names)), np.inf
     for _ in range(_MOST_STEPS):
         trial = weights - step
         loss, gradient, curvature = _derivatives(examples, dict(zip(names, trial.tolist())), label)
-        loss += trial @ trial / 2
+        loss += penalty * np.square(trial - centre).sum() / 2
         if loss > least * (1 + 1e-12):
             step = step / 2
             continue
         weights, least = trial, loss
-        step = np.linalg.solve(curvature + np.eye(len(names)), gradient + weights)
+        step = np.linalg.solve(curvature + penalty * np.eye(len(names)), gradient + penalty * (weights - centre))
         if np.abs(step).max() < _LAST_STEP:
             return Fit(dict(zip(names, (weights - step).tolist())), loss)
     raise ArithmeticError(f"logistic regression did not converge in {_MOST_STEPS} steps")

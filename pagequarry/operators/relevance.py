@@ -1,7 +1,5 @@
 """Human judgements of hits: measuring search against them, and the features to learn from them."""
 
-import math
-
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,17 +9,19 @@ from pagequarry.functions.text import search_terms
 from pagequarry.operators.bm25 import TermCorpus
 from pagequarry.operators.distances import with_distance
 from pagequarry.operators.indexing import live_ids
-from pagequarry.operators.joins import lookup
+from pagequarry.operators.joins import lookup, lookup_each
 from pagequarry.operators.knn import nearest
-from pagequarry.operators.logistic import fit_logistic, probability
+from pagequarry.operators.logistic import INTERCEPT, fit_logistic, probability
 from pagequarry.operators.ranking import rank_hits
 from pagequarry.operators.requests import as_queries
-from pagequarry.runtime import materialize, materialize_table, side_by_side, spread
+from pagequarry.runtime import materialize, materialize_table, spread
 from pagequarry.sources.index import SearchIndex
 
 PAIR = ["query_id", "chunk_int_id"]
 RERANKER_FEATURES = ["score", "rare_terms_shared", "title_terms_shared", "log_length", "log_ordinal"]
-_FLATTEST_SLOPE = -0.001
+# What is believed without judgements: between unit vectors, the odds of relevance are even at a distance of 0.75.
+_BY_DISTANCE = {INTERCEPT: 3.0, "score": -4.0}
+_PULL_TO_DISTANCE = 4.0
 
 
 def graded_pairs(labels: DataFrame) -> DataFrame:
@@ -33,8 +33,8 @@ def graded_pairs(labels: DataFrame) -> DataFrame:
 def judged_pairs(questions: DataFrame, labels: DataFrame, index: SearchIndex) -> DataFrame:
     """(query_id, chunk_int_id, relevant, score) of the judged pairs of a valid question and a live chunk."""
     graded = spread(graded_pairs(labels), *PAIR, growth=100)
-    stored = lookup(graded, index.live_chunks().withColumnRenamed("embedding", "stored"), "chunk_int_id")
-    pairs = lookup(stored, questions.select("query_id", "embedding"), "query_id")
+    stored, asked = index.live_chunks().withColumnRenamed("embedding", "stored"), questions["query_id", "embedding"]
+    pairs = lookup_each(graded, (stored, "chunk_int_id", "inner"), (asked, "query_id", "inner"))
     return with_distance(pairs, "embedding", "stored").select(*PAIR, "relevant", "score")
 
 
@@ -67,7 +67,7 @@ def with_reranker_features(pairs: DataFrame, questions: DataFrame, metadata: Dat
     corpus = TermCorpus.of(metadata, "source", "chunk_index")
     chunks = corpus.chunks.withColumnRenamed("terms", "in_chunk").withColumn("in_title", search_terms("source"))
     weighed = materialize_table(corpus.weigh(questions).drop("top_k"))
-    both = lookup(lookup(pairs, weighed, "query_id", "left"), chunks, "chunk_int_id")
+    both = lookup_each(pairs, (weighed, "query_id", "left"), (chunks, "chunk_int_id", "inner"))
 
     def total(weights: Column) -> Column:
         return F.aggregate(or_empty(weights), F.lit(0.0), lambda so_far, weight: so_far + weight)
@@ -87,19 +87,8 @@ def with_reranker_features(pairs: DataFrame, questions: DataFrame, metadata: Dat
 
 
 def fit_reranker(examples: DataFrame) -> dict[str, float]:
-    """Weights for all features if the judgements bear them out, and otherwise ones that keep the order by distance.
-
-    The test is the Bayesian information criterion, so that few or noisy judgements cannot make search worse.
-    """
-    full, plain, count = side_by_side(
-        examples.sparkSession,
-        lambda: fit_logistic(examples, RERANKER_FEATURES, "relevant"),
-        lambda: fit_logistic(examples, ["score"], "relevant"),
-        examples.count,
-    )
-    if plain.loss - full.loss > (len(RERANKER_FEATURES) - 1) * math.log(count + 1) / 2:
-        return full.weights
-    return plain.weights | {"score": min(plain.weights["score"], _FLATTEST_SLOPE)}
+    """Weights for all features, pulled toward the order by distance, which few or noisy judgements barely move."""
+    return fit_logistic(examples, RERANKER_FEATURES, "relevant", _PULL_TO_DISTANCE, _BY_DISTANCE).weights
 
 
 def rerank(pairs: DataFrame, weights: dict[str, float], longest: int) -> DataFrame:

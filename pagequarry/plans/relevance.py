@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pagequarry.operators.knn import nearest
 from pagequarry.operators.logistic import INTERCEPT, fit_logistic, probability
-from pagequarry.operators.ranking import greatest_depth, top_k
+from pagequarry.operators.ranking import greatest_depth, longest_list, top_k
 from pagequarry.operators.relevance import (
     PAIR,
     fit_reranker,
@@ -15,7 +15,7 @@ from pagequarry.operators.relevance import (
     with_reranker_features,
 )
 from pagequarry.operators.requests import as_queries, valid_questions
-from pagequarry.runtime import materialize, side_by_side
+from pagequarry.runtime import job, materialize, side_by_side
 from pagequarry.schemas import QUESTIONS, RELEVANCE_LABELS
 from pagequarry.sources.index import open_index
 from pagequarry.sources.publishing import Published, Replace
@@ -25,6 +25,7 @@ from pagequarry.sources.tables import Input, load
 HELD_OUT_EVERY = 5
 
 
+@job
 def calibrate_scores(spark: SparkSession, questions: Input, labels: Input, index: str, output: str) -> Published:
     """Learn how distance translates into the chance of relevance, and give it for each of the ``judged_pairs``."""
     corpus = open_index(spark, index)
@@ -37,6 +38,7 @@ def calibrate_scores(spark: SparkSession, questions: Input, labels: Input, index
     )
 
 
+@job
 def train_reranker(spark: SparkSession, questions: Input, labels: Input, index: str, output: str) -> Published:
     """Learn to order passages better than distance alone, and rank the ``held_out_pairs`` with the model.
 
@@ -49,8 +51,9 @@ def train_reranker(spark: SparkSession, questions: Input, labels: Input, index:
     held_out = F.col("query_id") % HELD_OUT_EVERY == 0
     weights = fit_reranker(examples.where(~held_out))
 
-    n_pairs, n_relevant = examples.where(held_out).agg(F.count("*"), F.count_if("relevant")).collect()[0]
-    ranked, notes = rerank(examples.where(held_out), weights, n_pairs), {"held_out_pairs": n_pairs}
+    tested = examples.where(held_out)
+    n_pairs, n_relevant = tested.agg(F.count("*"), F.count_if("relevant")).collect()[0]
+    ranked, notes = rerank(tested, weights, longest_list(tested)), {"held_out_pairs": n_pairs}
     if 0 < n_relevant < n_pairs:
         notes["model_auc"], notes["distance_auc"] = side_by_side(
             spark, lambda: roc_auc(ranked, F.col("probability")), lambda: roc_auc(ranked, -F.col("score"))
@@ -62,6 +65,7 @@ def train_reranker(spark: SparkSession, questions: Input, labels: Input, index:
     )
 
 
+@job
 def reranked_search(
     spark: SparkSession,
     questions: Input,

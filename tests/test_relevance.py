@@ -78,10 +78,11 @@ def test_the_reranker_beats_distance_without_seeing_held_out_grades(spark):
     assert jobs.saved_weights(spark, other.location) == pytest.approx(jobs.saved_weights(spark, done.location))
 
 
-def test_judgements_that_say_nothing_leave_the_order_by_distance(spark):
+def test_judgements_that_say_nothing_barely_move_the_order_by_distance(spark):
     noise = [F.rand(seed).alias(name) for seed, name in enumerate(RERANKER_FEATURES)]
     weights = fit_reranker(spark.range(0, 500, 1, 1).select(*noise, (F.rand(99) < 0.3).alias("relevant")))
-    assert list(weights) == ["intercept", "score"] and weights["score"] < 0
+    assert list(weights) == ["intercept", *RERANKER_FEATURES]
+    assert -weights["score"] > 0.9 * np.linalg.norm([weights[name] for name in RERANKER_FEATURES])
 
 
 def test_a_saved_reranker_scores_later_hits_as_it_scored_the_held_out_ones(spark, folder):

@@ -19,7 +19,7 @@ from pagequarry.operators.chunking import Chunking
 from pagequarry.operators.embedding import ERROR_POLICIES, Embedding
 from pagequarry.operators.generation import Generation
 from pagequarry.operators.ingestion import Ingestion
-from pagequarry.plans import approximate, index, ingest, quickstart, relevance, serving, store
+from pagequarry.plans import approximate, index, ingest, keywords, quickstart, relevance, serving, store
 from pagequarry.runtime import build_session
 from pagequarry.sources.index import adopt_index
 from pagequarry.sources.publishing import Published, Replace
@@ -53,7 +53,9 @@ JOBS = (
     index.compact_index,
     index.migrate_chunk_ids,
     index.index_documents,
+    index.sync_folder_index,
     index.index_uploads,
+    index.switch_embedder,
     serving.parse_requests,
     serving.embed_requests,
     serving.search_requests,
@@ -62,6 +64,7 @@ JOBS = (
     serving.render_search_responses,
     serving.search_questions,
     serving.answer_questions,
+    serving.refresh_answers,
     serving.answer_texts,
     quickstart.files_to_answers,
     approximate.train_index_cells,
@@ -71,6 +74,9 @@ JOBS = (
     approximate.compressed_search,
     approximate.reduce_dimensions,
     approximate.reduced_search,
+    keywords.index_terms,
+    keywords.keyword_search,
+    keywords.hybrid_search,
     relevance.calibrate_scores,
     relevance.train_reranker,
     relevance.reranked_search,
@@ -80,6 +86,7 @@ JOBS = (
     indexing.stream_index_append,
     live.stream_search,
     live.stream_answers,
+    live.stream_serve_requests,
     live.stream_standing_questions,
     monitoring.stream_request_counts,
     monitoring.stream_request_outcomes,
@@ -92,16 +99,17 @@ Builder = Callable[[argparse.Namespace], object]
 
 def _embedding(command: argparse.ArgumentParser) -> Builder:
     command.add_argument("--embedder", default=STAND_IN, help="sentence-transformers[:MODEL] or onnx:FOLDER")
+    command.add_argument("--embedder-name", help="what an index records for this model, if not the default")
     command.add_argument("--dimension", type=int, default=Embedding.dimension)
     command.add_argument("--embed-batch", type=int, default=Embedding.batch_size, help="texts per call")
     command.add_argument("--on-error", choices=ERROR_POLICIES, default=Embedding.on_error)
     return lambda given: Embedding(
-        named_model("embedder", given.embedder), given.dimension, given.embed_batch, given.on_error
+        named_model("embedder", given.embedder), given.dimension, given.embed_batch, given.on_error, given.embedder_name
     )
 
 
 def _ingestion(command: argparse.ArgumentParser) -> Builder:
-    command.add_argument("--extractor", default="pdf-or-text", help=f"pdf, pdf-or-text or {STAND_IN}")
+    command.add_argument("--extractor", default="pdf", help=f"pdf, pdf-or-text or {STAND_IN}")
     command.add_argument("--chunk-size", type=int, default=Chunking.size, help="words per chunk")
     command.add_argument("--overlap", type=int, default=Chunking.overlap, help="words that neighbours share")
     embedding = _embedding(command)

@@ -44,7 +44,8 @@ def as_string_list(value: Column) -> Column:
 def as_positive_int(value: Column) -> Column:
     """A whole JSON number or a string of ASCII digits, from 1 to the largest int; null for any other value."""
     kind, number = F.schema_of_variant(value), value.try_cast("decimal(38, 28)")
-    numeric = kind.rlike("^(BIGINT|DOUBLE|DECIMAL)") | as_string(value).rlike(r"\A[0-9]+\z")
+    # A variant drops a decimal's trailing zeros, so one with places left is not whole, however close it is.
+    numeric = kind.rlike(r"^(BIGINT|DOUBLE|DECIMAL\(\d+,0\))") | as_string(value).rlike(r"\A[0-9]+\z")
     return F.when(numeric & number.between(1, _LARGEST_INT) & (number == F.floor(number)), number.try_cast("int"))
 
 

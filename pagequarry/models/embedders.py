@@ -2,6 +2,7 @@
 
 import hashlib
 from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,9 +16,20 @@ Embedder = Callable[[list[str]], np.ndarray]
 # The pretrained model that the jobs are sized for, and the number of tokens it reads.
 SENTENCE_MODEL = "all-MiniLM-L6-v2"
 SENTENCE_MODEL_TOKENS = 256
+STAND_IN_EMBEDDER = "stand_in"
 _TEXTS_PER_RUN = 32
 
 
+def embedder_name(model: Embedder) -> str:
+    """The name under which an index records this embedder, the same in every run."""
+    if isinstance(model, partial):
+        return embedder_name(model.func) + repr([*model.args, *sorted(model.keywords.items())])
+    if model is hashing_embedder:
+        return STAND_IN_EMBEDDER
+    named = model if hasattr(model, "__qualname__") else type(model)
+    return getattr(model, "name", None) or f"{named.__module__}:{named.__qualname__}"
+
+
 def hashing_embedder(texts: list[str], dimension: int = DIMENSION) -> np.ndarray:
     """The stand-in: signed feature hashing of the distinct words (Weinberger et al., 2009), at unit length."""
     # Arrow splits at the same characters as functions.text, but leaves an empty piece at a blank start or end.
@@ -41,12 +53,12 @@ def hashing_embedder(texts: list[str], dimension: int = DIMENSION) -> np.ndarray
 
 def sentence_embedder(model: str = SENTENCE_MODEL, device: str = "cpu") -> Embedder:
     """A sentence-transformers model, by name or folder."""
-    return PerWorker(_load_sentence_model, model, device)
+    return PerWorker(_load_sentence_model, model, device, name=f"sentence-transformers:{model}")
 
 
 def onnx_embedder(folder: str, max_tokens: int = SENTENCE_MODEL_TOKENS) -> Embedder:
     """A sentence model exported as ``model.onnx`` and ``tokenizer.json``: mean of token states, at unit length."""
-    return PerWorker(_load_onnx_model, folder, max_tokens)
+    return PerWorker(_load_onnx_model, folder, max_tokens, name=f"onnx:{folder}")
 
 
 def _load_sentence_model(model: str, device: str) -> Embedder:

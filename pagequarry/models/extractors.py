@@ -4,7 +4,9 @@ from collections.abc import Callable, Iterable, Iterator
 
 Extractor = Callable[[bytes], Iterable[str]]
 
-_PDF_SIGNATURE = b"%PDF-"
+# A PDF file has this header somewhere in its first bytes.
+PDF_HEADER = b"%PDF-"
+PDF_HEADER_WITHIN = 1024
 
 
 def form_feed_pages(content: bytes) -> Iterator[str]:
@@ -14,7 +16,9 @@ def form_feed_pages(content: bytes) -> Iterator[str]:
 
 
 def pdf_pages(content: bytes) -> Iterator[str]:
-    """The text layer of a PDF file, read with PyMuPDF. Scanned pages come out blank."""
+    """The text layer of a PDF file, read with PyMuPDF. Scanned pages come out blank, and other content is damage."""
+    if PDF_HEADER not in content[:PDF_HEADER_WITHIN]:
+        raise ValueError("the file has no PDF header")
     import pymupdf
 
     with pymupdf.open(stream=content, filetype="pdf") as document:
@@ -25,5 +29,5 @@ def pdf_pages(content: bytes) -> Iterator[str]:
 
 
 def pdf_or_text_pages(content: bytes) -> Iterable[str]:
-    """For mixed stores: files that start like a PDF go to the PDF parser, and all others are read as text."""
-    return pdf_pages(content) if content.startswith(_PDF_SIGNATURE) else form_feed_pages(content)
+    """Only for stores known to be mixed: files without a PDF header are read as text, and so never reported for it."""
+    return pdf_pages(content) if PDF_HEADER in content[:PDF_HEADER_WITHIN] else form_feed_pages(content)

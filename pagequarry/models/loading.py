@@ -15,8 +15,9 @@ class PerWorker:
     tasks and jobs that bring the same recipe.
     """
 
-    def __init__(self, load: Callable[..., Callable], *arguments):
+    def __init__(self, load: Callable[..., Callable], *arguments, name: str | None = None):
         self._load, self._arguments = load, arguments
+        self.name = name or ":".join([load.__module__, load.__qualname__, *map(str, arguments)])
         self._recipe = hashlib.sha256(cloudpickle.dumps((load, arguments))).digest()
 
     def __call__(self, *inputs):

@@ -1,8 +1,8 @@
 """Approximate search over an inverted file (Jégou et al., 2011): a query visits only the cells nearest to it."""
 
+import math
 from dataclasses import dataclass
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,9 +10,10 @@ from pagequarry.operators.cells import Cells
 from pagequarry.operators.knn import nearest
 from pagequarry.runtime import materialize
 
-TARGET_RECALL = 0.96
-# With this many trial queries, a measured recall near the target has a standard error of about 0.01.
-TRIAL_QUERIES = 256
+# A query visits this many times the square root of the number of cells: a falling share of a growing index.
+# An indexed vector has its neighbours closer by than a question has, and needs fewer.
+QUESTION_EFFORT = 3.0
+NEIGHBOUR_EFFORT = 1.5
 
 
 @dataclass(frozen=True)
@@ -36,35 +37,30 @@ class CellIndex:
         routed = materialize(ranked.withColumn("cells", F.slice("near.cell", 1, visits)).drop("near"))
         return nearest(routed, self.vectors, skip_self=skip_self)
 
-    def probes_for(self, queries: DataFrame, recall: float = TARGET_RECALL, skip_self: bool = False) -> int:
-        """The fewest probes that reach a mean ``recall``, found by searching a small sample of the queries exactly."""
-        trial = materialize(queries.orderBy(F.xxhash64("query_id")).limit(TRIAL_QUERIES))
-        found = np.cumsum([row.found for row in sorted(self._yield_by_place(trial, skip_self).collect())])
-        return 1 + int(np.searchsorted(found, recall * found[-1])) if len(found) else 1
+    def probes_for(self, effort: float) -> int:
+        """The number of cells to visit. It follows from the index alone, so no query's hits depend on the others."""
+        return max(1, math.ceil(effort * math.sqrt(self.cells.count)))
 
     def recall_curve(self, queries: DataFrame) -> DataFrame:
         """Mean ``recall`` and share of the index ``scanned`` for 1, 2, 4, ... probes, up to all cells."""
         count = self.cells.count
         levels = [2**power for power in range(count.bit_length()) if 2**power < count] + [count]
-        by_level = self._yield_by_place(queries).withColumn("n_probes", F.explode(F.lit(levels))).groupBy("n_probes")
-
-        def share(name: str) -> Column:
-            visited = F.when(F.col("place") < F.col("n_probes"), F.col(name)).otherwise(0)
-            return F.round(F.sum(visited) / F.sum(name), 12)
-
-        return by_level.agg(share("found").alias("recall"), share("size").alias("scanned"))
-
-    def _yield_by_place(self, queries: DataFrame, skip_self: bool = False) -> DataFrame:
-        """Over the queries' nearest cells, second nearest and so on: the shares of exact lists found, and the sizes."""
-        exact = nearest(queries, self.vectors.withColumnRenamed("cell", "home"), skip_self=skip_self)
-        homes = exact.groupBy("query_id", "home").count().groupBy("query_id")
-        homes = homes.agg(
-            F.map_from_entries(F.collect_list(F.struct("home", "count"))).alias("hits"), F.sum("count").alias("length")
-        )
-        ranked = self.cells.with_nearest(queries.join(homes, "query_id"), "query_id", F.lit(self.cells.count))
-        visits = ranked.select("hits", "length", F.posexplode("near").alias("place", "visit"))
-        found = F.coalesce(F.try_element_at("hits", F.col("visit.cell")), F.lit(0)) / F.col("length")
-        return visits.groupBy("place").agg(F.sum(found).alias("found"), F.sum("visit.size").alias("size"))
+        exact = nearest(queries, self.vectors.withColumnRenamed("cell", "home"))
+        homes = exact.groupBy("query_id").agg(F.collect_list("home").alias("homes"))
+        ranked = self.cells.with_nearest(queries.join(homes, "query_id"), "query_id", F.lit(count))
+
+        def rows_in(probes: int) -> Column:
+            return F.aggregate(F.slice("near.size", 1, probes), F.lit(0.0), lambda rows, size: rows + size)
+
+        def with_probes(probes: int) -> Column:
+            found = F.array_size(F.filter("places", lambda place: place <= probes)) / F.array_size("places")
+            return F.struct(F.lit(probes).alias("n_probes"), found.alias("found"), rows_in(probes).alias("rows"))
+
+        places = F.transform("homes", lambda home: F.array_position("near.cell", home))
+        by_level = ranked.withColumns({"places": places, "all_rows": rows_in(count)})
+        by_level = by_level.select("all_rows", F.inline(F.array(*map(with_probes, levels)))).groupBy("n_probes")
+        scanned = F.sum("rows") / F.sum("all_rows")
+        return by_level.agg(F.round(F.avg("found"), 12).alias("recall"), F.round(scanned, 12).alias("scanned"))
 
 
 def _cells_to_hold(sizes: Column, rows: Column) -> Column:

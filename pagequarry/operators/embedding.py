@@ -7,17 +7,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagequarry.models.embedders import SENTENCE_MODEL_TOKENS, Embedder, hashing_embedder
+from pagequarry.models.embedders import SENTENCE_MODEL_TOKENS, Embedder, embedder_name, hashing_embedder
 from pagequarry.models.loading import WORKER_FAULTS
 from pagequarry.models.tokenizers import Tokenizer, four_letter_pieces
 from pagequarry.operators.arrays import from_matrix
-from pagequarry.runtime import ship_package, spread
+from pagequarry.runtime import deal_rows, ship_package, spread
 from pagequarry.schemas import DIMENSION
 
 ERROR_POLICIES = ("fail", "isolate", "empty")
 # Two of the model's places go to its start and end markers.
 TEXT_TOKENS = SENTENCE_MODEL_TOKENS - 2
 _TOKENIZER_BATCH = 256
+_LEAST_TASK_TEXTS, _MOST_TASK_TEXTS = 256, 100_000
 
 
 @dataclass(frozen=True)
@@ -29,14 +30,18 @@ class Embedding:
     * ``fail``: the task fails, and Spark retries it.
     * ``isolate``: the batch is halved until the texts that fail on their own are found. Only they get an empty vector.
     * ``empty``: the whole batch gets empty vectors, with no further calls.
+
+    ``name`` is what an index records, so that it can refuse the vectors of any other. It defaults to the model's.
     """
 
     model: Embedder = hashing_embedder
     dimension: int = DIMENSION
     batch_size: int = 2048
     on_error: str = "fail"
+    name: str | None = None
 
     def __post_init__(self):
+        object.__setattr__(self, "name", self.name or embedder_name(self.model))
         if self.on_error not in ERROR_POLICIES:
             raise ValueError(f"on_error must be one of {ERROR_POLICIES}, not {self.on_error!r}")
         if self.batch_size < 1:
@@ -75,9 +80,14 @@ def with_embedding(rows: DataFrame, text: str, embedding: Embedding = Embedding(
     return rows.withColumn("embedding", embed.asNondeterministic()(text))
 
 
-def embed_corpus(chunks: DataFrame, embedding: Embedding = Embedding()) -> DataFrame:
-    """A new vector table, (chunk_int_id, embedding), from the chunks' texts."""
-    return with_embedding(spread(chunks.select("chunk_int_id", "content")), "content", embedding).drop("content")
+def embed_evenly(rows: DataFrame, text: str, embedding: Embedding = Embedding()) -> DataFrame:
+    """``with_embedding`` for short or repetitive texts, whose stored bytes say little about the work they make."""
+    return with_embedding(deal_rows(rows, _LEAST_TASK_TEXTS, _MOST_TASK_TEXTS), text, embedding)
+
+
+def embed_corpus(chunks: DataFrame, embedding: Embedding = Embedding(), *kept: str) -> DataFrame:
+    """A new vector table, (``kept``, chunk_int_id, embedding), from the chunks' texts."""
+    return with_embedding(spread(chunks.select(*kept, "chunk_int_id", "content")), "content", embedding).drop("content")
 
 
 def truncation_report(

@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from pagequarry.functions.prompts import INSTRUCTION, build_prompt
 from pagequarry.functions.text import strip_space, word_count
 from pagequarry.models.generators import MAX_NEW_TOKENS, Generator, first_context_generator
+from pagequarry.models.loading import WORKER_FAULTS
 from pagequarry.operators.results import with_contexts
-from pagequarry.runtime import ship_package
+from pagequarry.runtime import deal_rows, ship_package
 
 PROMPT_BUDGET_WORDS = 400
+_MOST_TASK_PROMPTS = 5000
 
 
 @dataclass(frozen=True)
@@ -31,6 +33,18 @@ class Generation:
             raise ValueError(f"expected an answer to each of {len(prompts)} prompts")
         return answers
 
+    def answers_or_nulls(self, prompts: list[str]) -> pa.Array:
+        """Like ``answers``, but a failing call is halved until the prompts that fail on their own are found."""
+        try:
+            return self.answers(prompts)
+        except WORKER_FAULTS:
+            raise
+        except Exception:
+            if len(prompts) == 1:
+                return pa.nulls(1, pa.string())
+        half = len(prompts) // 2
+        return pa.concat_arrays([self.answers_or_nulls(prompts[:half]), self.answers_or_nulls(prompts[half:])])
+
 
 def with_prompt(questions: DataFrame, instruction: str = INSTRUCTION) -> DataFrame:
     """Add ``n_contexts`` and ``prompt`` to rows with a ``query`` and ``contexts``."""
@@ -38,18 +52,21 @@ def with_prompt(questions: DataFrame, instruction: str = INSTRUCTION) -> DataFra
     return questions.withColumns({"n_contexts": F.array_size("contexts"), "prompt": prompt})
 
 
-def with_answer(prompts: DataFrame, generation: Generation = Generation()) -> DataFrame:
-    """Add the generator's ``answer`` to each ``prompt``, without surrounding white space."""
+def with_answer(prompts: DataFrame, generation: Generation = Generation(), tolerant: bool = False) -> DataFrame:
+    """Add the generator's ``answer`` to each ``prompt``, without surrounding white space.
+
+    The prompts are dealt out evenly by their number. If ``tolerant``, one on which the generator fails gets a null.
+    """
     ship_package(prompts.sparkSession)
+    call, size = generation.answers_or_nulls if tolerant else generation.answers, generation.batch_size
 
     @F.arrow_udf("string")
     def generate(texts: pa.Array) -> pa.Array:
-        size = generation.batch_size
-        calls = [generation.answers(texts.slice(at, size).to_pylist()) for at in range(0, len(texts), size)]
-        return pa.concat_arrays(calls)
+        return pa.concat_arrays([call(texts.slice(at, size).to_pylist()) for at in range(0, len(texts), size)])
 
     # Spark copies a deterministic function into any filter on its result, which would run the model twice.
-    return prompts.withColumn("answer", strip_space(generate.asNondeterministic()("prompt")))
+    answer = strip_space(generate.asNondeterministic()("prompt"))
+    return deal_rows(prompts, size, _MOST_TASK_PROMPTS).withColumn("answer", answer)
 
 
 def fit_budget(

@@ -5,13 +5,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagequarry.functions.paths import name_fault, source_name
 from pagequarry.models.extractors import Extractor, form_feed_pages
 from pagequarry.operators.chunking import PAGE, PLACE, Chunking, chunk_pages
 from pagequarry.operators.embedding import Embedding, with_embedding
 from pagequarry.operators.extraction import damage_of, extract, pages_of
 from pagequarry.operators.joins import matching, stack
-from pagequarry.operators.store import documents_of, latest_uploads, newer_than
+from pagequarry.operators.store import documents_of
 from pagequarry.runtime import materialize, side_by_side, spread
 
 
@@ -37,9 +36,8 @@ class Ingestion:
 
 @dataclass(frozen=True)
 class Revision:
-    """What a set of uploads changes in a table of chunks."""
+    """What new editions of some documents change in a table of chunks."""
 
-    editions: DataFrame
     sources: DataFrame
     added: DataFrame
     removed: DataFrame
@@ -52,23 +50,19 @@ class Revision:
 
 
 def revise(
-    uploads: DataFrame, chunks: DataFrame | None, applied: DataFrame | None, ingestion: Ingestion = Ingestion()
+    files: DataFrame, sources: DataFrame, chunks: DataFrame | None, ingestion: Ingestion = Ingestion()
 ) -> Revision:
-    """Compare the last upload of each document with its present ``chunks``.
+    """Compare the present ``chunks`` of some ``sources`` with their new ``files``. A source without a file loses all.
 
-    Only uploaded files are parsed, and only chunks with a new id are embedded. ``applied`` is the (path, upload_seq) of
-    the editions that ``chunks`` already reflects; an upload that is not newer changes nothing.
+    Only these files are parsed, and only chunks with a new id are embedded.
     """
-    latest = latest_uploads(uploads).where(name_fault(F.col("path")).isNull())
-    latest = materialize(latest if applied is None else newer_than(latest, applied))
-    sources = latest.select(source_name("path").alias("source"))
-    after, damaged = ingestion.parse(latest)
+    after, damaged = ingestion.parse(files)
     after = materialize(after)
     before = after.limit(0) if chunks is None else matching(chunks, sources)
     before = before.select("chunk_id", "chunk_int_id", *PLACE)
     added, removed = side_by_side(
-        uploads.sparkSession,
+        files.sparkSession,
         lambda: materialize(ingestion.embed(after.join(before, "chunk_id", "left_anti"))),
         lambda: materialize(before.join(after, "chunk_id", "left_anti")),
     )
-    return Revision(latest.select("path", "upload_seq"), sources, added, removed, damaged)
+    return Revision(sources, added, removed, damaged)

@@ -3,11 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pagequarry import limits
 from pagequarry.functions.lists import list_in_order, or_empty
 from pagequarry.functions.messages import response, search_result
 from pagequarry.operators.joins import lookup
+from pagequarry.runtime import materialize_table
 
 RESULT_COLUMNS = ["rank", "chunk_int_id", "score", "content", "source"]
+_RESULT_OVERHEAD_BYTES = 64
 
 
 def valid_hits(hits: DataFrame) -> DataFrame:
@@ -25,6 +28,14 @@ def attach_metadata(hits: DataFrame, metadata: DataFrame, keep_orphans: bool = F
     return found.select(*hits.columns, "content", "source")
 
 
+def oversized_lists(results: DataFrame, key: str) -> DataFrame:
+    """The keys whose results are too large to be gathered into one response or prompt. Mostly there are none."""
+    size = F.sum(F.octet_length("content") + F.octet_length("source") + _RESULT_OVERHEAD_BYTES).alias("size")
+    oversized = results.groupBy(key).agg(size).where(F.col("size") > limits.REPLY_BYTES.of(results)).select(key)
+    # Spark drops a join with a table that it knows to be empty.
+    return materialize_table(oversized) if oversized.count() else oversized.limit(0)
+
+
 def with_list(owners: DataFrame, items: DataFrame, key: str, name: str, values: Column) -> DataFrame:
     """Add the list that the aggregate ``values`` makes of each owner's items; an empty one if it has none."""
     lists = items.groupBy(key).agg(values.alias(name))

@@ -13,14 +13,14 @@ from pagequarry.functions.paths import store_path
 from pagequarry.functions.times import microseconds, period_number
 from pagequarry.operators.arrays import to_lists, to_matrix
 from pagequarry.operators.distances import row_distances
-from pagequarry.operators.embedding import Embedding, embed_corpus, with_embedding
+from pagequarry.operators.embedding import Embedding, embed_corpus, embed_evenly
 from pagequarry.operators.joins import lookup
 from pagequarry.operators.knn import nearest
 from pagequarry.operators.means import vector_means
 from pagequarry.operators.requests import as_queries
 from pagequarry.operators.results import attach_metadata
-from pagequarry.runtime import materialize, spread
-from pagequarry.sources.index import SearchIndex
+from pagequarry.runtime import materialize
+from pagequarry.sources.index import SearchIndex, require_embedder
 
 # Distances between freshly embedded texts are ranked at this precision, so that the last bits of a model's arithmetic,
 # which vary with hardware and batch size, seldom decide an order.
@@ -29,12 +29,13 @@ TEXT_SCORE_DECIMALS = 6
 
 def index_of_texts(metadata: DataFrame, embedding: Embedding = Embedding()) -> SearchIndex:
     """An index whose vectors are computed from the chunks' texts while it is searched."""
-    return SearchIndex(embed_corpus(metadata, embedding.strict()), metadata, embedding.dimension, sound=True)
+    vectors = embed_corpus(metadata, embedding.strict())
+    return SearchIndex(vectors, metadata, embedding.dimension, sound=True, embedder=embedding.name)
 
 
 def embed_questions(questions: DataFrame, embedding: Embedding = Embedding()) -> DataFrame:
     """Set each question's ``embedding`` from its raw text."""
-    return with_embedding(spread(questions.drop("embedding")), "query", embedding.strict())
+    return embed_evenly(questions.drop("embedding"), "query", embedding.strict())
 
 
 def nearest_to_texts(questions: DataFrame, vectors: DataFrame, embedding: Embedding = Embedding()) -> DataFrame:
@@ -43,10 +44,22 @@ def nearest_to_texts(questions: DataFrame, vectors: DataFrame, embedding: Embedd
     return nearest(queries, vectors, decimals=TEXT_SCORE_DECIMALS)
 
 
-def search_texts(questions: DataFrame, index: SearchIndex, embedding: Embedding = Embedding()) -> DataFrame:
-    """Ranked passages for (query_id, query, top_k). Text is fetched only for the hits."""
+def require_same_model(index: SearchIndex, embedding: Embedding) -> None:
+    """Raise unless the index's vectors are from this embedder."""
     if embedding.dimension != index.dimension:
         raise ValueError(f"the embedder has dimension {embedding.dimension}, but the index has {index.dimension}")
+    require_embedder(index.embedder, embedding.name)
+
+
+def search_vectors(questions: DataFrame, index: SearchIndex, embedder: str) -> DataFrame:
+    """The hits for questions that come with their vectors from ``embedder``, which must be the index's own."""
+    require_embedder(index.embedder, embedder)
+    return nearest(as_queries(questions), index.stored_vectors(), decimals=TEXT_SCORE_DECIMALS)
+
+
+def search_texts(questions: DataFrame, index: SearchIndex, embedding: Embedding = Embedding()) -> DataFrame:
+    """Ranked passages for (query_id, query, top_k). Text is fetched only for the hits."""
+    require_same_model(index, embedding)
     return attach_metadata(nearest_to_texts(questions, index.stored_vectors(), embedding), index.metadata)
 
 

@@ -3,25 +3,37 @@
 Requests that ask the same are embedded, searched and answered once, and the result is joined back to each of them.
 """
 
+from dataclasses import dataclass, replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagequarry.functions.ids import question_key
 from pagequarry.functions.lists import list_in_order
-from pagequarry.functions.messages import response
-from pagequarry.operators.embedding import Embedding, with_embedding
+from pagequarry.functions.messages import response, response_json
+from pagequarry.operators.embedding import Embedding, embed_evenly
 from pagequarry.operators.generation import Generation, with_answer, with_prompt
-from pagequarry.operators.joins import lookup
-from pagequarry.operators.results import RESULT_COLUMNS, with_list
-from pagequarry.operators.search import search_texts
-from pagequarry.runtime import materialize_table, spread
+from pagequarry.operators.joins import lookup, stack
+from pagequarry.operators.requests import ANSWER, EMBED, GENERATE, SEARCH, accepted
+from pagequarry.operators.results import (
+    RESULT_COLUMNS,
+    attach_metadata,
+    oversized_lists,
+    search_responses,
+    with_contexts,
+    with_list,
+)
+from pagequarry.operators.search import require_same_model, search_texts, search_vectors
+from pagequarry.runtime import materialize, materialize_table, side_by_side
 from pagequarry.sources.index import SearchIndex
 
+REPLY_TOO_LARGE = "reply_too_large"
+
 
 def embed_each(requests: DataFrame, embedding: Embedding = Embedding()) -> DataFrame:
     """(request_id, text_index, embedding) for every text of every request. A long list is spread over many tasks."""
     texts = requests.select("request_id", F.posexplode("texts").alias("text_index", "text"))
-    return with_embedding(spread(texts, "request_id", "text_index"), "text", embedding).drop("text")
+    return embed_evenly(texts, "text", embedding).drop("text")
 
 
 def embedding_responses(requests: DataFrame, vectors: DataFrame) -> DataFrame:
@@ -39,7 +51,7 @@ def answer_responses(answers: DataFrame) -> DataFrame:
 def generate_each(requests: DataFrame, generation: Generation = Generation()) -> DataFrame:
     """(request_id, prompt, answer) from the contexts that each request brings along."""
     prompts = with_prompt(requests.withColumnRenamed("texts", "contexts"), generation.instruction)
-    return with_answer(spread(prompts.select("request_id", "prompt")), generation)
+    return with_answer(prompts.select("request_id", "prompt"), generation)
 
 
 def search_each(asked: DataFrame, key: str, index: SearchIndex, embedding: Embedding = Embedding()) -> DataFrame:
@@ -55,13 +67,100 @@ def answer_each(
     embedding: Embedding = Embedding(),
     generation: Generation = Generation(),
 ) -> DataFrame:
-    """(``key``, n_contexts, sources, prompt, answer) for each (``key``, query, top_k), also if nothing is found."""
+    """(``key``, n_contexts, sources, prompt, answer) for each (``key``, query, top_k), also if nothing is found.
+
+    Where the passages are too large for one prompt, the other columns are null; see ``answered`` and ``unanswered``.
+    """
     askers, questions = _distinct_questions(asked, key)
-    passages = list_in_order(F.struct("content", "source"), "rank")
-    found = with_list(questions, search_texts(questions, index, embedding), "query_id", "passages", passages)
+    results = materialize(search_texts(questions, index, embedding))
+    too_large = oversized_lists(results, "query_id")
+    questions, results = (rows.join(too_large, "query_id", "left_anti") for rows in (questions, results))
+    found = with_list(questions, results, "query_id", "passages", list_in_order(F.struct("content", "source"), "rank"))
     prompts = with_prompt(found.withColumn("contexts", F.col("passages.content")), generation.instruction)
     prompts = prompts.select("query_id", "n_contexts", F.col("passages.source").alias("sources"), "prompt")
-    return _hand_out(askers, with_answer(prompts, generation), key, ["n_contexts", "sources", "prompt", "answer"])
+    columns = ["n_contexts", "sources", "prompt", "answer"]
+    return _hand_out(askers, with_answer(prompts, generation), key, columns, "left")
+
+
+def answered(answers: DataFrame) -> DataFrame:
+    """The rows of ``answer_each`` that have an answer."""
+    return answers.dropna(subset="answer")
+
+
+def unanswered(answers: DataFrame, key: str) -> DataFrame:
+    """(``key``, reason) for the other rows."""
+    return failures(answers.where(F.col("answer").isNull()), REPLY_TOO_LARGE, key)
+
+
+def failures(rows: DataFrame, reason: str, key: str = "request_id") -> DataFrame:
+    """(``key``, reason) for rows that were accepted but could not be served."""
+    return rows.select(key, F.lit(reason).alias("reason"))
+
+
+@dataclass(frozen=True)
+class Served:
+    """``replies`` has a row for each item of each reply, ``responses`` the JSON text, and ``failed`` the reasons."""
+
+    replies: DataFrame
+    responses: DataFrame
+    failed: DataFrame
+
+
+def serve(
+    requests: DataFrame, index: SearchIndex, embedding: Embedding = Embedding(), generation: Generation = Generation()
+) -> Served:
+    """Serve distinct decoded requests to all four routes, with one scan of the index and one pass of the generator.
+
+    A request on which a model fails, or whose reply is too large, fails alone. Like one that is rejected or whose
+    reply is an empty list, it has a single row in ``replies``, with item 0.
+    """
+    require_same_model(index, embedding)
+    tolerant, has_vector = replace(embedding, on_error="isolate"), F.array_size("embedding") > 0
+
+    def sent_to(*endpoints: str) -> DataFrame:
+        return accepted(requests).where(F.col("endpoint").isin(*endpoints))
+
+    def apart_from(failed: DataFrame, rows: DataFrame) -> DataFrame:
+        return rows.join(failed.select("request_id"), "request_id", "left_anti")
+
+    askers, questions = _distinct_questions(sent_to(SEARCH, ANSWER), "request_id")
+    vectors, questions = side_by_side(
+        requests.sparkSession,
+        lambda: materialize(embed_each(sent_to(EMBED), tolerant)),
+        lambda: materialize(embed_evenly(questions, "query", tolerant)),
+    )
+    found = attach_metadata(search_vectors(questions.where(has_vector), index, embedding.name), index.metadata)
+    results = materialize(_hand_out(askers, found, "request_id", RESULT_COLUMNS))
+    too_large = oversized_lists(results, "request_id")
+
+    retrieved = with_contexts(apart_from(too_large, sent_to(ANSWER)), apart_from(too_large, results), "request_id")
+    supplied = sent_to(GENERATE).withColumnRenamed("texts", "contexts")
+    prompts = with_prompt(stack(retrieved, supplied), generation.instruction)
+    answers = materialize(with_answer(prompts.select("request_id", "prompt"), generation, tolerant=True).drop("prompt"))
+    unsearched = askers.join(questions.where(~has_vector), "query_id", "left_semi").selectExpr("asker as request_id")
+    failed = stack(
+        failures(stack(vectors.where(~has_vector), unsearched), "embedder_failed"),
+        failures(too_large, REPLY_TOO_LARGE),
+        failures(answers.where(F.col("answer").isNull()), "generator_failed"),
+    )
+    failed = materialize_table(failed.distinct())
+
+    embeds, searches = (apart_from(failed, sent_to(endpoint)) for endpoint in (EMBED, SEARCH))
+    vectors, answers = apart_from(failed, vectors), apart_from(failed, answers)
+    results = results.join(searches, "request_id", "left_semi")
+    items = stack(
+        vectors.selectExpr("request_id", "text_index + 1 as item", "embedding"),
+        results.selectExpr("request_id", "rank as item", "score", "content", "source"),
+        answers.withColumn("item", F.lit(1)),
+    )
+    heads = requests.selectExpr("request_id", "endpoint", "reason is null as accepted")
+    replies = heads.join(items, "request_id", "left").fillna({"item": 0})
+    bodies = [embedding_responses(embeds, vectors), search_responses(searches, results), answer_responses(answers)]
+    return Served(
+        replies.select("request_id", "item", *replies.drop("request_id", "item").columns),
+        stack(*(rows.withColumn("response", response_json("response")) for rows in bodies)),
+        failed,
+    )
 
 
 def _distinct_questions(asked: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
@@ -69,5 +168,5 @@ def _distinct_questions(asked: DataFrame, key: str) -> tuple[DataFrame, DataFram
     return keyed.select("asker", "query_id"), keyed.drop("asker").distinct()
 
 
-def _hand_out(askers: DataFrame, replies: DataFrame, key: str, columns: list[str]) -> DataFrame:
-    return lookup(askers, materialize_table(replies), "query_id").select(F.col("asker").alias(key), *columns)
+def _hand_out(askers: DataFrame, replies: DataFrame, key: str, columns: list[str], how: str = "inner") -> DataFrame:
+    return lookup(askers, materialize_table(replies), "query_id", how).select(F.col("asker").alias(key), *columns)

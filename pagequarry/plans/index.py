@@ -1,77 +1,111 @@
-"""Jobs that build and maintain an index. Both of its tables always change in the same step."""
+"""Jobs that build and maintain an index. Both of its tables always change in the same step.
+
+An index records the embedder of its vectors, and takes those of no other. A batch that an ingest job published names
+its own; for a plain table, pass the name as ``embedder``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagequarry.functions.paths import store_path
+from pagequarry.functions.paths import name_fault, source_name, store_path
 from pagequarry.functions.vectors import is_usable
-from pagequarry.operators.chunking import PAGE
-from pagequarry.operators.indexing import count_by_reason, derived_ids, index_faults, metadata_of, triage, vectors_of
-from pagequarry.operators.ingestion import Ingestion
-from pagequarry.operators.joins import matching, without
-from pagequarry.plans.ingest import plan_revision
-from pagequarry.runtime import materialize, materialize_table
-from pagequarry.schemas import EMBEDDED_CHUNKS, INDEX_METADATA, INDEX_VECTORS, STORED_FILES, UPLOADS
-from pagequarry.sources.index import published_index
+from pagequarry.operators.embedding import Embedding, embed_corpus
+from pagequarry.operators.indexing import (
+    count_by_reason,
+    derived_ids,
+    index_faults,
+    metadata_of,
+    one_per_id,
+    triage,
+    vectors_of,
+)
+from pagequarry.operators.ingestion import Ingestion, Revision, revise
+from pagequarry.operators.joins import matching, stack, without
+from pagequarry.plans.ingest import load_files, model_notes, plan_revision
+from pagequarry.runtime import job, materialize, materialize_table
+from pagequarry.schemas import DIMENSION, EMBEDDED_CHUNKS, INDEX_METADATA, INDEX_VECTORS, STORED_FILES, UPLOADS
+from pagequarry.sources.index import open_metadata, published_index, require_embedder
 from pagequarry.sources.publishing import Append, Published, Remove, Replace
-from pagequarry.sources.tables import Input, dimension_of, load
+from pagequarry.sources.tables import Input, dimension_of, embedder_of, load
+
+_BY_SOURCE = (INDEX_METADATA.name, "file_digests", "damaged_files")
 
 
+@job
 def build_index(
-    spark: SparkSession, chunks: Input, index: str, *, dimension: int | None = None, run_id: str | None = None
+    spark: SparkSession,
+    chunks: Input,
+    index: str,
+    *,
+    dimension: int | None = None,
+    embedder: str | None = None,
+    run_id: str | None = None,
 ) -> Published:
     """Check a batch of embedded chunks and publish it as a fresh index, in the place of any earlier one.
 
     Chunks that cannot be indexed go to ``quarantine`` with a reason, and are counted in the note ``set_aside``.
     """
-    dimension = dimension or dimension_of(spark, chunks)
-    kept, set_aside, notes = _checked(spark, chunks, dimension)
+    model = _model_of(spark, chunks, dimension, embedder)
+    kept, set_aside, notes = _checked(spark, chunks, model["dimension"])
     return Published.open(spark, index).cleared().publish(
-        notes | {"dimension": dimension, "sound": True, "run_id": run_id},
+        notes | model | {"sound": True, "run_id": run_id},
         index_vectors=Replace(vectors_of(kept)),
         index_metadata=Replace(metadata_of(kept)),
         quarantine=Replace(set_aside),
     )
 
 
-def append_index(spark: SparkSession, chunks: Input, index: str, *, dimension: int | None = None) -> Published:
+@job
+def append_index(
+    spark: SparkSession, chunks: Input, index: str, *, dimension: int | None = None, embedder: str | None = None
+) -> Published:
     """Add a batch to the index, or start one. Each table gets only the ids it lacks, and no old file is rewritten."""
-    target, dimension = Published.open(spark, index), dimension or dimension_of(spark, chunks)
-    kept, set_aside, notes = _checked(spark, chunks, dimension)
+    target = Published.open(spark, index)
+    state = _continued(target, _model_of(spark, chunks, dimension, embedder))
+    kept, set_aside, notes = _checked(spark, chunks, state["dimension"])
     return target.publish(
-        notes | _continued(target, dimension),
+        notes | state,
         quarantine=Append(target.unknown("quarantine", set_aside, "chunk_id")),
         **_additions(target, kept),
     )
 
 
+@job
 def append_vectors(
-    spark: SparkSession, chunks: Input, index: str, *, skip_known: bool = False, dimension: int | None = None
+    spark: SparkSession,
+    chunks: Input,
+    index: str,
+    *,
+    skip_known: bool = False,
+    dimension: int | None = None,
+    embedder: str | None = None,
 ) -> Published:
     """Add every usable vector of a batch to the vector table alone. The note ``left_out`` counts the unusable ones.
 
     An id that the table already has is added again, unless ``skip_known`` is set.
     """
-    target, dimension = Published.open(spark, index), dimension or dimension_of(spark, chunks)
-    batch, usable = vectors_of(load(spark, chunks, EMBEDDED_CHUNKS)), is_usable("embedding", dimension)
-    notes = _continued(target, dimension) | {"sound": False, "left_out": batch.where(~usable).count()}
+    target, model = Published.open(spark, index), _model_of(spark, chunks, dimension, embedder)
+    batch, usable = vectors_of(load(spark, chunks, EMBEDDED_CHUNKS)), is_usable("embedding", model["dimension"])
+    notes = _continued(target, model) | {"sound": False, "left_out": batch.where(~usable).count()}
     wanted = target.unknown(INDEX_VECTORS.name, batch, "chunk_int_id") if skip_known else batch
     return target.publish(notes, index_vectors=Append(wanted.where(usable)))
 
 
-def replace_documents(spark: SparkSession, chunks: Input, index: str) -> Published:
+@job
+def replace_documents(spark: SparkSession, chunks: Input, index: str, *, embedder: str | None = None) -> Published:
     """Upsert whole documents: the chunks of a batch take the place of all indexed chunks of the same sources.
 
     ``batch_ids`` lists the ids that this run wrote.
     """
     target = Published.open(spark, index)
     current = published_index(target)
+    state = _continued(target, _model_of(spark, chunks, current.dimension, embedder))
     kept, set_aside, notes = _checked(spark, chunks, current.dimension)
     new_ids = kept.select("chunk_int_id")
     old_ids = matching(current.metadata.select("chunk_int_id", "source"), kept.select("source")).drop("source")
     outdated = materialize(old_ids.union(new_ids))
     return target.publish(
-        notes | _continued(target, current.dimension),
+        notes | state,
         index_vectors=Append(vectors_of(kept), removing=outdated),
         index_metadata=Append(metadata_of(kept), removing=outdated),
         quarantine=Append(target.unknown("quarantine", set_aside, "chunk_id")),
@@ -79,6 +113,7 @@ def replace_documents(spark: SparkSession, chunks: Input, index: str) -> Publish
     )
 
 
+@job
 def prune_index(spark: SparkSession, store: Input, index: str) -> Published:
     """Remove the chunks of documents that are no longer in the store. ``pruned_chunks`` lists them."""
     target = Published.open(spark, index)
@@ -89,13 +124,14 @@ def prune_index(spark: SparkSession, store: Input, index: str) -> Published:
     copies = matching(current.vectors.select("chunk_int_id"), ids).groupBy("chunk_int_id")
     report = gone.join(copies.agg(F.count("*").alias("vectors_removed")), "chunk_int_id", "left").fillna(0)
     return target.publish(
-        _continued(target, current.dimension),
+        _continued(target),
         index_vectors=Remove(ids),
         index_metadata=Remove(ids),
         pruned_chunks=Replace(report),
     )
 
 
+@job
 def compact_index(spark: SparkSession, index: str) -> Published:
     """Rewrite a worn index without repeated, stale and unusable vectors, and without metadata that has no vector.
 
@@ -112,13 +148,14 @@ def compact_index(spark: SparkSession, index: str) -> Published:
     )
     counts = {row.fault: {"vectors": row.vectors, "metadata": row.metadata} for row in dropped.collect()}
     return target.publish(
-        {"dimension": current.dimension, "sound": True, "dropped": counts},
+        _continued(target) | {"sound": True, "dropped": counts},
         index_vectors=Replace(without(current.vectors, faults.select("chunk_int_id")).unionByName(once)),
         index_metadata=Replace(without(current.metadata, faults.where(~repeated).select("chunk_int_id"))),
         repaired_faults=Replace(faults),
     )
 
 
+@job
 def migrate_chunk_ids(spark: SparkSession, index: str) -> Published:
     """Move an index from random ids to ids derived from place and text, keeping its vectors. ``id_map`` has both.
 
@@ -135,40 +172,94 @@ def migrate_chunk_ids(spark: SparkSession, index: str) -> Published:
         return rows.drop("chunk_id").withColumnRenamed("chunk_int_id", "old_int_id").join(kept, "old_int_id")
 
     return target.publish(
-        _continued(target, current.dimension),
+        _continued(target),
         index_vectors=Replace(vectors_of(renamed(current.vectors.dropDuplicates(["chunk_int_id"])))),
         index_metadata=Replace(metadata_of(renamed(current.metadata))),
         id_map=Replace(id_map),
     )
 
 
+@job
 def index_documents(spark: SparkSession, files: Input, index: str, *, ingestion: Ingestion = Ingestion()) -> Published:
-    """Ingest new files straight into the index. Chunks that it already holds are not embedded again."""
-    target = Published.open(spark, index)
-    chunks, damaged = ingestion.parse(load(spark, files, STORED_FILES))
-    chunks = chunks.dropDuplicates([*PAGE, "chunk_int_id"])
-    if target.version:
-        chunks = target.unknown(INDEX_METADATA.name, materialize(chunks), "chunk_int_id")
-    return target.publish(
-        _continued(target, ingestion.embedding.dimension, ingestion.embedding.on_error == "fail"),
-        damaged_files=Append(target.unknown("damaged_files", damaged.distinct(), "source")),
-        **_additions(target, materialize(ingestion.embed(chunks))),
-    )
+    """Ingest files straight into the index. A file takes the place of any earlier edition of the same name.
+
+    Chunks that the index already holds are not embedded again.
+    """
+    latest = F.max(F.struct("modified_at", "content"))["content"].alias("content")
+    editions = materialize(load(spark, files, STORED_FILES).groupBy("path").agg(latest))
+    return _follow_files(Published.open(spark, index), editions, ingestion, complete=False)
+
+
+@job
+def sync_folder_index(
+    spark: SparkSession, store: Input, index: str, *, raw_folder: bool = False, ingestion: Ingestion = Ingestion()
+) -> Published:
+    """Make the index hold the chunks of just the documents that are now in the store, or in a folder of raw files.
+
+    Files are compared by their bytes with the ``file_digests`` of the last run. Only new and changed ones are parsed,
+    and only new chunks are embedded. ``chunk_changes`` lists the chunks that this run added and removed.
+    """
+    return _follow_files(Published.open(spark, index), load_files(spark, store, raw_folder), ingestion, complete=True)
 
 
+@job
 def index_uploads(spark: SparkSession, uploads: Input, index: str, *, ingestion: Ingestion = Ingestion()) -> Published:
     """Make the index hold the chunks of each uploaded document's newest edition, and none of an earlier one."""
     target = Published.open(spark, index)
     revision, records = plan_revision(target, load(spark, uploads, UPLOADS), INDEX_METADATA.name, ingestion)
-    outdated = revision.removed.select("chunk_int_id")
+    return target.publish(_continued_by(target, ingestion.embedding), **_revised(revision), **records)
+
+
+@job
+def switch_embedder(
+    spark: SparkSession, index: str, new_index: str, *, embedding: Embedding = Embedding()
+) -> Published:
+    """Embed all chunks of an index with another model, and publish them in one step as a new index that records it.
+
+    The old index can be searched all the while, also if the new one takes its location.
+    """
+    chunks = open_metadata(spark, index)
+    if not Published.open(spark, index).notes.get("sound"):
+        chunks = materialize_table(one_per_id(chunks))
+    return Published.open(spark, new_index).cleared().publish(
+        model_notes(embedding) | {"sound": True},
+        index_vectors=Replace(embed_corpus(chunks, embedding.strict())),
+        index_metadata=Replace(chunks),
+    )
+
+
+def _follow_files(target: Published, files: DataFrame, ingestion: Ingestion, complete: bool) -> Published:
+    """Revise the index by the files whose bytes have changed. If the files are ``complete``, all other sources go."""
+    notes = _continued_by(target, ingestion.embedding) | {"digests_for": repr(ingestion.chunking)}
+    named = files.where(name_fault(F.col("path")).isNull()).withColumn("source", source_name("path"))
+    digests = changed = materialize_table(named.select("source", F.sha2("content", 256).alias("sha256")))
+    # Any other job drops this note, since the digests then no longer say what the index holds.
+    trusted = target.notes.get("digests_for") == notes["digests_for"]
+    if trusted:
+        known = matching(target.read("file_digests"), digests.select("source"))
+        changed = materialize_table(digests.join(known, digests.columns, "left_anti"))
+    sources, indexed = changed.select("source"), target.find(INDEX_METADATA.name)
+    if complete and indexed is not None:
+        earlier = [target.read(name).select("source") for name in _BY_SOURCE if name in target.tables]
+        sources = materialize_table(sources.union(stack(*earlier).distinct().join(digests, "source", "left_anti")))
+    revision = revise(matching(named, changed.select("source")) if trusted else named, sources, indexed, ingestion)
     return target.publish(
-        _continued(target, ingestion.embedding.dimension, ingestion.embedding.on_error == "fail"),
-        index_vectors=Append(vectors_of(revision.added), removing=outdated),
-        index_metadata=Append(metadata_of(revision.added), removing=outdated),
-        **records,
+        notes,
+        file_digests=Append(changed, removing=sources) if trusted else Replace(digests),
+        damaged_files=Append(revision.damaged, removing=sources),
+        chunk_changes=Replace(revision.changes().drop("embedding")),
+        **_revised(revision),
     )
 
 
+def _revised(revision: Revision) -> dict[str, Append]:
+    outdated = None if revision.removed.isEmpty() else revision.removed.select("chunk_int_id")
+    return {
+        INDEX_VECTORS.name: Append(vectors_of(revision.added), removing=outdated),
+        INDEX_METADATA.name: Append(metadata_of(revision.added), removing=outdated),
+    }
+
+
 def _checked(spark: SparkSession, chunks: Input, dimension: int) -> tuple[DataFrame, DataFrame, dict]:
     kept, set_aside = triage(load(spark, chunks, EMBEDDED_CHUNKS), dimension)
     set_aside = materialize(set_aside)
@@ -180,8 +271,24 @@ def _additions(target: Published, chunks: DataFrame) -> dict[str, Append]:
     return {name: Append(target.unknown(name, rows, "chunk_int_id")) for name, rows in shares.items()}
 
 
-def _continued(target: Published, dimension: int, all_usable: bool = True) -> dict:
-    """The notes of an index after a change that keeps a sound one sound, provided all new vectors are usable."""
-    if target.notes.get("dimension", dimension) != dimension:
-        raise ValueError(f"the index has dimension {target.notes['dimension']}, not {dimension}")
-    return {"dimension": dimension, "sound": all_usable and target.notes.get("sound", not target.version)}
+def _model_of(spark: SparkSession, chunks: Input, dimension: int | None, embedder: str | None) -> dict:
+    """The dimension and the embedder of a batch: as given, or else as its publishing job noted them."""
+    if noted := embedder_of(spark, chunks):
+        require_embedder(noted, embedder)
+    return {"dimension": dimension or dimension_of(spark, chunks), "embedder": embedder or noted}
+
+
+def _continued(target: Published, model: dict | None = None) -> dict:
+    """The notes of an index after a change that keeps a sound one sound. New vectors must be of the same ``model``."""
+    if not target.version:
+        return model | {"sound": True}
+    dimension = target.notes.get("dimension", model["dimension"] if model else DIMENSION)
+    if model and model["dimension"] != dimension:
+        raise ValueError(f"the index has dimension {dimension}, not {model['dimension']}")
+    require_embedder(target.notes.get("embedder"), model and model["embedder"])
+    return {"dimension": dimension, "embedder": target.notes.get("embedder"), "sound": target.notes.get("sound", False)}
+
+
+def _continued_by(target: Published, embedding: Embedding) -> dict:
+    notes = _continued(target, model_notes(embedding))
+    return notes | {"sound": notes["sound"] and embedding.on_error == "fail"}

@@ -3,31 +3,34 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pagequarry.functions.paths import name_fault, source_name
 from pagequarry.functions.vectors import is_usable
 from pagequarry.operators.chunking import chunk_pages, distinct_pages
 from pagequarry.operators.embedding import Embedding, embed_corpus
 from pagequarry.operators.extraction import damage_of, extract, pages_of
 from pagequarry.operators.indexing import find_donors
 from pagequarry.operators.ingestion import Ingestion, Revision, revise
-from pagequarry.operators.store import as_stored, documents_of
-from pagequarry.runtime import materialize
+from pagequarry.operators.store import as_stored, documents_of, latest_uploads, newer_than
+from pagequarry.runtime import job, materialize
 from pagequarry.schemas import DOC_PAGES, EMBEDDED_CHUNKS, INDEX_METADATA, STORE, STORED_FILES, UPLOADS
 from pagequarry.sources.folders import scan_documents
-from pagequarry.sources.index import open_index
+from pagequarry.sources.index import open_index, require_embedder
 from pagequarry.sources.publishing import Append, Published, Replace
-from pagequarry.sources.tables import Input, load
+from pagequarry.sources.tables import Input, embedder_of, load
 
 
+@job
 def extract_pages(
     spark: SparkSession, store: Input, output: str, *, raw_folder: bool = False, ingestion: Ingestion = Ingestion()
 ) -> Published:
     """Write the numbered pages of every document as ``doc_pages``, so that chunking can be redone without parsing."""
-    extracted = materialize(extract(documents_of(_files(spark, store, raw_folder)), ingestion.extractor))
+    extracted = materialize(extract(documents_of(load_files(spark, store, raw_folder)), ingestion.extractor))
     return Published.open(spark, output).publish(
         doc_pages=Replace(pages_of(extracted)), damaged_files=Replace(damage_of(extracted))
     )
 
 
+@job
 def ingest_documents(
     spark: SparkSession,
     store: Input,
@@ -42,7 +45,7 @@ def ingest_documents(
     Files that cannot be read to their end are listed in ``damaged_files``. If the store takes uploads, ``editions``
     records which ones were read, so that ``ingest_uploads`` can go on from there.
     """
-    files = _files(spark, store, raw_folder)
+    files = load_files(spark, store, raw_folder)
     chunks, damaged = ingestion.parse(files)
     embedded, notes = _embed_and_count(chunks, ingestion)
     tables = {"embedded_chunks": Replace(embedded), "damaged_files": Replace(damaged)}
@@ -51,6 +54,7 @@ def ingest_documents(
     return Published.open(spark, output).cleared().publish(notes | {"run_id": run_id}, **tables)
 
 
+@job
 def ingest_pages(spark: SparkSession, pages: Input, output: str, *, ingestion: Ingestion = Ingestion()) -> Published:
     """Cut and embed pages that were extracted earlier into ``embedded_chunks``."""
     chunks = chunk_pages(distinct_pages(load(spark, pages, DOC_PAGES)), ingestion.chunking)
@@ -58,6 +62,7 @@ def ingest_pages(spark: SparkSession, pages: Input, output: str, *, ingestion: I
     return Published.open(spark, output).publish(notes, embedded_chunks=Replace(embedded))
 
 
+@job
 def ingest_uploads(
     spark: SparkSession, uploads: Input, output: str, *, ingestion: Ingestion = Ingestion()
 ) -> Published:
@@ -68,7 +73,7 @@ def ingest_uploads(
     target = Published.open(spark, output)
     revision, records = plan_revision(target, load(spark, uploads, UPLOADS), EMBEDDED_CHUNKS.name, ingestion)
     return target.publish(
-        {"dimension": ingestion.embedding.dimension},
+        model_notes(ingestion.embedding),
         embedded_chunks=Append(revision.added, removing=revision.removed.select("chunk_id")),
         chunk_changes=Replace(revision.changes()),
         **records,
@@ -79,39 +84,54 @@ def plan_revision(
     target: Published, uploads: DataFrame, table: str, ingestion: Ingestion
 ) -> tuple[Revision, dict[str, Append]]:
     """What uploads change in a published table of chunks, and the records to publish along with that change."""
-    revision = revise(uploads, target.find(table), target.find("editions"), ingestion)
+    if target.version:
+        require_embedder(target.notes.get("embedder"), ingestion.embedding.name)
+    latest, applied = latest_uploads(uploads).where(name_fault(F.col("path")).isNull()), target.find("editions")
+    latest = materialize(latest if applied is None else newer_than(latest, applied))
+    revision = revise(latest, latest.select(source_name("path").alias("source")), target.find(table), ingestion)
     return revision, {
-        "editions": Append(revision.editions, removing=revision.editions.select("path")),
+        "editions": Append(latest.select("path", "upload_seq"), removing=latest.select("path")),
         "damaged_files": Append(revision.damaged, removing=revision.sources),
     }
 
 
+@job
 def embed_texts(spark: SparkSession, chunks: Input, output: str, *, embedding: Embedding = Embedding()) -> Published:
-    """Embed an index's chunks anew into ``index_vectors``, as is needed when the model changes.
+    """Embed chunks anew into a table ``index_vectors`` of its own, with a row and both ids for each chunk.
 
-    With the index itself as both input and output, it switches to the new model in one step.
+    To move a whole index to another model, use ``switch_embedder``.
     """
-    vectors = embed_corpus(load(spark, chunks, INDEX_METADATA), embedding)
-    return Published.open(spark, output).publish({"dimension": embedding.dimension}, index_vectors=Replace(vectors))
+    target = Published.open(spark, output)
+    if INDEX_METADATA.name in target.tables:
+        raise FileExistsError(f"an index is published at {output}")
+    vectors = embed_corpus(load(spark, chunks, INDEX_METADATA), embedding, "chunk_id")
+    return target.publish(model_notes(embedding), index_vectors=Replace(vectors))
 
 
+@job
 def reuse_embeddings(spark: SparkSession, chunks: Input, index: str, output: str) -> Published:
     """Repair chunks whose embedding failed with the vectors that the index holds for the same text.
 
     Publishes the repaired ``embedded_chunks``, the ``repairs`` tried, and the ``texts_to_embed`` that are left.
     """
-    batch, donors = load(spark, chunks, EMBEDDED_CHUNKS), open_index(spark, index)
+    batch, donors = load(spark, chunks, EMBEDDED_CHUNKS), open_index(spark, index, embedder_of(spark, chunks))
     usable, found = is_usable("embedding", donors.dimension), F.col("donor_id").isNotNull()
     repairs = materialize(find_donors(materialize(batch.where(~usable).dropDuplicates(["chunk_id"])), donors))
     return Published.open(spark, output).publish(
-        {"dimension": donors.dimension},
+        {"dimension": donors.dimension, "embedder": donors.embedder},
         embedded_chunks=Replace(batch.where(usable).unionByName(repairs.drop("donor_id"))),
         repairs=Replace(repairs.select("chunk_id", "source", "donor_id", "embedding")),
         texts_to_embed=Replace(repairs.where(~found).select("content").distinct()),
     )
 
 
-def _files(spark: SparkSession, store: Input, raw_folder: bool) -> DataFrame:
+def model_notes(embedding: Embedding) -> dict:
+    """What a table of vectors records about the model that made them."""
+    return {"dimension": embedding.dimension, "embedder": embedding.name}
+
+
+def load_files(spark: SparkSession, store: Input, raw_folder: bool) -> DataFrame:
+    """The files of a store, or the documents of a folder under the paths that they would have in one."""
     if raw_folder:
         return as_stored(scan_documents(spark, store)).drop("upload_seq")
     is_published = isinstance(store, str) and Published.open(spark, store).version
@@ -119,9 +139,9 @@ def _files(spark: SparkSession, store: Input, raw_folder: bool) -> DataFrame:
 
 
 def _embed_and_count(chunks: DataFrame, ingestion: Ingestion) -> tuple[DataFrame, dict]:
-    """The embedded chunks, and notes of their vectors' length and of how many the embedder failed on."""
+    """The embedded chunks, and notes of their model and of how many the embedder failed on."""
     embedded, failed = ingestion.embed(chunks), 0
     if ingestion.embedding.on_error != "fail":
         embedded = materialize(embedded)
         failed = embedded.where(F.array_size("embedding") == 0).count()
-    return embedded, {"dimension": ingestion.embedding.dimension, "failed_chunks": failed}
+    return embedded, model_notes(ingestion.embedding) | {"failed_chunks": failed}

@@ -1,6 +1,7 @@
 """The services as batch jobs: a whole log of requests or table of questions in, all the replies out.
 
 Jobs on raw requests publish ``rejected_requests``, and ``responses`` as JSON lines of request_id and response.
+One whose passages are too large for a single reply goes to ``failed_requests`` or ``failed_questions``.
 """
 
 import math
@@ -14,17 +15,19 @@ from pagequarry.operators.embedding import Embedding
 from pagequarry.operators.generation import Generation, with_answer, with_prompt
 from pagequarry.operators.hit_log import logged_results
 from pagequarry.operators.knn import nearest
-from pagequarry.operators.results import attach_metadata, search_responses, with_contexts
+from pagequarry.operators.results import attach_metadata, oversized_lists, search_responses, with_contexts
 from pagequarry.operators.search import index_of_texts
-from pagequarry.runtime import materialize, spread
+from pagequarry.operators.slices import with_row_number
+from pagequarry.runtime import job, materialize, materialize_table
 from pagequarry.schemas import API_REQUESTS, HIT_LOG, QUESTION_TEXTS, QUESTIONS
 from pagequarry.sources.index import SearchIndex, open_index, open_metadata
 from pagequarry.sources.publishing import Append, Published, Replace
 from pagequarry.sources.tables import Input, load
 
-_MOST_SAVES = 100
+SAVE_EVERY = 1_000_000
 
 
+@job
 def parse_requests(spark: SparkSession, requests: Input, output: str) -> Published:
     """Decode a raw request log into ``parsed_requests``, with defaults filled in and the rejects marked."""
     parsed = _parsed(spark, requests)
@@ -34,6 +37,7 @@ def parse_requests(spark: SparkSession, requests: Input, output: str) -> Publish
     )
 
 
+@job
 def embed_requests(
     spark: SparkSession, requests: Input, output: str, *, embedding: Embedding = Embedding()
 ) -> Published:
@@ -44,6 +48,7 @@ def embed_requests(
     return _reply(output, parsed, responses, embeddings=Replace(vectors))
 
 
+@job
 def search_requests(
     spark: SparkSession,
     requests: Input,
@@ -59,9 +64,13 @@ def search_requests(
     """
     corpus, parsed = text_index(spark, index, reembed, embedding), _parsed(spark, requests, asked.SEARCH)
     results = serving.search_each(asked.accepted(parsed), "request_id", corpus, embedding)
-    return _reply(output, parsed, search_responses(asked.accepted(parsed), results), results=Replace(results))
+    failed = serving.failures(oversized_lists(results, "request_id"), serving.REPLY_TOO_LARGE)
+    requests = asked.accepted(parsed).join(failed, "request_id", "left_anti")
+    responses = search_responses(requests, results.join(failed, "request_id", "left_anti"))
+    return _reply(output, parsed, responses, results=Replace(results), failed_requests=Replace(failed))
 
 
+@job
 def generate_requests(
     spark: SparkSession, requests: Input, output: str, *, generation: Generation = Generation()
 ) -> Published:
@@ -71,6 +80,7 @@ def generate_requests(
     return _reply(output, parsed, serving.answer_responses(answers), answers=Replace(answers))
 
 
+@job
 def answer_requests(
     spark: SparkSession,
     requests: Input,
@@ -84,9 +94,11 @@ def answer_requests(
     """Serve the requests to /answer: ``answers`` has one row for each, generated from the passages found for it."""
     corpus, parsed = text_index(spark, index, reembed, embedding), _parsed(spark, requests, asked.ANSWER)
     answers = serving.answer_each(asked.accepted(parsed), "request_id", corpus, embedding, generation)
-    return _reply(output, parsed, serving.answer_responses(answers), answers=Replace(answers))
+    answers, failed = serving.answered(answers), Replace(serving.unanswered(answers, "request_id"))
+    return _reply(output, parsed, serving.answer_responses(answers), answers=Replace(answers), failed_requests=failed)
 
 
+@job
 def render_search_responses(spark: SparkSession, hit_log: Input, index: str, output: str) -> Published:
     """Export each logged search as the JSON response that its caller got."""
     log = load(spark, hit_log, HIT_LOG)
@@ -94,12 +106,16 @@ def render_search_responses(spark: SparkSession, hit_log: Input, index: str, out
     return Published.open(spark, output).publish(responses=Replace(responses, "json"))
 
 
-def search_questions(spark: SparkSession, questions: Input, index: str, output: str) -> Published:
+@job
+def search_questions(
+    spark: SparkSession, questions: Input, index: str, output: str, *, embedder: str | None = None
+) -> Published:
     """Search the index as it is stored for a table of embedded questions.
 
     Publishes ``results``, the ``invalid_questions``, and the ``orphan_hits`` that took a rank but have no metadata.
+    If the ``embedder`` of the questions is named, it must be that of the index.
     """
-    tables = search_tables(load(spark, questions, QUESTIONS), open_index(spark, index))
+    tables = search_tables(load(spark, questions, QUESTIONS), open_index(spark, index, embedder))
     return Published.open(spark, output).publish(**{name: Replace(rows) for name, rows in tables.items()})
 
 
@@ -115,35 +131,51 @@ def search_tables(questions: DataFrame, index: SearchIndex) -> dict[str, DataFra
     }
 
 
+@job
 def answer_questions(
     spark: SparkSession,
     questions: Input,
     index: str,
     output: str,
     *,
-    save_every: int = 1_000_000,
+    save_every: int = SAVE_EVERY,
     generation: Generation = Generation(),
+    embedder: str | None = None,
+    run_id: str | None = None,
 ) -> Published:
     """Answer a table of embedded questions from the index, also those for which nothing is found.
 
-    Generation is the costly step, so ``answers`` is saved in instalments of about ``save_every`` questions, and
-    questions that have a saved answer are skipped.
+    Generation is the costly step, so ``answers`` is saved after every ``save_every`` questions. A run that was stopped
+    goes on if it is started with the same ``run_id``, and keeps the saved answers whose prompt is still the same. Any
+    other run starts afresh.
     """
-    target, corpus = Published.open(spark, output), open_index(spark, index)
-    checked = asked.check_questions(load(spark, questions, QUESTIONS), asked.ANSWER_TOP_K, corpus.dimension)
-    pending = target.unknown("answers", asked.accepted(checked), "query_id")
-    results = attach_metadata(nearest(asked.as_queries(pending), corpus.stored_vectors()), corpus.metadata)
-    prompts = with_prompt(with_contexts(pending, results), generation.instruction)
-    prompts = materialize(prompts.select("query_id", "n_contexts", "prompt"))
-
-    instalments = min(_MOST_SAVES, max(1, math.ceil(prompts.count() / save_every)))
-    once = {"invalid_questions": Replace(asked.invalid_questions(checked))}
-    for instalment in range(instalments):
-        share = prompts.where(F.pmod(F.xxhash64("query_id"), F.lit(instalments)) == instalment)
-        target, once = target.publish(answers=Append(with_answer(spread(share), generation)), **once), {}
-    return target
+    target = Published.open(spark, output)
+    goes_on = target.notes.get("run_id") == run_id and (run_id is not None or target.notes.get("unfinished"))
+    prompts, set_aside = _prompts(load(spark, questions, QUESTIONS), open_index(spark, index, embedder), generation)
+    return _save_answers(target if goes_on else target.cleared(), prompts, set_aside, generation, save_every, run_id)
+
+
+@job
+def refresh_answers(
+    spark: SparkSession,
+    questions: Input,
+    index: str,
+    answers: str,
+    *,
+    save_every: int = SAVE_EVERY,
+    generation: Generation = Generation(),
+    embedder: str | None = None,
+) -> Published:
+    """Bring saved ``answers`` up to date after the index, the questions or the instruction have changed.
+
+    Only prompts that differ from the saved ones are answered anew, and the answers of questions that are gone are
+    removed. ``replaced_answers`` has what this refresh overwrote. After a stop, the same call goes on.
+    """
+    prompts, set_aside = _prompts(load(spark, questions, QUESTIONS), open_index(spark, index, embedder), generation)
+    return _save_answers(Published.open(spark, answers), prompts, set_aside, generation, save_every, None)
 
 
+@job
 def answer_texts(
     spark: SparkSession,
     questions: Input,
@@ -158,13 +190,60 @@ def answer_texts(
     checked = asked.check_questions(load(spark, questions, QUESTION_TEXTS), asked.ANSWER_TOP_K, None)
     answers = serving.answer_each(asked.accepted(checked), "query_id", open_index(spark, index), embedding, generation)
     return Published.open(spark, output).publish(
-        {"run_id": run_id}, answers=Replace(answers), invalid_questions=Replace(asked.invalid_questions(checked))
+        {"run_id": run_id},
+        answers=Replace(serving.answered(answers)),
+        failed_questions=Replace(serving.unanswered(answers, "query_id")),
+        invalid_questions=Replace(asked.invalid_questions(checked)),
     )
 
 
 def text_index(spark: SparkSession, index: str, reembed: bool, embedding: Embedding) -> SearchIndex:
     """The index to search with an embedder: as it is stored, or with its chunks embedded anew."""
-    return index_of_texts(open_metadata(spark, index), embedding) if reembed else open_index(spark, index)
+    if reembed:
+        return index_of_texts(open_metadata(spark, index), embedding)
+    return open_index(spark, index, embedding.name)
+
+
+def _prompts(questions: DataFrame, index: SearchIndex, generation: Generation) -> tuple[DataFrame, dict[str, Replace]]:
+    """(query_id, n_contexts, prompt) of the questions that can be answered, and the tables of those that cannot."""
+    checked = asked.check_questions(questions, asked.ANSWER_TOP_K, index.dimension)
+    valid = asked.accepted(checked)
+    results = materialize(attach_metadata(nearest(asked.as_queries(valid), index.stored_vectors()), index.metadata))
+    failed = serving.failures(oversized_lists(results, "query_id"), serving.REPLY_TOO_LARGE, "query_id")
+    found = with_contexts(*(rows.join(failed, "query_id", "left_anti") for rows in (valid, results)))
+    set_aside = {"invalid_questions": Replace(asked.invalid_questions(checked)), "failed_questions": Replace(failed)}
+    return materialize(with_prompt(found, generation.instruction).select("query_id", "n_contexts", "prompt")), set_aside
+
+
+def _save_answers(
+    target: Published, prompts: DataFrame, once: dict, generation: Generation, save_every: int, run_id: str | None
+) -> Published:
+    """Make ``answers`` hold just these prompts, generating in instalments for those that it lacks."""
+    saved, pending, gone = target.find("answers"), prompts, None
+    if saved is not None:
+        known, wanted = (rows.withColumn("digest", F.sha2("prompt", 256)) for rows in (saved, prompts))
+        pending = materialize(wanted.join(known, ["query_id", "digest"], "left_anti").drop("digest"))
+        gone = saved.select("query_id").join(prompts, "query_id", "left_anti")
+    shares = _instalments(pending, save_every)
+    for number, share in enumerate(shares, 1):
+        outdated = None
+        if saved is not None:
+            outdated = share.select("query_id").union(gone if number == 1 else gone.limit(0))
+            replaced = saved.select("query_id", "answer").join(share, "query_id", "left_semi")
+            once["replaced_answers"] = Append(replaced) if target.notes.get("unfinished") else Replace(replaced)
+        notes = {"run_id": run_id, "unfinished": number < len(shares)}
+        target, once = target.publish(notes, answers=Append(with_answer(share, generation), outdated), **once), {}
+    return target
+
+
+def _instalments(rows: DataFrame, size: int) -> list[DataFrame]:
+    """The rows in parts of at most ``size``. They are stored in order, so that a part reads little but its own."""
+    count = math.ceil(rows.count() / size)
+    if count <= 1:
+        return [rows]
+    numbered = materialize_table(with_row_number(rows.withColumn("all", F.lit(0)), "all", ["query_id"], "number"))
+    parts = (F.col("number").between(part * size + 1, (part + 1) * size) for part in range(count))
+    return [numbered.where(part).select(*rows.columns) for part in parts]
 
 
 def _parsed(spark: SparkSession, requests: Input, *endpoints: str) -> DataFrame:

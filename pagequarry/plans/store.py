@@ -12,7 +12,7 @@ from pagequarry.operators.store import (
     rejected_uploads,
     upload_receipts,
 )
-from pagequarry.runtime import materialize
+from pagequarry.runtime import job, materialize
 from pagequarry.schemas import DROP_FILES, STORE, STORED_FILES, UPLOADS
 from pagequarry.sources.folders import read_folder
 from pagequarry.sources.publishing import Append, Published, Replace
@@ -25,6 +25,7 @@ def adopt_store(spark: SparkSession, table: str, store: str) -> Published:
     return Published.open(spark, store).adopt({STORE: table})
 
 
+@job
 def bulk_load_folder(
     spark: SparkSession, folder: str, store: str, *, files: Input | None = None, run_id: str | None = None
 ) -> Published:
@@ -45,6 +46,7 @@ def bulk_load_folder(
     )
 
 
+@job
 def apply_uploads(spark: SparkSession, uploads: Input, store: str) -> Published:
     """Upsert an upload log into the store: each file goes under its name, and the greatest ``upload_seq`` wins.
 

@@ -3,13 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pagequarry.functions.lists import list_in_order
+from pagequarry.models.embedders import STAND_IN_EMBEDDER
 from pagequarry.operators import indexing
+from pagequarry.operators.joins import stack
+from pagequarry.operators.results import with_list
+from pagequarry.operators.search import embed_questions, search_vectors
 from pagequarry.plans import index as jobs
+from pagequarry.plans.store import bulk_load_folder
 from pagequarry.queries.folder import Folder
-from pagequarry.schemas import EMBEDDED_CHUNKS, INDEX_METADATA, INDEX_VECTORS, QUESTIONS, STORED_FILES
-from pagequarry.sources.index import open_index, published_index
+from pagequarry.queries.store import DROP_FOLDER
+from pagequarry.runtime import materialize, side_by_side
+from pagequarry.schemas import DROP_FILES, EMBEDDED_CHUNKS, INDEX_METADATA, INDEX_VECTORS, QUESTIONS, STORED_FILES
+from pagequarry.sources.index import EmbedderMismatch, SearchIndex, open_index, published_index
 from pagequarry.sources.publishing import Published
 
+# The name of the model that made the vectors in the tables.
+STORED_EMBEDDER = "stored"
+
 
 def build_index(spark: SparkSession, folder: str) -> DataFrame:
     """The chunks of a fresh index built from the batch, read back from both of its tables."""
@@ -68,6 +79,45 @@ def migrate_chunk_ids(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.migrate_chunk_ids(spark, Folder(spark, folder).writable_index()).read("id_map")
 
 
+def sync_folder_index(spark: SparkSession, folder: str) -> DataFrame:
+    """The chunks of an index that has followed the store through a bulk load, with whether that ``added`` them."""
+    data = Folder(spark, folder)
+    before, store = side_by_side(
+        spark,
+        lambda: jobs.sync_folder_index(spark, data.path(STORED_FILES), data.output()),
+        lambda: bulk_load_folder(spark, DROP_FOLDER, data.writable_store(), files=data.path(DROP_FILES)),
+    )
+    done = jobs.sync_folder_index(spark, store.location, before.location)
+    added = done.read("chunk_changes").where("change = 'added'").select("chunk_id", F.lit(True).alias("added"))
+    return indexing.indexed_chunks(published_index(done)).join(added, "chunk_id", "left").fillna({"added": False})
+
+
+def switch_embedder(spark: SparkSession, folder: str) -> DataFrame:
+    """Each question under both embedders against the indexes of both: its nearest chunks, or that it was refused."""
+    data = Folder(spark, folder)
+    given, questions = data.index(), data.questions()
+    embedded = indexing.one_per_id(given.metadata).join(given.each_vector_once(), "chunk_int_id")
+    old, new, embedded_anew = side_by_side(
+        spark,
+        lambda: jobs.build_index(spark, materialize(embedded), data.output(), embedder=STORED_EMBEDDER),
+        lambda: jobs.switch_embedder(spark, folder, data.output()),
+        lambda: materialize(embed_questions(questions)),
+    )
+
+    def outcome(index: SearchIndex, embedder: str, asked: DataFrame) -> DataFrame:
+        heads = asked.select("query_id", F.lit(index.embedder).alias("index_embedder"))
+        heads = heads.withColumn("question_embedder", F.lit(embedder))
+        try:
+            hits = search_vectors(asked, index, embedder)
+        except EmbedderMismatch:
+            return heads.withColumn("refused", F.lit(True))
+        nearest_first = list_in_order("chunk_int_id", "rank")
+        return with_list(heads.withColumn("refused", F.lit(False)), hits, "query_id", "chunk_int_ids", nearest_first)
+
+    ways = {STORED_EMBEDDER: questions, STAND_IN_EMBEDDER: embedded_anew}
+    return stack(*(outcome(open_index(spark, each.location), *way) for each in (old, new) for way in ways.items()))
+
+
 def index_faults(spark: SparkSession, folder: str) -> DataFrame:
     """Open the index and list every id on which its two tables disagree, or whose vector is bad or repeated."""
     return indexing.index_faults(open_index(spark, folder))

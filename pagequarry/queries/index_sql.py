@@ -1,6 +1,20 @@
 """The results of ``queries.index`` as SQL."""
 
-from pagequarry.queries.shared_sql import CHUNK_ID, KEPT_BATCH, LIVE_CHUNKS, STORED_VECTORS, documents, int_id, usable
+from pagequarry.queries.shared_sql import (
+    CHUNK_ID,
+    KEPT_BATCH,
+    LIVE_CHUNKS,
+    LOADED_STORE,
+    STORED_VECTORS,
+    VALID_QUESTIONS,
+    chunks,
+    documents,
+    embedded,
+    int_id,
+    nearest,
+    pages,
+    usable,
+)
 
 _COPIES = "(select chunk_int_id, count(*) as copies from index_vectors group by chunk_int_id)"
 
@@ -45,6 +59,34 @@ select old_int_id, new_id as chunk_id, {int_id("new_id")} as chunk_int_id,
 from (select chunk_int_id as old_int_id, {CHUNK_ID} as new_id, copies
       from index_metadata left join {_COPIES} using (chunk_int_id))"""
 
+SYNCED_CHUNKS = f"""
+with loaded as ({LOADED_STORE}),
+loaded_pages as ({pages("loaded")}),
+stored_pages as ({pages("stored_files")}),
+new as materialized ({chunks("loaded_pages")})
+select *, chunk_id not in (select chunk_id from ({chunks("stored_pages")})) as added
+from ({embedded("new", "content")})"""
+
+HITS_OR_REFUSALS = f"""
+with winners as (
+    select chunk_int_id, content from index_metadata
+    qualify row_number() over (partition by chunk_int_id order by chunk_id) = 1
+),
+texts as (select query_id, query, top_k from {VALID_QUESTIONS}),
+asked_anew as materialized ({embedded("texts", "query")}),
+old as materialized (select distinct * from {STORED_VECTORS} semi join winners using (chunk_int_id)),
+new as materialized (select chunk_int_id, embedding from ({embedded("winners", "content")})),
+hits as (
+    select 'stored' as name, * from ({nearest(VALID_QUESTIONS, "old", decimals=6)})
+    union all select 'stand_in', * from ({nearest("asked_anew", "new", decimals=6)})
+),
+lists as (select name, query_id, list(chunk_int_id order by rank) as ids from hits group by all),
+names as (select unnest(['stored', 'stand_in']) as name)
+select texts.query_id, own.name as index_embedder, other.name as question_embedder, own.name <> other.name as refused,
+       case when not refused then coalesce(ids, []) end as chunk_int_ids
+from texts cross join names own cross join names other
+left join lists on lists.query_id = texts.query_id and lists.name = own.name"""
+
 INDEX_FAULTS = f"""
 select * from (
     select chunk_int_id, coalesce(copies, 0) as n_vectors, source,

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagequarry.models.embedders import hashing_embedder
+from pagequarry.models.extractors import PDF_HEADER, PDF_HEADER_WITHIN
 from pagequarry.models.naming import session_model
 from pagequarry.operators import chunking, extraction
 from pagequarry.operators.embedding import Embedding, truncation_report, with_embedding
@@ -64,10 +65,11 @@ def ingest_pages(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_pdf_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest the store with a PDF parser, and account for every document: its chunks, and any error that stopped it.
 
-    The parser is named by ``spark.pagequarry.extractor``. By default real PDF files go to PyMuPDF, which the workers
-    then need, and other files are read as text.
+    The parser is named by ``spark.pagequarry.extractor``, and shown in the column ``extractor``. With "pdf", a file
+    without a PDF header is damaged. With "pdf-or-text", for stores that mix both, it is read as text, and its status
+    says so. Real PDF files need PyMuPDF on the workers.
     """
-    data, (_, extractor) = Folder(spark, folder), session_model(spark, "extractor", "pdf-or-text")
+    data, (name, extractor) = Folder(spark, folder), session_model(spark, "extractor", "pdf-or-text")
     files = data.read(STORED_FILES)
     done = jobs.ingest_documents(spark, files, data.output(), ingestion=Ingestion(extractor))
     counts = done.read(EMBEDDED_CHUNKS.name).groupBy("source").agg(F.count("*").alias("n_chunks"))
@@ -76,9 +78,11 @@ def ingest_pdf_documents(spark: SparkSession, folder: str) -> DataFrame:
         F.when(F.col("error").startswith(PermissionError.__name__), "encrypted")
         .when(F.col("error").isNotNull(), "damaged")
         .when(F.col("n_chunks").isNull(), "no_text")
-        .otherwise("ingested")
+        .when(F.contains(F.substring("content", 1, PDF_HEADER_WITHIN), F.lit(PDF_HEADER)), "ingested")
+        .otherwise("read_as_text")
     )
-    return report.select("source", status.alias("status"), "n_chunks", "error").fillna({"n_chunks": 0})
+    columns = ["source", F.lit(name).alias("extractor"), status.alias("status"), "n_chunks", "error"]
+    return report.select(*columns).fillna({"n_chunks": 0})
 
 
 def incremental_ingest(spark: SparkSession, folder: str) -> DataFrame:

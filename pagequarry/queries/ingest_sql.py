@@ -37,7 +37,7 @@ select chunk_id, 'added' as change, source, page_num, chunk_index, embedding fro
 union all
 select chunk_id, 'removed', source, page_num, chunk_index, null from old anti join new using (chunk_id)"""
 
-NEW_VECTORS = f"select chunk_int_id, embedding from ({embedded('index_metadata', 'content')})"
+NEW_VECTORS = f"select chunk_id, chunk_int_id, embedding from ({embedded('index_metadata', 'content')})"
 
 VECTORS_OR_FAILURES = f"""
 select chunk_id, source, length(content) > 4000 as failed, if(failed, [], embedding) as embedding

@@ -10,10 +10,20 @@ from pagequarry.operators.requests import ANSWER_TOP_K, accepted, check_question
 from pagequarry.operators.search import index_of_texts
 from pagequarry.plans import quickstart
 from pagequarry.plans import serving as jobs
+from pagequarry.plans.index import replace_documents
 from pagequarry.plans.store import adopt_store
 from pagequarry.queries.folder import Folder
 from pagequarry.queries.store import DROP_FOLDER
-from pagequarry.schemas import API_REQUESTS, DROP_FILES, INDEX_METADATA, QUESTION_TEXTS, QUESTIONS, STORED_FILES
+from pagequarry.runtime import side_by_side
+from pagequarry.schemas import (
+    API_REQUESTS,
+    DROP_FILES,
+    EMBEDDED_CHUNKS,
+    INDEX_METADATA,
+    QUESTION_TEXTS,
+    QUESTIONS,
+    STORED_FILES,
+)
 
 
 def parse_requests(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,6 +69,26 @@ def answer_questions(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.answer_questions(spark, data.path(QUESTIONS), folder, data.output()).read("answers")
 
 
+def refresh_answers(spark: SparkSession, folder: str) -> DataFrame:
+    """The saved answers once the batch has replaced documents in the index, with whether each was generated anew."""
+    data = Folder(spark, folder)
+    saved, index = side_by_side(
+        spark,
+        lambda: jobs.answer_questions(spark, data.path(QUESTIONS), folder, data.output()),
+        lambda: replace_documents(spark, data.path(EMBEDDED_CHUNKS), data.writable_index()),
+    )
+    done = jobs.refresh_answers(spark, data.path(QUESTIONS), index.location, saved.location)
+    replaced = done.read("replaced_answers").withColumnRenamed("answer", "replaced")
+    return done.read("answers").join(replaced, "query_id", "left").selectExpr(
+        "query_id",
+        "replaced is not null as regenerated",
+        "n_contexts",
+        "prompt",
+        "answer",
+        "coalesce(replaced, answer) as previous_answer",
+    )
+
+
 def answer_with_language_model(spark: SparkSession, folder: str) -> DataFrame:
     """The answer to each embedded question by the model named in ``spark.pagequarry.generator``.
 

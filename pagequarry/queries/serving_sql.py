@@ -1,6 +1,7 @@
 """The results of ``queries.serving`` as SQL."""
 
 from pagequarry.queries.shared_sql import (
+    KEPT_BATCH,
     LOADED_STORE,
     PARSED_REQUESTS,
     STORED_VECTORS,
@@ -46,6 +47,27 @@ QUESTION_RESULTS = f"with wanted as ({valid_questions()}) {_STORED_RESULTS}"
 QUESTION_ANSWERS = f"""
 with wanted as ({valid_questions(3)}) select * exclude (sources) from ({answers("wanted", _STORED_RESULTS)})"""
 
+_REVISED_RESULTS = f"""
+select hits.*, content, source from ({nearest("wanted", "new_vectors")}) hits join new_metadata using (chunk_int_id)"""
+
+REFRESHED_ANSWERS = f"""
+with wanted as ({valid_questions(3)}),
+batch as ({KEPT_BATCH}),
+outdated as (
+    select chunk_int_id from batch union select chunk_int_id from index_metadata semi join batch using (source)
+),
+new_vectors as (
+    select * from {STORED_VECTORS} anti join outdated using (chunk_int_id)
+    union all select chunk_int_id, embedding from batch
+),
+new_metadata as (
+    select * from index_metadata anti join outdated using (chunk_int_id)
+    union all select * exclude (embedding) from batch
+)
+select query_id, new.prompt <> old.prompt as regenerated, new.n_contexts, new.prompt, new.answer,
+       old.answer as previous_answer
+from ({answers("wanted", _REVISED_RESULTS)}) new join ({answers("wanted", _STORED_RESULTS)}) old using (query_id)"""
+
 QUESTION_TEXT_RESULTS = f"with wanted as ({valid_texts()}) select * from ({_TEXT_RESULTS})"
 
 QUESTION_TEXT_ANSWERS = f"with wanted as ({valid_texts(3)}) {answers('wanted', _TEXT_RESULTS)}"

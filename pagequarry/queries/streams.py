@@ -60,6 +60,14 @@ def stream_answers(spark: SparkSession, folder: str) -> DataFrame:
     return Published.open(spark, output).read("answers").drop("sources")
 
 
+def stream_serve_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Every item of the reply to every request in the stream of raw requests, whatever its route."""
+    data = Folder(spark, folder)
+    output = data.output()
+    serving.stream_serve_requests(spark, data.path(API_REQUESTS), folder, output, reembed=True).awaitTermination()
+    return Published.open(spark, output).read("replies")
+
+
 def stream_standing_questions(spark: SparkSession, folder: str) -> DataFrame:
     """The best passages for each saved question among the chunks that have streamed in."""
     data = Folder(spark, folder)

@@ -1,6 +1,7 @@
 """The final results of ``queries.streams`` as SQL, where they are not simply those of a batch job."""
 
 from pagequarry.queries.index_sql import EXTENDED_INDEX
+from pagequarry.queries.serving_sql import GENERATED_ANSWERS, REQUEST_ANSWERS, REQUEST_RESULTS, REQUESTED_VECTORS
 from pagequarry.queries.shared_sql import (
     DISTINCT_HITS,
     LAST_UPLOADS,
@@ -21,6 +22,16 @@ select * from ({embedded("latest_chunks", "content")})"""
 
 INDEX_GROWTH = f"select * exclude (chunk_id, source) from ({EXTENDED_INDEX})"
 
+REPLY_ITEMS = f"""
+with items as (
+    select request_id, text_index + 1 as item, embedding from ({REQUESTED_VECTORS})
+    union all by name select request_id, rank as item, score, content, source from ({REQUEST_RESULTS})
+    union all by name select request_id, 1 as item, answer from ({GENERATED_ANSWERS})
+    union all by name select request_id, 1 as item, answer from ({REQUEST_ANSWERS})
+)
+select request_id, coalesce(item, 0) as item, endpoint, accepted, embedding, score, content, source, answer
+from ({PARSED_REQUESTS}) left join items using (request_id)"""
+
 BEST_NEW_PASSAGES = f"""
 with arrived as (
     select distinct chunk_int_id, chunk_id, source, embedding from embedded_chunks where {usable("embedding")}

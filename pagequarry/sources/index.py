@@ -14,6 +14,17 @@ from pagequarry.sources.tables import conform, read_table, table_path
 _TABLES = (INDEX_VECTORS, INDEX_METADATA)
 
 
+class EmbedderMismatch(ValueError):
+    """Vectors of one embedder were about to meet those of another."""
+
+
+def require_embedder(recorded: str | None, offered: str | None) -> None:
+    """Refuse vectors of another embedder than the ``recorded`` one. Ready-made vectors without a name are trusted."""
+    if offered is not None and offered != recorded:
+        holds = repr(recorded) if recorded else "an embedder that was not named when it was built or adopted"
+        raise EmbedderMismatch(f"the stored vectors are from {holds}, and cannot be used with {offered!r}")
+
+
 def usable_vectors(vectors: DataFrame, dimension: int = DIMENSION) -> DataFrame:
     """The rows whose vector has the right length and only finite values."""
     return vectors.where(is_usable("embedding", dimension))
@@ -37,6 +48,7 @@ class SearchIndex:
     dimension: int = DIMENSION
     sound: bool = False
     version: int = 0
+    embedder: str | None = None
 
     def stored_vectors(self) -> DataFrame:
         """Every usable vector row as it is stored, including repeated rows and those without metadata."""
@@ -62,17 +74,18 @@ def published_index(published: Published) -> SearchIndex:
     """The index in one published version."""
     vectors, metadata = (conform(published.read(table.name), table) for table in _TABLES)
     notes = published.notes
-    return SearchIndex(
-        vectors, metadata, notes.get("dimension", DIMENSION), notes.get("sound", False), published.version
-    )
+    dimension, sound = notes.get("dimension", DIMENSION), notes.get("sound", False)
+    return SearchIndex(vectors, metadata, dimension, sound, published.version, notes.get("embedder"))
 
 
-def open_index(spark: SparkSession, location: str) -> SearchIndex:
+def open_index(spark: SparkSession, location: str, embedder: str | None = None) -> SearchIndex:
     """The latest index published at a location, or the two plain Parquet tables in that folder.
 
-    Raises ``TableError`` if either table is missing, unreadable or has another schema.
+    Raises ``TableError`` if either table is missing, unreadable or has another schema, and ``EmbedderMismatch`` if the
+    index is opened for an ``embedder`` that is not its own.
     """
     published = Published.open(spark, location)
+    require_embedder(published.notes.get("embedder"), embedder)
     if published.version:
         return published_index(published)
     return SearchIndex(*side_by_side(spark, *(partial(read_table, spark, location, table) for table in _TABLES)))
@@ -84,7 +97,11 @@ def open_metadata(spark: SparkSession, location: str) -> DataFrame:
     return published_index(published).metadata if published.version else read_table(spark, location, INDEX_METADATA)
 
 
-def adopt_index(spark: SparkSession, folder: str, index: str) -> Published:
-    """Start a maintained index at ``index`` from the two plain tables in ``folder``, without copying them."""
+def adopt_index(spark: SparkSession, folder: str, index: str, *, embedder: str | None = None) -> Published:
+    """Start a maintained index at ``index`` from the two plain tables in ``folder``, without copying them.
+
+    Name the ``embedder`` of its vectors if it is to be searched by text or extended from documents.
+    """
     open_index(spark, folder)
-    return Published.open(spark, index).adopt({table: table_path(folder, table) for table in _TABLES})
+    paths = {table: table_path(folder, table) for table in _TABLES}
+    return Published.open(spark, index).adopt(paths, {"embedder": embedder})

@@ -59,6 +59,11 @@ def dimension_of(spark: SparkSession, source: Input) -> int:
     return Published.open(spark, source).notes.get("dimension", DIMENSION) if isinstance(source, str) else DIMENSION
 
 
+def embedder_of(spark: SparkSession, source: Input) -> str | None:
+    """The embedder that an input's publishing job noted; None for a plain table."""
+    return Published.open(spark, source).notes.get("embedder") if isinstance(source, str) else None
+
+
 def load_stream(spark: SparkSession, source: Input, table: Table, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that arrive in a folder, or a single file, as a stream with the table's declared schema."""
     if isinstance(source, DataFrame):

@@ -53,11 +53,17 @@ def stream_reindex_uploads(
 
 
 def stream_index_append(
-    spark: SparkSession, chunks: Input, index: str, *, dimension: int = DIMENSION, pace: Pace = Pace()
+    spark: SparkSession,
+    chunks: Input,
+    index: str,
+    *,
+    dimension: int = DIMENSION,
+    embedder: str | None = None,
+    pace: Pace = Pace(),
 ) -> StreamingQuery:
     """Add embedded chunks to the index as they arrive, each id once."""
 
     def add(batch: DataFrame) -> None:
-        append_index(batch.sparkSession, batch, index, dimension=dimension)
+        append_index(batch.sparkSession, batch, index, dimension=dimension, embedder=embedder)
 
     return pace.start(pace.read(spark, chunks, EMBEDDED_CHUNKS), index, "append", add)

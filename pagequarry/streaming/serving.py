@@ -19,28 +19,36 @@ from pagequarry.operators.requests import (
     rejected_requests,
     valid_questions,
 )
-from pagequarry.operators.serving import answer_each
+from pagequarry.operators.serving import answer_each, answered, serve, unanswered
 from pagequarry.plans.serving import search_tables, text_index
 from pagequarry.runtime import materialize
 from pagequarry.schemas import API_REQUESTS, DIMENSION, EMBEDDED_CHUNKS, QUESTIONS
-from pagequarry.sources.index import open_index
+from pagequarry.sources.index import SearchIndex, open_index
 from pagequarry.sources.publishing import Published, Replace
 from pagequarry.sources.tables import Input, load
 from pagequarry.streaming.running import Pace, once_per_key
 
 
 def stream_search(
-    spark: SparkSession, questions: Input, index: str, output: str, *, follow: bool = False, pace: Pace = Pace()
+    spark: SparkSession,
+    questions: Input,
+    index: str,
+    output: str,
+    *,
+    follow: bool = False,
+    embedder: str | None = None,
+    pace: Pace = Pace(),
 ) -> StreamingQuery:
     """Search for embedded questions as they arrive, and append to the tables that ``search_questions`` writes.
 
     The index is opened at the start. With ``follow``, each batch uses the latest complete version, so that a new index
-    needs no restart. Every row records the ``index_version`` that it was searched in.
+    needs no restart. Every row records the ``index_version`` that it was searched in. The stream stops rather than
+    follow the index to another ``embedder``.
     """
-    opened = open_index(spark, index)
+    opened = open_index(spark, index, embedder)
 
     def search(fresh: DataFrame) -> dict[str, DataFrame]:
-        current = open_index(spark, index) if follow else opened
+        current = open_index(spark, index, opened.embedder) if follow else opened
         tables = search_tables(fresh, current)
         return {name: rows.withColumn("index_version", F.lit(current.version)) for name, rows in tables.items()}
 
@@ -60,18 +68,44 @@ def stream_answers(
     pace: Pace = Pace(),
 ) -> StreamingQuery:
     """Answer each arriving request to /answer exactly once, into ``answers`` and ``rejected_requests``."""
-    corpus = text_index(spark, index, reembed, embedding)
-    if reembed:
-        corpus = replace(corpus, vectors=materialize(corpus.vectors))
+    corpus = _loaded_once(spark, index, reembed, embedding)
 
     def answer(fresh: DataFrame) -> dict[str, DataFrame]:
         answers = answer_each(accepted(fresh), "request_id", corpus, embedding, generation)
-        return {"answers": answers, "rejected_requests": rejected_requests(fresh)}
+        failed = unanswered(answers, "request_id")
+        return {"answers": answered(answers), "rejected_requests": rejected_requests(fresh), "failed_requests": failed}
 
     arriving = decode_requests(pace.read(spark, requests, API_REQUESTS).where(F.col("endpoint") == ANSWER))
     return pace.start(arriving, output, "answers", lambda batch: once_per_key(batch, "request_id", output, answer))
 
 
+def stream_serve_requests(
+    spark: SparkSession,
+    requests: Input,
+    index: str,
+    output: str,
+    *,
+    reembed: bool = False,
+    embedding: Embedding = Embedding(),
+    generation: Generation = Generation(),
+    pace: Pace = Pace(),
+) -> StreamingQuery:
+    """Serve all four routes from one stream of raw requests, each request exactly once.
+
+    Every batch appends to ``replies``, with a row per item of a reply, and to ``responses``, with each reply as JSON
+    text. ``rejected_requests`` keeps the malformed requests, and ``failed_requests`` those that could not be served.
+    """
+    corpus = _loaded_once(spark, index, reembed, embedding)
+
+    def reply(fresh: DataFrame) -> dict[str, DataFrame]:
+        served = serve(fresh, corpus, embedding, generation)
+        set_aside = {"rejected_requests": rejected_requests(fresh), "failed_requests": served.failed}
+        return {"replies": served.replies, "responses": served.responses, **set_aside}
+
+    arriving = decode_requests(pace.read(spark, requests, API_REQUESTS))
+    return pace.start(arriving, output, "serve", lambda batch: once_per_key(batch, "request_id", output, reply))
+
+
 def stream_standing_questions(
     spark: SparkSession,
     chunks: Input,
@@ -99,3 +133,8 @@ def stream_standing_questions(
 
     arriving = pace.read(spark, chunks, EMBEDDED_CHUNKS).where(is_usable("embedding", dimension))
     return pace.start(arriving.select(*labels, "embedding"), output, "standing", update)
+
+
+def _loaded_once(spark: SparkSession, index: str, reembed: bool, embedding: Embedding) -> SearchIndex:
+    corpus = text_index(spark, index, reembed, embedding)
+    return replace(corpus, vectors=materialize(corpus.vectors)) if reembed else corpus

@@ -18,7 +18,7 @@ from pagequarry.plans import approximate as jobs
 from pagequarry.queries import approximate
 from pagequarry.queries.folder import Folder
 from pagequarry.queries.shared_sql import STORED_VECTORS, VALID_QUESTIONS
-from pagequarry.schemas import INDEX_VECTORS
+from pagequarry.schemas import INDEX_VECTORS, QUESTIONS
 from tests.support import all_distances, assert_same_table, data_folder, physical_plan, rows_of, run_sql, settings
 
 QUERIES = [
@@ -142,6 +142,12 @@ def test_approximate_search_reaches_its_recall(truth, running):
     assert search_recall(running["approximate_search"].result(), truth) >= 0.9
 
 
+def test_a_question_gets_the_same_hits_alone_as_among_all_others(spark, truth, trained, running):
+    data, only = Folder(spark, truth.folder), f"query_id = {truth.query_ids[1]}"
+    alone = jobs.approximate_search(spark, data.read(QUESTIONS).where(only), trained.location, data.output())
+    assert_same_table(alone.read("hits"), running["approximate_search"].result().where(only))
+
+
 def test_probes_trade_recall_for_work_and_lists_stay_full(spark, truth, trained):
     index, queries = jobs.open_cell_index(spark, trained.location), as_queries(Folder(spark, truth.folder).questions())
     assert search_recall(index.search(queries, 1), truth) <= search_recall(index.search(queries, 10_000), truth) == 1

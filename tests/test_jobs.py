@@ -6,23 +6,26 @@ from pathlib import Path
 
 import pytest
 from pyspark import TaskContext
+from pyspark.sql import functions as F
 
-from pagequarry import cli
+from pagequarry import cli, limits
 from pagequarry.models.embedders import hashing_embedder
+from pagequarry.models.extractors import form_feed_pages
 from pagequarry.operators import chunking
 from pagequarry.operators.embedding import Embedding
 from pagequarry.operators.generation import Generation
 from pagequarry.operators.indexing import index_faults, indexed_chunks, metadata_of, triage
 from pagequarry.operators.ingestion import Ingestion
 from pagequarry.plans import index as maintain
-from pagequarry.plans import ingest, serving, store
+from pagequarry.plans import ingest, keywords, serving, store
 from pagequarry.plans.quickstart import files_to_answers
+from pagequarry.queries import search_sql
 from pagequarry.queries.folder import Folder
 from pagequarry.runtime import estimated_bytes
 from pagequarry.schemas import API_REQUESTS, DOC_PAGES, DROP_FILES, EMBEDDED_CHUNKS, QUESTIONS, STORED_FILES, UPLOADS
-from pagequarry.sources.index import published_index
+from pagequarry.sources.index import EmbedderMismatch, published_index
 from pagequarry.sources.publishing import Published
-from tests.support import assert_same_table, data_folder, physical_plan, rows_of, settings
+from tests.support import assert_same_table, at, data_folder, frame, physical_plan, rows_of, run_sql, settings
 
 
 @pytest.fixture
@@ -37,6 +40,10 @@ def json_lines(published: Published) -> dict[int, dict]:
     return {line["request_id"]: line["response"] for line in lines}
 
 
+def indexed_texts(index: Published) -> list[str]:
+    return [text for (text,) in rows_of(indexed_chunks(published_index(index)), "content")]
+
+
 def test_uploads_leave_receipts_and_rejects_once(spark, data):
     first = store.apply_uploads(spark, data.path(UPLOADS), data.writable_store())
     again = store.apply_uploads(spark, data.path(UPLOADS), first.location)
@@ -144,7 +151,7 @@ def test_incremental_ingest_equals_a_full_one_and_embeds_only_what_is_new(spark,
 
     uploaded = store.apply_uploads(spark, data.path(UPLOADS), data.writable_store())
     full = ingest.ingest_documents(spark, uploaded.location, data.output())
-    thrifty = Ingestion(embedding=Embedding(only_new))
+    thrifty = Ingestion(embedding=Embedding(only_new, name=Embedding().name))
     for _ in range(2):
         after = ingest.ingest_uploads(spark, data.path(UPLOADS), before.location, ingestion=thrifty)
         for name in ("embedded_chunks", "damaged_files"):
@@ -226,9 +233,90 @@ def test_saved_answers_are_not_generated_again(spark, data, awkward, tmp_path):
         run(until_first_save)
     saved = dict(rows_of(Published.open(spark, str(tmp_path)).read("answers"), "query_id", "answer"))
     finished = run(lambda prompts, limit: ["after"] * len(prompts))
-    assert 0 < len(saved) < 6
+    assert len(saved) == 3
     expected = [(query, saved.get(query, "after")) for query in (-3, 1, 2, 5, 6, 8)]
     assert rows_of(finished.read("answers"), "query_id", "answer") == expected
+    assert rows_of(run(lambda prompts, limit: ["anew"] * len(prompts)).read("answers"), "answer") == [("anew",)] * 6
+
+
+def test_a_refresh_generates_only_for_changed_prompts_and_drops_what_is_gone(spark, data, awkward):
+    saved = serving.answer_questions(spark, data.path(QUESTIONS), awkward, data.output())
+    edited = data.read(QUESTIONS).where("query_id <> 5").withColumn("query", F.expr("if(query_id = 2, 'other', query)"))
+    before = rows_of(saved.read("answers"), "query_id", "answer")
+    expected = [(query, "anew" if query == 2 else text) for query, text in before if query != 5]
+    for replaced in ([(2,)], []):
+        generation = Generation(lambda prompts, limit: ["anew"] * len(replaced))
+        done = serving.refresh_answers(spark, edited, awkward, saved.location, generation=generation)
+        assert rows_of(done.read("answers"), "query_id", "answer") == expected
+        assert rows_of(done.read("replaced_answers"), "query_id") == replaced
+
+
+def test_a_reply_that_is_too_large_fails_alone(spark, data, awkward):
+    bodies = ['{"query": "a", "top_k": 1}', '{"query": "a", "top_k": 2147483647}']
+    rows = [(n, at(), None, "/search" if n < 2 else "/answer", bodies[n % 2]) for n in range(4)]
+    requests = frame(spark, API_REQUESTS, rows)
+    longest = max(len(content.encode()) for (content,) in rows_of(data.index().metadata, "content"))
+    with settings(spark, {limits.REPLY_BYTES.key: longest + 200}):
+        searched = serving.search_requests(spark, requests, awkward, data.output(), reembed=True)
+        answered = serving.answer_requests(spark, requests, awkward, data.output(), reembed=True)
+    for done, first in ((searched, 0), (answered, 2)):
+        assert list(json_lines(done)) == [first]
+        assert rows_of(done.read("failed_requests")) == [(first + 1, "reply_too_large")]
+    assert searched.read("results").count() == 1 + data.index().metadata.count()
+
+
+def test_an_index_keeps_its_embedder_and_refuses_any_other(spark, data):
+    other, questions = Embedding(name="other"), data.path(QUESTIONS)
+    index = maintain.switch_embedder(spark, data.location, data.output(), embedding=other).location
+    assert maintain.prune_index(spark, data.path(STORED_FILES), index).notes["embedder"] == "other"
+    chunks = ingest.ingest_pages(spark, data.path(DOC_PAGES), data.output()).location
+    for refused in (
+        lambda: serving.answer_texts(spark, questions, index, data.output()),
+        lambda: serving.search_requests(spark, data.path(API_REQUESTS), index, data.output()),
+        lambda: serving.search_questions(spark, questions, index, data.output(), embedder="stand_in"),
+        lambda: maintain.append_index(spark, chunks, index),
+        lambda: maintain.replace_documents(spark, chunks, index),
+        lambda: maintain.index_uploads(spark, data.path(UPLOADS), index),
+        lambda: maintain.sync_folder_index(spark, data.path(STORED_FILES), index),
+    ):
+        with pytest.raises(EmbedderMismatch, match="'other'.*'stand_in'"):
+            refused()
+    assert Published.open(spark, index).version == 2
+
+
+def test_an_index_follows_a_folder_and_parses_only_what_changed(spark, data, tmp_path):
+    def not_the_same_again(content):
+        assert content != b"same"
+        return form_feed_pages(content)
+
+    # Made-up files; the byte 0xFF stands for damage.
+    states = {
+        "monday": {"same": b"same", "edited": b"one\ftwo", "emptied": b"x", "gone": b"y\f\xff", "broken": b"z"},
+        "tuesday": {"same": b"same", "edited": b"one\fsix", "emptied": b"", "new": b"n", "broken": b"\xff"},
+    }
+    for day, files in states.items():
+        (tmp_path / day).mkdir()
+        for name, content in files.items():
+            (tmp_path / day / f"{name}.pdf").write_bytes(content)
+    index = maintain.sync_folder_index(spark, f"{tmp_path}/monday", data.output(), raw_folder=True).location
+    thrifty = Ingestion(not_the_same_again)
+    for n_changes in (6, 0):
+        done = maintain.sync_folder_index(spark, f"{tmp_path}/tuesday", index, raw_folder=True, ingestion=thrifty)
+        assert indexed_texts(done) == ["n", "one", "same", "six"]
+        assert rows_of(done.read("damaged_files"), "source") == [("broken.pdf",)]
+        assert done.read("chunk_changes").count() == n_changes
+
+    editions = [("/data/edited.pdf", at(days=1), b"ten"), ("/data/edited.pdf", at(), b"old")]
+    done = maintain.index_documents(spark, frame(spark, STORED_FILES, editions), index)
+    assert indexed_texts(done) == ["n", "same", "ten"]
+
+
+def test_keyword_search_over_saved_terms_gives_the_same_hits(spark, data, awkward):
+    terms = keywords.index_terms(spark, awkward, data.output()).location
+    alone = keywords.keyword_search(spark, data.path(QUESTIONS), terms, data.output())
+    fused = keywords.hybrid_search(spark, data.path(QUESTIONS), awkward, terms, data.output())
+    assert_same_table(alone.read("hits"), run_sql(awkward, search_sql.KEYWORD_HITS))
+    assert_same_table(fused.read("hits"), run_sql(awkward, search_sql.FUSED_HITS))
 
 
 def test_a_restart_repeats_no_finished_stage(spark, data, tmp_path):
@@ -263,7 +351,8 @@ def test_retried_tasks_lose_and_double_nothing(spark, data):
 
 def test_the_command_line_runs_jobs_with_their_options(spark, data, awkward, tmp_path, capsys, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda name: spark)
-    cli.main(["ingest-documents", data.path(STORED_FILES), f"{tmp_path}/chunks", "--chunk-size=100", "--overlap=0"])
+    options = ["--extractor=stand-in", "--chunk-size=100", "--overlap=0"]
+    cli.main(["ingest-documents", data.path(STORED_FILES), f"{tmp_path}/chunks", *options])
     cli.main(["build-index", f"{tmp_path}/chunks", f"{tmp_path}/index"])
     cli.main(["run-query", "index.index_faults", awkward, f"{tmp_path}/faults"])
     _, index, faults = (json.loads(line) for line in capsys.readouterr().out.splitlines())

@@ -11,7 +11,7 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from pagequarry.models.embedders import hashing_embedder, onnx_embedder, sentence_embedder
-from pagequarry.models.extractors import pdf_or_text_pages
+from pagequarry.models.extractors import pdf_or_text_pages, pdf_pages
 from pagequarry.models.generators import language_model
 from pagequarry.models.loading import ModelUnavailable, PerWorker
 from pagequarry.models.naming import named_model
@@ -118,13 +118,13 @@ def test_damaged_files_are_reported(spark, awkward):
 
 def test_every_document_is_accounted_for(spark, awkward):
     assert rows_of(ingest.ingest_pdf_documents(spark, awkward), "source", "status", "n_chunks") == [
-        ("Twin.pdf", "ingested", 1),
-        ("a.pdf", "ingested", 4),
-        ("b c%20+é.pdf", "ingested", 1),
+        ("Twin.pdf", "read_as_text", 1),
+        ("a.pdf", "read_as_text", 4),
+        ("b c%20+é.pdf", "read_as_text", 1),
         ("blank.pdf", "no_text", 0),
         ("cut.pdf", "damaged", 0),
         ("half.pdf", "damaged", 1),
-        ("twin.pdf", "ingested", 1),
+        ("twin.pdf", "read_as_text", 1),
     ]
 
 
@@ -133,13 +133,18 @@ def test_pdf_files_go_to_the_parser_and_encrypted_ones_are_refused(monkeypatch):
     monkeypatch.setitem(sys.modules, "pymupdf", library)
     document = library.open.return_value.__enter__.return_value
     document.needs_pass, document.__iter__.return_value = False, [MagicMock(get_text=lambda: "parsed")]
-    assert list(pdf_or_text_pages(b"%PDF-1.7")) == ["parsed"]
+    assert list(pdf_or_text_pages(b"%PDF-1.7")) == list(pdf_or_text_pages(b"\n%PDF-1.7")) == ["parsed"]
     assert list(pdf_or_text_pages(b"one\ftwo")) == ["one", "two"]
     document.needs_pass = True
     with pytest.raises(PermissionError, match="encrypted"):
         list(pdf_or_text_pages(b"%PDF-1.7"))
 
 
+def test_the_pdf_parser_reports_other_content_as_damage(spark):
+    documents = spark.createDataFrame([("a.pdf", b"<html>Not found</html>")], "source string, content binary")
+    assert rows_of(extract(documents, pdf_pages)) == [("a.pdf", 1, None, "ValueError: the file has no PDF header")]
+
+
 def test_pretrained_models_are_loaded_once_and_decoded_greedily(monkeypatch):
     encoders, decoders = MagicMock(), MagicMock()
     monkeypatch.setitem(sys.modules, "sentence_transformers", encoders)
@@ -186,6 +191,12 @@ def test_answers_are_stripped_and_generated_once(spark):
     assert rows_of(answers) == sorted((str(number), f"{number} 9") for number in range(40))
 
 
+def test_prompts_are_dealt_out_evenly_whatever_their_bytes(spark):
+    cores = spark.sparkContext.defaultParallelism
+    answers = with_answer(spark.range(0, 100 * cores, 1, 1).selectExpr("'same' as prompt"))
+    assert rows_of(answers.groupBy(F.spark_partition_id()).count(), "count") == [(100,)] * cores
+
+
 def test_a_generator_must_answer_every_prompt():
     with pytest.raises(ValueError, match="each of 2 prompts"):
         Generation(lambda prompts, limit: ["only one"]).answers(["a", "b"])

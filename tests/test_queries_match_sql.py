@@ -51,6 +51,8 @@ SQL = {
     index.prune_index: index_sql.PRUNED_CHUNKS,
     index.compact_index: index_sql.COMPACTED_INDEX,
     index.migrate_chunk_ids: index_sql.ID_MAP,
+    index.sync_folder_index: index_sql.SYNCED_CHUNKS,
+    index.switch_embedder: index_sql.HITS_OR_REFUSALS,
     index.index_faults: index_sql.INDEX_FAULTS,
     index.vector_dimensions: index_sql.VECTOR_PROFILE,
     index.store_index_coverage: index_sql.STORE_COVERAGE,
@@ -61,6 +63,7 @@ SQL = {
     serving.answer_requests: serving_sql.REQUEST_ANSWERS,
     serving.search_questions: serving_sql.QUESTION_RESULTS,
     serving.answer_questions: serving_sql.QUESTION_ANSWERS,
+    serving.refresh_answers: serving_sql.REFRESHED_ANSWERS,
     serving.search_question_texts: serving_sql.QUESTION_TEXT_RESULTS,
     serving.answer_question_texts: serving_sql.QUESTION_TEXT_ANSWERS,
     serving.files_to_answers: serving_sql.ANSWERS_FROM_FILES,
@@ -95,6 +98,7 @@ SQL = {
     streams.stream_index_append: streams_sql.INDEX_GROWTH,
     streams.stream_search: serving_sql.QUESTION_RESULTS,
     streams.stream_answers: serving_sql.REQUEST_ANSWERS,
+    streams.stream_serve_requests: streams_sql.REPLY_ITEMS,
     streams.stream_standing_questions: streams_sql.BEST_NEW_PASSAGES,
     streams.stream_request_counts: streams_sql.HOURLY_LOAD,
     streams.stream_request_outcomes: streams_sql.REQUEST_OUTCOMES,

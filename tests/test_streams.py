@@ -1,5 +1,6 @@
 """Each stream ends as its batch counterpart does, whatever the order of arrival, the repeats and the restarts."""
 
+import json
 import random
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
@@ -10,6 +11,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
+from pagequarry.operators.embedding import Embedding
+from pagequarry.operators.generation import Generation
 from pagequarry.operators.indexing import index_faults, index_growth, indexed_chunks
 from pagequarry.plans.index import append_index
 from pagequarry.queries import ingest_sql, serving_sql, store_sql, streams_sql
@@ -21,7 +24,7 @@ from pagequarry.sources.publishing import Published, TableError
 from pagequarry.streaming import indexing, monitoring, serving
 from pagequarry.streaming.running import Pace
 from tests.awkward_tables import TABLES
-from tests.support import assert_same_table, at, rows_of, run_sql, vector, write_rows
+from tests.support import RAW_DOCUMENTS, assert_same_table, at, rows_of, run_sql, vector, write_rows
 
 
 class CrashAfterPublishing(Pace):
@@ -99,6 +102,15 @@ def answers(delivery: Delivery):
     assert done.read("rejected_requests").count() == 2
 
 
+def all_routes(delivery: Delivery):
+    data = delivery.data
+    done = delivery.through(serving.stream_serve_requests, [API_REQUESTS], data.location, data.output(), reembed=True)
+    delivery.check(done.read("replies"), streams_sql.REPLY_ITEMS)
+    for table, verdict in (("responses", "accepted"), ("rejected_requests", "not accepted")):
+        expected = f"select request_id from ({serving_sql.REQUEST_VERDICTS}) where {verdict}"
+        delivery.check(done.read(table).select("request_id"), expected)
+
+
 def standing_questions(delivery: Delivery):
     data = delivery.data
     done = delivery.through(serving.stream_standing_questions, [EMBEDDED_CHUNKS], data.path(QUESTIONS), data.output())
@@ -116,6 +128,7 @@ def request_outcomes(delivery: Delivery):
 
 
 STREAMS = [
+    all_routes,
     answers,
     reindex,
     index_append,
@@ -152,17 +165,35 @@ def test_a_newer_edition_removes_the_old_chunks_and_a_late_one_brings_none_back(
         assert [text for (text,) in rows_of(indexed_chunks(index), "content")] == expected
 
 
-def test_raw_files_are_indexed_as_they_land(spark, tmp_path):
-    (tmp_path / "in").mkdir()
-    for name in ("a.pdf", "b c%.pdf", "c.txt"):
-        (tmp_path / "in" / name).write_text(name)
-    pace = Pace(files_per_batch=1)
-    indexing.stream_ingest(spark, f"{tmp_path}/in", f"{tmp_path}/index", raw_folder=True, pace=pace).awaitTermination()
+def test_raw_files_are_indexed_as_they_land(spark, raw_folder, tmp_path):
+    pace = Pace(files_per_batch=4)
+    indexing.stream_ingest(spark, str(raw_folder), f"{tmp_path}/index", raw_folder=True, pace=pace).awaitTermination()
     index = published_index(Published.open(spark, f"{tmp_path}/index"))
-    assert rows_of(index.metadata, "source") == [("a.pdf",), ("b c%.pdf",)]
+    assert rows_of(index.metadata, "source", "content") == [(name, name) for name in RAW_DOCUMENTS]
     assert index.version == 2 and index.sound and index_faults(index).isEmpty()
 
 
+def test_a_request_on_which_a_model_fails_stops_no_other(spark, awkward, tmp_path):
+    def fussy(model):
+        def call(texts, *options):
+            assert not any("poison" in text for text in texts)
+            return model(texts, *options)
+
+        return call
+
+    bodies = {"/embed": '"texts": ["a", "%s"]', "/search": '"query": "%s"', "/answer": '"query": "%s"'}
+    bodies["/generate"] = '"query": "a", "retrieved_contexts": ["%s"]'
+    sent = [(route, "{" + body % word + "}") for word in ("fine", "poison") for route, body in bodies.items()]
+    inbox = write_rows(tmp_path / "in.parquet", API_REQUESTS, [(n, at(), None, *row) for n, row in enumerate(sent)])
+    models = {"embedding": Embedding(fussy(Embedding().model)), "generation": Generation(fussy(Generation().model))}
+    serving.stream_serve_requests(spark, inbox, awkward, f"{tmp_path}/out", reembed=True, **models).awaitTermination()
+    done = Published.open(spark, f"{tmp_path}/out")
+    shapes = [(n, *json.loads(text)) for n, text in rows_of(done.read("responses"))]
+    assert shapes == list(enumerate(["embeddings", "results", "answer", "answer"]))
+    assert rows_of(done.read("failed_requests")) == list(enumerate(["embedder_failed"] * 3 + ["generator_failed"], 4))
+    assert rows_of(done.read("replies").where("request_id >= 4"), "item") == [(0,)] * 4
+
+
 def test_a_running_search_follows_new_index_versions(spark, awkward, tmp_path):
     data = Folder(spark, awkward)
     index = data.writable_index()

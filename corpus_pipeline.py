@@ -24,7 +24,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the lines that occur earlier in the corpus, and drop the documents of which that leaves nothing."""
+    """Cut the lines and long passages that occur earlier, and drop the documents of which that leaves nothing."""
     cut = remove_repeated_units(docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("row")))
     cut = cut.where((F.size("removed") == 0) | F.col("text").rlike(r"(?U)\S"))
     changed = {"text": F.col("text"), "n_chars": F.length("text").cast("bigint")}

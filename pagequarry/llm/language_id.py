@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from pagequarry.llm.frames import add_columns, store
 from pagequarry.llm.parcels import mix
-from pagequarry.llm.texts import as_bytes, changes, from_bytes, offsets_of, ranges
+from pagequarry.llm.texts import as_bytes, as_code_points, changes, from_bytes, offsets_of, ranges
 from pagequarry.operators.arrays import to_lists
 from pagequarry.operators.joins import lookup
 from pagequarry.runtime import spread
@@ -136,12 +136,11 @@ def _letters() -> np.ndarray:
 
 
 def _split(texts: pa.Array) -> _Words:
-    decoded = [text.decode(errors="replace") for text in texts.cast(pa.large_binary()).fill_null(b"").to_pylist()]
-    offsets = offsets_of(np.array([len(text) + 1 for text in decoded], np.int64)) + 1
-    letters = _letters().take(np.frombuffer(f" {' '.join(decoded)} ".encode("utf-32-le"), np.uint32))
+    points, offsets, _ = as_code_points(texts)
+    letters = _letters().take(points)
     inside = letters != 0
     starts = np.flatnonzero(inside[1:] > inside[:-1]) + 1
-    rows = np.repeat(np.arange(len(decoded)), np.diff(np.searchsorted(starts, offsets)))
+    rows = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(starts, offsets), append=len(starts)))
     # A spelling runs up to the next word, so it ends in zeros.
     words = from_bytes(letters, np.r_[starts, len(letters)]).dictionary_encode()
     return _Words(rows, starts - offsets[rows], words.indices.to_numpy(), words.dictionary)

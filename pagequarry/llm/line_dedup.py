@@ -1,80 +1,142 @@
-"""Removing repeated lines or paragraphs from a corpus by their digests."""
+"""Removing repeated lines or paragraphs from a corpus by their digests.
 
-import re
+A passage that is pasted into the middle of a line makes no equal line. So stretches of words are units as well. They
+are chosen by their content alone (winnowing; Schleimer et al., 2003), so all copies of a passage have the same ones.
+"""
+
+import sys
 import unicodedata
 from collections.abc import Iterator
+from functools import cache, partial
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_digest
+from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from pagequarry.llm.frames import add_columns, map_blocks, store, with_spans
+from pagequarry.llm.parcels import mix
+from pagequarry.llm.texts import as_bytes, as_code_points, changes, decoded, from_bytes, sliding_minima
 from pagequarry.operators.joins import lookup
 from pagequarry.runtime import spread
 
-# A unit includes the line breaks that end it. Paragraphs are parted by blank lines.
-_UNITS = {
-    "line": re.compile(r"[^\n]+\n?"),
-    "paragraph": re.compile(r"(?:^[^\S\n]*+\S[^\n]*+\n?)++(?:[^\S\n]*+\n)*+", re.MULTILINE),
-}
+# The number of line breaks between two words that puts them into different units.
+_BREAKS = {"line": 1, "paragraph": 2}
+# A stretch has this share of the words of the shortest passage. Above a half, those of one passage leave no gap.
+_STRETCH_SHARE = 0.7
 
 
 def remove_repeated_units(
-    docs: DataFrame, unit: str = "line", min_words: int = 5, rank: Column | None = None
+    docs: DataFrame, unit: str = "line", min_words: int = 5, passage_words: int | None = 50, rank: Column | None = None
 ) -> DataFrame:
     """Keep only the earliest occurrence in the corpus of each ``unit``, "line" or "paragraph".
 
     Units are compared without regard to case, Unicode form and white space. Those of fewer than ``min_words`` words
     repeat by chance, and stay. The earliest has the smallest numeric ``rank`` (null is last), then doc_id, then offset.
+    A repeated passage of at least ``passage_words`` words is removed wherever it lies, but for at most three tenths of
+    that many at either end. With None, only whole units are.
 
     Every row is returned with all its columns, the remaining ``text``, and ``removed``: the (start, end) of each
-    removed unit, in code points of the original text. An input column of that name is replaced. Null and empty texts
+    removed run, in code points of the original text. An input column of that name is replaced. Null and empty texts
     stay as they are, and so do rows without an id, which take no part. Rows that share an id count as one document and
     lose the same spans. An empty table gives no rows.
     """
-    spans = repeated_units(docs, unit, min_words, rank)
+    spans = store(repeated_units(docs, unit, min_words, passage_words, rank).select("doc_id", "start", "end"))
 
     def cut(block: pa.RecordBatch) -> list:
-        return [list(map(_without, _texts(block), block["removed"].to_pylist()))]
-
-    return add_columns(with_spans(docs, spans, "removed"), cut, "text string")
+        runs = list(map(_joined, block["removed"].to_pylist()))
+        texts = list(map(_without, decoded(block["text"]), runs))
+        return [pa.array(texts, mask=np.asarray(block["text"].is_null())), runs]
 
+    schema = "text string, removed array<struct<start: bigint, end: bigint>>"
+    return add_columns(with_spans(docs, spans, "removed"), cut, schema)
 
-def repeated_units(docs: DataFrame, unit: str = "line", min_words: int = 5, rank: Column | None = None) -> DataFrame:
-    """(doc_id, start, end) of what ``remove_repeated_units`` removes, with first_doc_id and first_start."""
-    if unit not in _UNITS:
-        raise ValueError(f"unit must be one of {sorted(_UNITS)}, not {unit!r}")
-    pattern = _UNITS[unit]
-
-    def digest_units(block: pa.RecordBatch) -> Iterator[list]:
-        found = []
-        for row, text in enumerate(_texts(block)):
-            for match in pattern.finditer(text or ""):
-                words = unicodedata.normalize("NFKC", match[0]).casefold().split()
-                if words and len(words) >= min_words:
-                    found.append((row, *match.span(), xxh3_128_digest(" ".join(words).encode())))
-        if found:
-            rows, *columns = map(list, zip(*found))
-            yield [block["rank"].take(rows), block["doc_id"].take(rows), *columns]
 
+def repeated_units(
+    docs: DataFrame, unit: str = "line", min_words: int = 5, passage_words: int | None = 50, rank: Column | None = None
+) -> DataFrame:
+    """(doc_id, start, end) of the units that ``remove_repeated_units`` removes, with first_doc_id and first_start."""
+    if unit not in _BREAKS:
+        raise ValueError(f"unit must be one of {sorted(_BREAKS)}, not {unit!r}")
+    if passage_words is not None and passage_words < 5:
+        raise ValueError("a passage has at least 5 words")
     order = F.lit(0.0) if rank is None else F.coalesce(rank.cast("double"), F.lit(float("inf")))
     ranked = docs.select(order.alias("rank"), F.col("doc_id").cast("bigint"), "text").where("doc_id is not null")
-    schema = "rank double, doc_id bigint, start bigint, end bigint, digest binary"
+    digest_units = partial(_digest_units, breaks=_BREAKS[unit], min_words=min_words, passage_words=passage_words)
+    schema = "rank double, doc_id bigint, start bigint, end bigint, high bigint, low bigint"
     units = store(map_blocks(spread(ranked), digest_units, schema))
-    place = F.struct("rank", "doc_id", "start")
-    firsts = units.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("copies")).where("copies > 1")
-    later = lookup(units, firsts, "digest").where("doc_id != first.doc_id or start != first.start")
-    return later.selectExpr("doc_id", "start", "end", "first.doc_id as first_doc_id", "first.start as first_start")
-
 
-def _texts(block: pa.RecordBatch) -> list[str | None]:
-    raw = block["text"].cast(pa.large_binary()).to_pylist()
-    return [None if text is None else text.decode(errors="replace") for text in raw]
+    # Most digests occur once. Counting finds the others far more cheaply than comparing places would.
+    digest = ["high", "low"]
+    repeated = store(units.groupBy(digest).count().where("count > 1").select(digest))
+    units = store(lookup(units, repeated, digest))
+    firsts = units.groupBy(digest).agg(F.min(F.struct("rank", "doc_id", "start", "end")).alias("first"))
+    later = lookup(units, firsts, digest).where("doc_id != first.doc_id or start >= first.end")
+    return later.selectExpr("doc_id", "start", "end", "first.doc_id as first_doc_id", "first.start as first_start")
 
 
-def _without(text: str | None, spans: list[dict]) -> str | None:
-    if not text or not spans:
-        return text
-    starts, ends = [0, *(span["end"] for span in spans)], [*(span["start"] for span in spans), len(text)]
+@cache
+def _is_space() -> np.ndarray:
+    return np.fromiter(map(str.isspace, map(chr, range(sys.maxunicode + 1))), bool)
+
+
+def _digest_units(block: pa.RecordBatch, breaks: int, min_words: int, passage_words: int | None) -> Iterator[list]:
+    points, text_starts, text_ends = as_code_points(block["text"])
+    edges = np.flatnonzero(np.diff(_is_space().take(points))) + 1
+    starts, ends = edges[::2], edges[1::2]
+    if not len(starts):
+        return
+    hashes, rows = _word_hashes(points, starts), np.searchsorted(text_starts, starts, "right") - 1
+
+    # A unit reaches from the start of its first line over the line breaks that end it.
+    line_starts = np.flatnonzero(points == ord("\n")) + 1
+    lines = np.searchsorted(line_starts, starts, "right") - 1
+    first = np.flatnonzero(changes(rows) | (np.diff(lines, prepend=0) >= breaks))
+    stop = np.r_[first[1:], len(starts)]
+    begin = line_starts[lines[first]]
+    finish = line_starts[lines[first] + 1] if breaks == 1 else np.r_[begin[1:], len(points)]
+    units = np.array([first, stop, begin, np.minimum(finish, text_ends[rows[first]])])[:, stop - first >= min_words]
+    if passage_words:
+        first, stop = _stretches(hashes, rows, passage_words)
+        finish = ends[stop - 1] + (points[ends[stop - 1]] == ord(" "))
+        units = np.hstack([units, [first, stop, starts[first], finish]])
+
+    first, stop, begin, finish = units
+    words, rows = memoryview(hashes), rows[first]
+    digests = b"".join(map(xxh3_128_digest, map(words.__getitem__, map(slice, first.tolist(), stop.tolist()))))
+    places = [begin - text_starts[rows], finish - text_starts[rows]]
+    yield [*block.select(["rank", "doc_id"]).take(rows).columns, *places, *np.frombuffer(digests, ("<i8", 2)).T]
+
+
+def _word_hashes(points: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The hash of each word's normal form. The distinct spellings are normalised together, one to a line."""
+    words = from_bytes(points, np.r_[starts, len(points)]).dictionary_encode()
+    spellings = as_bytes(words.dictionary)[0].tobytes().decode("utf-32-le").split()
+    normal = unicodedata.normalize("NFKC", "\n".join(spellings)).casefold().encode().split(b"\n")
+    return np.fromiter(map(xxh3_64_intdigest, normal), np.uint64).view(np.int64)[words.indices.to_numpy()]
+
+
+def _stretches(hashes: np.ndarray, rows: np.ndarray, passage_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first and the end word of the chosen stretches: of those in any passage, the one whose start hashes least."""
+    size, n_passages = round(_STRETCH_SHARE * passage_words), max(len(hashes) - passage_words + 1, 0)
+    draws = mix(hashes + mix(np.roll(hashes, -1) + mix(np.roll(hashes, -2)))) << 32 | np.arange(len(hashes))
+    within_text = rows[:n_passages] == rows[passage_words - 1 :]
+    first = sliding_minima(draws, passage_words - size + 1)[:n_passages][within_text] & 0xFFFFFFFF
+    return first[changes(first)], first[changes(first)] + size
+
+
+def _joined(spans: list[dict]) -> list[dict]:
+    """Sorted spans, with those that touch or overlap as one."""
+    runs = []
+    for span in spans:
+        if runs and span["start"] <= runs[-1]["end"]:
+            runs[-1]["end"] = max(runs[-1]["end"], span["end"])
+        else:
+            runs.append(span)
+    return runs
+
+
+def _without(text: str, runs: list[dict]) -> str:
+    starts, ends = [0, *(run["end"] for run in runs)], [*(run["start"] for run in runs), len(text)]
     return "".join(text[start:end] for start, end in zip(starts, ends))

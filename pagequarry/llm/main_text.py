@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from pagequarry.llm.frames import add_columns
+from pagequarry.llm.texts import decoded
 from pagequarry.runtime import spread
 
 # HTML elements by their part in a page.
@@ -58,8 +59,7 @@ def extract_main_text(pages: DataFrame, keep: Sequence[str] | None = None) -> Da
     """
 
     def extract(block: pa.RecordBatch) -> list:
-        raw = block["html"].cast(pa.large_binary()).fill_null(b"").to_pylist()
-        return [[main_text(html.decode(errors="replace")) for html in raw]]
+        return [list(map(main_text, decoded(block["html"])))]
 
     return add_columns(spread(pages), extract, "text string", sized_by="html", keep=keep)
 

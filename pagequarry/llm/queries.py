@@ -63,7 +63,7 @@ def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document without the lines that occur earlier in the corpus, and where in its text those were."""
+    """Every document without the lines and long passages that occur earlier in the corpus, and where those were."""
     docs = remove_repeated_units(_texts(spark, folder))
     return docs.select("doc_id", "text", *_removal_totals(), "removed")
 

@@ -27,7 +27,7 @@ from pagequarry.llm.suffix_runs import (
     merge_runs,
     sort_order,
 )
-from pagequarry.llm.texts import as_bytes, changes, from_bytes, offsets_of, ranges, slices
+from pagequarry.llm.texts import as_bytes, changes, from_bytes, offsets_of, ranges, slices, sliding_minima
 from pagequarry.operators.arrays import to_lists
 from pagequarry.runtime import spread
 
@@ -125,10 +125,8 @@ def _anchors(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarr
     firsts, anchors, places = [], [], np.arange(_WINDOWS_AT_ONCE + choices, dtype=np.uint64)
     for base in range(0, n_windows, _WINDOWS_AT_ONCE):
         words = _words(data[base : base + _WINDOWS_AT_ONCE + size - 1]).copy()
-        least = (words[:-WORD] * _MULTIPLIERS[0] + words[WORD:]) * _MULTIPLIERS[1]
-        least, covered = least & ~_PLACE_MASK | places[: len(least)], 1
-        while step := min(covered, choices - covered):
-            least, covered = np.minimum(least[:-step], least[step:]), covered + step
+        hashes = (words[:-WORD] * _MULTIPLIERS[0] + words[WORD:]) * _MULTIPLIERS[1]
+        least = sliding_minima(hashes & ~_PLACE_MASK | places[: len(hashes)], choices)
         moves = np.r_[0, np.flatnonzero(least[1:] != least[:-1]) + 1]
         firsts.append(base + moves)
         anchors.append(base + (least[moves] & _PLACE_MASK).astype(np.int64))

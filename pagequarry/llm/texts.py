@@ -48,6 +48,26 @@ def changes(*columns: np.ndarray) -> np.ndarray:
     return changed
 
 
+def sliding_minima(values: np.ndarray, size: int) -> np.ndarray:
+    """The least of every ``size`` consecutive values."""
+    covered = 1
+    while step := min(covered, size - covered):
+        values, covered = np.minimum(values[:-step], values[step:]), covered + step
+    return values
+
+
+def decoded(texts: pa.Array) -> list[str]:
+    """The texts as strings. A null is empty, and bytes that are not UTF-8 become replacement characters."""
+    return [text.decode(errors="replace") for text in texts.cast(pa.large_binary()).fill_null(b"").to_pylist()]
+
+
+def as_code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The code points of all texts, with a line break before and after each, and where each text starts and ends."""
+    strings = decoded(texts)
+    bounds = offsets_of(np.fromiter(map(len, strings), np.int64) + 1)
+    return np.frombuffer("\n".join(["", *strings, ""]).encode("utf-32-le"), np.uint32), bounds[:-1] + 1, bounds[1:]
+
+
 def as_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts, and the offsets that part them. A null is empty."""
     texts = texts.cast(pa.large_binary()).fill_null(b"")

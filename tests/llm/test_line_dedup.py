@@ -11,13 +11,14 @@ LINE = "the same five words here"
 def test_only_the_earliest_occurrence_of_a_line_stays(spark, either_plan):
     texts = ["\n".join([*(prose(seed * at % 41, 3 + at) for at in range(7)), LINE]) for seed in range(60)]
     texts += [*ODD_TEXTS, f"{LINE}\n" * 20_000]
-    found, seen = by_id(remove_repeated_units(documents(spark, texts))), set()
+    found, seen = by_id(remove_repeated_units(documents(spark, texts), passage_words=None)), set()
     for doc_id, text in enumerate(texts):
         kept, removed, start = "", [], 0
         for line in (text or "").split("\n"):
             end, words = min(start + len(line) + 1, len(text or "")), tuple(line.lower().split())
             if words in seen and len(words) >= 5:
-                removed.append({"start": start, "end": end})
+                touches = removed and removed[-1]["end"] == start
+                removed.append({"start": removed.pop()["start"] if touches else start, "end": end})
             else:
                 kept += (text or "")[start:end]
             seen.add(words)
@@ -25,6 +26,20 @@ def test_only_the_earliest_occurrence_of_a_line_stays(spark, either_plan):
         assert (found[doc_id]["text"], found[doc_id]["removed"]) == (text and kept, removed)
 
 
+def test_a_passage_pasted_into_other_lines_is_removed_and_nothing_else(spark):
+    passages = [prose(seed, 50 + 7 * seed) for seed in range(20)]
+    around = [(f"{prose(100 + at, at)} <{at} ", f" {at}> {prose(200 + at, 70)}") for at in range(60)]
+    texts = [before + passages[at % 20] + after for at, (before, after) in enumerate(around)]
+    found = by_id(remove_repeated_units(documents(spark, [*texts, "a b " * 5000, *ODD_TEXTS])))
+    assert [found[doc_id]["text"] for doc_id in range(20)] == texts[:20]
+    for doc_id, (before, after) in list(enumerate(around))[20:]:
+        text, [run] = texts[doc_id], found[doc_id]["removed"]
+        assert len(before) <= run["start"] < run["end"] <= len(text) - len(after) + 1
+        assert len(text[len(before) : run["start"]].split()) <= 15 >= len(text[run["end"] : -len(after)].split())
+        assert found[doc_id]["text"] == text[: run["start"]] + text[run["end"] :]
+    assert 35 <= len(found[60]["text"].split()) <= 55
+
+
 def test_case_width_and_spacing_are_ignored_and_offsets_count_code_points(spark):
     docs = documents(spark, [f"x\n{LINE}", "🙂é\n  THE same\tﬁve words  here\r\nend"])
     assert rows_of(repeated_units(docs)) == [(1, 3, 31, 0, 2)]

@@ -19,6 +19,8 @@ from pagequarry.llm.texts import as_bytes
 from tests.llm.samples import DOCS, ODD_TEXTS, documents, prose, tokenizer_file
 from tests.support import rows_of
 
+SCRAPS = [*" \n\t.,'s1aé\u00a0\u2003\x1c", "  ", "<|endoftext|>"]
+
 
 @cache
 def definition(name: str = "byte_bpe_50k.json") -> tuple[str, Tokenizer]:
@@ -40,7 +42,7 @@ def sequence_sizes(pieces: list[dict]) -> list[int]:
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.text(max_size=3) | st.sampled_from([*" \n\t.,'s1aé\u00a0\u2003\u00a0\u2003\x1c", "  ", "<|endoftext|>"])).map("".join))
+@given(st.lists(st.text(max_size=3) | st.sampled_from(SCRAPS)).map("".join))
 def test_tokenizing_by_segments_equals_tokenizing_the_whole(text):
     encoder, may_cut = _tokenizer(definition()[0])
     assert encoder(*as_bytes(pa.array([text])), may_cut)[0].tolist() == token_ids(text)

@@ -107,7 +107,7 @@ def test_clustered_vectors_need_few_lists_and_few_dimensions(spark):
 
     rows = index.rows.toArrow()
     scanner, all_lists = ListScanner(rows, index.rotation, 5, False, 16, 2.1), list(range(len(index.centres)))
-    scanner(pa.table({"id": rows["id"][:9], "vector": rows["vector"][:9], "to_beat": [0.85] * 9, "lists": [all_lists] * 9}))
+    scanner(rows[:9].append_column("to_beat", pa.array([0.85] * 9)).append_column("lists", pa.array([all_lists] * 9)))
     assert scanner.pairs == 9 * 1800 and scanner.values_read < 0.3 * 96 * scanner.pairs
 
 

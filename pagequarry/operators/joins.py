@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from pagequarry import limits
-from pagequarry.runtime import fits_broadcast, looks_small, materialize, materialize_table, rereadable
+from pagequarry.runtime import fits_broadcast, looks_small, materialize_table, rereadable
 
 _MOST_HOT_KEYS = 10_000
 
@@ -74,7 +74,7 @@ def _join_large(rows: DataFrame, table: DataFrame, keys: DataFrame, how: str) ->
     """``keys`` has the join columns of at least the ``rows``."""
     on = keys.columns
     key = F.xxhash64(*(F.col(name).cast(keys.schema[name].dataType) for name in on))
-    counts = materialize(keys.groupBy(key.alias("_key")).agg(F.count("*").alias("_rows")))
+    counts = materialize_table(keys.groupBy(key.alias("_key")).agg(F.count("*").alias("_rows")))
     n_keys, n_rows, largest = counts.agg(F.count("*"), F.sum("_rows"), F.max("_rows")).collect()[0]
     same_key = key == F.col("_key")
     if n_keys <= limits.BROADCAST_KEYS.of(rows):

@@ -132,12 +132,13 @@ def serve(
     found = attach_metadata(search_vectors(questions.where(has_vector), index, embedding.name), index.metadata)
     results = materialize(_hand_out(askers, found, "request_id", RESULT_COLUMNS))
     too_large = oversized_lists(results, "request_id")
+    unsearched = askers.join(questions.where(~has_vector), "query_id", "left_semi").selectExpr("asker as request_id")
 
-    retrieved = with_contexts(apart_from(too_large, sent_to(ANSWER)), apart_from(too_large, results), "request_id")
+    to_answer = apart_from(stack(too_large, unsearched), sent_to(ANSWER))
+    retrieved = with_contexts(to_answer, apart_from(too_large, results), "request_id")
     supplied = sent_to(GENERATE).withColumnRenamed("texts", "contexts")
     prompts = with_prompt(stack(retrieved, supplied), generation.instruction)
     answers = materialize(with_answer(prompts.select("request_id", "prompt"), generation, tolerant=True).drop("prompt"))
-    unsearched = askers.join(questions.where(~has_vector), "query_id", "left_semi").selectExpr("asker as request_id")
     failed = stack(
         failures(stack(vectors.where(~has_vector), unsearched), "embedder_failed"),
         failures(too_large, REPLY_TOO_LARGE),

@@ -18,6 +18,13 @@ _LAST_STEP = 1e-7
 _WIDEST_MARGIN = 35.0
 
 
+class Prior(NamedTuple):
+    """A weight's penalty is half of ``pull`` times its squared distance from ``centre``."""
+
+    centre: float = 0.0
+    pull: float = 1.0
+
+
 class Fit(NamedTuple):
     """Weights by feature name, and the penalized loss that they leave."""
 
@@ -30,25 +37,20 @@ def probability(weights: dict[str, float]) -> Column:
     return 1 / (1 + F.exp(-F.greatest(F.lit(-_WIDEST_MARGIN), F.least(_margin(weights), F.lit(_WIDEST_MARGIN)))))
 
 
-def fit_logistic(
-    examples: DataFrame, features: list[str], label: str, penalty: float = 1.0, prior: dict[str, float] | None = None
-) -> Fit:
-    """The weights that minimize the summed loss plus half ``penalty`` times their squared distance to ``prior``.
-
-    The prior is zero for every weight that it does not name, the intercept included.
-    """
+def fit_logistic(examples: DataFrame, features: list[str], label: str, priors: dict[str, Prior] | None = None) -> Fit:
+    """The weights that minimize the summed logistic loss plus their penalties, the intercept's included."""
     names = [INTERCEPT, *features]
-    centre = np.array([(prior or {}).get(name, 0.0) for name in names])
+    centre, pull = np.array([(priors or {}).get(name, Prior()) for name in names]).T
     weights, step, least = centre, np.zeros(len(names)), np.inf
     for _ in range(_MOST_STEPS):
         trial = weights - step
         loss, gradient, curvature = _derivatives(examples, dict(zip(names, trial.tolist())), label)
-        loss += penalty * np.square(trial - centre).sum() / 2
+        loss += pull @ np.square(trial - centre) / 2
         if loss > least * (1 + 1e-12):
             step = step / 2
             continue
         weights, least = trial, loss
-        step = np.linalg.solve(curvature + penalty * np.eye(len(names)), gradient + penalty * (weights - centre))
+        step = np.linalg.solve(curvature + np.diag(pull), gradient + pull * (weights - centre))
         if np.abs(step).max() < _LAST_STEP:
             return Fit(dict(zip(names, (weights - step).tolist())), loss)
     raise ArithmeticError(f"logistic regression did not converge in {_MOST_STEPS} steps")

@@ -11,7 +11,7 @@ from pagequarry.operators.distances import with_distance
 from pagequarry.operators.indexing import live_ids
 from pagequarry.operators.joins import lookup, lookup_each
 from pagequarry.operators.knn import nearest
-from pagequarry.operators.logistic import INTERCEPT, fit_logistic, probability
+from pagequarry.operators.logistic import INTERCEPT, Prior, fit_logistic, probability
 from pagequarry.operators.ranking import rank_hits
 from pagequarry.operators.requests import as_queries
 from pagequarry.runtime import materialize, materialize_table, spread
@@ -19,9 +19,8 @@ from pagequarry.sources.index import SearchIndex
 
 PAIR = ["query_id", "chunk_int_id"]
 RERANKER_FEATURES = ["score", "rare_terms_shared", "title_terms_shared", "log_length", "log_ordinal"]
-# What is believed without judgements: between unit vectors, the odds of relevance are even at a distance of 0.75.
-_BY_DISTANCE = {INTERCEPT: 3.0, "score": -4.0}
-_PULL_TO_DISTANCE = 4.0
+# Without judgements, only distance counts. How common relevance is remains almost free.
+_BY_DISTANCE = dict.fromkeys(RERANKER_FEATURES, Prior(0, 4)) | {"score": Prior(-4, 4), INTERCEPT: Prior(3, 0.1)}
 
 
 def graded_pairs(labels: DataFrame) -> DataFrame:
@@ -88,7 +87,7 @@ def with_reranker_features(pairs: DataFrame, questions: DataFrame, metadata: Dat
 
 def fit_reranker(examples: DataFrame) -> dict[str, float]:
     """Weights for all features, pulled toward the order by distance, which few or noisy judgements barely move."""
-    return fit_logistic(examples, RERANKER_FEATURES, "relevant", _PULL_TO_DISTANCE, _BY_DISTANCE).weights
+    return fit_logistic(examples, RERANKER_FEATURES, "relevant", _BY_DISTANCE).weights
 
 
 def rerank(pairs: DataFrame, weights: dict[str, float], longest: int) -> DataFrame:

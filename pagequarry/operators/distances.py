@@ -58,6 +58,15 @@ class Points:
         return self.values.astype(np.float32, copy=False)
 
 
+def pair_distances(left: Points, rows: np.ndarray, right: Points, columns: np.ndarray) -> np.ndarray:
+    """The distances between the given rows of two matrices, summed in double."""
+    scores = np.empty(len(rows))
+    for start in range(0, len(rows), _EXACT_PAIRS):
+        part = slice(start, start + _EXACT_PAIRS)
+        scores[part] = row_distances(left.values[rows[part]], right.values[columns[part]])
+    return scores
+
+
 class Copies:
     """The rows of a block that hold the same vector, in the order that settles their ties.
 
@@ -164,9 +173,13 @@ class Distances:
             possible[rows] &= _unbeaten(*(map(rounding.sort_keys, bounds) if rounding else bounds), depth, groups)
         return copies.first(possible, depths) if copies else _marked(possible)
 
+    def possibly_within(self, radius: float) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs whose distance is at most ``radius``, and those that rounding keeps from being ruled out."""
+        return _marked(self._lower <= radius)
+
     def within(self, radius: float) -> tuple[np.ndarray, np.ndarray]:
         """Exactly the pairs whose distance is at most ``radius``."""
-        rows, columns = _marked(self._lower <= radius)
+        rows, columns = self.possibly_within(radius)
         close = self._lower[rows, columns] + 2 * (self._row_slack[rows] + self._column_slack[columns]) <= radius
         unsure = np.flatnonzero(~close)
         close[unsure] = self.exact(rows[unsure], columns[unsure]) <= radius
@@ -174,11 +187,7 @@ class Distances:
 
     def exact(self, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
         """The distances of the given pairs, summed in double."""
-        scores = np.empty(len(rows))
-        for start in range(0, len(rows), _EXACT_PAIRS):
-            part = slice(start, start + _EXACT_PAIRS)
-            scores[part] = row_distances(self._left.values[rows[part]], self._right.values[columns[part]])
-        return scores
+        return pair_distances(self._left, rows, self._right, columns)
 
     def _upper(self, rows: np.ndarray, tolerance: float) -> np.ndarray:
         upper = self._lower[rows]

@@ -12,7 +12,7 @@ from pagequarry.functions.vectors import fingerprint, is_usable
 from pagequarry.operators.arrays import to_matrix
 from pagequarry.operators.blocks import Visits, scan_blocks
 from pagequarry.operators.components import LINK_SCHEMA, Forest, connected_components
-from pagequarry.operators.distances import Distances, Points, strips
+from pagequarry.operators.distances import Distances, Points, pair_distances, strips
 from pagequarry.operators.joins import lookup
 from pagequarry.operators.knn import nearest
 from pagequarry.operators.means import vector_means
@@ -22,6 +22,9 @@ from pagequarry.sources.index import SearchIndex
 
 # Questions whose vectors are at most this far apart are taken for rewordings of each other.
 REWORDING_DISTANCE = 0.25
+_SCREEN_AXES, _ROWS_FOR_AXES = 24, 2048
+# Beyond this share of open pairs, a full matrix product is cheaper than measuring them one by one.
+_MOST_OPEN_SHARE = 0.01
 
 
 def related_sources(index: SearchIndex, count: int = 5) -> DataFrame:
@@ -55,15 +58,35 @@ def question_groups(
 
 def _link_close(distance: float, queries: pa.Table, visits: Visits) -> Iterator[pa.Table]:
     asked, asked_ids = Points(to_matrix(queries["embedding"])), queries["query_id"].to_numpy()
+    axes = _leading_axes(asked.values[:_ROWS_FOR_AXES])
+    asked_shadow = Points(asked.values @ axes)
     for slots, block in visits:
         block = block.sort_by("query_id")
         stored, stored_ids = Points(to_matrix(block["embedding"])), block["query_id"].to_numpy()
-        forest = Forest(asked_ids, stored_ids)
+        forest, stored_shadow = Forest(asked_ids, stored_ids), Points(stored.values @ axes)
         asked_places, stored_places = forest.places(asked_ids), forest.places(stored_ids)
         for strip in strips(slots[np.argsort(asked_ids[slots])], block.num_rows):
             # Links are mutual, so each strip needs only the ids above its first.
             start = np.searchsorted(stored_ids, asked_ids[strip[0]], "right")
             if start < block.num_rows:
-                rows, columns = Distances(asked.take(strip), stored.take(slice(start, None))).within(distance)
+                above = slice(start, None)
+                screen = Distances(asked_shadow.take(strip), stored_shadow.take(above))
+                rows, columns = _close_pairs(asked.take(strip), stored.take(above), screen, distance)
                 forest.connect(asked_places[strip[rows]], stored_places[start + columns])
         yield forest.links()
+
+
+def _leading_axes(vectors: np.ndarray) -> np.ndarray:
+    """Orthonormal columns along which the vectors spread most. Any such axes keep the screen exact."""
+    centred = vectors - vectors.mean(axis=0, dtype=np.float64)
+    return np.linalg.eigh(centred.T @ centred)[1][:, -_SCREEN_AXES:]
+
+
+def _close_pairs(left: Points, right: Points, screen: Distances, distance: float) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs within the distance. Along a few axes no pair is further apart than in all, which rules out most."""
+    rounding = 1e-12 * (left.norms.max() + right.norms.max())
+    rows, columns = screen.possibly_within(distance + rounding)
+    if len(rows) > _MOST_OPEN_SHARE * len(left.norms) * len(right.norms):
+        return Distances(left, right).within(distance)
+    close = pair_distances(left, rows, right, columns) <= distance
+    return rows[close], columns[close]

@@ -126,16 +126,45 @@ SQL = {
     steps.supplied_prompts: steps_sql.SUPPLIED_PROMPTS,
 }
 
-# Between them, these take every plan that is kept for inputs too large to broadcast.
-WITH_LARGE_PLANS = [
-    index.append_index,
-    logs.lost_hit_report,
-    search.search_recent_documents,
-    search.radius_search,
-    search.keyword_search,
-    search.question_groups,
-    serving.answer_requests,
+# These neither look anything up nor search, so they have one plan at every size.
+WITH_ONE_PLAN = [
+    store.list_store,
+    ingest.extract_pages,
+    ingest.chunk_pages,
+    ingest.ingest_documents,
+    ingest.ingest_pages,
+    ingest.embed_texts,
+    ingest.embed_despite_failures,
+    ingest.ingest_report,
+    index.append_vectors,
+    index.migrate_chunk_ids,
+    index.index_faults,
+    index.vector_dimensions,
+    index.store_index_coverage,
+    serving.parse_requests,
+    serving.embed_requests,
+    serving.generate_requests,
+    logs.frequent_questions,
+    steps.source_names,
+    steps.pages_with_words,
+    steps.page_words,
+    steps.stripped_pages,
+    steps.chunk_ordinals,
+    steps.page_windows,
+    steps.flatten_chunks,
+    steps.derived_chunk_ids,
+    steps.index_keys,
+    steps.embed_chunks,
+    steps.embed_queries,
+    steps.scan_embedded_chunks,
+    steps.write_embedded_chunks,
+    steps.project_vectors,
+    steps.dimension_range,
+    steps.valid_hits,
+    steps.context_blocks,
+    steps.supplied_prompts,
 ]
+WITH_LARGE_PLANS = [query for query in SQL if query not in WITH_ONE_PLAN]
 
 
 def name_of(query) -> str:

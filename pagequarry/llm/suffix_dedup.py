@@ -12,6 +12,7 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,7 +30,7 @@ from pagequarry.llm.suffix_runs import (
 )
 from pagequarry.llm.texts import as_bytes, changes, from_bytes, offsets_of, ranges, slices, sliding_minima
 from pagequarry.operators.arrays import to_lists
-from pagequarry.runtime import spread
+from pagequarry.runtime import rereadable, spread
 
 _ANCHOR_BYTES = 2 * WORD
 _WINDOWS_AT_ONCE = 1 << 15
@@ -67,8 +68,9 @@ def repeated_spans(
     """
     if not _ANCHOR_BYTES <= min_bytes <= _WINDOWS_AT_ONCE:
         raise ValueError(f"min_bytes must be between {_ANCHOR_BYTES} and {_WINDOWS_AT_ONCE}")
-    texts = spread(ids_and_texts(docs).where("doc_id is not null"))
-    crowded, total = _survey_anchors(texts, min_bytes, crowd)
+    # Stored rows come in a fixed order, so a task that runs again cuts the same blocks.
+    texts = rereadable(spread(ids_and_texts(docs).where("doc_id is not null")))
+    crowded, total = _measure_anchors(texts, min_bytes, crowd)
     shards, levels = shard_count(docs, total, shard_bytes), 1
     while fan_in**levels < shards:
         levels += 1
@@ -79,14 +81,17 @@ def repeated_spans(
         tasks = deal(runs, "task", -(-shards // band) * band).groupBy("task")
         return tasks.applyInArrow(lambda rows: sorter.merge(rows, next_band), _RUNS if next_band else _SPANS)
 
+    def sort(block: pa.RecordBatch) -> Iterator[list]:
+        return sorter.first_runs(block, crowded.value, TaskContext.get().partitionId(), bands[0])
+
     bands = [fan**level for level in reversed(range(levels))]
-    runs = map_blocks(texts, lambda block: sorter.first_runs(block, crowded.value, bands[0]), _RUNS)
+    runs = map_blocks(texts, sort, _RUNS)
     for band, next_band in zip(bands, [*bands[1:], 0]):
         runs = merged(runs, band, next_band)
     return runs
 
 
-def _survey_anchors(texts: DataFrame, size: int, crowd: int) -> tuple[np.ndarray, int]:
+def _measure_anchors(texts: DataFrame, size: int, crowd: int) -> tuple[np.ndarray, int]:
     """Estimates that balance the sort: the hashes of the crowded anchors, and the number of windows."""
 
     def tally(block: pa.RecordBatch) -> Iterator[list]:
@@ -150,7 +155,7 @@ class _Sorter:
         width = self.size // WORD * WORD + WORD
         return width, width - _ANCHOR_BYTES
 
-    def first_runs(self, block: pa.RecordBatch, crowded: np.ndarray, band: int) -> Iterator[list]:
+    def first_runs(self, block: pa.RecordBatch, crowded: np.ndarray, source: int, band: int) -> Iterator[list]:
         """Sort a block's suffixes into one run per band of shards."""
         data, offsets = as_bytes(block["text"])
         stretches_of_windows, (width, lead_width) = _anchors(data, offsets, self.size), self._widths
@@ -164,26 +169,25 @@ class _Sorter:
             text = forward[anchor] * first_columns(length, width).view(np.uint8)
             before = backward[len(data) - anchor] * first_columns(lead, lead_width).view(np.uint8)
             suffixes = Suffixes(hashes % self.shards, doc_id, place, length, lead, np.zeros_like(lead), text, before)
-            source, in_crowd = int(mix(doc_id[:1] + base)[0]), np.isin(hashes, crowded)
-            spans = []
+            spans, in_crowd = [], np.isin(hashes, crowded)
             if in_crowd.any():
                 left, repeats = self._settle(self._sorted(suffixes[in_crowd], band))
                 suffixes, spans = suffixes[~in_crowd], [repeats]
                 for start, end in slices(left.length + left.lead - self.size + 1, _RUN_SUFFIXES):
                     windows, repeats = self._settle(self._sorted(self._single_windows(left[start:end]), band))
-                    yield _parcels(windows, [repeats], source + start, band)
+                    yield _parcels(windows, [repeats], source, band)
             left, repeats = self._settle(self._sorted(suffixes, band))
             yield _parcels(left, [*spans, repeats], source, band)
 
     def merge(self, rows: pa.Table, next_band: int) -> pa.Table:
         """Merge a task's runs. Return them for the next level, or at the last level all spans found on the way."""
-        spans, runs = [unpack_all(rows["spans"].to_pylist(), 3)], rows["run"].drop_null().to_pylist()
-        left = None
+        runs, left = rows["run"].drop_null().to_pylist(), None
+        spans = [unpack_all(rows["spans"].drop_null().to_pylist(), 4)]
         if runs:
             left, repeats = self._settle(merge_runs(*decode_runs(runs, *self._widths)))
             spans.append(repeats)
         if not next_band:
-            return pa.table(list(np.concatenate(spans, axis=1)), names=["doc_id", "start", "end"])
+            return pa.table(list(np.concatenate(spans, axis=1)[1:]), names=["doc_id", "start", "end"])
         return pa.table(_parcels(left, spans, rows["task"][0].as_py(), next_band), names=rows.column_names)
 
     def _sorted(self, suffixes: Suffixes, band: int) -> Suffixes:
@@ -234,20 +238,24 @@ class _Sorter:
             members = others[(lowest <= shift) & (shift <= highest)]
             _, later = repeats(members, near.lcp < size - shift, lead_lcp < shift)
             least[later], most[later] = np.minimum(least[later], shift), shift
-        spans = np.array([near.doc_id, near.start - most, near.start - least + size])[:, most >= 0]
+        spans = np.array([near.shard, near.doc_id, near.start - most, near.start - least + size])[:, most >= 0]
         return run.thinned(np.flatnonzero(alive)), spans
 
 
 def _parcels(run: Suffixes | None, spans: list[np.ndarray], source: int, band: int) -> list[pa.Array]:
-    """Split a run by band of shards for the exchange. The spans found so far ride along in equal shares."""
-    tasks, runs = [source % band], [None]
+    """Split a run, and the spans (shard, doc_id, start, end) found so far, by band of shards for the exchange.
+
+    A span goes where its suffix would, so what a task is sent means the same if the sender has to run again.
+    """
+    spans, runs = np.concatenate(spans, axis=1), {}
     if run:
         order = np.argsort(run.shard // band, kind="stable")
-        parts = list(stretches(run.shard[order] // band))
-        tasks = [number * band + source % band for number, _ in parts]
-        runs = [front_code(run.thinned(order[part])) for _, part in parts]
-    shares = np.array_split(np.concatenate(spans, axis=1), len(tasks), axis=1)
-    return [pa.array(tasks, pa.int32()), pa.array(runs, pa.binary()), pa.array(map(pack, shares), pa.binary())]
+        runs = {number: front_code(run.thinned(order[part])) for number, part in stretches(run.shard[order] // band)}
+    spans = spans[:, np.argsort(spans[0])]
+    found = {number: pack(spans[:, part]) for number, part in stretches(spans[0] // band)}
+    numbers = sorted(runs.keys() | found.keys())
+    parcels = [pa.array(map(each.get, numbers), pa.binary()) for each in (runs, found)]
+    return [pa.array([number * band + source % band for number in numbers], pa.int32()), *parcels]
 
 
 def _cut(block: pa.RecordBatch) -> list:

@@ -71,7 +71,7 @@ def test_the_sort_finds_exactly_the_repeated_windows(seed, size, with_crowds):
     data, offsets = as_bytes(table["text"])
     anchors = _anchors(data, offsets, size)[2]
     crowded = _anchor_hashes(data, anchors[::3]) if with_crowds and len(anchors) else np.empty(0, np.int64)
-    blocks = [columns for start in (8, 0, 4) for columns in sorter.first_runs(table.slice(start, 4), crowded, 1)]
+    blocks = [columns for start in (8, 0, 4) for columns in sorter.first_runs(table.slice(start, 4), crowded, 0, 1)]
     found = [np.zeros(len(text.encode()), bool) for text in texts]
     for task in range(3 if blocks else 0):
         rows = pa.concat_tables(pa.table(columns, names=["task", "run", "spans"]) for columns in blocks)

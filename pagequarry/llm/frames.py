@@ -13,6 +13,7 @@ from pagequarry.llm.texts import BLOCK_BYTES, text_blocks
 from pagequarry.runtime import materialize_table, ship_package
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_MOST_TASKS = 200_000
 
 
 def column(name: str, of: str | None = None) -> Column:
@@ -90,7 +91,7 @@ def shard_count(rows: DataFrame, total: float | None, per_shard: int) -> int:
 
 def deal(rows: DataFrame, key: str, partitions: int) -> DataFrame:
     """Shuffle rows that are numbered by ``key`` evenly over the partitions; a hash would put several numbers in one."""
-    return rows.repartitionById(partitions, F.col(key))
+    return rows.repartitionById(min(partitions, _MOST_TASKS), F.col(key))
 
 
 def with_spans(docs: DataFrame, spans: DataFrame, name: str) -> DataFrame:

@@ -31,6 +31,12 @@ def lookup_each(rows: DataFrame, *joins: tuple[DataFrame, str | list[str], str])
     return joined
 
 
+def join_back(rows: DataFrame, summary: DataFrame, on: str | list[str]) -> DataFrame:
+    """An inner ``lookup`` of a table that was derived from the ``rows`` by key, and so needs no thinning out."""
+    rows = rereadable(rows)
+    return _join_large(rows, summary, rows[[on] if isinstance(on, str) else on], "inner", thin=False)
+
+
 def matching(table: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows of a stored table that equal a row of ``keys`` in its columns."""
     return _filter(table, keys, "left_semi")
@@ -70,14 +76,14 @@ def _filter(table: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     return table.join(F.broadcast(keys), keys.columns, how).select(*table.columns)
 
 
-def _join_large(rows: DataFrame, table: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+def _join_large(rows: DataFrame, table: DataFrame, keys: DataFrame, how: str, thin: bool = True) -> DataFrame:
     """``keys`` has the join columns of at least the ``rows``."""
     on = keys.columns
     key = F.xxhash64(*(F.col(name).cast(keys.schema[name].dataType) for name in on))
     counts = materialize_table(keys.groupBy(key.alias("_key")).agg(F.count("*").alias("_rows")))
     n_keys, n_rows, largest = counts.agg(F.count("*"), F.sum("_rows"), F.max("_rows")).collect()[0]
     same_key = key == F.col("_key")
-    if n_keys <= limits.BROADCAST_KEYS.of(rows):
+    if thin and n_keys <= limits.BROADCAST_KEYS.of(rows):
         table = table.join(F.broadcast(counts.select("_key")), same_key, "left_semi")
 
     share = max(limits.HOT_KEY_ROWS.of(rows), (n_rows or 0) // _MOST_HOT_KEYS)

@@ -44,6 +44,8 @@ _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _MENU_LINK_SHARE = 0.8
+# A further part of the content has at least this share of the best part's density sum. Notices are dense but short.
+_PART_SHARE = 0.25
 
 
 def extract_main_text(pages: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
@@ -214,15 +216,26 @@ def _sum_of(element: _Element | None) -> float:
 
 
 def _select(elements: list[_Element]) -> None:
-    """Mark the densest subtree under every element that the body reaches without falling below the threshold."""
-    threshold, step = math.inf, elements[0].densest
+    """Mark the densest subtree under every element that the body reaches without falling below the threshold.
+
+    If the best of them lies in an article, that article is the whole content.
+    """
+    threshold, step = math.inf, (best := elements[0].densest)
     while step:
         threshold, step = min(threshold, step.density), step.parent
+    title, is_past_best = None, False
     for element in elements:
         element.reached = element.density >= threshold and (element.parent is None or element.parent.reached)
-        if element.reached and element.density:
-            chosen = element.densest or element
-            (chosen.article or chosen).content = True
+        part = element.densest or element
+        if element.reached and not best.article and part.density_sum >= _PART_SHARE * best.density_sum > 0:
+            part.content = True
+        is_past_best |= element is best
+        if element.tag == "h1" and element.density and (element.container is best or not is_past_best):
+            title = element
+    if best.density_sum:
+        (best.article or best).content = True
+        if title and not (best.article and best.article.holds_story):
+            title.content = True
     for element in elements[1:]:
         is_menu = element.link_tags > 1 and element.link_chars > _MENU_LINK_SHARE * element.chars
         is_menu = is_menu and element.tag in ("div", "ol", "ul") and not element.reached

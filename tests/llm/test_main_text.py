@@ -29,6 +29,9 @@ LAYOUTS = {
     "wrapped in a form": f'<form><div class="with-sidebar"><main>{STORY}</main><aside>{NOISE}</aside></div></form>',
     "interrupted": f'<div><h1>Title</h1><p>{ONE}<div class="adSlot">{NOISE}</div><form>Join <input></form>'
     f'<script>"</p>"</script><p hidden>x</p><!-- y --><ul>{LINKS}</ul><p>{TWO}</div><p class="cookie-notice">{NOISE}',
+    "nameless notices": f"<div>We store small files on your device.</div><div>{STORY}</div><div>Buy our boots</div>",
+    "beside an article": f"<h1>Site</h1><article>{STORY}</article><div><p>{prose(4, 70)}</div>",
+    "title above": f"<div><h1>Site</h1><ul>{LINKS}</ul></div><h1>Title</h1><div><p>{ONE}<p>{TWO}</div>",
     "deep": "<div>" * 5000 + STORY,
 }
 
@@ -66,3 +69,9 @@ def test_the_query_returns_the_article_of_every_sample_page(spark):
         article = re.search("<article>(.*)</article>", page["html"], re.DOTALL)[1]
         text = " ".join(html.unescape(re.sub("<[^>]*>", " ", article)).split())
         assert tuple(found[page["page_id"]].values()) == (page["page_id"], page["url"], text, len(text))
+
+
+def test_density_alone_finds_most_sample_articles():
+    pages = pq.read_table(f"{data_folder('sf0.01')}/pages.parquet")["html"].to_pylist()
+    plain = [re.sub(r"<(/?)(nav|article|footer|div)\b[^>]*", r"<\1div", page) for page in pages]
+    assert sum(main_text(one) == main_text(other) for one, other in zip(pages, plain)) > 0.9 * len(pages)

@@ -26,8 +26,8 @@ class Limit:
 
 # Questions, cell centres and joined tables are broadcast up to this decoded size.
 BROADCAST_BYTES = Limit("broadcastBytes", 64 << 20)
-# Up to this many 8-byte key hashes are broadcast to thin out a large table before it is joined.
-BROADCAST_KEYS = Limit("broadcastKeys", 4_000_000)
+# Up to this many key hashes, about 64 MB as a hash table, are broadcast to thin out a large table before it is joined.
+BROADCAST_KEYS = Limit("broadcastKeys", 1_000_000)
 # A join key is salted only if it has more rows than this.
 HOT_KEY_ROWS = Limit("hotKeyRows", 20_000)
 # The most questions and corpus rows that make up one tile.

@@ -19,7 +19,7 @@ from xxhash import xxh64_intdigest
 from pagequarry.llm.frames import add_columns, ids_and_texts, shard_count, store
 from pagequarry.llm.texts import changes
 from pagequarry.operators.components import LINK_SCHEMA, Forest, connected_components
-from pagequarry.operators.joins import lookup, stack
+from pagequarry.operators.joins import join_back, stack
 from pagequarry.runtime import spread
 
 _SEED = 42
@@ -56,8 +56,8 @@ def near_duplicate_classes(
     roots = connected_components(close_links(distinct, max_distance, cell_variants)).toDF("fingerprint", "root")
     rooted = store(distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint")))
     names = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    classes = lookup(rooted, names, "root").select("fingerprint", "component_id")
-    return lookup(prints, classes, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    classes = join_back(rooted, names, "root").select("fingerprint", "component_id")
+    return join_back(prints, classes, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:

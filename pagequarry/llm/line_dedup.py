@@ -18,7 +18,7 @@ from xxhash import xxh3_64_intdigest, xxh3_128_digest
 from pagequarry.llm.frames import add_columns, map_blocks, store, with_spans
 from pagequarry.llm.parcels import mix
 from pagequarry.llm.texts import as_bytes, as_code_points, changes, decoded, from_bytes, sliding_minima
-from pagequarry.operators.joins import lookup
+from pagequarry.operators.joins import join_back
 from pagequarry.runtime import spread
 
 # The number of line breaks between two words that puts them into different units.
@@ -70,9 +70,9 @@ def repeated_units(
     # Most digests occur once. Counting finds the others far more cheaply than comparing places would.
     digest = ["high", "low"]
     repeated = store(units.groupBy(digest).count().where("count > 1").select(digest))
-    units = store(lookup(units, repeated, digest))
+    units = store(join_back(units, repeated, digest))
     firsts = units.groupBy(digest).agg(F.min(F.struct("rank", "doc_id", "start", "end")).alias("first"))
-    later = lookup(units, firsts, digest).where("doc_id != first.doc_id or start >= first.end")
+    later = join_back(units, firsts, digest).where("doc_id != first.doc_id or start >= first.end")
     return later.selectExpr("doc_id", "start", "end", "first.doc_id as first_doc_id", "first.start as first_start")
 
 

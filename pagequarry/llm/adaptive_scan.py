@@ -6,26 +6,22 @@ distance is too large for it to beat the query's kth best. Only those that pass
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagequarry.llm.frames import add_columns, map_blocks, shard_count, store
+from pagequarry.llm.frames import add_columns, deal, map_blocks, shard_count, store
 from pagequarry.llm.parcels import stretches
 from pagequarry.llm.texts import changes, offsets_of, ranges
-from pagequarry.llm.vector_shards import (
-    BestHits,
-    inner_products,
-    padded_matrix,
-    search_shards,
-    top_hits,
-    usable_vectors,
-)
-from pagequarry.operators.arrays import from_matrix, to_lists
+from pagequarry.llm.vectors import QUERIES_AT_ONCE, BestHits, inner_products, padded_matrix, top_hits, usable_vectors
+from pagequarry.operators.arrays import from_matrix, in_blocks, to_lists
+from pagequarry.operators.joins import stack
 
 _KMEANS_PASSES = 10
 _SAMPLE_ROWS_PER_LIST = 8
@@ -120,7 +116,7 @@ def nearest_neighbours(
             return ListScanner(rows, shared.value.rotation, k, skip_own, block_dimensions, epsilon)
 
         schema = "id bigint, vector array<double>, to_beat double, shard int, lists array<int>"
-        return search_shards(index.rows, map_blocks(asking, route, schema, "vector"), shards, open_shard, "double")
+        return _search_shards(index.rows, map_blocks(asking, route, schema, "vector"), shards, open_shard)
 
     # The nearest list gives each query a score to beat, with which the scans of all other lists start.
     first = store(top_hits(scan(asked.withColumn("to_beat", F.lit(-math.inf)), True), k))
@@ -186,6 +182,31 @@ class ListScanner:
         return asking, found
 
 
+def _search_shards(
+    index: DataFrame, queries: DataFrame, shards: int, open_shard: Callable[[pa.Table], ListScanner]
+) -> DataFrame:
+    """(query_id, vec_id, score) of the hits in each ``shard``. A task holds one shard, and its queries stream past."""
+
+    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+        for batch in batches:
+            for key, part in stretches(2 * batch["shard"].to_numpy().astype(np.int64) + batch["asks"].to_numpy()):
+                yield key, batch[part]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        opened, search = None, None
+        for key, group in groupby(parts(batches), itemgetter(0)):
+            shard, asks = divmod(key, 2)
+            if not asks:
+                opened, search = shard, open_shard(pa.Table.from_batches(map(itemgetter(1), group)))
+            elif shard == opened:
+                for block in in_blocks(map(itemgetter(1), group), QUERIES_AT_ONCE):
+                    yield search(block).to_batch()
+
+    both = stack(index.withColumn("asks", F.lit(0)), queries.withColumn("asks", F.lit(1)))
+    in_order = deal(both, "shard", shards).sortWithinPartitions("shard", "asks")
+    return in_order.mapInArrow(run, "query_id bigint, vec_id bigint, score double")
+
+
 def _with_direction(rows: DataFrame, id_column: str) -> DataFrame:
     usable = usable_vectors(rows, id_column).withColumn("vector", F.col("vector").cast("array<double>"))
     return usable.where(F.exists("vector", lambda value: value != 0))

@@ -5,8 +5,8 @@ negated inner product, from both sides. Exact vectors are then read in the order
 bound lies beyond the kth result.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -14,38 +14,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from pagequarry.llm.frames import add_columns, shard_count, store
+from pagequarry.llm.frames import add_columns, store
 from pagequarry.llm.texts import as_bytes, from_bytes, ranges
-from pagequarry.llm.vector_shards import (
-    BestHits,
-    inner_products,
-    padded_matrix,
-    search_shards,
-    top_hits,
-    usable_vectors,
-)
-
-_SCAN_ROWS = 4096
+from pagequarry.llm.vectors import QUERIES_AT_ONCE, BestHits, inner_products, padded_matrix, top_hits, usable_vectors
+from pagequarry.operators.arrays import in_blocks
+from pagequarry.operators.blocks import Visits, scan_blocks
+
 # Bounds are widened by this share of the largest possible score, which is far more than rounding can move them.
 _ROUNDING = 1e-11
 
 
 @dataclass(frozen=True)
 class VaFile:
-    """``rows`` holds (shard, id, cells, vector); ``marks[dimension]`` are the edges of that dimension's cells."""
+    """``rows`` holds (id, vector, cells); ``marks[dimension]`` are the edges of that dimension's cells."""
 
     rows: DataFrame
     marks: np.ndarray
-    shards: int
     score_type: str
 
 
-def build_va_file(vectors: DataFrame, bits: int = 6, shard_values: int = 1 << 23) -> VaFile:
+def build_va_file(vectors: DataFrame, bits: int = 6) -> VaFile:
     """Index the rows (vec_id, embedding) with ``2 ** bits`` about equally filled cells per dimension, 256 at most.
 
     Integer vectors are scored in 64-bit integers, others in double. Rows take no part if the id or the vector is null,
     a component is null or not finite, or the squared length would overflow that type. Of rows with one id the least
-    vector counts, shorter vectors end in zeros, and other columns are ignored. A shard holds about ``shard_values``.
+    vector counts, shorter vectors end in zeros, and other columns are ignored.
     """
     if not 1 <= bits <= 8:
         raise ValueError("bits must be between 1 and 8")
@@ -53,70 +46,74 @@ def build_va_file(vectors: DataFrame, bits: int = 6, shard_values: int = 1 << 23
     rows = store(_scorable(vectors, "vec_id", score_type))
     inner = F.percentile_approx("col", (np.arange(1, 1 << bits) / (1 << bits)).tolist(), 4 << bits)
     edges = F.concat(F.array(F.min("col")), inner, F.array(F.max("col")))
-    dimensions = sorted(rows.select(F.posexplode("vector")).groupBy("pos").agg(F.count("*"), edges).collect())
-    marks = np.array([edges for _, _, edges in dimensions] or [[0, 0]], np.float64)
+    dimensions = sorted(rows.select(F.posexplode("vector")).groupBy("pos").agg(edges).collect())
+    marks = np.array([edges for _, edges in dimensions] or [[0, 0]], np.float64)
     marks[:, 0], marks[:, -1] = np.minimum(marks[:, 0], 0), np.maximum(marks[:, -1], 0)
-    shards = shard_count(rows, dimensions[0][1] * len(marks) if dimensions else 0, shard_values)
 
     def approximate(block: pa.RecordBatch) -> list:
         matrix = padded_matrix(block["vector"], len(marks))
         cells = np.column_stack([np.searchsorted(own[1:-1], values) for own, values in zip(marks, matrix.T)])
         return [from_bytes(cells.astype(np.uint8).ravel(), np.arange(len(cells) + 1) * len(marks))]
 
-    sharded = rows.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int"))
-    return VaFile(store(add_columns(sharded, approximate, "cells binary", "vector")), marks, shards, score_type)
+    return VaFile(store(add_columns(rows, approximate, "cells binary", "vector")), marks, score_type)
 
 
 def exact_top_k(queries: DataFrame, index: VaFile, k: int, skip_own: bool = False) -> DataFrame:
     """(query_id, rank, vec_id, score): for each row (query_id, embedding) its k highest inner products, or all.
 
     Ties go to the smaller vec_id. With ``skip_own`` a query does not find the row of its own id. Queries are read by
-    the rules of ``build_va_file``, and an empty table on either side gives no rows.
+    the rules of ``build_va_file``, and an empty table on either side gives no rows. The index is never shuffled.
     """
-    every_shard = F.explode(F.sequence(F.lit(0), F.lit(index.shards - 1)))
-    asked = _scorable(queries, "query_id", index.score_type).withColumn("shard", every_shard)
-    open_shard = partial(VaShard, marks=index.marks, k=k, skip_own=skip_own)
-    return top_hits(search_shards(index.rows, asked, index.shards, open_shard, index.score_type), k)
+    marks = index.marks
+
+    def search(asked: pa.Table, visits: Visits) -> Iterator[pa.Table]:
+        searches = []
+        for block in in_blocks(asked.to_batches(), QUERIES_AT_ONCE):
+            matrix = padded_matrix(block["vector"], len(marks))[:, : len(marks)]
+            searches.append((matrix, BestHits(block["query_id"].to_numpy(), k, matrix.dtype)))
+        for _, rows in visits:
+            page = VaPage(rows, marks, k, skip_own)
+            for matrix, best in searches:
+                page.search(matrix, best)
+        yield pa.Table.from_batches([best.to_batch() for _, best in searches])
+
+    asked = store(_scorable(queries, "query_id", index.score_type).withColumnRenamed("id", "query_id"))
+    schema = f"query_id bigint, vec_id bigint, score {index.score_type}"
+    return top_hits(scan_blocks(asked, index.rows, search, schema).rows, k)
 
 
-class VaShard:
-    """Searches one shard for blocks of queries. ``vectors_read`` counts the exact vectors that it had to score."""
+class VaPage:
+    """One block of the file's rows. ``vectors_read`` counts the exact vectors that its searches had to score."""
 
     def __init__(self, rows: pa.Table, marks: np.ndarray, k: int, skip_own: bool):
-        self._marks, self._k, self._skip_own, self._ids = marks, k, skip_own, rows["id"].to_numpy()
-        self._cells = as_bytes(rows["cells"].combine_chunks())[0].reshape(-1, len(marks))
-        self._vectors = padded_matrix(rows["vector"], len(marks))
-        self.vectors_read = 0
-
-    def __call__(self, block: pa.Table) -> BestHits:
-        ids, queries = block["id"].to_numpy(), padded_matrix(block["vector"], len(self._marks))[:, : len(self._marks)]
-        best = BestHits(ids, self._k, queries.dtype)
-        for start in range(0, len(self._ids), _SCAN_ROWS):
-            asking, rows, highest = self._scan(ids, queries.astype(np.float64), start, best.kth_score)
-            rank, depth = ranges(0, np.bincount(asking)), self._k
-            while len(rows):
-                now = rank < depth
-                scores = inner_products(queries, asking[now], self._vectors, rows[now])
-                best.add(asking[now], self._ids[rows[now]], scores)
-                self.vectors_read += int(now.sum())
-                uncertain, depth = ~now & (highest >= best.kth_score[asking]), 2 * depth
-                asking, rows, highest, rank = (values[uncertain] for values in (asking, rows, highest, rank))
-        return best
-
-    def _scan(self, ids: np.ndarray, queries: np.ndarray, start: int, to_beat: np.ndarray) -> tuple:
+        self._k, self._skip_own, self._ids = k, skip_own, rows["id"].to_numpy()
+        cells, dimensions = as_bytes(rows["cells"].combine_chunks())[0].reshape(-1, len(marks)), np.arange(len(marks))
+        low, high = marks[:, :-1][dimensions, cells], marks[:, 1:][dimensions, cells]
+        self._middles, self._reaches = (low + high) / 2, (high - low) / 2 + _ROUNDING * np.abs(marks).max(axis=1)
+        self._vectors, self.vectors_read = padded_matrix(rows["vector"], len(marks)), 0
+
+    def search(self, queries: np.ndarray, best: BestHits) -> None:
+        """Add this block's share of the queries' best hits, reading in steps that double in depth."""
+        asking, rows, highest = self._scan(queries.astype(np.float64), best)
+        rank, depth = ranges(0, np.bincount(asking)), self._k
+        while len(rows):
+            now = rank < depth
+            best.add(asking[now], self._ids[rows[now]], inner_products(queries, asking[now], self._vectors, rows[now]))
+            self.vectors_read += int(now.sum())
+            uncertain, depth = ~now & (highest >= best.kth_score[asking]), 2 * depth
+            asking, rows, highest, rank = (values[uncertain] for values in (asking, rows, highest, rank))
+
+    def _scan(self, queries: np.ndarray, best: BestHits) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The pairs of query and row that the cells leave open, with their highest possible scores, best first."""
-        cells, dimensions = self._cells[start : start + _SCAN_ROWS], np.arange(len(self._marks))
-        low, high = self._marks[:, :-1][dimensions, cells], self._marks[:, 1:][dimensions, cells]
-        slack = _ROUNDING * np.abs(self._marks).max(axis=1)
-        middle, spread = queries @ ((low + high) / 2).T, np.abs(queries) @ ((high - low) / 2 + slack).T
+        middle, spread, to_beat = queries @ self._middles.T, np.abs(queries) @ self._reaches.T, best.kth_score
         if self._skip_own:
-            middle[ids[:, None] == self._ids[start : start + _SCAN_ROWS]] = -np.inf
-        if len(cells) >= self._k:
+            middle[best.query_ids[:, None] == self._ids] = -np.inf
+        if len(self._ids) >= self._k:
             to_beat = np.maximum(to_beat, np.partition(middle - spread, -self._k, axis=1)[:, -self._k])
         highest = middle + spread
         asking, rows = np.nonzero((highest >= to_beat[:, None]) & (highest > -np.inf))
         order = np.lexsort((-highest[asking, rows], asking))
-        return asking[order], start + rows[order], highest[asking, rows][order]
+        return asking[order], rows[order], highest[asking, rows][order]
 
 
 def _scorable(rows: DataFrame, id_column: str, score_type: str) -> DataFrame:

@@ -1,22 +1,14 @@
-"""What both vector searches share: usable rows, meeting queries with shards of an index, and merging their hits."""
-
-from collections.abc import Callable, Iterator
-from itertools import groupby
-from operator import itemgetter
+"""What both vector searches share: the usable rows, exact scores, and keeping the best hits."""
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pagequarry.llm.frames import deal
-from pagequarry.llm.parcels import stretches
 from pagequarry.llm.texts import ranges
-from pagequarry.operators.arrays import in_blocks
-from pagequarry.operators.joins import stack
-from pagequarry.runtime import ship_package
 
-_QUERIES_AT_ONCE = 256
+QUERIES_AT_ONCE = 256
+
 _VALUES_AT_ONCE = 1 << 21
 
 
@@ -49,7 +41,7 @@ class BestHits:
     """The k highest scores so far for each of a block of queries; of equal ones, those with the smaller ids."""
 
     def __init__(self, query_ids: np.ndarray, k: int, dtype: np.dtype):
-        self._query_ids, self._k = query_ids, k
+        self.query_ids, self._k = query_ids, k
         self._hits = (np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, dtype))
         self.kth_score = np.full(len(query_ids), -np.inf)
 
@@ -62,37 +54,7 @@ class BestHits:
 
     def to_batch(self) -> pa.RecordBatch:
         queries, ids, scores = self._hits
-        return pa.record_batch({"query_id": self._query_ids[queries], "vec_id": ids, "score": scores})
-
-
-def search_shards(
-    index: DataFrame,
-    queries: DataFrame,
-    shards: int,
-    open_shard: Callable[[pa.Table], Callable[[pa.Table], BestHits]],
-    score_type: str,
-) -> DataFrame:
-    """(query_id, vec_id, score) of the hits in each ``shard``. A task holds one shard, and its queries stream past."""
-    ship_package(index.sparkSession)
-
-    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
-        for batch in batches:
-            for key, part in stretches(2 * batch["shard"].to_numpy().astype(np.int64) + batch["asks"].to_numpy()):
-                yield key, batch[part]
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        opened, search = None, None
-        for key, group in groupby(parts(batches), itemgetter(0)):
-            shard, asks = divmod(key, 2)
-            if not asks:
-                opened, search = shard, open_shard(pa.Table.from_batches(map(itemgetter(1), group)))
-            elif shard == opened:
-                for block in in_blocks(map(itemgetter(1), group), _QUERIES_AT_ONCE):
-                    yield search(block).to_batch()
-
-    both = stack(index.withColumn("asks", F.lit(0)), queries.withColumn("asks", F.lit(1)))
-    in_order = deal(both, "shard", shards).sortWithinPartitions("shard", "asks")
-    return in_order.mapInArrow(run, f"query_id bigint, vec_id bigint, score {score_type}")
+        return pa.record_batch({"query_id": self.query_ids[queries], "vec_id": ids, "score": scores})
 
 
 def top_hits(hits: DataFrame, k: int) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from pagequarry.llm import queries
 from pagequarry.llm.adaptive_scan import ListScanner, build_rotated_index, nearest_neighbours
-from pagequarry.llm.va_file import VaShard, build_va_file, exact_top_k
+from pagequarry.llm.va_file import VaPage, build_va_file, exact_top_k
+from pagequarry.llm.vectors import BestHits
 from tests.llm.samples import VECTORS
 from tests.support import data_folder, rows_of
 
@@ -62,7 +63,7 @@ def odd_folder(spark, tmp_path_factory) -> str:
     return str(folder)
 
 
-def test_exact_search_equals_brute_force_with_ties_and_odd_rows(spark, odd_folder):
+def test_exact_search_equals_brute_force_with_ties_and_odd_rows(spark, odd_folder, either_plan):
     fixed_point = np.floor(256 * random_vectors(1500).astype(np.float64)).astype(np.int64)
     assert rows_of(queries.top_inner_products(spark, odd_folder)) == brute_force(fixed_point)
 
@@ -70,18 +71,18 @@ def test_exact_search_equals_brute_force_with_ties_and_odd_rows(spark, odd_folde
 @pytest.mark.parametrize("bits", [1, 8])
 def test_exact_search_of_floats_is_exact_however_coarse_the_cells(spark, bits):
     vectors = random_vectors(400)
-    found = exact_top_k(asked(frame(spark, vectors)), build_va_file(frame(spark, vectors), bits, shard_values=1000), 3)
+    found = exact_top_k(asked(frame(spark, vectors)), build_va_file(frame(spark, vectors), bits), 3)
     assert rows_of(found) == brute_force(vectors.astype(np.float64), 3, 1, skip_own=False)
 
 
 def test_exact_search_reads_few_exact_vectors(spark):
     vectors = np.random.default_rng(1).standard_normal((9000, 24)).astype(np.float32)
     index = build_va_file(frame(spark, vectors))
-    rows = index.rows.toArrow().sort_by("id")
-    shard = VaShard(rows, index.marks, 5, skip_own=True)
-    found = shard(rows.take(np.arange(0, 9000, 500))).to_batch()
-    assert found["vec_id"].to_pylist() == [row[2] for row in brute_force(vectors.astype(np.float64), every=500)]
-    assert shard.vectors_read < 0.01 * 18 * 9000
+    page, best = VaPage(index.rows.toArrow(), index.marks, 5, True), BestHits(np.arange(0, 9000, 500), 5, np.float64)
+    page.search(vectors[::500].astype(np.float64), best)
+    expected = brute_force(vectors.astype(np.float64), every=500)
+    assert best.to_batch()["vec_id"].to_pylist() == [row[2] for row in expected]
+    assert page.vectors_read < 0.01 * 18 * 9000
 
 
 def test_approximate_search_with_ties_and_odd_rows(spark, odd_folder):

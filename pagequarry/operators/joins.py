@@ -6,7 +6,7 @@ number of them is broadcast to thin out the other side before it is shuffled, an
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -33,8 +33,15 @@ def lookup_each(rows: DataFrame, *joins: tuple[DataFrame, str | list[str], str])
 
 def join_back(rows: DataFrame, summary: DataFrame, on: str | list[str]) -> DataFrame:
     """An inner ``lookup`` of a table that was derived from the ``rows`` by key, and so needs no thinning out."""
-    rows = rereadable(rows)
-    return _join_large(rows, summary, rows[[on] if isinstance(on, str) else on], "inner", thin=False)
+    rows, on = rereadable(rows), [on] if isinstance(on, str) else on
+    key = _key_hash(rows[on])
+    return _salted_join(rows, summary, on, "inner", key, hot_keys(rows.select(key.alias("_key"))))
+
+
+def hot_keys(keys: DataFrame) -> DataFrame:
+    """The rows of stored ``keys`` that come too often for one task, with the ``_ways`` to split each."""
+    counts = keys.groupBy(keys.columns).agg(F.count("*").alias("_rows"))
+    return materialize_table(_too_frequent(counts, _largest_share(keys, keys.count())).repartition(1))
 
 
 def matching(table: DataFrame, keys: DataFrame) -> DataFrame:
@@ -76,22 +83,34 @@ def _filter(table: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     return table.join(F.broadcast(keys), keys.columns, how).select(*table.columns)
 
 
-def _join_large(rows: DataFrame, table: DataFrame, keys: DataFrame, how: str, thin: bool = True) -> DataFrame:
+def _join_large(rows: DataFrame, table: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     """``keys`` has the join columns of at least the ``rows``."""
-    on = keys.columns
-    key = F.xxhash64(*(F.col(name).cast(keys.schema[name].dataType) for name in on))
+    key = _key_hash(keys)
     counts = materialize_table(keys.groupBy(key.alias("_key")).agg(F.count("*").alias("_rows")))
     n_keys, n_rows, largest = counts.agg(F.count("*"), F.sum("_rows"), F.max("_rows")).collect()[0]
-    same_key = key == F.col("_key")
-    if thin and n_keys <= limits.BROADCAST_KEYS.of(rows):
-        table = table.join(F.broadcast(counts.select("_key")), same_key, "left_semi")
-
-    share = max(limits.HOT_KEY_ROWS.of(rows), (n_rows or 0) // _MOST_HOT_KEYS)
+    if n_keys <= limits.BROADCAST_KEYS.of(rows):
+        table = table.join(F.broadcast(counts.select("_key")), key == F.col("_key"), "left_semi")
+    share = _largest_share(rows, n_rows or 0)
     if (largest or 0) <= share:
-        return rows.join(_shuffled(table), on, how)
+        return rows.join(_shuffled(table), keys.columns, how)
+    return _salted_join(rows, table, keys.columns, how, key, _too_frequent(counts, share))
+
+
+def _key_hash(keys: DataFrame) -> Column:
+    return F.xxhash64(*(F.col(column.name).cast(column.dataType) for column in keys.schema))
+
+
+def _largest_share(rows: DataFrame, n_rows: int) -> int:
+    """No more than ``_MOST_HOT_KEYS`` keys can each have more rows than this, which bounds their broadcast."""
+    return max(limits.HOT_KEY_ROWS.of(rows), n_rows // _MOST_HOT_KEYS)
+
+
+def _too_frequent(counts: DataFrame, share: int) -> DataFrame:
+    return counts.withColumn("_ways", F.ceil(F.col("_rows") / share)).where("_ways > 1").drop("_rows")
+
 
-    # No more than _MOST_HOT_KEYS keys can each exceed that share of the rows, which bounds the broadcast.
-    hot = F.broadcast(counts.select("_key", F.ceil(F.col("_rows") / share).alias("_ways")).where("_ways > 1"))
+def _salted_join(rows: DataFrame, table: DataFrame, on: list[str], how: str, key: Column, hot: DataFrame) -> DataFrame:
+    hot, same_key = F.broadcast(hot), key == F.col("_key")
     ways = F.coalesce("_ways", F.lit(1))
     # Nothing random goes into the salt, so a retried task sends each row where the lost attempt did.
     numbers = [column.name for column in rows.schema if isinstance(column.dataType, NumericType)]

@@ -19,10 +19,10 @@ from pagequarry.llm.frames import add_columns, store
 from pagequarry.llm.parcels import mix
 from pagequarry.llm.texts import as_bytes, as_code_points, changes, from_bytes, offsets_of, ranges
 from pagequarry.operators.arrays import to_lists
-from pagequarry.operators.joins import lookup
 from pagequarry.runtime import spread
 
 UNDETERMINED = "und"
+MOST_LANGUAGES = 500
 
 _FEATURE_BITS = 17
 _LONGEST_NGRAM = 3
@@ -55,9 +55,12 @@ def fit_language_model(
     labelled = docs.select("lang", "text", F.xxhash64("text").alias("draw")).dropna()
     order = Window.partitionBy("lang").orderBy("draw")
     sized = store(labelled.groupBy("lang", "draw").agg(F.max(F.octet_length("text")).alias("size")))
+    counts = docs.sparkSession.createDataFrame(sized.groupBy("lang").count().limit(MOST_LANGUAGES + 1).toArrow())
+    if counts.count() > MOST_LANGUAGES:
+        raise ValueError(f"lang has more than {MOST_LANGUAGES} different values")
     # Only the hashes that are low enough to stand a chance are sorted, so no language is gathered in one task.
     expected_place = (F.col("draw") / 2.0**64 + 0.5) * F.col("count")
-    likely = lookup(sized, sized.groupBy("lang").count(), "lang").where(expected_place <= 2 * sample_docs)
+    likely = sized.join(F.broadcast(counts), "lang").where(expected_place <= 2 * sample_docs)
     drawn = likely.withColumn("place", F.row_number().over(order)).where(F.col("place") <= sample_docs)
     drawn = drawn.withColumn("before", F.sum("size").over(order) - F.col("size")).where(F.col("before") < sample_bytes)
     sample = labelled.join(F.broadcast(drawn), ["lang", "draw"], "left_semi").distinct().toArrow()

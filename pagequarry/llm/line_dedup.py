@@ -11,14 +11,14 @@ from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from pagequarry.llm.frames import add_columns, map_blocks, store, with_spans
 from pagequarry.llm.parcels import mix
 from pagequarry.llm.texts import as_bytes, as_code_points, changes, decoded, from_bytes, sliding_minima
-from pagequarry.operators.joins import join_back
+from pagequarry.operators.joins import hot_keys
 from pagequarry.runtime import spread
 
 # The number of line breaks between two words that puts them into different units.
@@ -67,12 +67,13 @@ def repeated_units(
     schema = "rank double, doc_id bigint, start bigint, end bigint, high bigint, low bigint"
     units = store(map_blocks(spread(ranked), digest_units, schema))
 
-    # Most digests occur once. Counting finds the others far more cheaply than comparing places would.
-    digest = ["high", "low"]
-    repeated = store(units.groupBy(digest).count().where("count > 1").select(digest))
-    units = store(join_back(units, repeated, digest))
-    firsts = units.groupBy(digest).agg(F.min(F.struct("rank", "doc_id", "start", "end")).alias("first"))
-    later = join_back(units, firsts, digest).where("doc_id != first.doc_id or start >= first.end")
+    # The few digests that are too common for one task get their earliest place by a broadcast, and are not shuffled.
+    digest, earliest = ["high", "low"], F.min(F.struct("rank", "doc_id", "start", "end"))
+    hot = F.broadcast(hot_keys(units[digest]))
+    hot_firsts = units.join(hot, digest, "left_semi").groupBy(digest).agg(earliest.alias("first"))
+    others = units.join(hot, digest, "left_anti").withColumn("first", earliest.over(Window.partitionBy(digest)))
+    placed = others.unionByName(units.join(F.broadcast(hot_firsts), digest))
+    later = placed.where("doc_id != first.doc_id or start >= first.end")
     return later.selectExpr("doc_id", "start", "end", "first.doc_id as first_doc_id", "first.start as first_start")
 
 

@@ -4,25 +4,28 @@ Words become codes: a bounded number of the most frequent get their rank, and al
 stored in the shard of its last two words, with all its suffixes (Brants et al., 2007), so no history is ever gathered
 in one task. An n-gram that ends in a rare word lies with that word's own entry; the entries of frequent words are
 broadcast. A block of texts asks the shards once for each of its distinct n-grams, and then backs off token by token.
+With very many shards, counts and requests are merged at ``relays`` on their way.
 """
 
 import math
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from pagequarry.llm.frames import deal, ids_and_texts, map_blocks, shard_count, store
-from pagequarry.llm.parcels import mix, pack, stretches, unpack, unpack_all
+from pagequarry.llm.frames import ids_and_texts, map_blocks, shard_count, store
+from pagequarry.llm.parcels import mix, pack, unpack, unpack_all
+from pagequarry.llm.relays import Hop, plan_hops
 from pagequarry.llm.texts import BLOCK_BYTES, as_bytes, from_bytes, offsets_of, ranges
 from pagequarry.operators.joins import lookup, stack
 from pagequarry.runtime import spread
@@ -35,14 +38,17 @@ _HASHED = 1 << 62
 # The end of a text is the empty word, which also stands before its first word. Before that there is nothing.
 _END_HASH = xxh3_64_intdigest(b"") >> 2 | _HASHED
 _NOTHING = -1
+_REQUESTS = "station int, sender bigint, request binary"
+_REPLIES = "station int, sender bigint, reply binary"
 
 
 @dataclass(frozen=True)
 class Layout:
-    """The order, the number of shards, and the hashes and counts of the frequent words by rank."""
+    """The order, the number of shards and of parcels per sender, and the frequent words' hashes and counts by rank."""
 
     order: int
     shards: int
+    fan_out: int
     hashes: np.ndarray
     counts: np.ndarray
 
@@ -80,14 +86,15 @@ class KatzModel:
 
 
 def fit_katz(
-    docs: DataFrame, order: int = 2, frequent_words: int = 1 << 19, shard_tokens: int = 1_500_000
+    docs: DataFrame, order: int = 2, frequent_words: int = 1 << 19, shard_tokens: int = 1_500_000, fan_out: int = 1024
 ) -> KatzModel:
     """Count all n-grams, up to ``order`` (at least 2), of every whole ``text``.
 
     Tokens are the words between ASCII white space with A-Z lower-cased, and one end; a null text is empty. Repeated
     rows count each time, and other columns are ignored. What the discounts take from the unigrams goes to one unknown
     word. A history that lost nothing to them has its total raised by one, so that no token is impossible and every
-    distribution sums to one. ``frequent_words`` and ``shard_tokens`` only decide where the counts are kept.
+    distribution sums to one. ``frequent_words``, ``shard_tokens`` and ``fan_out`` only decide where the counts are kept
+    and how they are reached.
     """
     if order < 2:
         raise ValueError("a backoff model has an order of at least 2")
@@ -101,7 +108,8 @@ def fit_katz(
     frequent = vocabulary.where(F.col("count") > too_rare).toArrow()
     frequent = frequent.sort_by([("count", "descending"), ("hash", "ascending")])
     shards = shard_count(docs, n_tokens, shard_tokens)
-    layout = context.broadcast(Layout(order, shards, frequent["hash"].to_numpy(), frequent["count"].to_numpy()))
+    hashes, frequent_counts = frequent["hash"].to_numpy(), frequent["count"].to_numpy()
+    layout = context.broadcast(Layout(order, shards, fan_out, hashes, frequent_counts))
 
     ngrams = store(_count_ngrams(texts, layout))
     spectra = np.zeros((order, DISCOUNTED_UP_TO + 2), np.int64)
@@ -154,18 +162,18 @@ def score_texts(docs: DataFrame, model: KatzModel) -> DataFrame:
         codes, lengths = _encode(block["text"], layout.value)
         yield [[block["doc_id"].to_pylist()], [lengths], [len(codes)], [pack([codes])]]
 
-    def ask(blocks: pa.RecordBatch) -> Iterator[list]:
+    def ask(hop: Hop, blocks: pa.RecordBatch) -> Iterator[list]:
         for block in blocks.to_pylist():
             grams = _grams(unpack(block["codes"])[0], np.array(block["lengths"]), layout.value)
             distinct, targets, _ = _route(grams, layout.value)
-            targets, parcels = zip(*((shard, pack(distinct[:, part])) for shard, part in stretches(targets)))
-            yield [targets, [block["block"]] * len(parcels), parcels]
+            stations, parcels = hop.send(mix(np.array([block["block"]])).item(), targets, distinct)
+            yield [stations, [block["block"]] * len(parcels), parcels]
 
     def evaluate(rows: pa.Table) -> pa.Table:
         [block] = rows.filter(rows["codes"].is_valid()).to_pylist()
         [codes], lengths = unpack(block["codes"]), np.array(block["lengths"])
         distinct, _, places = _route(_grams(codes, lengths, layout.value), layout.value)
-        replies = unpack_all(rows.sort_by("shard")["reply"].drop_null().to_pylist(), 3 * len(distinct) - 2)
+        replies = unpack_all(rows.sort_by("station")["reply"].drop_null().to_pylist(), 3 * len(distinct) - 2)
         counts, totals, backoffs = np.split(replies, [len(distinct), 2 * len(distinct) - 1])
         backoffs, frequent = backoffs.view(np.float64), np.flatnonzero(distinct[0] < _HASHED)
         counts[0, frequent] = layout.value.counts[distinct[0, frequent]]
@@ -188,15 +196,12 @@ def score_texts(docs: DataFrame, model: KatzModel) -> DataFrame:
     blocks = map_blocks(spread(ids_and_texts(docs)), encode, schema)
     blocks = store(blocks.withColumn("block", F.monotonically_increasing_id()))
     n_blocks, n_tokens = blocks.agg(F.count("*"), F.sum("n_tokens")).first()
-    requests = map_blocks(blocks.drop("doc_ids"), ask, "shard int, block bigint, request binary", "codes")
 
     # A corpus far larger than the training texts is spread over several copies of each shard.
     copies = math.ceil((n_tokens or 1) / max(2 * model.n_tokens, shards * BLOCK_BYTES))
-    tables = stack(model.ngrams, model.histories).withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
-    meeting = stack(tables, requests.withColumn("copy", F.pmod(F.hash("block"), F.lit(copies))))
-    meeting = deal(meeting.withColumn("task", F.col("shard") * copies + F.col("copy")), "task", shards * copies)
-    order, schema = layout.value.order, "block bigint, shard int, reply binary"
-    replies = meeting.groupBy("task").applyInArrow(lambda rows: _reply(rows, order), schema)
+    hops = plan_hops(shards, layout.value.fan_out, copies)
+    requests = map_blocks(blocks.drop("doc_ids"), partial(ask, hops[0]), _REQUESTS, "codes")
+    replies = _look_up(requests, model, hops).withColumnRenamed("sender", "block")
     answered = stack(blocks, replies).repartition(shard_count(docs, n_blocks, 4), "block").groupBy("block")
     return answered.applyInArrow(
         evaluate, "doc_id bigint, n_tokens bigint, n_known bigint, unigram_score double, score double"
@@ -281,13 +286,20 @@ def _discounted(counts: np.ndarray, discounts: np.ndarray) -> np.ndarray:
 
 def _count_ngrams(texts: DataFrame, layout: Broadcast) -> DataFrame:
     """(shard, counts, spectra): a shard's table, and how many of its n-grams of each order have each small count."""
-    order = layout.value.order
+    order, hops = layout.value.order, plan_hops(layout.value.shards, layout.value.fan_out)
+
+    def send(hop: Hop, sender: int, grams: np.ndarray, counts: np.ndarray | None = None) -> list:
+        distinct, shards, places = _route(grams, layout.value)
+        return list(hop.send(sender, shards, np.vstack([distinct, np.bincount(places, counts).astype(np.int64)])))
 
     def count_block(block: pa.RecordBatch) -> Iterator[list]:
         grams = _grams(*_encode(block["text"], layout.value), layout.value)[:, :-1]
-        distinct, shards, places = _route(grams, layout.value)
-        table = np.vstack([distinct, np.bincount(places)])
-        yield list(zip(*((shard, pack(table[:, part])) for shard, part in stretches(shards))))
+        # The partition chooses the lane, so a retry sends every count the same way, in whatever order its rows come.
+        yield send(hops[0], TaskContext.get().partitionId(), grams)
+
+    def pass_on(hop: Hop, rows: pa.Table) -> pa.Table:
+        table = unpack_all(rows["counts"].to_pylist(), order + 1)
+        return pa.table(send(hop, rows["station"][0].as_py(), table[:-1], table[-1]), names=rows.column_names)
 
     def add_up(rows: pa.Table) -> pa.Table:
         table = unpack_all(rows["counts"].to_pylist(), order + 1)
@@ -295,10 +307,13 @@ def _count_ngrams(texts: DataFrame, layout: Broadcast) -> DataFrame:
         table, size = table.take(np.argsort(table[0]), axis=1), DISCOUNTED_UP_TO + 2
         small = [np.minimum(_of_order(table, n)[1], size) for n in range(2, order + 1)]
         spectra = np.concatenate([np.bincount(counts, minlength=size)[:size] for counts in small])
-        return pa.table({"shard": rows["shard"][:1], "counts": [pack(table)], "spectra": [spectra]})
+        return pa.table({"shard": rows["station"][:1], "counts": [pack(table)], "spectra": [spectra]})
 
-    partial = deal(map_blocks(texts, count_block, "shard int, counts binary"), "shard", layout.value.shards)
-    return partial.groupBy("shard").applyInArrow(add_up, "shard int, counts binary, spectra array<bigint>")
+    schema = "station int, counts binary"
+    parcels = map_blocks(texts, count_block, schema)
+    for here, onward in pairwise(hops):
+        parcels = here.receive(parcels, partial(pass_on, onward), schema)
+    return hops[-1].receive(parcels, add_up, "shard int, counts binary, spectra array<bigint>")
 
 
 def _backoff_weights(ngrams: DataFrame, layout: Broadcast, discounts: np.ndarray, unigram_total: int) -> DataFrame:
@@ -348,6 +363,38 @@ def _backoff_weights(ngrams: DataFrame, layout: Broadcast, discounts: np.ndarray
     return single_words.union(weighted(longer, F.col("shorter_total")))
 
 
+def _look_up(requests: DataFrame, model: KatzModel, hops: list[Hop]) -> DataFrame:
+    """One reply for each request to a station of the first hop. A relay asks only once for what its senders share."""
+    layout, (here, *onward) = model.layout, hops
+    if not onward:
+        first = F.col("shard") * here.lanes
+        copies = F.explode(F.sequence(first, first + here.lanes - 1))
+        tables = stack(model.ngrams, model.histories).withColumn("station", copies).drop("shard")
+        return here.receive(stack(tables, requests), partial(_reply, order=layout.value.order), _REPLIES)
+
+    def open_requests(rows: pa.Table) -> tuple[pa.Table, list[np.ndarray]]:
+        asked = rows.filter(rows["request"].is_valid()).sort_by("sender")
+        return asked.select(["station", "sender"]), list(map(unpack, asked["request"].to_pylist()))
+
+    def pass_on(rows: pa.Table) -> pa.Table:
+        station, (_, grams) = rows["station"][0].as_py(), open_requests(rows)
+        distinct, shards, _ = _route(np.hstack(grams), layout.value)
+        stations, parcels = onward[0].send(station, shards, distinct)
+        return pa.table({"station": stations, "sender": [station] * len(parcels), "request": parcels})
+
+    def hand_back(rows: pa.Table) -> pa.Table:
+        senders, grams = open_requests(rows)
+        places = _route(np.hstack(grams), layout.value)[2]
+        found = np.hstack(list(map(unpack, rows.sort_by("sender")["reply"].drop_null().to_pylist())))
+        by_sender = np.split(places, np.cumsum([own.shape[1] for own in grams])[:-1])
+        return senders.append_column("reply", pa.array([pack(found.take(own, axis=1)) for own in by_sender]))
+
+    requests = store(requests)
+    replies = _look_up(here.receive(requests, pass_on, _REQUESTS), model, onward).toDF("sender", "station", "reply")
+    returned = store(replies.withColumn("station", F.col("station").cast("int")))
+    return here.receive(stack(requests, returned), hand_back, _REPLIES)
+
+
 def _reply(rows: pa.Table, order: int) -> pa.Table:
     """For each n-gram asked of a shard: the counts of its suffixes, and their totals and weights as histories."""
     table = unpack_all(rows["counts"].drop_null().to_pylist(), order + 1)
@@ -357,7 +404,7 @@ def _reply(rows: pa.Table, order: int) -> pa.Table:
     known = pd.Index(histories["key"].to_numpy())
     totals, backoffs = np.r_[histories["total"].to_numpy(), 0], np.r_[histories["backoff"].to_numpy(), 0].view(np.int64)
 
-    requests, replies = rows.select(["block", "shard", "request"]).drop_null(), []
+    requests, replies = rows.select(["station", "sender", "request"]).drop_null(), []
     for grams in map(unpack, requests["request"].to_pylist()):
         keys = [_keys(grams[: n + 1]) for n in range(order)]
         counts = [values[index.get_indexer(key)] for key, (index, values) in zip(keys, levels)]

@@ -74,6 +74,18 @@ def test_scores_equal_the_recursive_definition(spark, order, frequent_words):
         assert sum(plain.probability(history, word) for word in [*plain.followers[()], UNKNOWN]) == pytest.approx(1)
 
 
+def test_relays_and_copies_of_the_shards_change_no_score(spark, monkeypatch):
+    training = [*ODD_TEXTS, *(prose(seed, 150) for seed in range(40))]
+    texts = [*training, *[prose(0, 150)] * 30, *(prose(seed, 4000) for seed in range(50, 54))]
+    model = fit_katz(documents(spark, training), 3, frequent_words=40, shard_tokens=600, fan_out=3)
+    # With blocks this small, the texts outweigh the model and each shard is copied.
+    monkeypatch.setattr("pagequarry.llm.katz.BLOCK_BYTES", 1)
+    found, plain = by_id(score_texts(documents(spark, texts, 7), model)), PlainKatz(training, 3)
+    assert model.layout.value.shards > 3 * 3 and len(found) == len(texts)
+    for doc_id, text in enumerate(texts):
+        assert tuple(found[doc_id].values()) == pytest.approx((doc_id, *plain.row(text)), rel=1e-9)
+
+
 def test_null_and_repeated_ids_clashing_columns_and_empty_tables(spark):
     docs = spark.createDataFrame([(None, "a b"), (1, "a b"), (1, "a b"), (2, None)], DOCS)
     docs = docs.withColumns({name: F.lit("x") for name in ("score", "block", "shard", "count")})

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pagequarry import limits
 from pagequarry.operators.arrays import from_matrix, to_matrix
 from pagequarry.operators.cells import Cells, train_cells
+from pagequarry.operators.compression import Codebook
 from pagequarry.operators.projection import Axes, project
 from pagequarry.operators.requests import as_queries
 from pagequarry.plans import approximate as jobs
@@ -182,6 +183,15 @@ def test_compressed_search_reaches_its_recall_with_short_codes(spark, truth, run
     assert [(chunk, len(code)) for chunk, code in rows_of(codes)] == [(chunk, 96) for chunk in truth.ids]
 
 
+def test_a_code_keeps_the_length_along_the_axes_that_get_no_bit():
+    variances = np.r_[np.ones(8), np.full(56, 1e-3)]
+    vectors = np.random.default_rng(0).standard_normal((200, 64)).clip(-3, 3) * np.sqrt(variances)
+    codebook = Codebook(Axes(np.zeros(64), np.eye(64), variances), code_bytes=9)
+    decoded = codebook.decode(codebook.encode(from_matrix(vectors)))
+    assert decoded[:, :-1] == pytest.approx(vectors[:, :8], abs=0.016)
+    assert decoded[:, -1] == pytest.approx(np.linalg.norm(vectors[:, 8:], axis=1), abs=0.002)
+
+
 def test_the_projection_keeps_the_most_variance(truth, running):
     found = running["reduce_dimensions"].result().toArrow().sort_by("chunk_int_id")
     reduced = to_matrix(found["reduced"]).astype(np.float64)

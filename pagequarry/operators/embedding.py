@@ -81,13 +81,13 @@ def with_embedding(rows: DataFrame, text: str, embedding: Embedding = Embedding(
 
 
 def embed_evenly(rows: DataFrame, text: str, embedding: Embedding = Embedding()) -> DataFrame:
-    """``with_embedding`` for short or repetitive texts, whose stored bytes say little about the work they make."""
+    """``with_embedding`` after dealing out the rows by number, as stored bytes say little about a model's work."""
     return with_embedding(deal_rows(rows, _LEAST_TASK_TEXTS, _MOST_TASK_TEXTS), text, embedding)
 
 
 def embed_corpus(chunks: DataFrame, embedding: Embedding = Embedding(), *kept: str) -> DataFrame:
     """A new vector table, (``kept``, chunk_int_id, embedding), from the chunks' texts."""
-    return with_embedding(spread(chunks.select(*kept, "chunk_int_id", "content")), "content", embedding).drop("content")
+    return embed_evenly(chunks.select(*kept, "chunk_int_id", "content"), "content", embedding).drop("content")
 
 
 def truncation_report(

@@ -8,7 +8,7 @@ from pagequarry.models.embedders import hashing_embedder
 from pagequarry.models.extractors import PDF_HEADER, PDF_HEADER_WITHIN
 from pagequarry.models.naming import session_model
 from pagequarry.operators import chunking, extraction
-from pagequarry.operators.embedding import Embedding, truncation_report, with_embedding
+from pagequarry.operators.embedding import Embedding, embed_evenly, truncation_report
 from pagequarry.operators.ingestion import Ingestion
 from pagequarry.operators.store import documents_of
 from pagequarry.plans import ingest as jobs
@@ -114,7 +114,7 @@ def embed_with_sentence_model(spark: SparkSession, folder: str) -> DataFrame:
     data, (name, model) = Folder(spark, folder), session_model(spark, "embedder")
     chunks = data.read(INDEX_METADATA).selectExpr("'chunk' as kind", "chunk_int_id as id", "content as text")
     questions = data.read(QUESTION_TEXTS).dropna(subset="query").selectExpr("'question'", "query_id", "query")
-    embedded = with_embedding(spread(chunks.union(questions)), "text", Embedding(model))
+    embedded = embed_evenly(chunks.union(questions), "text", Embedding(model))
     return embedded.select("kind", "id", F.lit(name).alias("model"), "embedding")
 
 

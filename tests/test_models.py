@@ -16,7 +16,7 @@ from pagequarry.models.generators import language_model
 from pagequarry.models.loading import ModelUnavailable, PerWorker
 from pagequarry.models.naming import named_model
 from pagequarry.models.tokenizers import four_letter_pieces
-from pagequarry.operators.embedding import Embedding, truncation_report, with_embedding
+from pagequarry.operators.embedding import Embedding, embed_corpus, truncation_report, with_embedding
 from pagequarry.operators.extraction import damage_of, extract, pages_of
 from pagequarry.operators.generation import Generation, with_answer
 from pagequarry.queries import ingest, ingest_sql, serving, serving_sql
@@ -197,6 +197,12 @@ def test_prompts_are_dealt_out_evenly_whatever_their_bytes(spark):
     assert rows_of(answers.groupBy(F.spark_partition_id()).count(), "count") == [(100,)] * cores
 
 
+def test_chunks_are_dealt_out_evenly_whatever_their_bytes(spark):
+    cores = spark.sparkContext.defaultParallelism
+    vectors = embed_corpus(spark.range(0, 300 * cores, 1, 1).selectExpr("id as chunk_int_id", "'same' as content"))
+    assert rows_of(vectors.groupBy(F.spark_partition_id()).count(), "count") == [(300,)] * cores
+
+
 def test_a_generator_must_answer_every_prompt():
     with pytest.raises(ValueError, match="each of 2 prompts"):
         Generation(lambda prompts, limit: ["only one"]).answers(["a", "b"])

@@ -3,38 +3,55 @@
 After a random rotation, the first few dimensions of a difference are a fair sample of its length. A list is scanned
 one block of columns at a time, and a candidate is abandoned as soon as a hypothesis test says that its partial
 distance is too large for it to beat the query's kth best. Only those that pass every test are measured exactly.
+
+A query does not name its lists, which can be thousands. It carries how close a list's centre has to be, and the task
+that holds a list works out which queries probe it. Rotated values are rounded to whole numbers, so that every task
+gets exactly the same closeness and the same partial distances.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from itertools import groupby
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import FloatType
 
 from pagequarry.llm.frames import add_columns, deal, map_blocks, shard_count, store
 from pagequarry.llm.parcels import stretches
-from pagequarry.llm.texts import changes, offsets_of, ranges
-from pagequarry.llm.vectors import QUERIES_AT_ONCE, BestHits, inner_products, padded_matrix, top_hits, usable_vectors
+from pagequarry.llm.texts import changes, offsets_of
+from pagequarry.llm.vectors import (
+    QUERIES_AT_ONCE,
+    BestHits,
+    first_copies,
+    inner_products,
+    padded_matrix,
+    top_hits,
+    usable_vectors,
+)
 from pagequarry.operators.arrays import from_matrix, in_blocks, to_lists
-from pagequarry.operators.joins import stack
+from pagequarry.operators.blocks import Visits, scan_blocks
 
 _KMEANS_PASSES = 10
 _SAMPLE_ROWS_PER_LIST = 8
+_MOST_CELLS = 256
 _CALIBRATION_DEPTH = 10
 _PAIRS_AT_ONCE = 1 << 22
-_FIRST_SCAN_ROWS, _MOST_SCAN_ROWS = 32, 1024
-# Single-precision partial distances of unit vectors are off by less than this.
-_ROUNDING = 1e-5
+_SCAN_ROWS = 1024
+# This many rows of the nearest list, for each hit wanted, give a query its first score to beat.
+_SEEDS_PER_HIT = 8
+# While more than this share of the pairs is left, one matrix product is cheaper than picking them out.
+_DENSE_SHARE = 1 / 16
+# The length of a rotated vector. Squared distances then stay below 2 ** 24, where single precision is exact.
+_SCALE = 1 << 10
+_HITS = "query_id bigint, vec_id bigint, score double"
 
 
 @dataclass(frozen=True)
 class RotatedIndex:
-    """``rows`` holds (shard, list, id, vector, rotated). Lists lie end to end, cut into shards of ``shard_rows``.
+    """``rows`` holds (id, vector, list, cell, rotated), sorted by list. ``cells[list]`` groups neighbouring lists.
 
     ``recall[n - 1]`` is the share of true neighbours that was measured to lie in the n nearest lists.
     """
@@ -42,14 +59,18 @@ class RotatedIndex:
     rows: DataFrame | None
     rotation: np.ndarray
     centres: np.ndarray
+    cells: np.ndarray
     sizes: np.ndarray
-    shard_rows: int
     recall: np.ndarray
 
     def probes_for(self, recall: float) -> int:
         """The fewest lists that reach this recall."""
         return min(int(np.searchsorted(self.recall, recall)) + 1, len(self.centres))
 
+    def closeness(self, rotated: np.ndarray, lists: np.ndarray | int) -> np.ndarray:
+        """How close the centres of the ``lists`` are to each query. No two lists are equally close."""
+        return (rotated @ self.centres[lists].T).astype(np.int64) * len(self.centres) - lists
+
 
 def build_rotated_index(
     vectors: DataFrame, sample_values: int = 1 << 22, calibration_rows: int = 500, shard_values: int = 1 << 23
@@ -58,6 +79,7 @@ def build_rotated_index(
 
     The centres are fitted on a sample of at most ``sample_values`` numbers. Up to ``calibration_rows`` other vectors
     of that sample are searched by brute force in the whole index, once, to measure recall by the number of lists.
+    Lists are written end to end, in files of about ``shard_values`` numbers.
 
     Rows take no part if the id or the vector is null, the vector is zero, or a component is null or not finite. Of
     rows with one id the least vector counts, shorter vectors end in zeros, and other columns are ignored.
@@ -65,26 +87,31 @@ def build_rotated_index(
     rows, context = store(_with_direction(vectors, "vec_id")), vectors.sparkSession.sparkContext
     count, dimension = rows.agg(F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(1))).first()
     rotation = np.linalg.qr(np.random.default_rng(0).standard_normal((dimension, dimension)))[0]
-    wanted, draw = max(sample_values // dimension, 2), F.pmod(F.xxhash64("id"), F.lit(1 << 50)) / (1 << 50)
-    sample = rows.withColumn("draw", draw).where(F.col("draw") * count < wanted).toArrow().sort_by("draw")[:wanted]
+    wanted = max(sample_values // dimension, 2)
+    sample = rows.withColumn("draw", _draw()).where(F.col("draw") * count < wanted).toArrow().sort_by("draw")[:wanted]
     n_trials = min(calibration_rows, len(sample) // 2)
-    centres = _kmeans(_rotate(sample["vector"][n_trials:], rotation), math.isqrt(count))
+    points = _rotate(sample["vector"][n_trials:], rotation)
+    centres = _kmeans(points, math.isqrt(count))
+    cells = np.unique(_nearest(centres, _kmeans(centres, _MOST_CELLS)), return_inverse=True)[1]
+    centres, cells = centres[np.argsort(cells, kind="stable")], np.sort(cells)
     geometry = context.broadcast((rotation, centres))
 
     def assign(block: pa.RecordBatch) -> list:
-        rotated = _rotate(block["vector"], geometry.value[0])
-        return [_nearest(rotated, geometry.value[1]), from_matrix(rotated)]
+        return [_nearest(_rotate(block["vector"], geometry.value[0]), geometry.value[1])]
 
-    listed = store(add_columns(rows, assign, "list int, rotated array<float>", "vector"))
+    def rotate(block: pa.RecordBatch) -> list:
+        return [cells[block["list"].to_numpy()], from_matrix(_rotate(block["vector"], geometry.value[0]))]
+
+    # A list that is longer than a file, such as one of many equal vectors, is spread over several.
+    expected = np.bincount(_nearest(points, centres), minlength=len(centres)) + 1
+    place = (F.lit(offsets_of(expected))[F.col("list")] + _draw() * F.lit(expected)[F.col("list")]) / expected.sum()
+    shards, listed = shard_count(rows, count * dimension, shard_values), add_columns(rows, assign, "list int", "vector")
+    dealt = deal(listed.withColumn("shard", F.floor(place * shards).cast("int")), "shard", shards).drop("shard")
+    rows = store(add_columns(dealt.sortWithinPartitions("list"), rotate, "cell int, rotated array<smallint>", "vector"))
     sizes = np.zeros(len(centres), np.int64)
-    for number, size in listed.groupBy("list").count().collect():
+    for number, size in rows.groupBy("list").count().collect():
         sizes[number] = size
-    shard_rows = count // shard_count(rows, count * dimension, shard_values) + 1
-    # A list that is longer than a shard, such as one of many equal vectors, is spread over several.
-    place = F.lit(offsets_of(sizes))[F.col("list")] + F.pmod(F.xxhash64("list", "id"), F.lit(sizes)[F.col("list")])
-    sharded = listed.withColumn("shard", F.floor(place / shard_rows).cast("int"))
-    recall = _recall(listed, sample[:n_trials], rotation, centres)
-    return RotatedIndex(sharded, rotation, centres, sizes, shard_rows, recall)
+    return RotatedIndex(rows, rotation, centres, cells, sizes, _recall(rows, sample[:n_trials], rotation, centres))
 
 
 def nearest_neighbours(
@@ -99,129 +126,144 @@ def nearest_neighbours(
     """(query_id, rank, vec_id, score): for each row (query_id, embedding) the k largest cosines found, or all.
 
     Scores are exact, in double, and ties go to the smaller vec_id. A query probes as many lists as gave ``recall`` when
-    the index was built, and more if those hold too few rows; its hits do not depend on the other queries. ``epsilon``
-    is the margin of the tests. With ``skip_own`` a query does not find the row of its own id. Queries are read by the
-    rules of ``build_rotated_index``, and an empty table on either side gives no rows.
+    the index was built, and more if those hold too few rows. Its hits depend neither on the other queries nor on how
+    the work is split. ``epsilon`` is the margin of the tests. With ``skip_own`` a query does not find the row of its
+    own id. Queries are read by the rules of ``build_rotated_index``, and an empty table on either side gives no rows.
     """
-    shared, probes = queries.sparkSession.sparkContext.broadcast(replace(index, rows=None)), index.probes_for(recall)
-    shards, asked = int(index.sizes.sum()) // index.shard_rows + 1, store(_with_direction(queries, "query_id"))
-
-    def scan(asking: DataFrame, nearest_only: bool) -> DataFrame:
-        def route(block: pa.RecordBatch) -> Iterator[list]:
-            step = max(1, _PAIRS_AT_ONCE // (len(shared.value.centres) * len(shared.value.rotation)))
-            for start in range(0, block.num_rows, step):
-                yield _route(block.slice(start, step), shared.value, probes, k + skip_own, nearest_only)
-
-        def open_shard(rows: pa.Table) -> ListScanner:
-            return ListScanner(rows, shared.value.rotation, k, skip_own, block_dimensions, epsilon)
-
-        schema = "id bigint, vector array<double>, to_beat double, shard int, lists array<int>"
-        return _search_shards(index.rows, map_blocks(asking, route, schema, "vector"), shards, open_shard)
-
-    # The nearest list gives each query a score to beat, with which the scans of all other lists start.
-    first = store(top_hits(scan(asked.withColumn("to_beat", F.lit(-math.inf)), True), k))
-    kth = first.where(F.col("rank") == k).selectExpr("query_id as id", "score as to_beat")
-    others = scan(asked.join(kth, "id", "left").fillna({"to_beat": -math.inf}), False)
-    return top_hits(others.unionByName(first.drop("rank")), k)
+    spark = queries.sparkSession
+    shared, probes = spark.sparkContext.broadcast(replace(index, rows=None)), index.probes_for(recall)
+
+    def route(block: pa.RecordBatch) -> Iterator[list]:
+        step = max(1, _PAIRS_AT_ONCE // len(shared.value.centres))
+        for start in range(0, block.num_rows, step):
+            yield _route(block.slice(start, step), shared.value, probes, k + skip_own)
+
+    def search(asking: pa.Table, visits: Visits) -> Iterator[pa.Table]:
+        blocks, dimension = in_blocks(asking.to_batches(), QUERIES_AT_ONCE), len(shared.value.rotation)
+        scanners = [ListScanner(block, shared.value, k, skip_own, block_dimensions, epsilon) for block in blocks]
+        for slots, rows in visits:
+            visiting = [scanners[place] for place in np.unique(slots // QUERIES_AT_ONCE)]
+            for number, page in list_pages(first_copies(rows, k + skip_own), dimension, block_dimensions):
+                for scanner in visiting:
+                    scanner.scan(number, page)
+        yield pa.Table.from_batches([scanner.best.to_batch() for scanner in scanners])
+
+    schema = "query_id bigint, vector array<double>, rotated array<smallint>, near bigint, far bigint, "
+    schema += "near_cells array<int>, far_cells array<int>"
+    routed = store(map_blocks(_with_direction(queries, "query_id"), route, schema, "vector"))
+    own = ["query_id", "vector", "rotated"]
+    nearest = routed.selectExpr(*own, "near as least", f"{1 << 62} as below", "near_cells as cells")
+    further = routed.where("far < near").selectExpr(*own, "far as least", "near as below", "far_cells as cells")
+    is_seed = _draw() * F.lit(index.sizes)[F.col("list")] < _SEEDS_PER_HIT * k
+
+    # Each wave tests its candidates against the kth best score of the waves before it.
+    hits = top_hits(spark.createDataFrame([], _HITS).limit(0), k)
+    for asking, scanned in ((nearest, is_seed), (nearest, ~is_seed), (further, F.lit(True))):
+        kth = hits.where(F.col("rank") == k).selectExpr("query_id", "score as to_beat")
+        asking = asking.join(kth, "query_id", "left").fillna({"to_beat": -math.inf})
+        found = scan_blocks(asking, index.rows.where(scanned), search, _HITS).rows
+        hits = store(top_hits(found.unionByName(hits.drop("rank")), k))
+    return hits
+
+
+class ColumnBlocks:
+    """Vectors as a scan reads them: the rotated values in blocks of columns, and the originals for exact scores."""
+
+    def __init__(self, rows: pa.Table, id_column: str, dimension: int, block_dimensions: int):
+        self.ids, self.rotated = rows[id_column].to_numpy(), padded_matrix(rows["rotated"], 0).astype(np.float32)
+        self.vectors, self.lengths = _with_lengths(rows["vector"], dimension)
+        cuts = range(block_dimensions, dimension, block_dimensions)
+        self.blocks = [np.ascontiguousarray(block) for block in np.split(self.rotated, cuts, axis=1)]
+        self.squares = [(block * block).sum(axis=1) for block in self.blocks]
+
+
+def list_pages(rows: pa.Table, dimension: int, block_dimensions: int) -> Iterator[tuple[int, ColumnBlocks]]:
+    """Rows of an index in pages of bounded size, each with the one list that it belongs to."""
+    rows = rows.sort_by("list")
+    for number, part in stretches(rows["list"].to_numpy()):
+        for page in in_blocks(rows[part].to_batches(), _SCAN_ROWS):
+            yield number, ColumnBlocks(page, "id", dimension, block_dimensions)
 
 
 class ListScanner:
-    """Scans one shard's lists for blocks of queries, and counts the ``pairs`` met and their ``values_read``."""
+    """Keeps the ``best`` hits of a block of queries, and counts the ``pairs`` that it met and their ``values_read``.
+
+    A query probes the lists whose closeness is at ``least`` its one bound and ``below`` the other.
+    """
 
     def __init__(
-        self, rows: pa.Table, rotation: np.ndarray, k: int, skip_own: bool, block_dimensions: int, epsilon: float
+        self, queries: pa.Table, index: RotatedIndex, k: int, skip_own: bool, block_dimensions: int, epsilon: float
     ):
-        rows, dimension = rows.sort_by([("list", "ascending"), ("id", "ascending")]), len(rotation)
-        self._rotation, self._k, self._skip_own, self._ids = rotation, k, skip_own, rows["id"].to_numpy()
-        self._lists = dict(stretches(rows["list"].to_numpy()))
-        self._vectors, self._lengths = _with_lengths(rows["vector"], dimension)
-        self._cuts = np.arange(block_dimensions, dimension, block_dimensions)
-        self._columns = self._in_blocks(padded_matrix(rows["rotated"], dimension))
-        seen = np.r_[self._cuts, dimension]
-        self._allowed_shares = np.minimum(seen / dimension * (1 + epsilon / np.sqrt(seen)) ** 2, 1)
-        self.pairs = self.values_read = 0
-
-    def __call__(self, block: pa.Table) -> BestHits:
-        ids, to_beat = block["id"].to_numpy(), block["to_beat"].to_numpy()
-        vectors, lengths = _with_lengths(block["vector"], len(self._rotation))
-        columns, best = self._in_blocks(_rotate(block["vector"], self._rotation)), BestHits(ids, self._k, np.float64)
-        probed = block["lists"].combine_chunks()
-        lists, owners = probed.flatten().to_numpy(), np.repeat(np.arange(len(ids)), probed.value_lengths().to_numpy())
-        by_list = np.argsort(lists, kind="stable")
-        for number, part in stretches(lists[by_list]):
-            rows, size, probing = self._lists.get(number, slice(0, 0)), _FIRST_SCAN_ROWS, owners[by_list[part]]
-            start = rows.start
-            while start < rows.stop:
-                radii = 2 - 2 * np.maximum(to_beat, best.kth_score)
-                asking, found = self._survivors(columns, radii, probing, slice(start, min(start + size, rows.stop)))
-                if self._skip_own:
-                    asking, found = (values[ids[asking] != self._ids[found]] for values in (asking, found))
-                if len(found):
-                    products = inner_products(vectors, asking, self._vectors, found)
-                    best.add(asking, self._ids[found], products / (lengths[asking] * self._lengths[found]))
-                start, size = start + size, min(4 * size, _MOST_SCAN_ROWS)
-        return best
-
-    def _in_blocks(self, rotated: np.ndarray) -> list[np.ndarray]:
-        return [np.ascontiguousarray(block) for block in np.split(rotated, self._cuts, axis=1)]
-
-    def _survivors(self, queries: list[np.ndarray], radii: np.ndarray, probing: np.ndarray, rows: slice) -> tuple:
-        """The pairs of a probing query and a row whose squared distance may be within the query's squared radius."""
-        left, right = queries[0][probing], self._columns[0][rows]
-        partial = (left * left).sum(axis=1)[:, None] + (right * right).sum(axis=1) - 2 * left @ right.T
+        self._index, self._skip_own, dimension = index, skip_own, len(index.rotation)
+        self._queries = ColumnBlocks(queries, "query_id", dimension, block_dimensions)
+        self._least, self._below, self._to_beat = (queries[name].to_numpy() for name in ("least", "below", "to_beat"))
+        seen = np.cumsum([block.shape[1] for block in self._queries.blocks])
+        shares = np.minimum(seen / dimension * (1 + epsilon / np.sqrt(seen)) ** 2, 1)
+        self._allowed = self._squared_radii(self._to_beat)[:, None] * shares
+        self.best, self.pairs, self.values_read = BestHits(self._queries.ids, k, np.float64), 0, 0
+
+    def scan(self, number: int, page: ColumnBlocks) -> None:
+        """Scan a page of the list ``number`` for those queries that probe it."""
+        queries, closeness = self._queries, self._index.closeness(self._queries.rotated, number)
+        asking, found = self._survivors(np.flatnonzero((self._least <= closeness) & (closeness < self._below)), page)
+        if len(found):
+            products = inner_products(queries.vectors, asking, page.vectors, found)
+            ids, scores = page.ids[found], products / (queries.lengths[asking] * page.lengths[found])
+            counts = (scores >= self._to_beat[asking]) & ~(self._skip_own & (ids == queries.ids[asking]))
+            self.best.add(asking[counts], ids[counts], scores[counts])
+
+    def _squared_radii(self, cosines: np.ndarray) -> np.ndarray:
+        """How far apart, rounding included, two rotated vectors with such a cosine can be."""
+        return (_SCALE * np.sqrt(np.maximum(2 - 2 * cosines, 0)) + math.sqrt(len(self._index.rotation))) ** 2
+
+    def _survivors(self, probing: np.ndarray, page: ColumnBlocks) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs of a probing query and a row that pass the test after every block of columns.
+
+        This task's own hits rule out only what is certain to lose, so that it does not matter which pages it has seen.
+        """
+        certain = self._squared_radii(self.best.kth_score[probing])[:, None]
+        allowed = np.minimum(self._allowed[probing], certain).astype(np.float32).T
+        steps = zip(self._queries.blocks, self._queries.squares, page.blocks, page.squares, allowed)
+        partial = np.zeros((len(probing), len(page.ids)), np.float32)
+        passed = np.ones(partial.shape, bool)
         self.pairs += partial.size
-        self.values_read += partial.size * left.shape[1]
-        asking, found = np.nonzero(partial <= radii[probing, None] * self._allowed_shares[0] + _ROUNDING)
-        partial, asking, found = partial[asking, found], probing[asking], rows.start + found
-        for left, right, share in zip(queries[1:], self._columns[1:], self._allowed_shares[1:]):
-            differences = left[asking] - right[found]
+        for left, left_squares, right, right_squares, most in steps:
+            self.values_read += partial.size * left.shape[1]
+            partial += -2 * left[probing] @ right.T + left_squares[probing, None] + right_squares
+            passed &= partial <= most[:, None]
+            if np.count_nonzero(passed) <= _DENSE_SHARE * passed.size:
+                break
+        (asking, found), partial = np.nonzero(passed), partial[passed]
+        for left, _, right, _, most in steps:
+            differences = left[probing[asking]] - right[found]
             self.values_read += differences.size
             partial += np.einsum("ij,ij->i", differences, differences)
-            passed = partial <= radii[asking] * share + _ROUNDING
+            passed = partial <= most[asking]
             partial, asking, found = partial[passed], asking[passed], found[passed]
-        return asking, found
-
-
-def _search_shards(
-    index: DataFrame, queries: DataFrame, shards: int, open_shard: Callable[[pa.Table], ListScanner]
-) -> DataFrame:
-    """(query_id, vec_id, score) of the hits in each ``shard``. A task holds one shard, and its queries stream past."""
+        return probing[asking], found
 
-    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
-        for batch in batches:
-            for key, part in stretches(2 * batch["shard"].to_numpy().astype(np.int64) + batch["asks"].to_numpy()):
-                yield key, batch[part]
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        opened, search = None, None
-        for key, group in groupby(parts(batches), itemgetter(0)):
-            shard, asks = divmod(key, 2)
-            if not asks:
-                opened, search = shard, open_shard(pa.Table.from_batches(map(itemgetter(1), group)))
-            elif shard == opened:
-                for block in in_blocks(map(itemgetter(1), group), QUERIES_AT_ONCE):
-                    yield search(block).to_batch()
-
-    both = stack(index.withColumn("asks", F.lit(0)), queries.withColumn("asks", F.lit(1)))
-    in_order = deal(both, "shard", shards).sortWithinPartitions("shard", "asks")
-    return in_order.mapInArrow(run, "query_id bigint, vec_id bigint, score double")
+def _draw() -> Column:
+    """A number in [0, 1) that follows from a row's id alone."""
+    return F.pmod(F.xxhash64("id"), F.lit(1 << 50)) / (1 << 50)
 
 
 def _with_direction(rows: DataFrame, id_column: str) -> DataFrame:
-    usable = usable_vectors(rows, id_column).withColumn("vector", F.col("vector").cast("array<double>"))
+    kind = "float" if rows.schema["embedding"].dataType.elementType == FloatType() else "double"
+    usable = usable_vectors(rows, id_column).withColumn("vector", F.col("vector").cast(f"array<{kind}>"))
     return usable.where(F.exists("vector", lambda value: value != 0))
 
 
 def _with_lengths(vectors: pa.Array, dimension: int) -> tuple[np.ndarray, np.ndarray]:
     """The first ``dimension`` components and the whole lengths, scaled by a power of two against overflow."""
-    matrix = padded_matrix(vectors, dimension)
+    matrix = padded_matrix(vectors, dimension).astype(np.float64)
     matrix = np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
     return matrix[:, :dimension], np.sqrt((matrix * matrix).sum(axis=1))
 
 
 def _rotate(vectors: pa.Array, rotation: np.ndarray) -> np.ndarray:
     matrix, lengths = _with_lengths(vectors, len(rotation))
-    return (matrix / lengths[:, None] @ rotation).astype(np.float32)
+    return np.rint(_SCALE * matrix / lengths[:, None] @ rotation).astype(np.float32)
 
 
 def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -230,16 +272,16 @@ def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
 
 
 def _kmeans(points: np.ndarray, most: int) -> np.ndarray:
-    """Centres of unit length for the distinct points."""
+    """Centres for the distinct points, as long and as rounded as those."""
     points = np.random.default_rng(0).permutation(np.unique(points, axis=0))
     if not len(points):
-        return np.eye(1, points.shape[1], dtype=np.float32)
+        return _SCALE * np.eye(1, points.shape[1], dtype=np.float32)
     centres = points[: max(1, min(most, len(points) // _SAMPLE_ROWS_PER_LIST))].copy()
     for _ in range(_KMEANS_PASSES):
         nearest = _nearest(points, centres)
         sums = np.column_stack([np.bincount(nearest, values, len(centres)) for values in points.T])
         lengths = np.linalg.norm(sums, axis=1)
-        centres[lengths > 0] = sums[lengths > 0] / lengths[lengths > 0, None]
+        centres[lengths > 0] = np.rint(_SCALE * sums[lengths > 0] / lengths[lengths > 0, None])
     return centres
 
 
@@ -248,33 +290,37 @@ def _recall(listed: DataFrame, trials: pa.Table, rotation: np.ndarray, centres:
     if not len(trials):
         return np.zeros(len(centres))
     ids, points = trials["id"].to_numpy(), _rotate(trials["vector"], rotation)
+    directions = _directions(trials["vector"], len(rotation))
 
     def brute_force(block: pa.RecordBatch) -> Iterator[list]:
-        scores = points @ padded_matrix(block["rotated"], 0).T
+        scores = directions @ _directions(block["vector"], directions.shape[1]).T
         scores[ids[:, None] == block["id"].to_numpy()] = -np.inf
         depth = min(_CALIBRATION_DEPTH, block.num_rows)
         asking, rows = np.repeat(np.arange(len(ids)), depth), np.argpartition(scores, -depth)[:, -depth:].ravel()
         yield [asking, block["list"].take(rows), scores[asking, rows]]
 
     schema, block_values = "query_id int, vec_id int, score float", _PAIRS_AT_ONCE // len(ids) * len(rotation)
-    found = map_blocks(listed.drop("vector"), brute_force, schema, "rotated", block_values).where("score > -2")
+    found = map_blocks(listed.drop("rotated"), brute_force, schema, "vector", block_values).where("score > -2")
     found = top_hits(found, _CALIBRATION_DEPTH).toArrow()
     list_ranks = np.argsort(np.argsort(-(points @ centres.T), kind="stable"))
     needed = list_ranks[found["query_id"].to_numpy(), found["vec_id"].to_numpy()]
     return np.cumsum(np.bincount(needed, minlength=len(centres))) / len(needed)
 
 
-def _route(block: pa.RecordBatch, index: RotatedIndex, probes: int, least_rows: int, nearest_only: bool) -> list:
-    """Each query once for every shard that holds some of its nearest list, or of its other lists, with those lists."""
-    order = np.argsort(-(_rotate(block["vector"], index.rotation) @ index.centres.T), kind="stable")
-    sizes = index.sizes[order]
-    is_nearest = np.cumsum(sizes, axis=1) - sizes < least_rows
-    chosen = is_nearest if nearest_only else ~is_nearest & (np.arange(len(index.sizes)) < probes)
-    asking, lists = np.nonzero(chosen & (sizes > 0))[0], order[chosen & (sizes > 0)]
-    bounds = offsets_of(index.sizes)
-    first, last = bounds[lists] // index.shard_rows, (bounds[lists + 1] - 1) // index.shard_rows
-    shards, asking, lists = ranges(first, last - first + 1), *(np.repeat(v, last - first + 1) for v in (asking, lists))
-    order = np.lexsort((shards, asking))
-    starts = np.flatnonzero(changes(asking[order], shards[order]))
-    queries = block.select(["id", "vector", "to_beat"]).take(asking[order[starts]])
-    return [*queries.columns, shards[order[starts]], to_lists(lists[order], np.diff(np.r_[starts, len(order)]))]
+def _directions(vectors: pa.Array, dimension: int) -> np.ndarray:
+    matrix, lengths = _with_lengths(vectors, dimension)
+    return (matrix / lengths[:, None]).astype(np.float32)
+
+
+def _route(block: pa.RecordBatch, index: RotatedIndex, probes: int, least_rows: int) -> list:
+    """Each query with the closeness of the last of its nearest lists and of all its lists, and the cells of both."""
+    rotated = _rotate(block["vector"], index.rotation)
+    closeness = index.closeness(rotated, np.arange(len(index.centres)))
+    lists = np.argsort(-closeness)
+    sizes, queries = index.sizes[lists], np.arange(block.num_rows)
+    n_nearest = (np.cumsum(sizes, axis=1) - sizes < least_rows).sum(axis=1)
+    bounds = [closeness[queries, lists[queries, count - 1]] for count in (n_nearest, np.maximum(n_nearest, probes))]
+    by_cell = np.maximum.reduceat(closeness, np.flatnonzero(changes(index.cells)), axis=1)
+    cells = np.argsort(-by_cell)
+    reached = (np.take_along_axis(by_cell, cells, axis=1) >= bound[:, None] for bound in bounds)
+    return [*block.columns, from_matrix(rotated), *bounds, *(to_lists(cells[own], own.sum(axis=1)) for own in reached)]

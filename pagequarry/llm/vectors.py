@@ -5,7 +5,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pagequarry.llm.texts import ranges
+from pagequarry.llm.texts import from_bytes, ranges
 
 QUERIES_AT_ONCE = 256
 
@@ -28,6 +28,16 @@ def padded_matrix(vectors: pa.Array | pa.ChunkedArray, dimension: int) -> np.nda
     return matrix
 
 
+def first_copies(rows: pa.Table, depth: int) -> pa.Table:
+    """Of rows with one vector, the ``depth`` smallest ids. The others tie with those, and can enter no list so deep."""
+    matrix = padded_matrix(rows["vector"], 1)
+    vectors = from_bytes(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1]).dictionary_encode()
+    counts = np.bincount(vectors.indices)
+    if counts.max(initial=0) <= depth:
+        return rows
+    return rows.take(np.lexsort((rows["id"], vectors.indices))[ranges(0, counts) < depth])
+
+
 def inner_products(left: np.ndarray, left_rows: np.ndarray, right: np.ndarray, right_rows: np.ndarray) -> np.ndarray:
     """The inner products of the given pairs of rows. Equal pairs of vectors get exactly equal values."""
     step, products = max(1, _VALUES_AT_ONCE // left.shape[1]), np.empty(len(left_rows), left.dtype)

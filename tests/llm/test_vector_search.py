@@ -7,11 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from pagequarry.llm import queries
-from pagequarry.llm.adaptive_scan import ListScanner, build_rotated_index, nearest_neighbours
+from pagequarry.llm.adaptive_scan import ListScanner, build_rotated_index, list_pages, nearest_neighbours
 from pagequarry.llm.va_file import VaPage, build_va_file, exact_top_k
-from pagequarry.llm.vectors import BestHits
+from pagequarry.llm.vectors import BestHits, first_copies
 from tests.llm.samples import VECTORS
-from tests.support import data_folder, rows_of
+from tests.support import LARGE_PLANS, data_folder, rows_of, settings
 
 UNUSABLE = [(None, [1.0] * 24), (2000, None), (2050, [1.0, None]), (2100, [math.nan] * 24), (2150, [-math.inf] * 24)]
 
@@ -107,11 +107,29 @@ def test_clustered_vectors_need_few_lists_and_few_dimensions(spark):
     assert index.sizes.sum() == 1800 and index.probes_for(0.98) <= len(index.centres) // 8
 
     rows = index.rows.toArrow()
-    scanner, all_lists = ListScanner(rows, index.rotation, 5, False, 16, 2.1), list(range(len(index.centres)))
-    scanner(rows[:9].append_column("to_beat", pa.array([0.85] * 9)).append_column("lists", pa.array([all_lists] * 9)))
+    all_lists = {"query_id": rows["id"][:9], "least": [-(1 << 62)] * 9, "below": [1 << 62] * 9, "to_beat": [0.85] * 9}
+    scanner = ListScanner(pa.table(rows[:9].to_pydict() | all_lists), index, 5, False, 16, 2.1)
+    for number, page in list_pages(rows, 96, 16):
+        scanner.scan(number, page)
     assert scanner.pairs == 9 * 1800 and scanner.values_read < 0.3 * 96 * scanner.pairs
 
 
+def test_approximate_hits_depend_neither_on_the_plan_nor_on_the_other_queries(spark):
+    vectors = random_vectors(500, 48)
+    index, everyone = build_rotated_index(frame(spark, vectors)), asked(frame(spark, vectors))
+    # So narrow a margin abandons many true neighbours, and has to abandon the same ones every time.
+    found = rows_of(nearest_neighbours(everyone, index, 2, recall=1, epsilon=0.3))
+    assert [row[2] for row in found] != [row[2] for row in brute_force(unit(vectors), 2, 1, skip_own=False)]
+    with settings(spark, LARGE_PLANS):
+        tiled = nearest_neighbours(everyone.where("query_id < 100"), index, 2, recall=1, epsilon=0.3)
+    assert rows_of(tiled) == found[:200]
+
+
+def test_only_the_first_copies_of_a_vector_are_scanned():
+    rows = pa.table({"id": [9, 4, 7, 1, 8, 2], "vector": [[1.0], [1.0, 0.0], [2.0], [1.0], [], [1.0]]})
+    assert sorted(first_copies(rows, 2)["id"].to_pylist()) == [1, 2, 7, 8]
+
+
 def test_few_ragged_zero_and_huge_vectors(spark):
     rows = spark.createDataFrame([(0, [3.0, 4.0]), (1, [2.0]), (2, [0.0, 0.0]), (3, []), (4, [0.0, 2.0**120])], VECTORS)
     first = asked(rows.where("vec_id = 0"))

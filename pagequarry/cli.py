@@ -152,11 +152,15 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
     return lambda given: getattr(given, parameter.name)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(
+    jobs: Sequence[Callable] = JOBS,
+    name: str = "pagequarry",
+    purpose: str = "Document search and question answering on Spark.",
+) -> argparse.ArgumentParser:
     """One command per job, with an argument or option for each parameter after the session."""
-    parser = argparse.ArgumentParser(prog="pagequarry", description="Document search and question answering on Spark.")
+    parser = argparse.ArgumentParser(prog=name, description=purpose)
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for job in JOBS:
+    for job in jobs:
         text = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(job.__name__.replace("_", "-"), help=text.partition("\n")[0], description=text)
         _, *parameters = inspect.signature(job).parameters.values()
@@ -164,9 +168,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None) -> None:
     """Run one job. A batch job prints what it published as a line of JSON."""
-    given = build_parser().parse_args(arguments)
+    given = (parser or build_parser()).parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("pagequarry").setLevel(logging.INFO)
     values = {name: build(given) for name, build in given.builders.items()}

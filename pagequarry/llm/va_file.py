@@ -16,7 +16,15 @@ from pyspark.sql.types import IntegralType
 
 from pagequarry.llm.frames import add_columns, store
 from pagequarry.llm.texts import as_bytes, from_bytes, ranges
-from pagequarry.llm.vectors import QUERIES_AT_ONCE, BestHits, inner_products, padded_matrix, top_hits, usable_vectors
+from pagequarry.llm.vectors import (
+    QUERIES_AT_ONCE,
+    BestHits,
+    first_copies,
+    inner_products,
+    padded_matrix,
+    top_hits,
+    usable_vectors,
+)
 from pagequarry.operators.arrays import in_blocks
 from pagequarry.operators.blocks import Visits, scan_blocks
 
@@ -72,7 +80,7 @@ def exact_top_k(queries: DataFrame, index: VaFile, k: int, skip_own: bool = Fals
             matrix = padded_matrix(block["vector"], len(marks))[:, : len(marks)]
             searches.append((matrix, BestHits(block["query_id"].to_numpy(), k, matrix.dtype)))
         for _, rows in visits:
-            page = VaPage(rows, marks, k, skip_own)
+            page = VaPage(first_copies(rows, k + skip_own), marks, k, skip_own)
             for matrix, best in searches:
                 page.search(matrix, best)
         yield pa.Table.from_batches([best.to_batch() for _, best in searches])

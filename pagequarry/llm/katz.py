@@ -201,7 +201,8 @@ def score_texts(docs: DataFrame, model: KatzModel) -> DataFrame:
     copies = math.ceil((n_tokens or 1) / max(2 * model.n_tokens, shards * BLOCK_BYTES))
     hops = plan_hops(shards, layout.value.fan_out, copies)
     requests = map_blocks(blocks.drop("doc_ids"), partial(ask, hops[0]), _REQUESTS, "codes")
-    replies = _look_up(requests, model, hops).withColumnRenamed("sender", "block")
+    # Storing the replies frees the far larger shuffle of requests and tables before that of the blocks begins.
+    replies = store(_look_up(requests, model, hops)).withColumnRenamed("sender", "block")
     answered = stack(blocks, replies).repartition(shard_count(docs, n_blocks, 4), "block").groupBy("block")
     return answered.applyInArrow(
         evaluate, "doc_id bigint, n_tokens bigint, n_known bigint, unigram_score double, score double"
@@ -364,7 +365,10 @@ def _backoff_weights(ngrams: DataFrame, layout: Broadcast, discounts: np.ndarray
 
 
 def _look_up(requests: DataFrame, model: KatzModel, hops: list[Hop]) -> DataFrame:
-    """One reply for each request to a station of the first hop. A relay asks only once for what its senders share."""
+    """One reply for each request to a station of the first hop. A relay asks only once for what its senders share.
+
+    With relays the ``requests`` are read twice, so they must be stored or follow from stored rows without a shuffle.
+    """
     layout, (here, *onward) = model.layout, hops
     if not onward:
         first = F.col("shard") * here.lanes
@@ -389,8 +393,8 @@ def _look_up(requests: DataFrame, model: KatzModel, hops: list[Hop]) -> DataFram
         by_sender = np.split(places, np.cumsum([own.shape[1] for own in grams])[:-1])
         return senders.append_column("reply", pa.array([pack(found.take(own, axis=1)) for own in by_sender]))
 
-    requests = store(requests)
-    replies = _look_up(here.receive(requests, pass_on, _REQUESTS), model, onward).toDF("sender", "station", "reply")
+    merged = here.receive(requests, pass_on, _REQUESTS)
+    replies = _look_up(store(merged) if len(onward) > 1 else merged, model, onward).toDF("sender", "station", "reply")
     returned = store(replies.withColumn("station", F.col("station").cast("int")))
     return here.receive(stack(requests, returned), hand_back, _REPLIES)
 

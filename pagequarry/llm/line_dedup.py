@@ -25,6 +25,9 @@ from pagequarry.runtime import spread
 _BREAKS = {"line": 1, "paragraph": 2}
 # A stretch has this share of the words of the shortest passage. Above a half, those of one passage leave no gap.
 _STRETCH_SHARE = 0.7
+# A repeat can be chance only if its words have fewer bytes than this, and it occurs at most this often.
+_SHORT_BYTES = 16
+_CHANCE_PLACES = 3
 
 
 def remove_repeated_units(
@@ -32,8 +35,10 @@ def remove_repeated_units(
 ) -> DataFrame:
     """Keep only the earliest occurrence in the corpus of each ``unit``, "line" or "paragraph".
 
-    Units are compared without regard to case, Unicode form and white space. Those of fewer than ``min_words`` words
-    repeat by chance, and stay. The earliest has the smallest numeric ``rank`` (null is last), then doc_id, then offset.
+    All units that are not blank are compared, without regard to case, Unicode form and white space. A repeat is taken
+    for chance, and stays, only if it has fewer than ``min_words`` words, these have fewer than 16 bytes of UTF-8 in
+    all, and it occurs at most three times in the corpus. With a ``min_words`` of 1, no repeat stays.
+    The earliest has the smallest numeric ``rank`` (null is last), then doc_id, then offset.
     A repeated passage of at least ``passage_words`` words is removed wherever it lies, but for at most three tenths of
     that many at either end. With None, only whole units are.
 
@@ -64,16 +69,22 @@ def repeated_units(
     order = F.lit(0.0) if rank is None else F.coalesce(rank.cast("double"), F.lit(float("inf")))
     ranked = docs.select(order.alias("rank"), F.col("doc_id").cast("bigint"), "text").where("doc_id is not null")
     digest_units = partial(_digest_units, breaks=_BREAKS[unit], min_words=min_words, passage_words=passage_words)
-    schema = "rank double, doc_id bigint, start bigint, end bigint, high bigint, low bigint"
+    schema = "rank double, doc_id bigint, start bigint, end bigint, short boolean, high bigint, low bigint"
     units = store(map_blocks(spread(ranked), digest_units, schema))
 
     # The few digests that are too common for one task get their earliest place by a broadcast, and are not shuffled.
     digest, earliest = ["high", "low"], F.min(F.struct("rank", "doc_id", "start", "end"))
     hot = F.broadcast(hot_keys(units[digest]))
-    hot_firsts = units.join(hot, digest, "left_semi").groupBy(digest).agg(earliest.alias("first"))
-    others = units.join(hot, digest, "left_anti").withColumn("first", earliest.over(Window.partitionBy(digest)))
+    # Places are counted rather than rows, since rows that share an id are one document.
+    hot_places = F.count_distinct(F.when(F.col("short"), F.struct("doc_id", "start"))).alias("places")
+    hot_firsts = units.join(hot, digest, "left_semi").groupBy(digest).agg(earliest.alias("first"), hot_places)
+    copies = Window.partitionBy(digest)
+    place = F.dense_rank().over(copies.orderBy("doc_id", "start"))
+    others = units.join(hot, digest, "left_anti").withColumn("place", place)
+    others = others.withColumns({"first": earliest.over(copies), "places": F.max("place").over(copies)}).drop("place")
     placed = others.unionByName(units.join(F.broadcast(hot_firsts), digest))
-    later = placed.where("doc_id != first.doc_id or start >= first.end")
+    by_chance = F.col("short") & (F.col("places") <= _CHANCE_PLACES)
+    later = placed.where(~by_chance).where("doc_id != first.doc_id or start >= first.end")
     return later.selectExpr("doc_id", "start", "end", "first.doc_id as first_doc_id", "first.start as first_start")
 
 
@@ -88,7 +99,7 @@ def _digest_units(block: pa.RecordBatch, breaks: int, min_words: int, passage_wo
     starts, ends = edges[::2], edges[1::2]
     if not len(starts):
         return
-    hashes, rows = _word_hashes(points, starts), np.searchsorted(text_starts, starts, "right") - 1
+    (hashes, sizes), rows = _normal_words(points, starts), np.searchsorted(text_starts, starts, "right") - 1
 
     # A unit reaches from the start of its first line over the line breaks that end it.
     line_starts = np.flatnonzero(points == ord("\n")) + 1
@@ -97,25 +108,27 @@ def _digest_units(block: pa.RecordBatch, breaks: int, min_words: int, passage_wo
     stop = np.r_[first[1:], len(starts)]
     begin = line_starts[lines[first]]
     finish = line_starts[lines[first] + 1] if breaks == 1 else np.r_[begin[1:], len(points)]
-    units = np.array([first, stop, begin, np.minimum(finish, text_ends[rows[first]])])[:, stop - first >= min_words]
+    short = (stop - first < min_words) & (np.add.reduceat(sizes, first) < _SHORT_BYTES)
+    units = np.array([first, stop, begin, np.minimum(finish, text_ends[rows[first]]), short])
     if passage_words:
         first, stop = _stretches(hashes, rows, passage_words)
         finish = ends[stop - 1] + (points[ends[stop - 1]] == ord(" "))
-        units = np.hstack([units, [first, stop, starts[first], finish]])
+        units = np.hstack([units, [first, stop, starts[first], finish, np.zeros_like(first)]])
 
-    first, stop, begin, finish = units
+    first, stop, begin, finish, short = units
     words, rows = memoryview(hashes), rows[first]
     digests = b"".join(map(xxh3_128_digest, map(words.__getitem__, map(slice, first.tolist(), stop.tolist()))))
-    places = [begin - text_starts[rows], finish - text_starts[rows]]
-    yield [*block.select(["rank", "doc_id"]).take(rows).columns, *places, *np.frombuffer(digests, ("<i8", 2)).T]
+    spans = [begin - text_starts[rows], finish - text_starts[rows], short.astype(bool)]
+    yield [*block.select(["rank", "doc_id"]).take(rows).columns, *spans, *np.frombuffer(digests, ("<i8", 2)).T]
 
 
-def _word_hashes(points: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """The hash of each word's normal form. The distinct spellings are normalised together, one to a line."""
+def _normal_words(points: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hash and size of each word's normal form. The distinct spellings are normalised together, one to a line."""
     words = from_bytes(points, np.r_[starts, len(points)]).dictionary_encode()
     spellings = as_bytes(words.dictionary)[0].tobytes().decode("utf-32-le").split()
     normal = unicodedata.normalize("NFKC", "\n".join(spellings)).casefold().encode().split(b"\n")
-    return np.fromiter(map(xxh3_64_intdigest, normal), np.uint64).view(np.int64)[words.indices.to_numpy()]
+    hashes, indices = np.fromiter(map(xxh3_64_intdigest, normal), np.uint64).view(np.int64), words.indices.to_numpy()
+    return hashes[indices], np.fromiter(map(len, normal), np.int64)[indices]
 
 
 def _stretches(hashes: np.ndarray, rows: np.ndarray, passage_words: int) -> tuple[np.ndarray, np.ndarray]:

@@ -1,3 +1,5 @@
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,11 +14,13 @@ def test_only_the_earliest_occurrence_of_a_line_stays(spark, either_plan):
     texts = ["\n".join([*(prose(seed * at % 41, 3 + at) for at in range(7)), LINE]) for seed in range(60)]
     texts += [*ODD_TEXTS, f"{LINE}\n" * 20_000]
     found, seen = by_id(remove_repeated_units(documents(spark, texts), passage_words=None)), set()
+    counts = Counter(tuple(line.lower().split()) for text in texts for line in (text or "").split("\n"))
     for doc_id, text in enumerate(texts):
         kept, removed, start = "", [], 0
         for line in (text or "").split("\n"):
             end, words = min(start + len(line) + 1, len(text or "")), tuple(line.lower().split())
-            if words in seen and len(words) >= 5:
+            by_chance = len(words) < 5 and len("".join(words).encode()) < 16 and counts[words] <= 3
+            if words and words in seen and not by_chance:
                 touches = removed and removed[-1]["end"] == start
                 removed.append({"start": removed.pop()["start"] if touches else start, "end": end})
             else:
@@ -26,6 +30,29 @@ def test_only_the_earliest_occurrence_of_a_line_stays(spark, either_plan):
         assert (found[doc_id]["text"], found[doc_id]["removed"]) == (text and kept, removed)
 
 
+def test_a_short_footer_of_many_documents_stays_only_in_the_first(spark, either_plan):
+    bodies = [f"{prose(seed, 12)}\n\n" for seed in range(300)]
+    texts = [f"Home\n{body}Back to top" for body in bodies]
+    found = rows_of(remove_repeated_units(documents(spark, texts)), "doc_id", "text")
+    assert found == list(enumerate([texts[0], *bodies[1:]]))
+
+
+@pytest.mark.parametrize("unit", ["line", "paragraph"])
+def test_a_repeated_paragraph_without_spaces_is_removed(spark, unit):
+    # Made up for the test.
+    paragraph = "この段落には空白がなく、二つの文書にそのまま現れます。"
+    docs = documents(spark, [f"one\n\n{paragraph}", f"two\n\n{paragraph}"])
+    assert rows_of(remove_repeated_units(docs, unit), "doc_id", "text") == [(0, f"one\n\n{paragraph}"), (1, "two\n\n")]
+
+
+def test_a_short_line_stays_only_while_it_is_rare(spark, either_plan):
+    rows = [(0, "Yes.\nNo."), (1, "Yes.\nNo."), *[(2, "Yes.\nNo.")] * 200, (3, "no.")]
+    docs = spark.createDataFrame(rows, DOCS)
+    assert set(rows_of(repeated_units(docs), "doc_id", "start")) == {(1, 5), (2, 5), (3, 0)}
+    every_repeat = {(1, 0), (1, 5), (2, 0), (2, 5), (3, 0)}
+    assert set(rows_of(repeated_units(docs, min_words=1), "doc_id", "start")) == every_repeat
+
+
 def test_a_passage_pasted_into_other_lines_is_removed_and_nothing_else(spark):
     passages = [prose(seed, 50 + 7 * seed) for seed in range(20)]
     around = [(f"{prose(100 + at, at)} <{at} ", f" {at}> {prose(200 + at, 70)}") for at in range(60)]

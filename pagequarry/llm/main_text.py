@@ -44,7 +44,7 @@ _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _MENU_LINK_SHARE = 0.8
-# A further part of the content has at least this share of the best part's density sum. Notices are dense but short.
+# A part away from the story has at least this share of the best part's density sum. Notices are dense but short.
 _PART_SHARE = 0.25
 
 
@@ -88,6 +88,7 @@ class _Element:
     unseen: bool = False
     furniture: bool = False
     holds_story: bool = False
+    holds_prose: bool = False
     reached: bool = False
     content: bool = False
     chars: int = 0
@@ -198,6 +199,8 @@ def _measure(elements: list[_Element]) -> None:
             parent.link_chars += element.link_chars
             parent.tags += element.tags + (is_link or element.block is element)
             parent.link_tags += element.link_tags + is_link
+            element.holds_prose |= element.tag in _PROSE and element.tag != "h1" and element.chars > element.link_chars
+            parent.holds_prose |= element.holds_prose
     share = max(body.link_chars, 1) / max(body.chars, 1)
     for element, loose_text in zip(reversed(elements), reversed(loose_texts)):
         element.density = _density(element.chars, element.link_chars, element.tags, element.link_tags, share)
@@ -215,20 +218,37 @@ def _sum_of(element: _Element | None) -> float:
     return element.density_sum if element else -1.0
 
 
+def _story_containers(story: _Element, elements: list[_Element]) -> set[_Element]:
+    """The elements around the story, up to the first that is the main one or has a further section with text."""
+    sections = Counter(each.parent for each in elements if each.container is each and each.chars > each.link_chars)
+    containers, step = set(), story
+    while step := step.parent:
+        containers.add(step)
+        if sections[step] > 1 or step.tag == "main":
+            break
+    return containers
+
+
 def _select(elements: list[_Element]) -> None:
     """Mark the densest subtree under every element that the body reaches without falling below the threshold.
 
-    If the best of them lies in an article, that article is the whole content.
+    The best of them, or its article, is the story. Its siblings that are reached are content whatever their size. The
+    body also holds the rest of the page, so a sibling there must have prose blocks, or be an article like the story.
+    Any other part needs its share of the best density sum, and must lie in an article if the story does.
     """
     threshold, step = math.inf, (best := elements[0].densest)
     while step:
         threshold, step = min(threshold, step.density), step.parent
-    title, is_past_best = None, False
+    title, is_past_best, containers = None, False, _story_containers(best.article or best, elements)
     for element in elements:
         element.reached = element.density >= threshold and (element.parent is None or element.parent.reached)
         part = element.densest or element
-        if element.reached and not best.article and part.density_sum >= _PART_SHARE * best.density_sum > 0:
-            part.content = True
+        if element.reached and best.density_sum > 0:
+            if element.parent in containers and element not in containers and element.density:
+                is_like_story = part.article is not None if best.article else element.holds_prose
+                element.content |= is_like_story or element.parent is not elements[0]
+            if (part.article or not best.article) and part.density_sum >= _PART_SHARE * best.density_sum:
+                part.content = True
         is_past_best |= element is best
         if element.tag == "h1" and element.density and (element.container is best or not is_past_best):
             title = element

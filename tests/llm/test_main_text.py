@@ -42,6 +42,15 @@ def test_the_story_is_found_in_any_layout(name):
     assert main_text(page) == f"Title {ONE} {TWO}"
 
 
+@pytest.mark.parametrize("around", ["{}", "<div>{}</div>", "<main>{}</main>"])
+@pytest.mark.parametrize("section", ["<div>{}</div>", "<article>{}</article>", "<section><div>{}</div></section>"])
+def test_a_short_closing_section_of_the_story_is_kept(around, section):
+    paragraphs = [prose(seed, 40) for seed in range(12)]
+    long, short = (section.format("".join(f"<p>{p}</p>" for p in own)) for own in (paragraphs[:10], paragraphs[10:]))
+    story = around.format(f"{long}<aside><p>{NOISE}</p></aside>{short}")
+    assert main_text(f"<ul>{LINKS}</ul>{story}<div>Buy our boots</div>") == " ".join(paragraphs)
+
+
 def test_references_are_decoded_and_only_blocks_part_words():
     page = "<p> fish &amp;\n\t<b>ch</b>ips&nbsp;&#233; &lt;p&gt; <a href=x>see</a>.</p><p>1 < 2<![odd[x]]></p>"
     assert main_text(page) == "fish & chips é <p> see. 1 < 2"

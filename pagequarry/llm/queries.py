@@ -42,9 +42,9 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """The log10 probability of every document, from a model that has not seen the seventh that is ``held_out``."""
+    """The log10 probability of every document, from a trigram model that has not seen the ``held_out`` seventh."""
     docs, held_out = _texts(spark, folder), _in_fold(2, of=7)
-    model = fit_katz(docs.where(~held_out))
+    model = fit_katz(docs.where(~held_out), order=3)
     train_tokens = F.lit(model.n_tokens).cast("bigint").alias("train_tokens")
     base_score = F.col("unigram_score").alias("base_score")
     return score_texts(docs, model).select("doc_id", held_out, "n_tokens", "n_known", train_tokens, base_score, "score")

@@ -98,10 +98,10 @@ def test_null_and_repeated_ids_clashing_columns_and_empty_tables(spark):
     assert set(rows_of(score_texts(docs, untrained), "n_known", "unigram_score", "score")) == {(0, 0, 0)}
 
 
-def test_the_query_learns_only_from_the_documents_that_are_not_held_out(spark):
+def test_the_query_learns_trigrams_only_from_the_documents_that_are_not_held_out(spark):
     docs = pq.read_table(f"{data_folder('sf0.001')}/documents.parquet").to_pylist()
     held_out = {doc["doc_id"]: zlib.crc32(str(doc["doc_id"]).encode()) % 7 == 2 for doc in docs}
-    plain = PlainKatz([doc["text"] for doc in docs if not held_out[doc["doc_id"]]], 2)
+    plain = PlainKatz([doc["text"] for doc in docs if not held_out[doc["doc_id"]]], 3)
     found = by_id(queries.language_model_scores(spark, data_folder("sf0.001")))
     for doc in docs:
         n_tokens, n_known, *scores = plain.row(doc["text"])

@@ -3,6 +3,7 @@
 import os
 import re
 import uuid
+from collections.abc import Iterator
 from urllib.parse import quote
 
 from pyarrow import fs as arrow_fs
@@ -47,6 +48,13 @@ class Location:
         """The names in this folder, sorted."""
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path))
 
+    def files(self) -> Iterator[tuple[str, int, int]]:
+        """(name, bytes, modified at in epoch microseconds) of the files in this folder, as the store hands them out."""
+        entries = self._fs.listStatusIterator(self._path)
+        while entries.hasNext():
+            if (entry := entries.next()).isFile():
+                yield entry.getPath().getName(), entry.getLen(), entry.getModificationTime() * 1000
+
     def read(self) -> bytes:
         stream = self._fs.open(self._path)
         try:

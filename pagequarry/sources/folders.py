@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from pagequarry.functions.paths import DOCUMENT_SUFFIX, source_name
-from pagequarry.runtime import materialize_table, ship_package
+from pagequarry.runtime import materialize_table, ship_package, table_location
 from pagequarry.sources.filesystem import Location, open_in_task
 
 _TASK_BYTES = 128 << 20
 _MOST_LISTING_TASKS = 32
 _LISTING_BATCH = 4096
+_LISTING_PAGE = 50_000
+_LISTING_COLUMNS = "name string, length bigint, modified_at timestamp"
 _LISTING = pa.schema([("name", pa.string()), ("length", pa.int64()), ("modified_at", pa.timestamp("us", "UTC"))])
 
 
@@ -38,11 +40,14 @@ def stream_documents(spark: SparkSession, folder: str, files_per_batch: int | No
 def list_folder(spark: SparkSession, folder: str) -> DataFrame:
     """(name, length, modified_at) of every file directly in a folder, without opening any.
 
-    Tasks list it in batches. A mounted folder costs a call per file, so its names are shared out among several tasks.
+    A mounted folder costs a call per file, so its names are shared out among several tasks. A remote one has a single
+    cursor, so it is read page by page into a table, which tasks then share.
     """
     ship_package(spark)
     location = Location(spark, folder).qualified()
-    tasks = min(spark.sparkContext.defaultParallelism, _MOST_LISTING_TASKS) if location.startswith("file:") else 1
+    if not location.startswith("file:"):
+        return _list_by_pages(spark, location)
+    tasks = min(spark.sparkContext.defaultParallelism, _MOST_LISTING_TASKS)
 
     def list_shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for share in (share for batch in batches for share in batch["id"].to_pylist()):
@@ -50,7 +55,7 @@ def list_folder(spark: SparkSession, folder: str) -> DataFrame:
             for rows in batched(((file.base_name, file.size, file.mtime) for file in files), _LISTING_BATCH):
                 yield pa.record_batch(list(zip(*rows)), _LISTING)
 
-    return spark.range(0, tasks, 1, tasks).mapInArrow(list_shares, "name string, length bigint, modified_at timestamp")
+    return spark.range(0, tasks, 1, tasks).mapInArrow(list_shares, _LISTING_COLUMNS)
 
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,11 +72,17 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     return listing.repartition(tasks, "name").select(path, "modified_at", content)
 
 
+def _list_by_pages(spark: SparkSession, location: str) -> DataFrame:
+    table = table_location(spark)
+    spark.createDataFrame(_LISTING.empty_table(), _LISTING_COLUMNS).write.parquet(table)
+    for rows in batched(Location(spark, location).files(), _LISTING_PAGE):
+        page = pa.table(list(zip(*rows)), schema=_LISTING)
+        spark.createDataFrame(page, _LISTING_COLUMNS).coalesce(1).write.parquet(table, mode="append")
+    return spark.read.schema(_LISTING_COLUMNS).parquet(table)
+
+
 def _entries(location: str, share: int, shares: int) -> Iterator[arrow_fs.FileInfo]:
     filesystem, root = open_in_task(location)
-    if not isinstance(filesystem, arrow_fs.LocalFileSystem):
-        yield from filesystem.get_file_info(arrow_fs.FileSelector(root))
-        return
     with os.scandir(root) as names:
         own = (entry.path for entry in names if zlib.crc32(os.fsencode(entry.name)) % shares == share)
         yield from map(filesystem.get_file_info, own)

@@ -1,3 +1,4 @@
+import os
 import shutil
 from types import SimpleNamespace
 
@@ -118,6 +119,20 @@ def test_a_folder_is_listed_by_tasks(spark, raw_folder):
     assert rows_of(listing, "name", "length") == expected
 
 
+def test_a_remote_folder_is_listed_page_by_page(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("pagequarry.sources.folders._LISTING_PAGE", 2)
+    files = [(name, size, 1_700_000_000 + size) for size, name in enumerate([".a", "_b", "c d%20é.pdf", "e", "f"])]
+    (tmp_path / "empty").mkdir()
+    for name, size, seconds in files:
+        (tmp_path / name).write_bytes(b"x" * size)
+        os.utime(tmp_path / name, (seconds, seconds))
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.remote.link./drop", tmp_path.as_uri())
+    listing = list_folder(spark, "viewfs://remote/drop")
+    assert rows_of(listing.selectExpr("name", "length", "unix_seconds(modified_at)")) == files
+    assert max(spark.read.parquet(page).count() for page in listing.inputFiles()) == 2
+    assert list_folder(spark, "viewfs://remote/drop/empty").count() == 0
+
+
 def test_a_bulk_load_takes_empty_and_underscored_files_and_can_be_repeated(spark, raw_folder, tmp_path):
     names = ["B.PDF", "_e.pdf", "a.pdf", "c d%20+é.pdf", "n.gz", "notes 10:30.pdf", "z.pdf"]
     for action in ("added", "replaced"):

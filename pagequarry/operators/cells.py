@@ -16,12 +16,12 @@ from pagequarry.operators.distances import with_distance
 from pagequarry.operators.joins import lookup
 from pagequarry.operators.knn import NearestKernel, nearest
 from pagequarry.operators.means import vector_means
-from pagequarry.operators.shortlist import MOST_ROWS
 from pagequarry.runtime import materialize, materialize_table, ship_package
 from pagequarry.schemas import DIMENSION
 
 # Training ends once another pass would lower the total distance by less than this share.
 LEAST_GAIN = 0.01
+_PART_ENTRIES = 1 << 16
 
 
 class Cells:
@@ -58,13 +58,14 @@ class Cells:
             for vectors, depths in batches:
                 yield from _nearest_cells(shared.value, vectors, depths.to_numpy())
 
-        return points.withColumn("near", nearest_cells("embedding", depth))
+        # Spark copies a deterministic function into the filter of a join on its result, with a worker for each copy.
+        return points.withColumn("near", nearest_cells.asNondeterministic()("embedding", depth))
 
 
 def _nearest_cells(cells: pa.Table, vectors: pa.Array, depths: np.ndarray) -> Iterator[pa.Array]:
-    """The points are taken in parts that fit one shortlist, whose lists then come back whole and in order."""
+    """The deeper their lists, the fewer points are taken at once. The lists of a part come back whole and in order."""
     points = pa.table({"query_id": np.arange(len(depths)), "top_k": depths, "embedding": vectors})
-    step = max(1, MOST_ROWS // int(depths.max()))
+    step = max(1, _PART_ENTRIES // int(depths.max()))
     for start in range(0, points.num_rows, step):
         part = points.slice(start, step)
         [lists] = NearestKernel(["cell", "size"])(part, iter([(np.arange(part.num_rows), cells)]))

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from pagequarry.operators.cells import train_cells
 from pagequarry.operators.chunking import chunk_pages, rebuild_pages
 from pagequarry.operators.results import attach_metadata
 from pagequarry.queries import index, logs, search, steps
@@ -65,3 +66,10 @@ def test_a_page_of_a_million_words_is_cut_and_rebuilt_whole(spark):
     page = spark.range(1).selectExpr("'a.pdf' as source", "1 as page_num", f"{text} as text")
     rebuilt = rebuild_pages(chunk_pages(page)).selectExpr("n_chunks", "md5(text)")
     assert rows_of(rebuilt) == rows_of(page.selectExpr("6667", "md5(text)"))
+
+
+def test_a_trained_vector_is_given_its_cell_by_one_worker(spark):
+    vectors = spark.range(4).selectExpr("id as chunk_int_id", "array(float(id), float(1)) as embedding")
+    assigned, _ = train_cells(vectors, 4, 2)
+    assert physical_plan(assigned).count("nearest_cells(") == 1
+    assert rows_of(assigned, "chunk_int_id", "cell", "distance") == [(number, number, 0) for number in range(4)]

@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 
 from pagequarry import limits
-from pagequarry.operators import blocks
+from pagequarry.operators import blocks, cells
 from pagequarry.operators.knn import NearestKernel
 from tests.support import rows_of, settings
 from tests.test_knn import brute_force, tables
@@ -25,3 +25,12 @@ def test_more_bands_of_the_corpus_do_not_mean_more_shortlists(spark):
         scan = blocks.scan_blocks(asked, stored, NearestKernel(LABELS), blocks.shortlist_schema(asked, stored, LABELS))
     assert scan.rows.count() <= 3 * 20 * cores
     assert rows_of(scan.best(LABELS), "query_id", "rank", *LABELS, "score") == brute_force(queries, corpus)
+
+
+def test_many_probes_are_ranked_for_few_questions_at_a_time():
+    queries, centres = random_tables([100] * 2000, 120)
+    table = centres.rename_columns({"chunk_int_id": "cell"}).append_column("size", [np.ones(120, np.int64)])
+    parts = list(cells._nearest_cells(table, queries["embedding"].combine_chunks(), queries["top_k"].to_numpy()))
+    assert max(len(part.flatten()) for part in parts) < 100_000
+    found = pa.concat_arrays(parts).flatten().field("cell").to_pylist()
+    assert found == [cell for _, _, cell, _ in brute_force(queries, centres)]

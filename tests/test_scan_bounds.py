@@ -6,7 +6,8 @@ import pyarrow as pa
 from pagequarry import limits
 from pagequarry.operators import blocks, cells
 from pagequarry.operators.knn import NearestKernel
-from tests.support import rows_of, settings
+from pagequarry.operators.rescoring import rescore
+from tests.support import physical_plan, rows_of, settings
 from tests.test_knn import brute_force, tables
 
 LABELS = ["chunk_int_id"]
@@ -34,3 +35,14 @@ def test_many_probes_are_ranked_for_few_questions_at_a_time():
     assert max(len(part.flatten()) for part in parts) < 100_000
     found = pa.concat_arrays(parts).flatten().field("cell").to_pylist()
     assert found == [cell for _, _, cell, _ in brute_force(queries, centres)]
+
+
+def test_rescoring_joins_no_vector_to_a_pair_and_keeps_long_lists_whole(spark):
+    queries, corpus = random_tables([1, 5, 250, 2**31 - 1], 3000)
+    allowed = np.arange(3000) < 10 * queries["top_k"].to_numpy()[:, None]
+    owners, rows = np.nonzero(allowed)
+    candidates = pa.table({"query_id": owners, "rank": rows + 1, "chunk_int_id": corpus["chunk_int_id"].take(rows)})
+    with settings(spark, {limits.BROADCAST_BYTES.key: 0}):
+        hits = rescore(*map(spark.createDataFrame, (candidates, queries, corpus)))
+        assert "embedding" not in physical_plan(hits)
+        assert rows_of(hits) == brute_force(queries, corpus, allowed=allowed)

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from pagequarry import limits
 from pagequarry.operators import blocks, cells
@@ -46,3 +47,14 @@ def test_rescoring_joins_no_vector_to_a_pair_and_keeps_long_lists_whole(spark):
         hits = rescore(*map(spark.createDataFrame, (candidates, queries, corpus)))
         assert "embedding" not in physical_plan(hits)
         assert rows_of(hits) == brute_force(queries, corpus, allowed=allowed)
+
+
+def test_deep_lists_put_fewer_queries_into_a_task(spark):
+    def hits_asked_for(queries, visits):
+        yield pa.table({"hits": [pc.sum(queries["top_k"])], "rows": [sum(block.num_rows for _, block in visits)]})
+
+    asked, stored = map(spark.createDataFrame, random_tables([50] * 400, 60))
+    with settings(spark, {limits.LIST_ROWS.key: 5000}):
+        tasks = rows_of(blocks.scan_blocks(asked.coalesce(1), stored, hits_asked_for, "hits long, rows long").rows)
+    assert max(hits for hits, _ in tasks) <= 5000
+    assert sum(hits * rows for hits, rows in tasks) == 50 * 400 * 60

@@ -3,6 +3,7 @@
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 
 from pagequarry import limits
 from pagequarry.operators import blocks, cells
@@ -58,3 +59,12 @@ def test_deep_lists_put_fewer_queries_into_a_task(spark):
         tasks = rows_of(blocks.scan_blocks(asked.coalesce(1), stored, hits_asked_for, "hits long, rows long").rows)
     assert max(hits for hits, _ in tasks) <= 5000
     assert sum(hits * rows for hits, rows in tasks) == 50 * 400 * 60
+
+
+def test_a_band_is_never_decoded_whole(tmp_path):
+    _, corpus = random_tables([1], 20_000, 384)
+    pq.write_table(corpus, tmp_path / "band.parquet")
+    before, batches = pa.total_allocated_bytes(), blocks._read_band(tmp_path.as_uri(), "band.parquet")
+    rows, held = zip(*((len(batch), pa.total_allocated_bytes() - before) for batch in batches))
+    assert max(held) < corpus.nbytes / 3
+    assert sum(rows) == corpus.num_rows

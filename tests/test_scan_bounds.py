@@ -1,12 +1,14 @@
 """What a search shuffles, and what one of its tasks holds, as the tables grow."""
 
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
 from pagequarry import limits
-from pagequarry.operators import blocks, cells
+from pagequarry.operators import blocks, cells, distances
 from pagequarry.operators.knn import NearestKernel
 from pagequarry.operators.rescoring import rescore
 from tests.support import physical_plan, rows_of, settings
@@ -20,6 +22,14 @@ def random_tables(depths: list[int], n_rows: int, dimension: int = 4) -> tuple[p
     return tables(points[: len(depths)], depths, points[len(depths) :])
 
 
+def with_peak_bytes(action) -> tuple:
+    tracemalloc.start()
+    try:
+        return action(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 def test_more_bands_of_the_corpus_do_not_mean_more_shortlists(spark):
     cores = spark.sparkContext.defaultParallelism
     queries, corpus = random_tables([3] * 20, 100 * cores)
@@ -68,3 +78,10 @@ def test_a_band_is_never_decoded_whole(tmp_path):
     rows, held = zip(*((len(batch), pa.total_allocated_bytes() - before) for batch in batches))
     assert max(held) < corpus.nbytes / 3
     assert sum(rows) == corpus.num_rows
+
+
+def test_measuring_a_batch_of_pairs_makes_no_copy_of_it():
+    left, right = np.random.default_rng(0).normal(size=(2, 10_000, 384)).astype(np.float32)
+    scores, peak = with_peak_bytes(lambda: distances._aligned_distances(left, right))
+    assert peak < left.nbytes / 10
+    assert np.array_equal(scores, distances.row_distances(left, right))

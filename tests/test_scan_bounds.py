@@ -11,7 +11,7 @@ from pagequarry import limits
 from pagequarry.operators import blocks, cells, distances
 from pagequarry.operators.knn import NearestKernel
 from pagequarry.operators.rescoring import rescore
-from tests.support import physical_plan, rows_of, settings
+from tests.support import all_distances, physical_plan, rows_of, settings
 from tests.test_knn import brute_force, tables
 
 LABELS = ["chunk_int_id"]
@@ -85,3 +85,13 @@ def test_measuring_a_batch_of_pairs_makes_no_copy_of_it():
     scores, peak = with_peak_bytes(lambda: distances._aligned_distances(left, right))
     assert peak < left.nbytes / 10
     assert np.array_equal(scores, distances.row_distances(left, right))
+
+
+def test_the_few_pairs_within_tight_cutoffs_are_not_screened_again(monkeypatch):
+    points = np.random.default_rng(0).normal(size=(510, 384)).astype(np.float32)
+    exact = all_distances(points[:10], points[10:])
+    cutoffs = np.r_[np.sort(exact[0])[4], np.zeros(9)]
+    monkeypatch.delattr(distances.Distances, "_upper")
+    screen = distances.Distances(distances.Points(points[:10]), distances.Points(points[10:]))
+    found = set(zip(*screen.contenders(np.ones(10, np.int64), cutoffs, None)))
+    assert found >= set(zip(*np.nonzero(exact <= cutoffs[:, None]))) and len(found) <= 10

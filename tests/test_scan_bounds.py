@@ -1,6 +1,7 @@
 """What a search shuffles, and what one of its tasks holds, as the tables grow."""
 
 import tracemalloc
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -95,3 +96,10 @@ def test_the_few_pairs_within_tight_cutoffs_are_not_screened_again(monkeypatch):
     screen = distances.Distances(distances.Points(points[:10]), distances.Points(points[10:]))
     found = set(zip(*screen.contenders(np.ones(10, np.int64), cutoffs, None)))
     assert found >= set(zip(*np.nonzero(exact <= cutoffs[:, None]))) and len(found) <= 10
+
+
+def test_a_finished_scan_gives_its_memory_back(monkeypatch):
+    (queries, corpus), pool = random_tables([3] * 5, 50), Mock()
+    monkeypatch.setattr(pa, "default_memory_pool", lambda: pool)
+    assert sum(map(len, blocks._run(NearestKernel(LABELS), queries, [corpus.to_batches()]))) == 15
+    pool.release_unused.assert_called()

@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 
 from pagequarry import limits
 from pagequarry.operators import blocks, cells, distances
+from pagequarry.operators.arrays import in_blocks
 from pagequarry.operators.knn import NearestKernel
 from pagequarry.operators.rescoring import rescore
 from tests.support import all_distances, physical_plan, rows_of, settings
@@ -103,3 +104,11 @@ def test_a_finished_scan_gives_its_memory_back(monkeypatch):
     monkeypatch.setattr(pa, "default_memory_pool", lambda: pool)
     assert sum(map(len, blocks._run(NearestKernel(LABELS), queries, [corpus.to_batches()]))) == 15
     pool.release_unused.assert_called()
+
+
+def test_blocks_of_long_texts_have_fewer_rows():
+    texts = pa.table({"text": [f"{number:>20000}" for number in range(2000)]})
+    found = list(blocks._run(lambda _, visits: (block for _, block in visits), texts[:1], [texts.to_batches(700)]))
+    assert max(block.nbytes for block in found) < texts.nbytes / 4
+    assert pa.Table.from_batches(found).equals(texts)
+    assert len(list(in_blocks(texts.to_batches(700), 2000))) == 1

@@ -9,8 +9,8 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
 from pagequarry import limits
-from pagequarry.operators import blocks, cells, distances
-from pagequarry.operators.arrays import in_blocks
+from pagequarry.operators import blocks, cells, distances, means
+from pagequarry.operators.arrays import from_matrix, in_blocks, to_matrix
 from pagequarry.operators.knn import NearestKernel
 from pagequarry.operators.rescoring import rescore
 from tests.support import all_distances, physical_plan, rows_of, settings
@@ -112,3 +112,11 @@ def test_blocks_of_long_texts_have_fewer_rows():
     assert max(block.nbytes for block in found) < texts.nbytes / 4
     assert pa.Table.from_batches(found).equals(texts)
     assert len(list(in_blocks(texts.to_batches(700), 2000))) == 1
+
+
+def test_summing_a_batch_by_cell_makes_no_copy_of_it():
+    vectors = np.random.default_rng(0).integers(-9, 9, (10_000, 380)).astype(np.float32)
+    batch = pa.record_batch({"cell": np.arange(10_000) % 10, "mean": from_matrix(vectors)})
+    sums, peak = with_peak_bytes(lambda: means._add_up(batch))
+    assert peak < vectors.nbytes / 2
+    assert np.array_equal(to_matrix(sums["mean"]), vectors.reshape(1000, 10, -1).sum(axis=0))

@@ -3,13 +3,14 @@
 Words become codes: a bounded number of the most frequent get their rank, and all others a 62-bit hash. An n-gram is
 stored in the shard of its last two words, with all its suffixes (Brants et al., 2007), so no history is ever gathered
 in one task. An n-gram that ends in a rare word lies with that word's own entry; the entries of frequent words are
-broadcast. A block of texts asks the shards once for each of its distinct n-grams, and then backs off token by token.
-With very many shards, counts and requests are merged at ``relays`` on their way.
+broadcast. A block of texts asks the shards once for the counts of each of its distinct n-grams, and then for the
+weights of only those histories from which a token has to back off. With very many shards, counts and requests are
+merged at ``relays`` on their way.
 """
 
 import math
 import string
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
 from itertools import pairwise
@@ -19,27 +20,34 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast, TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from pagequarry.llm.frames import ids_and_texts, map_blocks, shard_count, store
-from pagequarry.llm.parcels import mix, pack, unpack, unpack_all
+from pagequarry.llm.gram_tables import Prefixes, distinct_columns, pack, run_sums, sums_from, unpack, unpack_all
+from pagequarry.llm.parcels import mix
 from pagequarry.llm.relays import Hop, plan_hops
-from pagequarry.llm.texts import BLOCK_BYTES, as_bytes, from_bytes, offsets_of, ranges
-from pagequarry.operators.joins import lookup, stack
+from pagequarry.llm.texts import BLOCK_BYTES, as_bytes, changes, offsets_of
+from pagequarry.operators.joins import stack
 from pagequarry.runtime import spread
 
 # Counts above this are trusted as they are.
 DISCOUNTED_UP_TO = 5
 
 _LOWER_CASE = bytes.maketrans(string.ascii_uppercase.encode(), string.ascii_lowercase.encode())
+_FIRST_BYTES = np.array([(1 << 8 * size) - 1 for size in range(9)], np.uint64).view(np.int64)
 _HASHED = 1 << 62
 # The end of a text is the empty word, which also stands before its first word. Before that there is nothing.
 _END_HASH = xxh3_64_intdigest(b"") >> 2 | _HASHED
 _NOTHING = -1
+_RECORDS = "station int, records binary"
 _REQUESTS = "station int, sender bigint, request binary"
 _REPLIES = "station int, sender bigint, reply binary"
+_SCORES = {"doc_id": "bigint", "n_tokens": "bigint", "n_known": "bigint", "unigram_score": "double", "score": "double"}
+
+# Given what a shard holds, the function that makes the rows of a reply from those of a request.
+Reply = Callable[[pa.Table], Callable[[np.ndarray], list]]
 
 
 @dataclass(frozen=True)
@@ -62,15 +70,18 @@ class Layout:
 
     def shard_of(self, grams: np.ndarray) -> np.ndarray:
         """The shard of each column of ``grams``, whose first row holds the last words."""
-        return np.where(grams[0] >= _HASHED, grams[0], _keys(grams[:2])) % self.shards
+        before = grams[1] if len(grams) > 1 else _NOTHING
+        hashes = mix(np.where(grams[0] >= _HASHED, grams[0], grams[0] << 32 ^ before))
+        return (hashes & 0xFFFFFFFF) * self.shards >> 32
 
 
 @dataclass(frozen=True)
 class KatzModel:
     """A fitted model.
 
-    ``ngrams`` has one row per shard with the counts of its n-grams. ``histories`` has (shard, key, total, backoff) for
-    each history but the frequent words, whose totals and log10 backoff weights are in ``frequent_histories``.
+    ``ngrams`` has one row per shard with the counts of its n-grams. ``histories`` has one with the ``sums`` from which
+    the backoff weights of its histories follow, and the ``intact`` ones, which lost nothing to the discounts.
+    The totals and log10 backoff weights of single frequent words are in ``frequent_histories`` instead.
     ``discounts[n - 1, count]`` is the share of its count that an n-gram keeps.
     """
 
@@ -120,14 +131,14 @@ def fit_katz(
     spare = float((counts - _discounted(counts, discounts[0])) @ n_words)
     unigram_total = n_tokens + (not spare)
 
-    histories = store(_backoff_weights(ngrams, layout, discounts, unigram_total))
-    found = histories.where("rank is not null").select("rank", "total", "backoff").toArrow()
+    histories = store(_sum_histories(ngrams, layout, discounts))
+    found = unpack_all(histories.select("frequent").toArrow()["frequent"].to_pylist(), order + 2)
     by_rank = np.zeros((2, len(frequent)))
-    by_rank[:, found["rank"].to_numpy()] = found["total"].to_numpy(), found["backoff"].to_numpy()
+    by_rank[:, found[0]] = _totals(found), _backoff_weights(found, unigram_total)
     return KatzModel(
         layout,
         ngrams.select("shard", "counts"),
-        histories.where("rank is null").drop("rank"),
+        histories.drop("frequent"),
         context.broadcast(by_rank),
         discounts,
         n_tokens,
@@ -156,41 +167,59 @@ def score_texts(docs: DataFrame, model: KatzModel) -> DataFrame:
     """
     layout, frequent_histories, shards = model.layout, model.frequent_histories, model.layout.value.shards
     discounts, unknown_count, unigram_total = model.discounts, model.unknown_count, model.unigram_total
-    smoothed_total = model.n_tokens + model.n_distinct + 1
+    order, smoothed_total = model.layout.value.order, model.n_tokens + model.n_distinct + 1
 
     def encode(block: pa.RecordBatch) -> Iterator[list]:
         codes, lengths = _encode(block["text"], layout.value)
         yield [[block["doc_id"].to_pylist()], [lengths], [len(codes)], [pack([codes])]]
 
-    def ask(hop: Hop, blocks: pa.RecordBatch) -> Iterator[list]:
+    def ask_for_counts(hop: Hop, waves: int, wave: int, blocks: pa.RecordBatch) -> Iterator[list]:
         for block in blocks.to_pylist():
             grams = _grams(unpack(block["codes"])[0], np.array(block["lengths"]), layout.value)
-            distinct, targets, _ = _route(grams, layout.value)
-            stations, parcels = hop.send(mix(np.array([block["block"]])).item(), targets, distinct)
-            yield [stations, [block["block"]] * len(parcels), parcels]
+            due = np.arange(shards) // hop.width % waves == wave
+            yield _ask(hop, block["block"], grams.compress(due[layout.value.shard_of(grams)], axis=1), layout.value)
 
     def evaluate(rows: pa.Table) -> pa.Table:
         [block] = rows.filter(rows["codes"].is_valid()).to_pylist()
         [codes], lengths = unpack(block["codes"]), np.array(block["lengths"])
         distinct, _, places = _route(_grams(codes, lengths, layout.value), layout.value)
-        replies = unpack_all(rows.sort_by("station")["reply"].drop_null().to_pylist(), 3 * len(distinct) - 2)
-        counts, totals, backoffs = np.split(replies, [len(distinct), 2 * len(distinct) - 1])
-        backoffs, frequent = backoffs.view(np.float64), np.flatnonzero(distinct[0] < _HASHED)
+        counts, intact = np.split(_in_order_asked(rows, 2 * order - 1), [order])
+        totals, frequent = counts[:-1] + intact, np.flatnonzero(distinct[0] < _HASHED)
+        word_totals, word_weights = frequent_histories.value
         counts[0, frequent] = layout.value.counts[distinct[0, frequent]]
-        totals[0, frequent], backoffs[0, frequent] = frequent_histories.value[:, distinct[0, frequent]]
+        totals[0, frequent] = word_totals[distinct[0, frequent]]
 
         # The last column stands for the start of a text. Every other token's history is the n-gram before it.
         starts, tokens, before = offsets_of(lengths)[:-1], places[:-1], np.roll(places, 1)[:-1]
         before[starts] = places[-1]
-        seen = counts[0, tokens]
-        scores = np.log10(np.where(seen > 0, _discounted(seen, discounts[0]), unknown_count) / unigram_total)
-        for count, total, backoff, discount in zip(counts[1:], totals, backoffs, discounts[1:]):
-            scores += backoff[before]
-            hits = np.flatnonzero(count[tokens])
-            scores[hits] = np.log10(_discounted(count[tokens[hits]], discount) / total[before[hits]])
+        scores, left, owed = np.zeros(len(codes)), np.arange(len(codes)), []
+        for n in range(order - 1, 0, -1):
+            count, total = counts[n][tokens[left]], totals[n - 1][before[left]]
+            hit = count > 0
+            scores[left[hit]] = np.log10(_discounted(count[hit], discounts[n]) / total[hit])
+            left, backing_off = left[~hit], left[~hit & (total > 0)]
+            histories = _padded(distinct[:n].take(before[backing_off], axis=1), order - 1)
+            at_hand = _is_frequent_word(histories)
+            scores[backing_off[at_hand]] = word_weights[histories[0, at_hand]]
+            owed.append(np.vstack([histories, np.searchsorted(starts, backing_off, "right") - 1])[:, ~at_hand])
+        seen = counts[0][tokens]
+        kept = np.where(seen[left] > 0, _discounted(seen[left], discounts[0]), unknown_count)
+        scores[left] += np.log10(kept / unigram_total)
         by_token = {"n_known": np.sign(seen), "unigram_score": np.log10((seen + 1) / smoothed_total), "score": scores}
-        sums = {name: np.add.reduceat(values, starts) for name, values in by_token.items()}
-        return pa.table({"doc_id": pa.array(block["doc_ids"], pa.int64()), "n_tokens": lengths, **sums})
+        sums = {name: [np.add.reduceat(values, starts)] for name, values in by_token.items()}
+        texts = {"doc_id": pa.array([block["doc_ids"]], pa.list_(pa.int64())), "n_tokens": [lengths], **sums}
+        return pa.table({"block": [block["block"]], "owed": [pack(np.hstack(owed))], **texts})
+
+    def ask_for_weights(hop: Hop, blocks: pa.RecordBatch) -> Iterator[list]:
+        for block in blocks.to_pylist():
+            yield _ask(hop, block["block"], unpack(block["owed"])[:-1], layout.value)
+
+    def add_weights(rows: pa.Table) -> pa.Table:
+        block = rows.filter(rows["owed"].is_valid())
+        owed, [weights] = unpack(block["owed"][0].as_py()), _in_order_asked(rows, 1).view(np.float64)
+        texts = {name: pc.list_flatten(block[name]) for name in _SCORES}
+        added = np.bincount(owed[-1], weights[_route(owed[:-1], layout.value)[2]], len(texts["score"]))
+        return pa.table(texts | {"score": texts["score"].to_numpy() + added})
 
     schema = "doc_ids array<bigint>, lengths array<bigint>, n_tokens bigint, codes binary"
     blocks = map_blocks(spread(ids_and_texts(docs)), encode, schema)
@@ -200,190 +229,228 @@ def score_texts(docs: DataFrame, model: KatzModel) -> DataFrame:
     # A corpus far larger than the training texts is spread over several copies of each shard.
     copies = math.ceil((n_tokens or 1) / max(2 * model.n_tokens, shards * BLOCK_BYTES))
     hops = plan_hops(shards, layout.value.fan_out, copies)
-    requests = map_blocks(blocks.drop("doc_ids"), partial(ask, hops[0]), _REQUESTS, "codes")
-    # Storing the replies frees the far larger shuffle of requests and tables before that of the blocks begins.
-    replies = store(_look_up(requests, model, hops)).withColumnRenamed("sender", "block")
-    answered = stack(blocks, replies).repartition(shard_count(docs, n_blocks, 4), "block").groupBy("block")
-    return answered.applyInArrow(
-        evaluate, "doc_id bigint, n_tokens bigint, n_known bigint, unigram_score double, score double"
-    )
-
-
-def _tokenize(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The hashes of the distinct tokens, each token's index among them, and the number of tokens of each text."""
+    tasks = shard_count(docs, n_blocks, 4)
+
+    # Requests and tables are far larger than the replies, so only those of one wave of shards are on disk at a time.
+    waves, counts = 2 * len(hops) if shards > docs.sparkSession.sparkContext.defaultParallelism else 1, []
+    for wave in range(waves):
+        requests = map_blocks(blocks.drop("doc_ids"), partial(ask_for_counts, hops[0], waves, wave), _REQUESTS, "codes")
+        in_wave = f"shard div {hops[0].width} % {waves} = {wave}"
+        tables = stack(model.ngrams, model.histories.drop("sums")).where(in_wave)
+        counts.append(store(_look_up(requests, tables, partial(_reply_with_counts, order), layout, hops)))
+    lists = ", ".join(f"{name} array<{kind}>" for name, kind in _SCORES.items())
+    answered = stack(blocks, stack(*counts).withColumnRenamed("sender", "block")).repartition(tasks, "block")
+    unweighted = store(answered.groupBy("block").applyInArrow(evaluate, f"block bigint, owed binary, {lists}"))
+
+    requests = map_blocks(unweighted.select("block", "owed"), partial(ask_for_weights, hops[0]), _REQUESTS, "owed")
+    reply = partial(_reply_with_weights, frequent_histories, unigram_total)
+    weights = store(_look_up(requests, model.histories.drop("intact"), reply, layout, hops))
+    answered = stack(unweighted, weights.withColumnRenamed("sender", "block")).repartition(tasks, "block")
+    return answered.groupBy("block").applyInArrow(add_weights, ", ".join(map(" ".join, _SCORES.items())))
+
+
+def _tokenize(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every token, and the number of tokens of each text."""
     data, offsets = as_bytes(texts)
-    lowered = from_bytes(np.frombuffer(data.tobytes().translate(_LOWER_CASE), np.uint8), offsets)
-    split = pc.ascii_split_whitespace(lowered.view(pa.large_string()))
-    words = split.flatten().view(pa.large_binary()).dictionary_encode()
-    digests = np.fromiter(map(xxh3_64_intdigest, words.dictionary.to_numpy(zero_copy_only=False)), np.uint64)
-    hashes, indices = (digests >> np.uint64(2)).astype(np.int64) | _HASHED, words.indices.to_numpy()
-    is_word = (hashes != _END_HASH)[indices]
-    bounds = offsets_of(is_word)[split.offsets.to_numpy()]
-    return np.r_[hashes, _END_HASH], np.insert(indices[is_word], bounds[1:], len(hashes)), np.diff(bounds) + 1
+    spaced = np.insert(data, offsets, ord(" "))
+    blank = (spaced == ord(" ")) | ((spaced >= ord("\t")) & (spaced <= ord("\r")))
+    starts, ends = (np.flatnonzero(blank[1:] != blank[:-1]) + 1).reshape(-1, 2).T.copy()
+    hashes = _hash_words(spaced.tobytes().translate(_LOWER_CASE), starts, ends - starts)
+    bounds = np.searchsorted(starts, offsets + np.arange(len(offsets)))
+    return np.insert(hashes, bounds[1:], _END_HASH), np.diff(bounds) + 1
+
+
+def _hash_words(text: bytes, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """A word of under 16 bytes and its size make two integers, so all those words are hashed at once."""
+    eights = np.ndarray(len(text), "<i8", text + bytes(8), strides=1)
+    heads, tails = eights[starts] & _FIRST_BYTES.take(sizes, mode="clip"), sizes << 56
+    longer = np.flatnonzero(sizes > 8)
+    tails[longer] |= eights[starts[longer] + 8] & _FIRST_BYTES.take(sizes[longer] - 8, mode="clip")
+    hashes, longest = mix(mix(heads) ^ tails), np.flatnonzero(sizes >= 16)
+    words = (text[start : start + size] for start, size in zip(starts[longest].tolist(), sizes[longest].tolist()))
+    hashes[longest] = np.fromiter(map(xxh3_64_intdigest, words), np.uint64).view(np.int64)
+    return hashes & (_HASHED - 1) | _HASHED
 
 
 def _count_words(block: pa.RecordBatch) -> Iterator[list]:
-    hashes, indices, _ = _tokenize(block["text"])
-    yield [hashes, np.bincount(indices)]
+    yield np.unique(_tokenize(block["text"])[0], return_counts=True)
 
 
 def _encode(texts: pa.Array, layout: Layout) -> tuple[np.ndarray, np.ndarray]:
-    hashes, indices, lengths = _tokenize(texts)
-    return layout.codes(hashes)[indices], lengths
+    hashes, lengths = _tokenize(texts)
+    return layout.codes(hashes), lengths
 
 
 def _grams(codes: np.ndarray, lengths: np.ndarray, layout: Layout) -> np.ndarray:
     """A column per token, with its code and those before it, and a last column for the start of a text."""
-    grams, place, end = np.full((layout.order, len(codes) + 1), _NOTHING), ranges(0, lengths), codes[-1]
-    for back in range(layout.order):
-        grams[back, :-1] = np.where(place + 1 >= back, np.roll(codes, back), _NOTHING)
-    grams[0, -1] = end
+    grams, starts = np.empty((layout.order, len(codes) + 1), np.int64), offsets_of(lengths)[:-1]
+    grams[0, :-1], grams[0, -1], grams[1:, -1] = codes, codes[-1], _NOTHING
+    for back in range(1, layout.order):
+        grams[back, 1:-1] = grams[back - 1, :-2]
+        grams[back, starts] = grams[back - 1, -1]
     return grams
 
 
-def _keys(grams: np.ndarray) -> np.ndarray:
-    """A 64-bit key for each column; that of a single word is its code."""
-    keys = grams[0]
-    for earlier in grams[1:]:
-        keys = mix(mix(~keys) + earlier)
-    return keys
+def _padded(grams: np.ndarray, width: int) -> np.ndarray:
+    return np.vstack([grams, np.full((width - len(grams), grams.shape[1]), _NOTHING)])
 
 
-def _group(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """One member of each group of equal keys, and every key's group."""
-    groups, distinct = pd.factorize(keys)
-    members = np.empty(len(distinct), np.int64)
-    members[groups] = np.arange(len(keys))
-    return members, groups
+def _is_frequent_word(histories: np.ndarray) -> np.ndarray:
+    return (histories[0] < _HASHED) & (histories[1:] == _NOTHING).all(axis=0)
 
 
 def _route(grams: np.ndarray, layout: Layout) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct columns in the order of their shards and last words, those shards, and where each column went."""
-    members, groups = _group(_keys(grams))
-    distinct = grams.take(members, axis=1)
-    shards = layout.shard_of(distinct)
-    order = np.argsort(shards << 32 | np.minimum(distinct[0], len(layout.hashes)), kind="stable")
-    places = np.empty_like(order)
-    places[order] = np.arange(len(order))
-    return distinct.take(order, axis=1), shards[order], places[groups]
+    shards = layout.shard_of(grams)
+    members, places = distinct_columns(grams, shards)
+    return grams.take(members, axis=1), shards[members], places
 
 
-def _sum_by_gram(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct columns, the sum of the counts of each, and for every given column that sum."""
-    members, groups = _group(_keys(grams))
-    sums = np.bincount(groups, counts).astype(np.int64)
-    return grams.take(members, axis=1), sums, sums[groups]
+def _added_up(records: np.ndarray, width: int, members: np.ndarray, groups: np.ndarray) -> np.ndarray:
+    """One record for each group. A record is ``width`` words, a count, and the bits of any number of doubles."""
+    sums = np.empty((len(records), len(members)), np.int64)
+    sums[:width], sums[width] = records[:width].take(members, axis=1), np.bincount(groups, records[width])
+    for row in range(width + 1, len(records)):
+        sums[row].view(np.float64)[:] = np.bincount(groups, records[row].view(np.float64))
+    return sums
 
 
 def _of_order(table: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """The n-grams of one order in a shard's table, and their counts. Lower orders are sums over the highest."""
-    table = table.compress(table[order - 1] != _NOTHING, axis=1)
-    return (table[:-1], table[-1]) if order == len(table) - 1 else _sum_by_gram(table[:order], table[-1])[:2]
+    """The n-grams of one order in a shard's sorted table, and their counts. Lower orders are sums over the highest."""
+    if order == len(table) - 1:
+        table = table.compress(table[-2] != _NOTHING, axis=1)
+        return table[:-1], table[-1]
+    starts = np.flatnonzero(changes(*table[:order]))
+    whole = table[order - 1][starts] != _NOTHING
+    return table[:order].take(starts[whole], axis=1), sums_from(table[-1], starts)[whole]
 
 
 def _discounted(counts: np.ndarray, discounts: np.ndarray) -> np.ndarray:
     return counts * discounts.take(counts, mode="clip")
 
 
-def _count_ngrams(texts: DataFrame, layout: Broadcast) -> DataFrame:
-    """(shard, counts, spectra): a shard's table, and how many of its n-grams of each order have each small count."""
-    order, hops = layout.value.order, plan_hops(layout.value.shards, layout.value.fan_out)
+def _send(hop: Hop, records: np.ndarray, width: int, layout: Layout, sender: int | None = None) -> list:
+    """The stations and parcels for ``records``, of which those with the same ``width`` words are added up first."""
+    # The partition chooses the lane, so a retry sends every count the same way, in whatever order its rows come.
+    sender, shards = TaskContext.get().partitionId() if sender is None else sender, layout.shard_of(records[:width])
+    members, groups = distinct_columns(records[:width], shards)
+    sums = _added_up(records, width, members, groups)
+    return list(hop.send(sender, shards[members], sums, partial(pack, in_order=True)))
 
-    def send(hop: Hop, sender: int, grams: np.ndarray, counts: np.ndarray | None = None) -> list:
-        distinct, shards, places = _route(grams, layout.value)
-        return list(hop.send(sender, shards, np.vstack([distinct, np.bincount(places, counts).astype(np.int64)])))
 
-    def count_block(block: pa.RecordBatch) -> Iterator[list]:
-        grams = _grams(*_encode(block["text"], layout.value), layout.value)[:, :-1]
-        # The partition chooses the lane, so a retry sends every count the same way, in whatever order its rows come.
-        yield send(hops[0], TaskContext.get().partitionId(), grams)
+def _gather(
+    parcels: DataFrame, width: int, layout: Broadcast, finish: Callable[[np.ndarray], dict], schema: str
+) -> DataFrame:
+    """A row for each shard, with what ``finish`` makes of the sorted sums of the records that were sent to it."""
+    hops = plan_hops(layout.value.shards, layout.value.fan_out)
+
+    def opened(rows: pa.Table) -> np.ndarray:
+        return np.hstack(list(map(unpack, rows["records"].to_pylist())))
 
     def pass_on(hop: Hop, rows: pa.Table) -> pa.Table:
-        table = unpack_all(rows["counts"].to_pylist(), order + 1)
-        return pa.table(send(hop, rows["station"][0].as_py(), table[:-1], table[-1]), names=rows.column_names)
+        return pa.table(_send(hop, opened(rows), width, layout.value, rows["station"][0].as_py()), rows.column_names)
 
     def add_up(rows: pa.Table) -> pa.Table:
-        table = unpack_all(rows["counts"].to_pylist(), order + 1)
-        table = np.vstack(_sum_by_gram(table[:-1], table[-1])[:2])
-        table, size = table.take(np.argsort(table[0]), axis=1), DISCOUNTED_UP_TO + 2
+        records = opened(rows)
+        records = _added_up(records, width, *distinct_columns(records[:width]))
+        return pa.table({"shard": rows["station"][:1], **{name: [value] for name, value in finish(records).items()}})
+
+    for here, onward in pairwise(hops):
+        parcels = here.receive(parcels, partial(pass_on, onward), _RECORDS)
+    return hops[-1].receive(parcels, add_up, f"shard int, {schema}")
+
+
+def _count_ngrams(texts: DataFrame, layout: Broadcast) -> DataFrame:
+    """(shard, counts, spectra): a shard's table, and how many of its n-grams of each order have each small count."""
+    order, hop = layout.value.order, plan_hops(layout.value.shards, layout.value.fan_out)[0]
+
+    def count_block(block: pa.RecordBatch) -> Iterator[list]:
+        grams = _grams(*_encode(block["text"], layout.value), layout.value)[:, :-1]
+        yield _send(hop, np.vstack([grams, np.ones_like(grams[0])]), order, layout.value)
+
+    def finish(table: np.ndarray) -> dict:
+        size = DISCOUNTED_UP_TO + 2
         small = [np.minimum(_of_order(table, n)[1], size) for n in range(2, order + 1)]
         spectra = np.concatenate([np.bincount(counts, minlength=size)[:size] for counts in small])
-        return pa.table({"shard": rows["station"][:1], "counts": [pack(table)], "spectra": [spectra]})
+        return {"counts": pack(table, in_order=True), "spectra": spectra}
 
-    schema = "station int, counts binary"
-    parcels = map_blocks(texts, count_block, schema)
-    for here, onward in pairwise(hops):
-        parcels = here.receive(parcels, partial(pass_on, onward), schema)
-    return hops[-1].receive(parcels, add_up, "shard int, counts binary, spectra array<bigint>")
+    parcels = map_blocks(texts, count_block, _RECORDS)
+    return _gather(parcels, order, layout, finish, "counts binary, spectra array<bigint>")
 
 
-def _backoff_weights(ngrams: DataFrame, layout: Broadcast, discounts: np.ndarray, unigram_total: int) -> DataFrame:
-    """(shard, key, rank, total, backoff) for every history; ``rank`` is set for a single frequent word.
+def _sum_histories(ngrams: DataFrame, layout: Broadcast, discounts: np.ndarray) -> DataFrame:
+    """(shard, sums, frequent, intact). The sums of single frequent words are in ``frequent``, all others in ``sums``.
 
-    The weight is the mass that a history's discounts free, over the mass that the shorter history gives to the words
-    that never followed it.
+    A history has three sums over the words that followed it: of their counts, of what the discounts take from those,
+    and of their discounted counts after the shorter history.
     """
-    order = layout.value.order
+    width, hop = layout.value.order - 1, plan_hops(layout.value.shards, layout.value.fan_out)[0]
 
     def sum_followers(shards: pa.RecordBatch) -> Iterator[list]:
-        for table in map(unpack, shards["counts"].to_pylist()):
-            for n in range(2, order + 1):
+        for shard in shards.to_pylist():
+            table = unpack(shard["counts"])
+            for n in range(2, width + 2):
                 grams, counts = _of_order(table, n)
-                shorter = _sum_by_gram(grams[:-1], counts)[2]
+                shorter = run_sums(counts, changes(*grams[:-1]))
                 if n == 2:
                     frequent = grams[0] < _HASHED
                     shorter[frequent] = layout.value.counts[grams[0, frequent]]
-                members, groups = _group(_keys(grams[1:]))
-                history = grams[1:].take(members, axis=1)
-                yield [
-                    layout.value.shard_of(history),
-                    _keys(history),
-                    pa.array(history[0], mask=(history[0] >= _HASHED) | (n > 2)),
-                    _keys(history[:-1]) if n > 2 else pa.nulls(len(members)),
-                    np.bincount(groups, counts).astype(np.int64),
-                    np.bincount(groups, counts - _discounted(counts, discounts[n - 1])),
-                    np.bincount(groups, _discounted(shorter, discounts[n - 2])),
-                ]
-
-    def weighted(rows: DataFrame, shorter_total: Column) -> DataFrame:
-        freed = F.when(F.col("spare") > 0, F.col("spare")).otherwise(1.0) / F.col("total")
-        backoff = F.log10(freed / (1 - F.col("shorter") / shorter_total))
-        return rows.select("shard", "key", "rank", "total", backoff.alias("backoff"))
-
-    schema = "shard int, key bigint, rank bigint, shorter_key bigint, count bigint, spare double, shorter double"
-    sums = map_blocks(ngrams.select("counts"), sum_followers, schema, "counts")
-    by_history = sums.groupBy("shard", "key", "rank", "shorter_key")
-    sums = by_history.agg(*(F.sum(name).alias(name) for name in ("count", "spare", "shorter")))
-    sums = sums.withColumn("total", F.col("count") + (F.col("spare") == 0).cast("int"))
-    if order == 2:
-        return weighted(sums, F.lit(unigram_total))
-    sums = store(sums)
-    totals = sums.selectExpr("key as shorter_key", "total as shorter_total")
-    longer = lookup(sums.where("shorter_key is not null"), totals, "shorter_key")
-    single_words = weighted(sums.where("shorter_key is null"), F.lit(unigram_total))
-    return single_words.union(weighted(longer, F.col("shorter_total")))
-
-
-def _look_up(requests: DataFrame, model: KatzModel, hops: list[Hop]) -> DataFrame:
+                masses = counts - _discounted(counts, discounts[n - 1]), _discounted(shorter, discounts[n - 2])
+                records = np.vstack([_padded(grams[1:], width), counts, *(mass.view(np.int64) for mass in masses)])
+                yield _send(hop, records, width, layout.value, shard["shard"])
+
+    def finish(sums: np.ndarray) -> dict:
+        frequent = _is_frequent_word(sums[:width])
+        parts = {"sums": sums.compress(~frequent, axis=1), "frequent": sums.compress(frequent, axis=1)}
+        parts["intact"] = sums[:width].compress(~frequent & (sums[-2] == 0), axis=1)
+        return {name: pack(part, in_order=True) for name, part in parts.items()}
+
+    parcels = map_blocks(ngrams.select("shard", "counts"), sum_followers, _RECORDS, "counts")
+    return _gather(parcels, width, layout, finish, "sums binary, frequent binary, intact binary")
+
+
+def _totals(sums: np.ndarray) -> np.ndarray:
+    """Each history's count, raised by one if it lost nothing to the discounts."""
+    return sums[-3] + (sums[-2] == 0)
+
+
+def _backoff_weights(sums: np.ndarray, shorter_totals: np.ndarray | int) -> np.ndarray:
+    """The log10 of the mass that a history's discounts free, over what the shorter one gives to all other words."""
+    spare, shorter = sums[-2:].view(np.float64)
+    return np.log10(np.where(spare > 0, spare, 1.0) / _totals(sums) / (1 - shorter / shorter_totals))
+
+
+def _ask(hop: Hop, block: int, grams: np.ndarray, layout: Layout) -> list:
+    """The requests of a block for the distinct columns of ``grams``."""
+    distinct, shards, _ = _route(grams, layout)
+    stations, parcels = hop.send(mix(np.array([block])).item(), shards, distinct, partial(pack, in_order=True))
+    return [stations, [block] * len(parcels), parcels]
+
+
+def _in_order_asked(rows: pa.Table, width: int) -> np.ndarray:
+    return unpack_all(rows.sort_by("station")["reply"].drop_null().to_pylist(), width)
+
+
+def _look_up(requests: DataFrame, tables: DataFrame, reply: Reply, layout: Broadcast, hops: list[Hop]) -> DataFrame:
     """One reply for each request to a station of the first hop. A relay asks only once for what its senders share.
 
     With relays the ``requests`` are read twice, so they must be stored or follow from stored rows without a shuffle.
     """
-    layout, (here, *onward) = model.layout, hops
-    if not onward:
-        first = F.col("shard") * here.lanes
-        copies = F.explode(F.sequence(first, first + here.lanes - 1))
-        tables = stack(model.ngrams, model.histories).withColumn("station", copies).drop("shard")
-        return here.receive(stack(tables, requests), partial(_reply, order=layout.value.order), _REPLIES)
+    here, *onward = hops
 
     def open_requests(rows: pa.Table) -> tuple[pa.Table, list[np.ndarray]]:
         asked = rows.filter(rows["request"].is_valid()).sort_by("sender")
         return asked.select(["station", "sender"]), list(map(unpack, asked["request"].to_pylist()))
 
+    def answer(rows: pa.Table) -> pa.Table:
+        asked, find = rows.select(["station", "sender", "request"]).drop_null(), reply(rows)
+        replies = [pack(find(unpack(request))) for request in asked["request"].to_pylist()]
+        return asked.drop_columns("request").append_column("reply", pa.array(replies, pa.binary()))
+
     def pass_on(rows: pa.Table) -> pa.Table:
         station, (_, grams) = rows["station"][0].as_py(), open_requests(rows)
         distinct, shards, _ = _route(np.hstack(grams), layout.value)
-        stations, parcels = onward[0].send(station, shards, distinct)
+        stations, parcels = onward[0].send(station, shards, distinct, partial(pack, in_order=True))
         return pa.table({"station": stations, "sender": [station] * len(parcels), "request": parcels})
 
     def hand_back(rows: pa.Table) -> pa.Table:
@@ -393,25 +460,47 @@ def _look_up(requests: DataFrame, model: KatzModel, hops: list[Hop]) -> DataFram
         by_sender = np.split(places, np.cumsum([own.shape[1] for own in grams])[:-1])
         return senders.append_column("reply", pa.array([pack(found.take(own, axis=1)) for own in by_sender]))
 
+    if not onward:
+        first = F.col("shard") * here.lanes
+        copies = tables.withColumn("station", F.explode(F.sequence(first, first + here.lanes - 1))).drop("shard")
+        return here.receive(stack(copies, requests), answer, _REPLIES)
     merged = here.receive(requests, pass_on, _REQUESTS)
-    replies = _look_up(store(merged) if len(onward) > 1 else merged, model, onward).toDF("sender", "station", "reply")
-    returned = store(replies.withColumn("station", F.col("station").cast("int")))
+    replies = _look_up(store(merged) if len(onward) > 1 else merged, tables, reply, layout, onward)
+    returned = store(replies.toDF("sender", "station", "reply").withColumn("station", F.col("station").cast("int")))
     return here.receive(stack(requests, returned), hand_back, _REPLIES)
 
 
-def _reply(rows: pa.Table, order: int) -> pa.Table:
-    """For each n-gram asked of a shard: the counts of its suffixes, and their totals and weights as histories."""
-    table = unpack_all(rows["counts"].drop_null().to_pylist(), order + 1)
-    by_order = (_of_order(table, n + 1) for n in range(order))
-    levels = [(pd.Index(_keys(grams)), np.r_[counts, 0]) for grams, counts in by_order]
-    histories = rows.select(["key", "total", "backoff"]).drop_null()
-    known = pd.Index(histories["key"].to_numpy())
-    totals, backoffs = np.r_[histories["total"].to_numpy(), 0], np.r_[histories["backoff"].to_numpy(), 0].view(np.int64)
-
-    requests, replies = rows.select(["station", "sender", "request"]).drop_null(), []
-    for grams in map(unpack, requests["request"].to_pylist()):
-        keys = [_keys(grams[: n + 1]) for n in range(order)]
-        counts = [values[index.get_indexer(key)] for key, (index, values) in zip(keys, levels)]
-        places = [known.get_indexer(key) for key in keys[:-1]]
-        replies.append(pack([*counts, *(totals[place] for place in places), *(backoffs[place] for place in places)]))
-    return requests.drop_columns("request").append_column("reply", pa.array(replies, pa.binary()))
+def _reply_with_counts(order: int, shard: pa.Table) -> Callable[[np.ndarray], list]:
+    """For each n-gram asked of a shard: the counts of its suffixes, and whether each is intact as a history."""
+    table = unpack_all(shard["counts"].drop_null().to_pylist(), order + 1)
+    intact = unpack_all(shard["intact"].drop_null().to_pylist(), order - 1)
+    known, counts, flags = Prefixes(table[:-1]), [], []
+    for n, starts in enumerate(known.starts):
+        # A shard has only a part of the count of a frequent word.
+        whole = table[n][starts] != _NOTHING if n else table[0][starts] >= _HASHED
+        counts.append(np.r_[sums_from(table[-1], starts) * whole, 0])
+    for n, places in enumerate(known.find(intact)):
+        flags.append(np.zeros(len(counts[n]), bool))
+        flags[n][places[(intact != _NOTHING).sum(axis=0) == n + 1]] = True
+
+    def reply(grams: np.ndarray) -> list:
+        places = known.find(grams)
+        return [values[own] for values, own in [*zip(counts, places), *zip(flags, places)]]
+
+    return reply
+
+
+def _reply_with_weights(frequent: Broadcast, unigram_total: int, shard: pa.Table) -> Callable[[np.ndarray], list]:
+    """The bits of the backoff weight of each history asked of a shard. All of them were seen in training."""
+    sums = unpack(shard["sums"].drop_null()[0].as_py())
+    known, totals = Prefixes(sums[:-3]), _totals(sums)
+
+    def reply(histories: np.ndarray) -> list:
+        shorter, lengths = histories.copy(), (histories != _NOTHING).sum(axis=0)
+        shorter[lengths - 1, np.arange(len(lengths))] = _NOTHING
+        shorter_totals = np.where(lengths == 1, unigram_total, totals[known.find(shorter)[-1]])
+        elsewhere = (lengths > 1) & _is_frequent_word(shorter)
+        shorter_totals[elsewhere] = frequent.value[0, shorter[0, elsewhere]]
+        return [_backoff_weights(sums.take(known.find(histories)[-1], axis=1), shorter_totals).view(np.int64)]
+
+    return reply

@@ -25,13 +25,15 @@ class Hop:
     lanes: int
     stations: int
 
-    def send(self, sender: int, shards: np.ndarray, records: np.ndarray) -> tuple[pa.Array, pa.Array]:
+    def send(
+        self, sender: int, shards: np.ndarray, records: np.ndarray, packer: Callable[[np.ndarray], bytes] = pack
+    ) -> tuple[pa.Array, pa.Array]:
         """The stations and parcels for the columns of ``records``, which are sorted by their ``shards``.
 
         The stations rise, so replies that are sorted by station are in the order of the records.
         """
         parts = dict(stretches(shards // self.width * self.lanes + sender % self.lanes))
-        parcels = [pack(records[:, part]) for part in parts.values()]
+        parcels = [packer(records[:, part]) for part in parts.values()]
         return pa.array(list(parts), pa.int32()), pa.array(parcels, pa.binary())
 
     def receive(self, rows: DataFrame, function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:

@@ -2,7 +2,10 @@ import math
 import zlib
 from collections import Counter, defaultdict
 from functools import cache
+from pathlib import Path
+from urllib.parse import urlparse
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -86,6 +89,20 @@ def test_relays_and_copies_of_the_shards_change_no_score(spark, monkeypatch):
         assert tuple(found[doc_id].values()) == pytest.approx((doc_id, *plain.row(text)), rel=1e-9)
 
 
+def test_a_stored_history_takes_fewer_bytes_than_a_hash_of_it(spark):
+    words = np.random.default_rng(0).integers(0, 2000, (300, 1000))
+    model = fit_katz(documents(spark, [" ".join(map(str, line)) for line in words]), 3)
+    stored = sum(Path(urlparse(file).path).stat().st_size for file in model.histories.inputFiles())
+    assert stored < 8 * len(np.unique(words[:, :-1] * 2000 + words[:, 1:]))
+
+
+def test_words_of_any_length_that_differ_in_one_byte_are_different_words(spark):
+    # Made up for the test: runs of one letter with a NUL or another letter at each place.
+    words = [f"{'a' * at}{odd}{'a' * (size - at)}" for size in range(20) for at in range(size + 1) for odd in "\0b"]
+    model = fit_katz(documents(spark, ["\t".join(words), " \r\n".join(words).upper()]))
+    assert (model.n_tokens, model.n_distinct) == (2 * len(words) + 2, len(words) + 1)
+
+
 def test_null_and_repeated_ids_clashing_columns_and_empty_tables(spark):
     docs = spark.createDataFrame([(None, "a b"), (1, "a b"), (1, "a b"), (2, None)], DOCS)
     docs = docs.withColumns({name: F.lit("x") for name in ("score", "block", "shard", "count")})

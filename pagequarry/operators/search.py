@@ -14,12 +14,13 @@ from pagequarry.functions.times import microseconds, period_number
 from pagequarry.operators.arrays import to_lists, to_matrix
 from pagequarry.operators.distances import row_distances
 from pagequarry.operators.embedding import Embedding, embed_corpus, embed_evenly
-from pagequarry.operators.joins import lookup
+from pagequarry.operators.joins import lookup, stack
 from pagequarry.operators.knn import nearest
 from pagequarry.operators.means import vector_means
+from pagequarry.operators.ranking import top_k
 from pagequarry.operators.requests import as_queries
 from pagequarry.operators.results import attach_metadata
-from pagequarry.runtime import materialize
+from pagequarry.runtime import materialize, materialize_table
 from pagequarry.sources.index import SearchIndex, require_embedder
 
 # Distances between freshly embedded texts are ranked at this precision, so that the last bits of a model's arithmetic,
@@ -93,15 +94,27 @@ def _written_in_window(queries: pa.Table, chunks: pa.Table) -> np.ndarray:
 
 
 def feedback_search(questions: DataFrame, index: SearchIndex, passes: int = 2, depth: int = 4) -> DataFrame:
-    """Pseudo-relevance feedback (Rocchio, 1971): move each question half way to the mean of its hits, and ask again."""
+    """Pseudo-relevance feedback (Rocchio, 1971): move each question half way to the mean of its hits, and ask again.
+
+    A question that finds the same chunks twice running has come to rest: every later pass would give it the same
+    vector and the same hits. Its list is final, and only the other questions go on.
+    """
     live = index.reusable_live_chunks()
     original = moved = as_queries(questions)
+    chosen, final = None, []
     for _ in range(passes):
-        hits = nearest(as_queries(moved, depth), live).select("query_id", "chunk_int_id")
-        centres = vector_means(lookup(hits, live, "chunk_int_id"), "query_id").select("query_id", "mean")
+        earlier, wanted = chosen, depth if chosen is None else F.greatest("top_k", F.lit(depth))
+        hits = materialize_table(nearest(as_queries(moved, wanted), live))
+        chosen = hits.where(F.col("rank") <= depth).select("query_id", "chunk_int_id")
+        if earlier is not None:
+            moving = materialize_table(chosen.join(earlier, chosen.columns, "left_anti").select("query_id").distinct())
+            at_rest = moved.select("query_id", "top_k").join(moving, "query_id", "left_anti").distinct()
+            final.append(top_k(hits.join(at_rest, "query_id")).drop("top_k"))
+            chosen = chosen.join(moving, "query_id", "left_semi")
+        centres = vector_means(lookup(chosen, live, "chunk_int_id"), "query_id").select("query_id", "mean")
         half_way = F.zip_with("embedding", "mean", lambda own, theirs: 0.5 * own + 0.5 * theirs)
         moved = materialize(as_queries(original.join(centres, "query_id").withColumn("embedding", half_way)))
-    return nearest(moved, live)
+    return stack(nearest(moved, live), *final)
 
 
 def diverse_search(questions: DataFrame, index: SearchIndex, pool: int = 20) -> DataFrame:

@@ -14,6 +14,7 @@ from pagequarry.functions.messages import response, response_json
 from pagequarry.operators.embedding import Embedding, embed_evenly
 from pagequarry.operators.generation import Generation, with_answer, with_prompt
 from pagequarry.operators.joins import lookup, stack
+from pagequarry.operators.ranking import top_k
 from pagequarry.operators.requests import ANSWER, EMBED, GENERATE, SEARCH, accepted
 from pagequarry.operators.results import (
     RESULT_COLUMNS,
@@ -28,6 +29,8 @@ from pagequarry.runtime import materialize, materialize_table, side_by_side
 from pagequarry.sources.index import SearchIndex
 
 REPLY_TOO_LARGE = "reply_too_large"
+# Searches for one text share a list up to this depth. A deeper one has its own, so that no other is joined to it.
+_SHARED_DEPTH = 20
 
 
 def embed_each(requests: DataFrame, embedding: Embedding = Embedding()) -> DataFrame:
@@ -123,14 +126,14 @@ def serve(
     def apart_from(failed: DataFrame, rows: DataFrame) -> DataFrame:
         return rows.join(failed.select("request_id"), "request_id", "left_anti")
 
-    askers, questions = _distinct_questions(sent_to(SEARCH, ANSWER), "request_id")
+    askers, questions = _distinct_questions(sent_to(SEARCH, ANSWER), "request_id", _SHARED_DEPTH)
     vectors, questions = side_by_side(
         requests.sparkSession,
         lambda: materialize(embed_each(sent_to(EMBED), tolerant)),
         lambda: materialize(embed_evenly(questions, "query", tolerant)),
     )
     found = attach_metadata(search_vectors(questions.where(has_vector), index, embedding.name), index.metadata)
-    results = materialize(_hand_out(askers, found, "request_id", RESULT_COLUMNS))
+    results = materialize(_hand_out_results(askers, found, "request_id"))
     too_large = oversized_lists(results, "request_id")
     unsearched = askers.join(questions.where(~has_vector), "query_id", "left_semi").selectExpr("asker as request_id")
 
@@ -164,9 +167,15 @@ def serve(
     )
 
 
-def _distinct_questions(asked: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    keyed = asked.select(F.col(key).alias("asker"), question_key("query", "top_k").alias("query_id"), "query", "top_k")
-    return keyed.select("asker", "query_id"), keyed.drop("asker").distinct()
+def _distinct_questions(asked: DataFrame, key: str, shared_depth: int = 0) -> tuple[DataFrame, DataFrame]:
+    """The askers and their questions. Those of one text up to ``shared_depth`` are one, as deep as the deepest."""
+    question = question_key("query", F.greatest("top_k", F.lit(shared_depth))).alias("query_id")
+    keyed = asked.select(F.col(key).alias("asker"), question, "query", "top_k")
+    return keyed.drop("query"), keyed.groupBy("query_id", "query").agg(F.max("top_k").alias("top_k"))
+
+
+def _hand_out_results(askers: DataFrame, results: DataFrame, key: str) -> DataFrame:
+    return top_k(_hand_out(askers, results, key, [*RESULT_COLUMNS, "top_k"])).drop("top_k")
 
 
 def _hand_out(askers: DataFrame, replies: DataFrame, key: str, columns: list[str], how: str = "inner") -> DataFrame:

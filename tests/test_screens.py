@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from pagequarry.operators import knn
+from pagequarry.operators import knn, screens
 from pagequarry.operators.distances import Distances, Points, row_distances
 from pagequarry.operators.screens import Screen
 from pagequarry.operators.shortlist import rounded
@@ -68,3 +68,33 @@ def test_no_pair_within_reach_is_dropped_not_even_one_just_at_it(vectors, scale,
     kept = np.zeros(exact.shape, bool)
     kept[unsifted], kept[owners, rows] = True, True
     assert kept[exact <= reach[:, None]].all() and not np.isin(owners, unsifted).any()
+
+
+def test_only_queries_with_a_high_sum_have_their_pairs_listed(monkeypatch):
+    asked, stored = word_counts(600), word_counts(1000)
+    stored, listed, places = stored[stored.any(axis=1)], [], screens._places
+    stored[:10] = asked[1:11]
+    monkeypatch.setattr(screens, "_places", lambda marked: listed.append(len(marked)) or places(marked))
+    _, owners, rows = Screen(Points(asked)).sift(np.arange(600), Points(stored), np.full(600, 0.01))
+    assert set(zip(owners, rows)) >= set(zip(range(1, 11), range(10)))
+    assert 10 <= sum(listed) < 60
+
+
+def fading_vectors(count: int, fading: float) -> np.ndarray:
+    return unit(np.random.default_rng(count).normal(size=(count, DIMENSION)) * fading ** np.arange(DIMENSION))
+
+
+def test_queries_that_need_more_axes_get_them_instead_of_the_full_product(monkeypatch):
+    assert share_of_full_products(monkeypatch, fading_vectors(700, 0.955), fading_vectors(8000, 0.955)) < 0.3
+
+
+def test_queries_that_need_few_axes_come_down_to_them(monkeypatch):
+    levels, candidates = [], screens.AxisBound.candidates
+
+    def recording(bound, slots: np.ndarray, level: int):
+        levels.extend([level] * len(slots))
+        return candidates(bound, slots, level)
+
+    monkeypatch.setattr(screens.AxisBound, "candidates", recording)
+    assert share_of_full_products(monkeypatch, fading_vectors(700, 0.5), fading_vectors(12_000, 0.5)) < 0.3
+    assert screens.AxisBound.costs[levels[-700:]].mean() < 1 / 6

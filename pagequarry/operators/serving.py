@@ -59,8 +59,8 @@ def generate_each(requests: DataFrame, generation: Generation = Generation()) ->
 
 def search_each(asked: DataFrame, key: str, index: SearchIndex, embedding: Embedding = Embedding()) -> DataFrame:
     """The ranked passages for each (``key``, query, top_k)."""
-    askers, questions = _distinct_questions(asked, key)
-    return _hand_out(askers, search_texts(questions, index, embedding), key, RESULT_COLUMNS)
+    askers, questions = _distinct_questions(asked, key, _SHARED_DEPTH)
+    return _hand_out_results(askers, search_texts(questions, index, embedding), key)
 
 
 def answer_each(

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from pagequarry.operators import knn, screens
+from pagequarry.operators import distances, knn, screens
 from pagequarry.operators.distances import Distances, Points, row_distances
 from pagequarry.operators.screens import Screen
 from pagequarry.operators.shortlist import rounded
@@ -98,3 +98,9 @@ def test_queries_that_need_few_axes_come_down_to_them(monkeypatch):
     monkeypatch.setattr(screens.AxisBound, "candidates", recording)
     assert share_of_full_products(monkeypatch, fading_vectors(700, 0.5), fading_vectors(12_000, 0.5)) < 0.3
     assert screens.AxisBound.costs[levels[-700:]].mean() < 1 / 6
+
+
+def test_distinct_vectors_of_one_length_are_not_compared_byte_by_byte(monkeypatch):
+    stored = np.random.default_rng(0).choice([-0.125, 0.125], (1000, DIMENSION)).astype(np.float32)
+    monkeypatch.delattr(distances, "value_codes")
+    assert distances.Copies.among(Points(stored), tables(stored[:1], [1], stored)[1].select(["chunk_int_id"])) is None

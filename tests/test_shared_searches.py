@@ -53,3 +53,9 @@ def test_served_requests_share_a_search_across_depths(requests, index, searched_
     replies = serving.serve(requests, index).replies
     assert rows_of(replies, "request_id", "item", "content", "score") == expected_results()
     assert searched_depths == [2, 10, 1000]
+
+
+def test_a_batch_of_requests_shares_a_search_across_depths(requests, index, searched_depths):
+    results = serving.search_each(requests, "request_id", index)
+    assert rows_of(results, "request_id", "rank", "content", "score") == expected_results()
+    assert searched_depths == [2, 10, 1000]
